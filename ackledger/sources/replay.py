@@ -1,0 +1,96 @@
+"""Playing stored tables back as streams, in time order.
+
+Stored records lie in no particular order, while stateful jobs forget whatever their watermark has
+passed. A replay copies the tables into consecutive slices of time and hands them to the stream one
+after another, so that no row is late and a micro-batch has a bounded size. A last row, in which
+everything but the time is null, moves the watermark past every open window.
+"""
+
+import math
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ackledger.functions.instants import END_OF_TIME_MS
+from ackledger.sources.topic import BATCH_ROWS_PER_CORE, Topic, stream_parquet
+from ackledger.storage.folders import Folder
+from ackledger.storage.scratch import scratch_folder
+
+# Files within a slice are not ordered, so a micro-batch must take all of them.
+_WHOLE_SLICE = {"maxFilesPerTrigger": str(2**31 - 1)}
+
+
+def is_record() -> Column:
+    """False for the row that ends a replay of the topic."""
+    return F.col("partition_id").isNotNull()
+
+
+class Replay:
+    """Tables, given by the name of their time column, cut at the same instants of the first one."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], min_slices: int = 1):
+        leading_time, leading = next(iter(tables.items()))
+        spark = leading.sparkSession
+        self._tables = dict(tables)
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self.cuts_ms = _even_cuts(leading, leading_time, min_slices)
+        for time, rows in tables.items():
+            self._folder.child(f"released/{time}").create()
+            self._sliced(rows, time).write.partitionBy("slice").parquet(f"{self._folder.path}/waiting/{time}")
+
+    def topic(self) -> Topic:
+        """The replayed records as the source of a job."""
+        return Topic(path=self._pattern("arrival_ts"), options=_WHOLE_SLICE)
+
+    def stream(self, time: str = "arrival_ts") -> DataFrame:
+        return stream_parquet(self._folder.spark, self._pattern(time), self._tables[time].schema, _WHOLE_SLICE)
+
+    def release(self, number: int) -> None:
+        """Hand one slice of every table to its stream."""
+        for time in self._tables:
+            waiting = self._folder.child(f"waiting/{time}/slice={number}")
+            if waiting.exists():
+                waiting.rename_to(self._folder.child(f"released/{time}/{number}"))
+
+    def play(self, query: StreamingQuery, before_slice: Callable[[int], None] | None = None) -> None:
+        """Feed all slices to a running query, then stop it and remove the copies."""
+        try:
+            for number in range(len(self.cuts_ms) + 1):
+                if before_slice:
+                    before_slice(number)
+                self.release(number)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+            self._folder.remove()
+
+    def slice_of(self, time: str) -> Column:
+        """The number of the slice that a time falls into; 0 for null."""
+        return _count_reached(F.unix_millis(time), self.cuts_ms, 0)
+
+    def _pattern(self, time: str) -> str:
+        return f"{self._folder.path}/released/{time}/*"
+
+    def _sliced(self, rows: DataFrame, time: str) -> DataFrame:
+        end = rows.sparkSession.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time))
+        return rows.unionByName(end, allowMissingColumns=True).withColumn("slice", self.slice_of(time))
+
+
+def _even_cuts(rows: DataFrame, time: str, min_slices: int) -> list[int]:
+    batch_rows = BATCH_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(min_slices, math.ceil(rows.count() / batch_rows))
+    if slices == 1:
+        return []
+    shares = [number / slices for number in range(1, slices)]
+    return sorted(set(rows.select(F.percentile_approx(F.unix_millis(time), shares, 20 * slices)).first()[0] or []))
+
+
+def _count_reached(millis: Column, cuts: list[int], passed: int) -> Column:
+    if not cuts:
+        return F.lit(passed)
+    middle = len(cuts) // 2
+    return F.when(millis >= cuts[middle], _count_reached(millis, cuts[middle + 1 :], passed + middle + 1)).otherwise(
+        _count_reached(millis, cuts[:middle], passed)
+    )

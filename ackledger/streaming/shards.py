@@ -1,0 +1,81 @@
+"""What the stateful operators share: state per shard of ids, and a clock that drops nothing.
+
+Most request ids are seen once or twice, so one state call per id would cost far more than the work
+in it. Ids are hashed into a fixed number of shards instead. A shard's state is a small table of its
+live ids, which one vectorized call per micro-batch advances.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
+
+from ackledger.functions.instants import END_OF_TIME_MS
+from ackledger.operators.window_math import differs_from_previous
+
+DEFAULT_SHARDS = 256
+STATE_SCHEMA = "shards int, rows binary"
+
+
+def thin_out(rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+    """Before the shuffle, keep only the first row per ``req_id`` and ``at_ms`` in each chunk of a task.
+
+    However fast one id floods the topic, its shard gets at most one row per millisecond and chunk.
+    Rows without an id are reduced to one tick per chunk, which has the chunk's newest time.
+    """
+    order = [(name, "ascending") for name in ("req_id", "at_ms", *ties)]
+
+    def firsts_and_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            known = batch.filter(pc.is_valid(batch["req_id"])).sort_by(order)
+            yield known.filter(differs_from_previous(known["req_id"]) | differs_from_previous(known["at_ms"]))
+            newest = batch.take([batch["at_ms"].to_numpy().argmax()])
+            yield newest.set_column(0, batch.field(0), pa.nulls(1, batch.field(0).type))
+
+    narrow = rows.select("req_id", "at_ms", *[F.coalesce(name, F.lit(0)).alias(name) for name in ties])
+    return narrow.mapInArrow(firsts_and_ticks, narrow.schema.toNullable())
+
+
+def with_tick_watermark(thinned: DataFrame, lateness_ms: int) -> DataFrame:
+    """Let the ticks of `thin_out` drive the watermark.
+
+    Other rows carry no event time, so Spark fires timeouts but never discards one of them as late.
+    """
+    is_tick = F.col("req_id").isNull() & (F.col("at_ms") >= 0)
+    ticks = thinned.withColumn("tick_ts", F.when(is_tick, F.timestamp_millis(F.least("at_ms", F.lit(END_OF_TIME_MS)))))
+    return ticks.withWatermark("tick_ts", f"{lateness_ms} milliseconds")
+
+
+def by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    spread = F.when(F.col("req_id").isNull(), F.xxhash64("at_ms")).otherwise(F.xxhash64("req_id"))
+    return rows.withColumn("shard", F.pmod(spread, F.lit(shards))).groupBy("shard")
+
+
+def gather(state: GroupState, chunks: Iterator[pd.DataFrame], columns: Sequence[str], shards: int) -> pd.DataFrame:
+    """The rows that a shard holds, followed by its new ones without the ticks."""
+    frames = [chunk.loc[chunk["req_id"].notna(), list(columns)] for chunk in chunks]
+    if state.exists:
+        saved_shards, saved_rows = state.get
+        if saved_shards != shards:
+            raise ValueError(f"this checkpoint was started with {saved_shards} shards, not {shards}")
+        frames.insert(0, pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False))
+    filled = [frame for frame in frames if len(frame)]
+    return pd.concat(filled, ignore_index=True) if filled else pd.DataFrame(columns=list(columns))
+
+
+def id_numbers(rows: pd.DataFrame) -> np.ndarray:
+    """Number the rows' ids exactly. Unlike pandas, Arrow does not stop comparing text at a NUL character."""
+    return pa.array(rows["req_id"], pa.large_string()).dictionary_encode().indices.to_numpy()
+
+
+def hold(state: GroupState, rows: pd.DataFrame, shards: int) -> None:
+    """Keep rows for the shard's next call, or clear its state if there are none."""
+    if len(rows):
+        state.update((shards, pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()))
+    elif state.exists:
+        state.remove()
