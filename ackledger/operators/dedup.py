@@ -44,7 +44,7 @@ def label_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
 
     Of several copies of one record only one is accepted. Rows without ``req_id`` are left out.
     """
-    acks, hot = _stage_acks(acks)
+    acks, hot = _find_hot_ids(acks)
     if hot is None:
         return _label_in_order(acks, window_ms)
     crowded = hot.only(acks.withColumn("row", row_identity()))
@@ -97,7 +97,7 @@ def event_order() -> Column:
 
 def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     """Per request id and ``window_ms``: its ``acks``, and how many of them that window length would accept."""
-    acks, hot = _stage_acks(acks)
+    acks, hot = _find_hot_ids(acks)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
     crowded = hot.only(acks)
@@ -136,9 +136,9 @@ def label_by_windows(acks: DataFrame, windows: DataFrame, window_ms: int, key: s
     )
 
 
-def _stage_acks(acks: DataFrame) -> tuple[DataFrame, HotKeys | None]:
-    acks = stage(acks).where(F.col("req_id").isNotNull())
-    return acks, find_hot_keys(acks, ["req_id"])
+def _find_hot_ids(records: DataFrame) -> tuple[DataFrame, HotKeys | None]:
+    records, hot = find_hot_keys(records, ["req_id"])
+    return records.where(F.col("req_id").isNotNull()), hot
 
 
 def _label_in_order(acks: DataFrame, window_ms: int) -> DataFrame:
@@ -188,8 +188,8 @@ def _hot_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     task can walk an id's whole history. That walk tells where each block below is entered, and so on
     down to the arrivals.
     """
-    instants = stage(acks.select("hot_no", F.col("arrival_ms").alias("start_ms")).distinct())
-    span_ms = instants.select(F.max("start_ms") - F.min("start_ms")).first()[0]
+    instants = acks.select("hot_no", F.col("arrival_ms").alias("start_ms")).distinct()
+    span_ms = acks.select(F.max("arrival_ms") - F.min("arrival_ms")).first()[0] or 0
     widths = {length: _block_widths(length, span_ms) for length in lengths_ms}
     depth = max(map(len, widths.values()))
 
@@ -202,7 +202,7 @@ def _hot_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     arrivals = instants.withColumn("window_ms", F.explode(F.lit(list(widths)).cast("array<long>")))
     levels = [arrivals.withColumn("end_ms", F.col("start_ms") + F.col("window_ms"))]
     for level in range(depth):
-        levels.append(stage(blocks(levels[level], level).applyInArrow(summarize_block, _STEPS)))
+        levels.append(blocks(levels[level], level).applyInArrow(summarize_block, _STEPS))
 
     taken = levels[depth].groupBy("hot_no", "window_ms").applyInArrow(walk_from_start, _STEPS_TAKEN)
     for level in reversed(range(depth)):

@@ -140,8 +140,7 @@ def order_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Rows that tie in ``order`` stay in one piece, so count or drop exact copies beforehand.
     """
-    rows = stage(rows)
-    hot = find_hot_keys(rows, keys)
+    rows, hot = find_hot_keys(rows, keys)
     return OrderedGroups(rows if hot is None else _cut_into_pieces(rows, hot, order), keys, order, hot is not None)
 
 
@@ -164,7 +163,7 @@ def _last_filled(value: Column) -> Column:
 def _cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add ``hot_no`` and ``piece``: the number of cut points of the row's group at or before the row."""
     position = F.struct(*order)
-    piece_rows = max(hot_key_rows(rows.sparkSession), hot.estimated_rows // _MAX_PIECES)
+    piece_rows = max(1, hot_key_rows(rows.sparkSession) // 4, hot.estimated_rows // _MAX_PIECES)
     probes_per_piece = min(_PROBES_PER_PIECE, piece_rows)
     probes = F.sort_array(F.collect_list(position))
     cuts = stage(

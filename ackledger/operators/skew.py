@@ -13,24 +13,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ackledger.storage.scratch import is_stored_within, stage
+from ackledger.storage.scratch import input_bytes, is_stored, stage
 
 HOT_KEY_ROWS_SETTING = "spark.ackledger.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 200_000
+
+# Files of this size can be broadcast, and one task gets through them faster than their keys could be counted.
+SMALL_INPUT_BYTES_SETTING = "spark.ackledger.smallInputBytes"
+_DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 # Bounds every broadcast of hot keys. A key that misses the list holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 32
 
-# The largest stored table that is broadcast whole.
-BROADCAST_BYTES = 10 * 1024 * 1024
-
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are computed from files that are small in all."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_BYTES_SETTING, str(_DEFAULT_SMALL_INPUT_BYTES))
+    return input_bytes(rows) < int(limit)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is stored, so that its size is known, and small."""
+    return is_stored(table) and is_small(table)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """At most `MAX_HOT_KEYS` values of the key columns, each numbered by ``hot_no``."""
@@ -54,9 +66,15 @@ class HotKeys:
         return self.tag(rows).where(F.col("hot_no").isNull()).drop("hot_no")
 
 
-def find_hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Estimate which keys of a stored table are hot; None if there are none."""
-    spark = stored.sparkSession
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys | None]:
+    """Estimate which keys are hot; None if there are none.
+
+    Looking takes a pass over the rows, so they are staged first and returned in that form.
+    """
+    spark = rows.sparkSession
+    if is_small(rows):
+        return rows, None
+    stored = stage(rows)
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
     hottest = (
@@ -70,10 +88,10 @@ def find_hot_keys(stored: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .collect()
     )
     if not hottest:
-        return None
+        return stored, None
     numbered = pa.table({key: [row[key] for row in hottest] for key in keys} | {"hot_no": range(len(hottest))})
     schema = stored.select(*keys).schema.toNullable().add("hot_no", "long")
-    return HotKeys(keys, spark.createDataFrame(numbered, schema), int(sum(row.estimate for row in hottest)))
+    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), int(sum(row.estimate for row in hottest)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -83,10 +101,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     of just their table rows, and the rest is shuffled. ``how`` is left, inner, left_semi or left_anti.
     """
     keys = list(keys)
-    if is_stored_within(table, BROADCAST_BYTES):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    rows = stage(rows)
-    hot = find_hot_keys(rows, keys)
+    rows, hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
     table = stage(table)

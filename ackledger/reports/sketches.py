@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from ackledger.functions.instants import utc_date
 from ackledger.operators.decode import POSITION
-from ackledger.operators.skew import BROADCAST_BYTES
-from ackledger.storage.scratch import is_stored_within
+from ackledger.operators.skew import fits_broadcast
 from ackledger.storage.tables import SnapshotTable
 
 # Theta sketches of 2**14 hashes: exact below that many values and within about 0.8% above, in any input order.
@@ -127,7 +126,7 @@ class KnownIds:
         def screened(rows: DataFrame, blocks: DataFrame) -> DataFrame:
             return rows.select("*", block).join(blocks, "block", "left").where(absent).select(*rows.columns)
 
-        if is_stored_within(summary, BROADCAST_BYTES):
+        if fits_broadcast(summary):
             return per_id(screened(acks, F.broadcast(summary)))
         return screened(per_id(acks), summary)
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ackledger import schemas
-from ackledger.storage.folders import files_fit
-from ackledger.storage.scratch import already_stored
+from ackledger.storage.scratch import already_stored, input_bytes
 
 # Spark does not split files into pieces smaller than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -32,7 +31,7 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def spread_for_decoding(raw: DataFrame) -> DataFrame:
     """Share out records that lie in too few splits to occupy all cores. Larger inputs are not shuffled."""
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if files_fit(raw, cores * _SMALLEST_SPLIT_BYTES) else raw
+    return raw.repartition(cores) if input_bytes(raw) < cores * _SMALLEST_SPLIT_BYTES else raw
 
 
 @dataclass(frozen=True)

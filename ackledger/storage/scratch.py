@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackledger.session import is_single_process
-from ackledger.storage.folders import Folder, files_fit
+from ackledger.storage.folders import Folder
 
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 _stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -62,7 +62,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
     Pass ``spark`` to move a micro-batch out of its stream's session, in which adaptive execution is off.
     """
-    if rows in _stored:
+    if is_stored(rows):
         return rows
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
@@ -76,9 +76,14 @@ def already_stored(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def is_stored_within(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether the rows are a stored table whose files take no more than the limit."""
-    return rows in _stored and files_fit(rows, limit_bytes)
+def is_stored(rows: DataFrame) -> bool:
+    return rows in _stored
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
 
 
 def row_identity() -> Column:
