@@ -6,11 +6,14 @@ was quoted, and how a fractional number was written. Only the rare payloads in w
 are parsed a second time.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The payload members that an ack may carry, with the spellings that devices use for each.
-TEXT_FIELDS = {
+# The fields that an ack may carry, with the member names that devices use for each.
+FIELDS = {
     "req_id": ("req_id", "reqId"),
     "source_id": ("source_id", "sourceId"),
     "structure_id": ("structure_id", "structureId"),
@@ -20,11 +23,14 @@ TEXT_FIELDS = {
     "key": ("key",),
     "duration": ("duration",),
     "timestamp_type": ("timestampType",),
+    "body_timestamp": ("timestamp",),
+    "shift_terminal_time": ("shiftTerminalTime",),
 }
+
+# Members that must be whole numbers, and the one that must be an instant. The other known ones are text.
 NUMBER_NAMES = ("partition", "offset", "timestamp")
 TIME_NAME = "shiftTerminalTime"
-
-TEXT_NAMES = tuple(name for spellings in TEXT_FIELDS.values() for name in spellings)
+TEXT_NAMES = tuple(name for names in FIELDS.values() for name in names if name not in (*NUMBER_NAMES, TIME_NAME))
 KNOWN_NAMES = (*TEXT_NAMES, *NUMBER_NAMES, TIME_NAME)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -73,16 +79,24 @@ def json_type(shape: Column) -> Column:
     )
 
 
-def checked_members(members: Column, text: Column) -> Column:
-    """The members with numbers as they were written, or null if a known member has the wrong type."""
-    doubtful = F.map_filter(members, lambda name, value: _mistyped(name, value) | _ambiguous(name, value))
-    mistyped = F.map_filter(members, _mistyped)
+@cache
+def checked_members(payload: str) -> Column:
+    """The members of a payload column with numbers as they were written; null if the payload is malformed."""
+    text = payload_text(F.col(payload))
     nested = F.map_filter(member_shapes(text), lambda name, shape: _bracketed(shape) & name.isin(*TEXT_NAMES))
     numbers_quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
-    return (
-        F.when(members.isNull() | (F.size(doubtful) == 0), members)
-        .when((F.size(mistyped) == 0) & (F.size(nested) == 0), parse_members(numbers_quoted))
-    )
+
+    def checked(members: Column) -> Column:
+        doubtful = F.map_filter(members, lambda name, value: _mistyped(name, value) | _ambiguous(name, value))
+        well_typed = (F.size(F.map_filter(members, _mistyped)) == 0) & (F.size(nested) == 0)
+        return F.when(members.isNull() | (F.size(doubtful) == 0), members).when(well_typed, parse_members(numbers_quoted))
+
+    return evaluate_once(parse_members(text), checked)
+
+
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def last_member(members: Column, *names: str) -> Column:

@@ -17,7 +17,7 @@ from ackledger.operators.skew import lookup
 from ackledger.storage.scratch import already_stored, stage
 
 # Arrow batches of edges that a task merges at a time, which bounds its memory.
-_BATCHES_PER_MERGE = 200
+BATCHES_PER_MERGE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     for step in count():
-        merged = edges.select("node", "hub").hint("rebalance", "hub").mapInArrow(_local_roots, "node string, root string")
+        by_hub = edges.select("node", "hub").hint("rebalance", "hub").sortWithinPartitions("hub")
+        merged = by_hub.mapInArrow(_local_roots, "node string, root string")
         # A node has at most one root per merge. A fresh hash picks the leading one, so chains shrink evenly.
         roots = stage(
             stage(merged)
@@ -50,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, _BATCHES_PER_MERGE)):
+    while held := list(islice(batches, BATCHES_PER_MERGE)):
         ends = [batch[name].cast(pa.large_string()) for name in ("hub", "node") for batch in held]
         encoded = pa.concat_arrays(ends).dictionary_encode()
         names = encoded.dictionary

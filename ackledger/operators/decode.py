@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ackledger.functions import payloads
+from ackledger.functions import payloads, plain_payloads
 
 MALFORMED = "malformed"
 MISSING_REQ_ID = "missing_req_id"
@@ -32,12 +32,12 @@ def validate(raw: DataFrame, *fields: str) -> DataFrame:
     Exactly one of ``req_id`` and ``reject_reason`` is null, and no payload can fail the job.
     """
     reason = F.when(F.col("is_malformed"), MALFORMED).when(F.col("req_id").isNull(), MISSING_REQ_ID)
-    return raw.select("*", _decoded(fields)).select(
+    return raw.select("*", _decoded(("req_id", *fields))).select(
         *raw.columns,
         F.unix_millis("arrival_ts").alias("arrival_ms"),
         "req_id",
         reason.alias("reject_reason"),
-        *fields,
+        *map(_typed, fields),
     )
 
 
@@ -83,23 +83,29 @@ def decode_acks(raw: DataFrame) -> DataFrame:
 
 @cache
 def _decoded(fields: tuple[str, ...]) -> Column:
-    """A one-row generator of the decoded columns.
+    """A one-row generator of ``is_malformed`` and the text of each field.
 
-    Filters are not pushed through a generator, so a payload is parsed once however its columns are used.
+    Filters are not pushed through a generator, so a payload is read once however its columns are used.
     """
-    text = payloads.payload_text(F.col("payload"))
+    spellings = [payloads.FIELDS[name] for name in fields]
 
-    def columns(members: Column) -> Column:
-        values = [_field(members, name).alias(name) for name in ("req_id", *fields)]
-        return F.struct(members.isNull().alias("is_malformed"), *values)
+    def row(is_malformed: Column, values: list[Column]) -> Column:
+        return F.struct(is_malformed.alias("is_malformed"), *[value.alias(name) for value, name in zip(values, fields)])
 
-    checked = F.transform(F.array(payloads.parse_members(text)), lambda found: payloads.checked_members(found, text))
-    return F.inline(F.transform(checked, columns))
+    def from_members(members: Column) -> Column:
+        return row(members.isNull(), [payloads.last_member(members, *names) for names in spellings])
 
+    def from_picked(picked: Column) -> Column:
+        plain = row(F.lit(False), [plain_payloads.picked_member(picked, number) for number in range(len(fields))])
+        parsed = payloads.evaluate_once(payloads.checked_members("payload"), from_members)
+        return F.when(plain_payloads.was_plain(picked), plain).otherwise(parsed)
 
-def _field(members: Column, name: str) -> Column:
+    return F.inline(F.transform(F.array(plain_payloads.pick_members(F.col("payload"), spellings)), from_picked))
+
+
+def _typed(name: str) -> Column:
     if name == "body_timestamp":
-        return F.coalesce(payloads.last_member(members, "timestamp"), F.lit("0")).try_cast("long")
+        return F.coalesce(name, F.lit("0")).try_cast("long").alias(name)
     if name == "shift_terminal_time":
-        return payloads.member_instant(payloads.last_member(members, payloads.TIME_NAME))
-    return payloads.last_member(members, *payloads.TEXT_FIELDS[name])
+        return payloads.member_instant(F.col(name)).alias(name)
+    return F.col(name)

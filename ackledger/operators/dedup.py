@@ -12,20 +12,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackledger.functions.instants import floor_div
 from ackledger.operators.decode import POSITION
+from ackledger.operators.hot_windows import hot_window_starts
 from ackledger.operators.skew import HotKeys, find_hot_keys
-from ackledger.operators.window_math import (
-    WindowScanner,
-    differs_from_previous,
-    summarize_block,
-    walk_block,
-    walk_from_start,
-)
+from ackledger.operators.window_math import WindowScanner, differs_from_previous
 from ackledger.schemas import WINDOW_MS
 from ackledger.storage.scratch import row_identity, stage
 
@@ -33,29 +28,32 @@ ACK = "ack"
 DUPLICATE = "duplicate"
 EXPIRED = "expired"
 
-# A block of a hot id holds at most one step per millisecond of this many, or of four windows if that is more.
-_BLOCK_STEPS = 4_000_000
-_STEPS = "hot_no long, window_ms long, start_ms long, end_ms long"
-_STEPS_TAKEN = "hot_no long, window_ms long, start_ms long, free_ms long"
-
 
 def label_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Add ``accepted_ms``, the start of the ack's window, and ``is_accepted`` to every ack.
 
     Of several copies of one record only one is accepted. Rows without ``req_id`` are left out.
     """
-    acks, hot = _find_hot_ids(acks)
+    acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _label_in_order(acks, window_ms)
     crowded = hot.only(acks.withColumn("row", row_identity()))
-    windows = stage(_hot_windows(crowded, [window_ms]).select("hot_no", "accepted_ms"))
-    labelled = label_by_windows(crowded, with_opening_row(windows, crowded, "hot_no"), window_ms, "hot_no")
+    windows = stage(with_opening_row(_stored_hot_windows(acks, hot, window_ms), crowded, "hot_no"))
+    labelled = label_by_windows(crowded, windows, window_ms, "hot_no")
     return _label_in_order(hot.others(acks), window_ms).unionByName(labelled.drop("hot_no"))
 
 
 def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
-    """The acks that open a window, with their time as ``accepted_ms``."""
-    return label_acks(acks, window_ms).where("is_accepted").drop("is_accepted", "arrival_ms")
+    """The acks that open a window, with ``accepted_ms`` in place of ``arrival_ms``."""
+    acks, hot = _prepare(acks, window_ms)
+    accepted = _accept_in_order(acks if hot is None else hot.others(acks), window_ms)
+    if hot is None:
+        return accepted
+    window = ["hot_no", "accepted_ms"]
+    at_start = hot.only(acks).withColumnRenamed("arrival_ms", "accepted_ms")
+    at_start = at_start.join(_stored_hot_windows(acks, hot, window_ms), window, "left_semi")
+    firsts = at_start.groupBy(*window).agg(F.min_by(F.struct(*accepted.columns), F.struct(*POSITION)).alias("first"))
+    return accepted.unionByName(firsts.select("first.*"))
 
 
 def duplicate_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -97,12 +95,11 @@ def event_order() -> Column:
 
 def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     """Per request id and ``window_ms``: its ``acks``, and how many of them that window length would accept."""
-    acks, hot = _find_hot_ids(acks)
+    acks, hot = _prepare(acks, *lengths_ms)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
-    crowded = hot.only(acks)
-    accepted = _hot_windows(crowded, lengths_ms).groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
-    counted = crowded.groupBy("hot_no", "req_id").agg(F.count("*").alias("acks")).join(accepted, "hot_no")
+    accepted = hot_window_starts(acks, hot, lengths_ms).groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
+    counted = hot.only(acks).groupBy("hot_no", "req_id").agg(F.count("*").alias("acks")).join(accepted, "hot_no")
     return _count_in_order(hot.others(acks), lengths_ms).unionByName(counted.drop("hot_no"))
 
 
@@ -136,7 +133,9 @@ def label_by_windows(acks: DataFrame, windows: DataFrame, window_ms: int, key: s
     )
 
 
-def _find_hot_ids(records: DataFrame) -> tuple[DataFrame, HotKeys | None]:
+def _prepare(records: DataFrame, *lengths_ms: int) -> tuple[DataFrame, HotKeys | None]:
+    if min(lengths_ms) <= 0:
+        raise ValueError("the length of a window must be positive")
     records, hot = find_hot_keys(records, ["req_id"])
     return records.where(F.col("req_id").isNotNull()), hot
 
@@ -149,7 +148,21 @@ def _label_in_order(acks: DataFrame, window_ms: int) -> DataFrame:
             yield batch.append_column("accepted_ms", pa.array(starts)).append_column("is_accepted", pa.array(opens))
 
     schema = StructType(list(acks.schema)).add("accepted_ms", "long").add("is_accepted", "boolean")
-    return acks.repartition("req_id").sortWithinPartitions("req_id", "arrival_ms", *POSITION).mapInArrow(label, schema)
+    return _in_order(acks).mapInArrow(label, schema)
+
+
+def _accept_in_order(acks: DataFrame, window_ms: int) -> DataFrame:
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = WindowScanner(window_ms)
+        for batch in filter(len, batches):
+            opens, _ = scanner.scan(batch)
+            yield batch.filter(opens)
+
+    return _in_order(acks).mapInArrow(accept, acks.schema).withColumnRenamed("arrival_ms", "accepted_ms")
+
+
+def _in_order(acks: DataFrame) -> DataFrame:
+    return acks.repartition("req_id").sortWithinPartitions("req_id", "arrival_ms", *POSITION)
 
 
 def _count_in_order(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
@@ -181,39 +194,6 @@ def _count_in_order(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     )
 
 
-def _hot_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
-    """The window starts of hot ids, as ``hot_no``, ``window_ms`` and ``accepted_ms``.
-
-    Blocks of time are summarized in parallel, and the summaries again in ever wider blocks, until one
-    task can walk an id's whole history. That walk tells where each block below is entered, and so on
-    down to the arrivals.
-    """
-    instants = acks.select("hot_no", F.col("arrival_ms").alias("start_ms")).distinct()
-    span_ms = acks.select(F.max("arrival_ms") - F.min("arrival_ms")).first()[0] or 0
-    widths = {length: _block_widths(length, span_ms) for length in lengths_ms}
-    depth = max(map(len, widths.values()))
-
-    def blocks(rows: DataFrame, level: int) -> GroupedData:
-        width = F.coalesce(
-            *[F.when(F.col("window_ms") == length, own[min(level, len(own) - 1)]) for length, own in widths.items()]
-        )
-        return rows.withColumn("block", floor_div(F.col("start_ms"), width)).groupBy("hot_no", "window_ms", "block")
-
-    arrivals = instants.withColumn("window_ms", F.explode(F.lit(list(widths)).cast("array<long>")))
-    levels = [arrivals.withColumn("end_ms", F.col("start_ms") + F.col("window_ms"))]
-    for level in range(depth):
-        levels.append(blocks(levels[level], level).applyInArrow(summarize_block, _STEPS))
-
-    taken = levels[depth].groupBy("hot_no", "window_ms").applyInArrow(walk_from_start, _STEPS_TAKEN)
-    for level in reversed(range(depth)):
-        taken = blocks(levels[level], level).cogroup(blocks(taken, level)).applyInArrow(walk_block, _STEPS_TAKEN)
-    return taken.select("hot_no", "window_ms", F.col("start_ms").alias("accepted_ms"))
-
-
-def _block_widths(window_ms: int, span_ms: int) -> list[int]:
-    """Widths of nested blocks, up to one of which few enough cover the span."""
-    fan_in = max(4, _BLOCK_STEPS // window_ms)
-    widths = [window_ms * fan_in]
-    while widths[-1] * fan_in < span_ms:
-        widths.append(widths[-1] * fan_in)
-    return widths
+def _stored_hot_windows(acks: DataFrame, hot: HotKeys, window_ms: int) -> DataFrame:
+    """Stored, the windows have a known size, and Spark broadcasts them when they are few."""
+    return stage(hot_window_starts(acks, hot, [window_ms]).drop("window_ms"))

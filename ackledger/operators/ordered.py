@@ -15,7 +15,8 @@ from ackledger.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from ackledger.storage.scratch import stage
 
 # Pieces grow with the data so that there are about this many at most, which bounds both broadcasts below.
-_MAX_PIECES = 10_000
+_MAX_PIECES = 20_000
+_PIECES_PER_CORE = 16
 _PROBES_PER_PIECE = 8
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -121,7 +122,7 @@ class OrderedGroups:
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per piece of a hot group, with what the other pieces contribute to each scan."""
-        position = F.struct(*self._order)
+        position = _position(self._order)
         summaries = (
             self._rows.where(F.col("hot_no").isNotNull())
             .groupBy("hot_no", "piece")
@@ -160,22 +161,32 @@ def _last_filled(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
 def _cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``hot_no`` and ``piece``: the number of cut points of the row's group at or before the row."""
-    position = F.struct(*order)
-    piece_rows = max(1, hot_key_rows(rows.sparkSession) // 4, hot.estimated_rows // _MAX_PIECES)
+    """Add ``hot_no`` and ``piece``: the number of cut points of the row's group at or before the row.
+
+    Cut points are taken from a sample of a few rows per piece. Any choice of them gives the same result.
+    """
+    spark = rows.sparkSession
+    pieces = min(_MAX_PIECES, _PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    piece_rows = max(1, hot_key_rows(spark) // 4, sum(hot.estimated_rows) // pieces)
     probes_per_piece = min(_PROBES_PER_PIECE, piece_rows)
+    position = F.struct(*order)
     probes = F.sort_array(F.collect_list(position))
     cuts = stage(
-        hot.only(rows)
-        .sample(probes_per_piece / piece_rows, seed=0)
+        hot.only(rows.sample(probes_per_piece / piece_rows, seed=0))
         .groupBy("hot_no")
         .agg(F.filter(probes, lambda _, index: (index + 1) % probes_per_piece == 0).alias("cuts"))
+        .withColumn("leading", F.col("cuts")[order[0]])
     )
     rows = hot.tag(rows).join(F.broadcast(cuts), "hot_no", "left").withColumn("piece", F.lit(0))
-    # A binary search as a chain of projections stays in generated code, where the array is not copied per row.
-    for bit in reversed(range((2 * hot.estimated_rows // piece_rows).bit_length())):
+    # A binary search as a chain of projections stays in generated code, where the arrays are not copied per row.
+    for bit in reversed(range((2 * max(hot.estimated_rows) // piece_rows).bit_length())):
         further = F.col("piece") + 2**bit
-        reached = F.try_element_at("cuts", further) <= position
+        leading, own = F.try_element_at("leading", further), F.col(order[0])
+        reached = F.when(leading != own, leading < own).otherwise(F.try_element_at("cuts", further) <= position)
         rows = rows.withColumn("piece", F.when(reached, further).otherwise(F.col("piece")))
-    return rows.drop("cuts")
+    return rows.drop("cuts", "leading")

@@ -49,7 +49,7 @@ class HotKeys:
 
     keys: Sequence[str]
     table: DataFrame
-    estimated_rows: int
+    estimated_rows: Sequence[int]
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_no``, which is null for the rows of all other keys. Null is a key like any other."""
@@ -91,7 +91,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotK
         return stored, None
     numbered = pa.table({key: [row[key] for row in hottest] for key in keys} | {"hot_no": range(len(hottest))})
     schema = stored.select(*keys).schema.toNullable().add("hot_no", "long")
-    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), int(sum(row.estimate for row in hottest)))
+    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), [int(row.estimate) for row in hottest])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -26,7 +26,7 @@ def ack_reconcile_stream(spark: SparkSession, data_dir: str, output: str | None
     replay = Replay({"arrival_ts": data.raw_acks})
     job = _reconciler(spark, replay.topic(), sized_run(spark, output))
     job.targets.load(*_whole_tables(data))
-    replay.play(job.start())
+    replay.play(job.start)
     return job.targets.read()
 
 
@@ -36,7 +36,7 @@ def ack_reconcile_resume(spark: SparkSession, data_dir: str, output: str | None
     replay = Replay({"arrival_ts": data.raw_acks})
     job = _reconciler(spark, replay.topic(), sized_run(spark, output))
     job.targets.load(*_whole_tables(data))
-    replay.play(job.start(start_positions(data.committed_offsets, READER_GROUP, data.raw_acks)))
+    replay.play(lambda: job.start(start_positions(data.committed_offsets, READER_GROUP, data.raw_acks)))
     return job.targets.read()
 
 
@@ -52,7 +52,7 @@ def ack_reconcile_growing_log(spark: SparkSession, data_dir: str, output: str |
         if number > 0:
             job.targets.log.insert(log.where(replay.slice_of("cdt") == number))
 
-    replay.play(job.start(), before_slice=log_new_requests)
+    replay.play(job.start, before_slice=log_new_requests)
     return job.targets.read()
 
 
@@ -65,7 +65,7 @@ def ack_reconcile_wall_clock(spark: SparkSession, data_dir: str, output: str | N
     run = sized_run(spark, output, until_caught_up=True)
     job = _reconciler(spark, Topic(path=data.path("raw_acks")), run, clock=WALL_CLOCK)
     job.targets.load(*_whole_tables(data))
-    job.run()
+    job.start().awaitTermination()
     return job.targets.read()
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import END_OF_TIME_MS
+from ackledger.session import ONLY_BATCHES_WITH_DATA, session_settings
+from ackledger.sources.datasets import spread_for_decoding
 from ackledger.sources.topic import BATCH_ROWS_PER_CORE, Topic, stream_parquet
 from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import scratch_folder
@@ -21,6 +23,9 @@ from ackledger.storage.scratch import scratch_folder
 # Files within a slice are not ordered, so a micro-batch must take all of them.
 _WHOLE_SLICE = {"maxFilesPerTrigger": str(2**31 - 1)}
 
+# Few input splits hold a slice's rows, so its files are kept small enough to occupy all cores again.
+_ROWS_PER_FILE = BATCH_ROWS_PER_CORE // 5
+
 
 def is_record() -> Column:
     """False for the row that ends a replay of the topic."""
@@ -35,10 +40,12 @@ class Replay:
         spark = leading.sparkSession
         self._tables = dict(tables)
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        self.cuts_ms = _even_cuts(leading, leading_time, min_slices)
+        self._cuts_ms = _even_cuts(leading, leading_time, min_slices)
+        self.slices = len(self._cuts_ms) + 1
         for time, rows in tables.items():
             self._folder.child(f"released/{time}").create()
-            self._sliced(rows, time).write.partitionBy("slice").parquet(f"{self._folder.path}/waiting/{time}")
+            writer = self._sliced(rows, time).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy("slice").parquet(f"{self._folder.path}/waiting/{time}")
 
     def topic(self) -> Topic:
         """The replayed records as the source of a job."""
@@ -47,20 +54,16 @@ class Replay:
     def stream(self, time: str = "arrival_ts") -> DataFrame:
         return stream_parquet(self._folder.spark, self._pattern(time), self._tables[time].schema, _WHOLE_SLICE)
 
-    def release(self, number: int) -> None:
-        """Hand one slice of every table to its stream."""
-        for time in self._tables:
-            waiting = self._folder.child(f"waiting/{time}/slice={number}")
-            if waiting.exists():
-                waiting.rename_to(self._folder.child(f"released/{time}/{number}"))
-
-    def play(self, query: StreamingQuery, before_slice: Callable[[int], None] | None = None) -> None:
-        """Feed all slices to a running query, then stop it and remove the copies."""
+    def play(self, start: Callable[[], StreamingQuery], before_slice: Callable[[int], None] | None = None) -> None:
+        """Start a query on the replayed streams, feed it all slices, then stop it and remove the copies."""
+        # What a watermark releases rides along with the next slice instead of taking a micro-batch of its own.
+        with session_settings(self._folder.spark, ONLY_BATCHES_WITH_DATA):
+            query = start()
         try:
-            for number in range(len(self.cuts_ms) + 1):
-                if before_slice:
+            for number in range(self.slices + 1):
+                if before_slice and number < self.slices:
                     before_slice(number)
-                self.release(number)
+                self._release(number)
                 query.processAllAvailable()
         finally:
             query.stop()
@@ -68,14 +71,24 @@ class Replay:
 
     def slice_of(self, time: str) -> Column:
         """The number of the slice that a time falls into; 0 for null."""
-        return _count_reached(F.unix_millis(time), self.cuts_ms, 0)
+        return _count_reached(F.unix_millis(time), self._cuts_ms, 0)
 
     def _pattern(self, time: str) -> str:
         return f"{self._folder.path}/released/{time}/*"
 
     def _sliced(self, rows: DataFrame, time: str) -> DataFrame:
-        end = rows.sparkSession.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time))
-        return rows.unionByName(end, allowMissingColumns=True).withColumn("slice", self.slice_of(time))
+        """The last slice has an end row, and so has one more, whose micro-batch acts on the final watermark."""
+        ends = rows.sparkSession.range(self.slices - 1, self.slices + 1, numPartitions=1).select(
+            F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time), F.col("id").cast("int").alias("slice")
+        )
+        sliced = spread_for_decoding(rows).withColumn("slice", self.slice_of(time))
+        return sliced.unionByName(ends, allowMissingColumns=True)
+
+    def _release(self, number: int) -> None:
+        for time in self._tables:
+            waiting = self._folder.child(f"waiting/{time}/slice={number}")
+            if waiting.exists():
+                waiting.rename_to(self._folder.child(f"released/{time}/{number}"))
 
 
 def _even_cuts(rows: DataFrame, time: str, min_slices: int) -> list[int]:

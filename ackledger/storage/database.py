@@ -30,6 +30,7 @@ class Dialect:
     assignment: str
     same_text: str
     quote: str = '"'
+    indexed_text: str = ""
     longest_text: int | None = None
     stores_nul: bool = True
 
@@ -51,6 +52,7 @@ DIALECTS = {
         assignment="t.{column} = w.{value}",
         same_text="t.{column} = w.{value} AND CAST(t.{column} AS BINARY) = CAST(w.{value} AS BINARY)",
         quote="`",
+        indexed_text="(191)",
     ),
     "derby": Dialect(
         update="MERGE INTO {table} t USING {work} w ON {match} WHEN MATCHED THEN UPDATE SET {assignments}",
@@ -86,11 +88,13 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database in scratch space, for trials. Only this process sees it, so it needs a local session."""
-    if not is_single_process(spark):
+    folder = urlparse(scratch_folder(spark, "database"))
+    if not is_single_process(spark) or folder.scheme not in ("", "file"):
         raise ValueError("executors cannot reach an embedded database; name a database server in the settings")
-    folder = urlparse(scratch_folder(spark, "database")).path
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/data;create=true")
+    for name, value in {"stream.error.file": f"{folder.path}/derby.log", "storage.pageCacheSize": "4000"}.items():
+        spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
+    # Further writers would only queue for the table's last page.
+    return Database(f"jdbc:derby:{folder.path}/data;create=true", max_connections=2)
 
 
 class DatabaseTable:
@@ -107,7 +111,7 @@ class DatabaseTable:
         self._connections = min(database.max_connections, spark.sparkContext.defaultParallelism)
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table from rows. Fails if it exists."""
+        """Create the table from rows, with an index on its key. Fails if it exists."""
         self._writer(rows.limit(0), self._name).save()
         # A null cannot be bound to a bounded text column, so rows leave out the text columns they have no value for.
         texts = _text_columns(rows) if self._dialect.longest_text else []
@@ -115,9 +119,11 @@ class DatabaseTable:
             pattern = reduce(Column.__and__, [F.isnull(name) == null for name, null in zip(texts, nulls)], F.lit(True))
             filled = rows.where(pattern).drop(*[name for name, null in zip(texts, nulls) if null])
             self._writer(filled, self._name).mode("append").save()
+        key = self._column(self._key) + (self._dialect.indexed_text if self._key in _text_columns(rows) else "")
+        self.execute(f"CREATE INDEX {self._name.rpartition('.')[2]}_by_key ON {self._name} ({key})")
 
     def check_columns(self) -> None:
-        require_columns(list(self._columns), self._schema, self._name)
+        require_columns(list(self.columns), self._schema, self._name)
 
     def read(self) -> DataFrame:
         """The whole table."""
@@ -150,7 +156,7 @@ class DatabaseTable:
     def update_statement(self, work: str, columns: Sequence[str]) -> str:
         assignments = [
             self._dialect.assignment.format(
-                column=self._column(name), value=self._dialect.quoted(name), type=self._columns[name][1]
+                column=self._column(name), value=self._dialect.quoted(name), type=self.columns[name][1]
             )
             for name in columns
         ]
@@ -164,7 +170,7 @@ class DatabaseTable:
             connection.createStatement().execute(statement)
 
     @cached_property
-    def _columns(self) -> dict[str, tuple[str, str]]:
+    def columns(self) -> dict[str, tuple[str, str]]:
         """The database's own name and type of each column, by lower-case name."""
         with self._transaction() as connection:
             found = connection.createStatement().executeQuery(f"SELECT * FROM {self._name} WHERE 1 = 0").getMetaData()
@@ -173,7 +179,7 @@ class DatabaseTable:
         return {name.lower(): (name, kind) for name, kind in columns}
 
     def _column(self, name: str) -> str:
-        return self._dialect.quoted(self._columns[name][0])
+        return self._dialect.quoted(self.columns[name][0])
 
     def _match(self) -> str:
         is_text = self._schema[self._key].dataType.typeName() == "string"

@@ -1,7 +1,6 @@
 """The main job: stream acks, suppress repeats, acknowledge their requests and carry locks to the machines."""
 
 import logging
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from ackledger.operators.decode import POSITION, rejected_records, validate, wit
 from ackledger.operators.dedup import ACK, EXPIRED
 from ackledger.operators.positions import next_positions, start_positions
 from ackledger.operators.requests import REQUEST_COLUMNS, one_request_per_id, with_outcome
+from ackledger.session import ONLY_BATCHES_WITH_DATA, session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import read_checked
 from ackledger.sources.replay import is_record
@@ -36,7 +36,6 @@ class Reconciler:
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self._spark = spark
         self._settings = settings
-        self._idle = threading.Event()
         self.targets = Targets(spark, settings.sync_log, settings.machines)
         self.quarantine = BatchLog(spark, settings.run.path("quarantine"))
         self.outcomes = BatchLog(spark, settings.run.path("outcomes"))
@@ -51,18 +50,10 @@ class Reconciler:
             F.lit(RECORD).alias("kind"), *schemas.RAW_ACKS.names, "reject_reason"
         )
         stream = window_events(records, self._settings.windows).unionByName(read, allowMissingColumns=True)
-        return self._settings.run.start(stream, self._write)
-
-    def run(self) -> None:
-        """Run until the query is stopped or fails, or until it has caught up if the settings ask for that."""
-        self._idle.clear()
-        query = self.start()
-        if self._settings.run.until_caught_up and self._settings.windows.clock == WALL_CLOCK:
-            # Wall-clock timers keep a query going for ever, so it is stopped at its first batch without records.
-            while not query.awaitTermination(1) and not self._idle.is_set():
-                pass
-            query.stop()
-        query.awaitTermination()
+        # Wall-clock timers always ask for one more micro-batch, which a run that is meant to end must refuse.
+        must_end = self._settings.run.until_caught_up and self._settings.windows.clock == WALL_CLOCK
+        with session_settings(self._spark, ONLY_BATCHES_WITH_DATA if must_end else {}):
+            return self._settings.run.start(stream, self._write)
 
     def _resumed_offsets(self) -> dict[int, int | None] | None:
         resume = self._settings.resume
@@ -83,8 +74,6 @@ class Reconciler:
             self.targets.apply(outcomes, self._settings.rules.as_of_event)
         if read:
             self._save_positions(next_positions(batch.where(is_read)))
-        else:
-            self._idle.set()
         _log.info("batch %d: %d records, %d rejected, %d events applied", batch_id, read, rejected, events)
 
     def _look_up(self, events: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Starting streaming queries the same way in every job."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +28,10 @@ class StreamRun:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def beside(self, job: str) -> "StreamRun":
+        """The same pacing for another job, in a subfolder."""
+        return replace(self, folder=self.path(job), name=self.name and f"{self.name}-{job}")
+
     def start(self, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
         """Call ``write`` with each micro-batch and its number. After a failure it gets the same batch again."""
 

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ackledger.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from ackledger.session import session_settings
 from tests.awkward_tables import write_awkward_tables
+from tests.feed import Feed
+from tests.support import HOT_ROUTES
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
+        "spark.driver.memory": "3g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,10 +40,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path)
+
+
 @pytest.fixture
 def hot_routes(spark):
-    """Make small tables take the routes of large ones: nothing is small, and twenty rows make a key hot."""
-    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "20", SMALL_INPUT_BYTES_SETTING: "0"}):
+    with session_settings(spark, HOT_ROUTES):
         yield
 
 

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ackledger.operators.skew import HOT_KEY_ROWS_SETTING, SMALL_INPUT_BYTES_SETTING
 from ackledger.plans.statements import statement
 
+# Settings that send small tables down the routes of large ones: nothing is small, and twenty rows make a key hot.
+HOT_ROUTES = {HOT_KEY_ROWS_SETTING: "20", SMALL_INPUT_BYTES_SETTING: "0"}
+
 START = datetime(2025, 3, 8, 23, 0, tzinfo=UTC)
 START_MS = int(START.timestamp() * 1000)
 

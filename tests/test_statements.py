@@ -1,24 +1,40 @@
 """Every query whose result can be stated exactly returns what its SQL statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from ackledger.plans import catalog
 from ackledger.plans.statements import has_statement
-from tests.support import assert_same_rows, stated
+from ackledger.session import session_settings
+from tests.support import HOT_ROUTES, assert_same_rows, stated
 
 EXACT_QUERIES = [name for name in catalog() if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_sample_tables(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    expected = stated(name, folder)
-    assert expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, folder), expected)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    inputs = {"sample": (str(data_root / "sf0.01"), {}), "awkward": (awkward_dir, HOT_ROUTES)}
+
+    def compare(name: str, tables: str) -> None:
+        folder, settings = inputs[tables]
+        expected = stated(name, folder)
+        assert expected.num_rows > 0
+        session = spark.newSession()
+        with session_settings(session, settings):
+            assert_same_rows(catalog()[name](session, folder), expected)
+
+    # Streams call back into Python, and setting that up is not safe from several threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, hot_routes, name):
-    expected = stated(name, awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(catalog()[name](spark, awkward_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
