@@ -4,7 +4,9 @@ A clock reading is held as microseconds since 1970-01-01 00:00 on that same cloc
 plain addition. Unusable input gives null and never fails a job.
 """
 
-from pyspark.sql import Column
+from functools import cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ackledger.functions.instants import floor_div
@@ -19,9 +21,8 @@ MAX_OFFSET_SECONDS = 18 * 3600
 _DATE = r"(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
 _TIME = r"(([01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00(?=[.0]*\z))"
 
-_FIXED_ZONE = r"Z|(UTC|GMT|UT)?[+-](\d{1,2}|\d{4}|\d{6}|\d\d:\d\d(:\d\d)?)"
-# Spark would also take ambiguous abbreviations such as IST; of the three-letter names only these are real zones.
-_NAMED_ZONE = r"UTC|GMT|UCT|CET|EET|MET|WET|PRC|ROK|(?![A-Z]{3}\z)[A-Z][\w/+-]+"
+_OFFSET = r"\d|(0\d|1[0-7])(([0-5]\d){0,2}|(:[0-5]\d){1,2})|18((00){0,2}|(:00){1,2})"
+_FIXED_ZONE = rf"\A(Z|UT|(UTC|GMT|UT)?[+-]({_OFFSET}))\z"
 
 
 def clock_micros(text: Column, fraction: str = DEVICE_FRACTIONS) -> Column:
@@ -79,13 +80,22 @@ def label_seconds(label: Column) -> Column:
     return F.when(size <= MAX_OFFSET_SECONDS, size * sign).cast("int")
 
 
-def usable_zone(zone: Column) -> Column:
-    """The zone if it is an IANA name or a fixed offset of at most 18 hours, else null."""
-    any_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    well_formed = F.when(zone.rlike(rf"\A({_FIXED_ZONE}|{_NAMED_ZONE})\z"), zone)
-    return F.when(F.try_make_timestamp(*any_time, well_formed).isNotNull(), zone)
+def usable_zone(column: str) -> Column:
+    """The column's zone if it is an IANA name or a fixed offset of at most 18 hours, else null.
+
+    Spark fails a whole job on one unknown zone, and guesses at abbreviations such as IST.
+    """
+    is_region = F.expr(f"`{column}` IN ({_quoted_regions()})")
+    return F.when(is_region | F.col(column).rlike(_FIXED_ZONE), F.col(column))
 
 
 def zone_micros(utc_micros: Column, zone: Column) -> Column:
     """What clocks show at a UTC instant in a zone from `usable_zone`, following daylight saving."""
     return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(utc_micros), zone))
+
+
+@cache
+def _quoted_regions() -> str:
+    """The zone names that the JVM has rules for."""
+    java = SparkSession.active()._jvm.java
+    return "'" + java.lang.String.join("', '", java.time.ZoneId.getAvailableZoneIds()) + "'"

@@ -32,13 +32,13 @@ def machine_traits(facts: DataFrame) -> DataFrame:
 def cluster_machines(traits: DataFrame, clusters: int = 4, attempts: int = 2) -> DataFrame:
     """Add ``cluster_no`` by k-means on the standardized traits, keeping the tightest of a few seeded attempts."""
     traits = stage(traits)
-    machines, *moments = traits.select(F.count("*"), *[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
-    if machines == 0:
-        return traits.withColumn("cluster_no", F.lit(0))
-    standardized = [
-        (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
-        for name, (mean, spread) in zip(TRAITS, moments)
+    moments = traits.select(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS]).first()
+    varying = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(TRAITS, moments) if (spread or 0) > _LEAST_SPREAD
     ]
-    points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
-    models = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points) for seed in range(attempts)]
+    if not varying:
+        return traits.withColumn("cluster_no", F.lit(0))
+    points = traits.withColumn("features", array_to_vector(F.array(*varying)))
+    k_means = KMeans(k=clusters, maxIter=100, tol=0.01, predictionCol="cluster_no")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -56,14 +56,14 @@ def to_utc_text(
 
 def to_zone_text(readings: DataFrame, time: str = "utc_time", zone: str = "zone_id") -> DataFrame:
     """Add ``local_time``: the server's time as clocks in the row's zone show it."""
-    shown = clocks.zone_micros(F.col("server_micros"), clocks.usable_zone(F.col(zone)))
+    shown = clocks.zone_micros(F.col("server_micros"), clocks.usable_zone(zone))
     return with_server_micros(readings, time).withColumn("local_time", clocks.second_text(shown))
 
 
 def normalize_readings(readings: DataFrame) -> DataFrame:
     """Add ``utc_ts``, ``utc_date`` and ``zone_time`` to usable readings and a ``reject_reason`` to the others."""
     utc_ms = floor_div(F.col("utc_micros"), 1000)
-    shown = clocks.zone_micros(F.col("utc_micros"), clocks.usable_zone(F.col("zone_id")))
+    shown = clocks.zone_micros(F.col("utc_micros"), clocks.usable_zone("zone_id"))
     reason = F.when(F.col("local_micros").isNull(), BAD_TIME).when(~F.col("usable"), BAD_OFFSET)
     return with_utc_micros(readings).select(
         *readings.columns,

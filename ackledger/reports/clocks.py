@@ -12,7 +12,7 @@ from ackledger.operators.terminal_times import with_server_micros, with_utc_micr
 def offset_label_audit(readings: DataFrame) -> DataFrame:
     """Compare offset labels with the true offset of their zones, exposing flipped signs and stale labels."""
     server = F.col("server_micros")
-    ahead = floor_div(zone_micros(server, usable_zone(F.col("zone_id"))) - server, SECOND_US)
+    ahead = floor_div(zone_micros(server, usable_zone("zone_id")) - server, SECOND_US)
     label, zone = F.col("label_seconds"), F.col("zone_seconds")
     verdict = (
         F.when(label.isNull() | zone.isNull(), "unknown")

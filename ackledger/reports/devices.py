@@ -58,7 +58,7 @@ def noisiest_devices(records: DataFrame, top: int = 10, window_ms: int = WINDOW_
 
 def local_day_report(accepted: DataFrame, zones: DataFrame) -> DataFrame:
     """Accepted acks, requests and devices per site and local calendar day; UTC where the zone is not known."""
-    sites = already_stored(stage(zones).select("structure_id", usable_zone(F.col("zone_id")).alias("zone")))
+    sites = already_stored(stage(zones).select("structure_id", usable_zone("zone_id").alias("zone")))
     local_micros = zone_micros(F.col("accepted_ms") * 1000, F.coalesce("zone", F.lit("UTC")))
     return (
         lookup(accepted.where(F.col("structure_id").isNotNull()), sites, ["structure_id"])

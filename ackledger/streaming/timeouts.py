@@ -28,7 +28,7 @@ class TimeoutMonitor:
     """Appends one row per request id and creation time, with the earliest ack within ``patience_ms`` either way.
 
     A request is decided when both streams have passed the end of its wait by ``lateness_ms``, so it
-    does not matter which of them runs ahead.
+    does not matter which of them runs ahead. After a restart, decisions resume once both have new rows.
     """
 
     def __init__(

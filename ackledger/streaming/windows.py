@@ -132,7 +132,7 @@ def _advance_shard(chunks: Iterator[pd.DataFrame], state: GroupState, windowing:
     ends = windows["at_ms"] + windowing.window_ms
     over = (ends <= now_ms) | windows["req_id"].duplicated(keep="last")
 
-    shards.hold(state, pd.concat([windows[~over], rows[held_back]]), windowing.shards)
+    shards.hold(state, pd.concat([windows[~over].assign(is_new=False), rows[held_back]]), windowing.shards)
     due = np.concatenate([ends[~over], rows.loc[held_back, "at_ms"] + 1])
     if len(due) and on_wall_clock:
         state.setTimeoutDuration(int(due.min() - now_ms))

@@ -69,9 +69,10 @@ def test_a_restart_inside_a_window_does_not_accept_its_id_again(feed):
 
 def test_requests_keep_waiting_across_a_restart_while_their_stream_runs_ahead(spark, feed, tmp_path):
     log = [log_row("a", created=200), log_row("b", created=200), log_row("c", created=200), log_row("z", created=9_000)]
-    requests = stream_parquet(spark, write_table(tmp_path / "log.parquet", log, SYNC_LOG), SYNC_LOG)
-    job = TimeoutMonitor(requests, feed.stream(), feed.run)
+    write_table(tmp_path / "log" / "0.parquet", log, SYNC_LOG)
+    job = TimeoutMonitor(stream_parquet(spark, str(tmp_path / "log"), SYNC_LOG), feed.stream(), feed.run)
     feed.send(job, record(0, 79.999, "a"), record(1, 80, "c"), record(2, 250, None))
+    write_table(tmp_path / "log" / "1.parquet", [log_row("y", created=9_001)], SYNC_LOG)
     feed.send(job, record(3, 319.999, "a"), record(4, 320, "b"))
     assert sorted(tuples(job.table.read())) == [
         ("a", at(200), at(319.999), False),
