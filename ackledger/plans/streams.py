@@ -9,10 +9,11 @@ from ackledger.sources.replay import Replay
 from ackledger.sources.topic import Topic, read_topic
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming.archive import TopicArchive
+from ackledger.streaming.classify import AckClassifier
 from ackledger.streaming.devices import DeviceRegistry, SilenceMonitor
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import BurstMonitor, RateMonitor, StormMonitor
-from ackledger.streaming.windows import AckClassifier, Windowing
+from ackledger.streaming.windows import Windowing
 
 
 def ack_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def ack_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = No
     replay = Replay({"arrival_ts": Dataset(spark, data_dir).raw_acks})
     run = sized_run(spark, output)
     job = AckClassifier(replay.stream(), run, Windowing(shards=shard_count(run)))
-    replay.play(job.start)
+    replay.play(job.start())
     return job.table.read()
 
 
@@ -43,7 +44,7 @@ def ack_bursts_stream(spark: SparkSession, data_dir: str, output: str | None = N
     """Each request's resends grouped into bursts that stay open while acks keep coming within five minutes."""
     replay = Replay({"arrival_ts": Dataset(spark, data_dir).raw_acks})
     job = BurstMonitor(replay.stream(), sized_run(spark, output))
-    replay.play(job.start)
+    replay.play(job.start())
     return job.table.read()
 
 
@@ -53,7 +54,7 @@ def request_timeout_stream(spark: SparkSession, data_dir: str, output: str | Non
     replay = Replay({"arrival_ts": data.raw_acks, "cdt": data.sync_log.select("sync_id", "cdt")})
     run = sized_run(spark, output)
     job = TimeoutMonitor(replay.stream("cdt"), replay.stream(), run, shard_count=shard_count(run))
-    replay.play(job.start)
+    replay.play(job.start())
     return job.table.read()
 
 

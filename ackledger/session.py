@@ -6,9 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Stops a stream from running a micro-batch just to fire its timers.
-ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def build_session(name: str = "ackledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. The master and resources come from ``spark-submit``."""

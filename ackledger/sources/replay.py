@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import END_OF_TIME_MS
-from ackledger.session import ONLY_BATCHES_WITH_DATA, session_settings
 from ackledger.sources.datasets import spread_for_decoding
 from ackledger.sources.topic import BATCH_ROWS_PER_CORE, Topic, stream_parquet
 from ackledger.storage.folders import Folder
@@ -27,9 +26,9 @@ _WHOLE_SLICE = {"maxFilesPerTrigger": str(2**31 - 1)}
 _ROWS_PER_FILE = BATCH_ROWS_PER_CORE // 5
 
 
-def is_record() -> Column:
-    """False for the row that ends a replay of the topic."""
-    return F.col("partition_id").isNotNull()
+def ends_replay() -> Column:
+    """True for the row that ends a replay of the topic, and for no record."""
+    return F.col("partition_id").isNull()
 
 
 class Replay:
@@ -41,7 +40,6 @@ class Replay:
         self._tables = dict(tables)
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
         self._cuts_ms = _even_cuts(leading, leading_time, min_slices)
-        self.slices = len(self._cuts_ms) + 1
         for time, rows in tables.items():
             self._folder.child(f"released/{time}").create()
             writer = self._sliced(rows, time).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
@@ -54,14 +52,11 @@ class Replay:
     def stream(self, time: str = "arrival_ts") -> DataFrame:
         return stream_parquet(self._folder.spark, self._pattern(time), self._tables[time].schema, _WHOLE_SLICE)
 
-    def play(self, start: Callable[[], StreamingQuery], before_slice: Callable[[int], None] | None = None) -> None:
-        """Start a query on the replayed streams, feed it all slices, then stop it and remove the copies."""
-        # What a watermark releases rides along with the next slice instead of taking a micro-batch of its own.
-        with session_settings(self._folder.spark, ONLY_BATCHES_WITH_DATA):
-            query = start()
+    def play(self, query: StreamingQuery, before_slice: Callable[[int], None] | None = None) -> None:
+        """Feed all slices to a query that runs on the replayed streams, then stop it and remove the copies."""
         try:
-            for number in range(self.slices + 1):
-                if before_slice and number < self.slices:
+            for number in range(len(self._cuts_ms) + 1):
+                if before_slice:
                     before_slice(number)
                 self._release(number)
                 query.processAllAvailable()
@@ -77,12 +72,9 @@ class Replay:
         return f"{self._folder.path}/released/{time}/*"
 
     def _sliced(self, rows: DataFrame, time: str) -> DataFrame:
-        """The last slice has an end row, and so has one more, whose micro-batch acts on the final watermark."""
-        ends = rows.sparkSession.range(self.slices - 1, self.slices + 1, numPartitions=1).select(
-            F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time), F.col("id").cast("int").alias("slice")
-        )
-        sliced = spread_for_decoding(rows).withColumn("slice", self.slice_of(time))
-        return sliced.unionByName(ends, allowMissingColumns=True)
+        end = rows.sparkSession.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time))
+        rows = spread_for_decoding(rows).unionByName(end, allowMissingColumns=True)
+        return rows.withColumn("slice", self.slice_of(time))
 
     def _release(self, number: int) -> None:
         for time in self._tables:

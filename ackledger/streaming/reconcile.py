@@ -2,6 +2,8 @@
 
 import logging
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,18 +13,21 @@ from ackledger.operators.decode import POSITION, rejected_records, validate, wit
 from ackledger.operators.dedup import ACK, EXPIRED
 from ackledger.operators.positions import next_positions, start_positions
 from ackledger.operators.requests import REQUEST_COLUMNS, one_request_per_id, with_outcome
-from ackledger.session import ONLY_BATCHES_WITH_DATA, session_settings
+from ackledger.operators.window_math import differs_from_previous
+from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import read_checked
-from ackledger.sources.replay import is_record
 from ackledger.sources.topic import read_retained, read_topic
 from ackledger.storage.scratch import stage
 from ackledger.storage.tables import BatchLog, SnapshotTable
 from ackledger.storage.targets import Targets
-from ackledger.streaming.windows import RECORD, WALL_CLOCK, window_events
+from ackledger.streaming.shards import RECORD
+from ackledger.streaming.windows import WALL_CLOCK, window_events
 
 _log = logging.getLogger(__name__)
 
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 class Reconciler:
     """Applies a stream of acks to the request log and the machine register.
@@ -46,13 +51,13 @@ class Reconciler:
         _log.info("starting reconciliation with %r", self._settings)
         self.targets.check_columns()
         records = validate(read_topic(self._spark, self._settings.source, start_offsets or self._resumed_offsets()))
-        read = without_sound_bytes(records.where(is_record())).select(
-            F.lit(RECORD).alias("kind"), *schemas.RAW_ACKS.names, "reject_reason"
-        )
-        stream = window_events(records, self._settings.windows).unionByName(read, allowMissingColumns=True)
+        records = without_sound_bytes(records).withColumn("arrival_us", F.unix_micros("arrival_ts"))
+        cargo = ["msg_key", "payload", "arrival_us", "reject_reason"]
+        stream = window_events(records, self._settings.windows, _rejected_or_furthest, cargo)
+        stream = stream.withColumn("arrival_ts", F.timestamp_micros("arrival_us")).drop("arrival_us")
         # Wall-clock timers always ask for one more micro-batch, which a run that is meant to end must refuse.
         must_end = self._settings.run.until_caught_up and self._settings.windows.clock == WALL_CLOCK
-        with session_settings(self._spark, ONLY_BATCHES_WITH_DATA if must_end else {}):
+        with session_settings(self._spark, _ONLY_BATCHES_WITH_DATA if must_end else {}):
             return self._settings.run.start(stream, self._write)
 
     def _resumed_offsets(self) -> dict[int, int | None] | None:
@@ -66,7 +71,8 @@ class Reconciler:
         batch = stage(batch, self._spark)
         applied = [ACK, EXPIRED] if self._settings.rules.reapply_on_expiry else [ACK]
         is_read, is_event = F.col("kind") == RECORD, F.col("kind").isin(*applied)
-        read, rejected, events = batch.select(F.count_if(is_read), F.count("reject_reason"), F.count_if(is_event)).first()
+        counts = batch.select(F.count_if(is_read), F.count("reject_reason"), F.count_if(is_event))
+        read, rejected, events = counts.first()
         if rejected:
             self.quarantine.append(batch_id, lambda: rejected_records(batch))
         if events:
@@ -74,7 +80,7 @@ class Reconciler:
             self.targets.apply(outcomes, self._settings.rules.as_of_event)
         if read:
             self._save_positions(next_positions(batch.where(is_read)))
-        _log.info("batch %d: %d records, %d rejected, %d events applied", batch_id, read, rejected, events)
+        _log.info("batch %d: %d events applied, %d records rejected", batch_id, events, rejected)
 
     def _look_up(self, events: DataFrame) -> DataFrame:
         events = events.select("req_id", "kind", "event_ms", "accepted_ms", *POSITION)
@@ -86,3 +92,9 @@ class Reconciler:
         if self.positions.exists():
             reached = reached.unionByName(self.positions.read())
         self.positions.replace(reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")))
+
+
+def _rejected_or_furthest(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """The records that the sink needs: those for the quarantine, and each partition's last for the positions."""
+    chunk = chunk.filter(pc.is_valid(chunk["partition_id"])).sort_by([(name, "descending") for name in POSITION])
+    return chunk.filter(pc.or_(pc.is_null(chunk["req_id"]), differs_from_previous(chunk["partition_id"])))

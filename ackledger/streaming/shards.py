@@ -5,7 +5,7 @@ in it. Ids are hashed into a fixed number of shards instead. A shard's state is
 live ids, which one vectorized call per micro-batch advances.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,56 +21,61 @@ from ackledger.operators.window_math import differs_from_previous
 DEFAULT_SHARDS = 256
 STATE_SCHEMA = "shards int, rows binary"
 
+# The kinds of rows that reach a shard: one for its state, a reading of the clock, and one that only passes through.
+CANDIDATE = "candidate"
+TICK = "tick"
+RECORD = "record"
 
-def thin_out(rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
-    """Before the shuffle, keep only the first row per ``req_id`` and ``at_ms`` in each chunk of a task.
+RecordPicker = Callable[[pa.RecordBatch], pa.RecordBatch]
 
-    However fast one id floods the topic, its shard gets at most one row per millisecond and chunk.
-    Rows without an id are reduced to one tick per chunk, which has the chunk's newest time.
+
+def condense(rows: DataFrame, ties: Sequence[str] = (), pick_records: RecordPicker | None = None) -> DataFrame:
+    """Reduce rows with ``req_id`` and ``at_ms`` before they are shuffled, and give each a ``kind``.
+
+    The candidates are the first row of each id and millisecond in a chunk, so a flood of one id shrinks
+    to a trickle. Each task adds one tick with its newest time, and whichever records the caller picks.
     """
     order = [(name, "ascending") for name in ("req_id", "at_ms", *ties)]
 
-    def firsts_and_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        newest = []
         for batch in filter(len, batches):
             known = batch.filter(pc.is_valid(batch["req_id"])).sort_by(order)
-            yield known.filter(differs_from_previous(known["req_id"]) | differs_from_previous(known["at_ms"]))
-            newest = batch.take([batch["at_ms"].to_numpy().argmax()])
-            yield newest.set_column(0, batch.field(0), pa.nulls(1, batch.field(0).type))
+            is_first = differs_from_previous(known["req_id"]) | differs_from_previous(known["at_ms"])
+            yield _marked(known.filter(is_first), CANDIDATE)
+            if pick_records:
+                yield _marked(pick_records(batch), RECORD)
+            newest.append(batch.take([batch["at_ms"].to_numpy().argmax()]))
+        if newest:
+            yield _marked(max(newest, key=lambda row: row["at_ms"][0].as_py()), TICK)
 
-    narrow = rows.select("req_id", "at_ms", *[F.coalesce(name, F.lit(0)).alias(name) for name in ties])
-    return narrow.mapInArrow(firsts_and_ticks, narrow.schema.toNullable())
+    return rows.mapInArrow(condensed, rows.schema.toNullable().add("kind", "string").add("row_no", "long"))
 
 
-def with_tick_watermark(thinned: DataFrame, lateness_ms: int) -> DataFrame:
-    """Let the ticks of `thin_out` drive the watermark.
-
-    Other rows carry no event time, so Spark fires timeouts but never discards one of them as late.
-    """
-    is_tick = F.col("req_id").isNull() & (F.col("at_ms") >= 0)
-    ticks = thinned.withColumn("tick_ts", F.when(is_tick, F.timestamp_millis(F.least("at_ms", F.lit(END_OF_TIME_MS)))))
-    return ticks.withWatermark("tick_ts", f"{lateness_ms} milliseconds")
+def with_tick_watermark(condensed: DataFrame, lateness_ms: int) -> DataFrame:
+    """Let the ticks drive the watermark. Other rows carry no event time, so Spark never discards one as late."""
+    is_tick = (F.col("kind") == TICK) & (F.col("at_ms") >= 0)
+    tick_ts = F.when(is_tick, F.timestamp_millis(F.least("at_ms", F.lit(END_OF_TIME_MS))))
+    return condensed.withColumn("tick_ts", tick_ts).withWatermark("tick_ts", f"{lateness_ms} milliseconds")
 
 
-def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    spread = F.when(F.col("req_id").isNull(), F.xxhash64("at_ms")).otherwise(F.xxhash64("req_id"))
-    return rows.withColumn("shard", F.pmod(spread, F.lit(shards))).groupBy("shard")
+def by_shard(condensed: DataFrame, shards: int) -> GroupedData:
+    """Send candidates to their id's shard, ticks to every shard, and records to any."""
+    key = F.when(F.col("kind") == CANDIDATE, F.xxhash64("req_id")).otherwise(F.xxhash64("at_ms", "row_no"))
+    everywhere = F.sequence(F.lit(0), F.lit(shards - 1))
+    destinations = F.when(F.col("kind") == TICK, everywhere).otherwise(F.array(F.pmod(key, F.lit(shards))))
+    return condensed.withColumn("shard", F.explode(destinations)).drop("row_no").groupBy("shard")
 
 
-def gather(state: GroupState, chunks: Iterator[pd.DataFrame], columns: Sequence[str], shards: int) -> pd.DataFrame:
-    """The rows that a shard holds, followed by its new ones without the ticks."""
-    frames = [chunk.loc[chunk["req_id"].notna(), list(columns)] for chunk in chunks]
+def gather(state: GroupState, candidates: list[pd.DataFrame], shards: int) -> pd.DataFrame:
+    """The rows that a shard holds, followed by its new ones."""
+    frames = [frame for frame in candidates if len(frame)]
     if state.exists:
         saved_shards, saved_rows = state.get
         if saved_shards != shards:
             raise ValueError(f"this checkpoint was started with {saved_shards} shards, not {shards}")
         frames.insert(0, pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False))
-    filled = [frame for frame in frames if len(frame)]
-    return pd.concat(filled, ignore_index=True) if filled else pd.DataFrame(columns=list(columns))
-
-
-def id_numbers(rows: pd.DataFrame) -> np.ndarray:
-    """Number the rows' ids exactly. Unlike pandas, Arrow does not stop comparing text at a NUL character."""
-    return pa.array(rows["req_id"], pa.large_string()).dictionary_encode().indices.to_numpy()
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
 def hold(state: GroupState, rows: pd.DataFrame, shards: int) -> None:
@@ -79,3 +84,13 @@ def hold(state: GroupState, rows: pd.DataFrame, shards: int) -> None:
         state.update((shards, pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()))
     elif state.exists:
         state.remove()
+
+
+def id_numbers(rows: pd.DataFrame) -> np.ndarray:
+    """Number the rows' ids exactly. Unlike pandas, Arrow does not stop comparing text at a NUL character."""
+    return pa.array(rows["req_id"], pa.large_string()).dictionary_encode().indices.to_numpy()
+
+
+def _marked(rows: pa.RecordBatch, kind: str) -> pa.RecordBatch:
+    rows = rows.append_column("kind", pa.repeat(kind, len(rows)))
+    return rows.append_column("row_no", pa.array(np.arange(len(rows))))

@@ -19,8 +19,9 @@ from ackledger.schemas import WINDOW_MS
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming import shards
 from ackledger.streaming.runtime import StreamRun
+from ackledger.streaming.shards import CANDIDATE
 
-_HELD = ("req_id", "at_ms", "is_request")
+_HELD = ["req_id", "at_ms", "is_request"]
 _VERDICTS = "sync_id string, created_ms long, ack_ms long"
 
 
@@ -56,21 +57,24 @@ def match_requests(log: DataFrame, raw: DataFrame, patience_ms: int, lateness_ms
     acks = validate(raw).select("req_id", F.col("arrival_ms").alias("at_ms"))
 
     def timed(rows: DataFrame, is_request: bool) -> DataFrame:
-        return shards.with_tick_watermark(shards.thin_out(rows), lateness_ms).withColumn("is_request", F.lit(is_request))
+        condensed = shards.condense(rows).withColumn("is_request", F.lit(is_request))
+        return shards.with_tick_watermark(condensed, lateness_ms)
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance_shard(chunks, state, patience_ms, shard_count)
+        candidates = [chunk.loc[chunk["kind"] == CANDIDATE, _HELD] for chunk in chunks]
+        return _advance_shard(state, candidates, patience_ms, shard_count)
 
-    verdicts = shards.by_shard(timed(requests, True).unionByName(timed(acks, False)), shard_count).applyInPandasWithState(
-        advance, _VERDICTS, shards.STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    both = shards.by_shard(timed(requests, True).unionByName(timed(acks, False)), shard_count)
+    timeout = GroupStateTimeout.EventTimeTimeout
+    return both.applyInPandasWithState(advance, _VERDICTS, shards.STATE_SCHEMA, "append", timeout).select(
+        "sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out")
     )
-    return verdicts.select("sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out"))
 
 
 def _advance_shard(
-    chunks: Iterator[pd.DataFrame], state: GroupState, patience_ms: int, shard_count: int
+    state: GroupState, candidates: list[pd.DataFrame], patience_ms: int, shard_count: int
 ) -> Iterator[pd.DataFrame]:
-    rows = shards.gather(state, chunks, _HELD, shard_count)
+    rows = shards.gather(state, candidates, shard_count)
     if rows.empty:
         return
     rows = rows.assign(id_no=shards.id_numbers(rows)).drop_duplicates(["id_no", "at_ms", "is_request"])
@@ -78,7 +82,7 @@ def _advance_shard(
     # An ack can serve requests created up to one wait later, and those are decided after another.
     due_ms = rows["at_ms"] + np.where(rows["is_request"], patience_ms, 2 * patience_ms)
     is_due = due_ms <= state.getCurrentWatermarkMs()
-    shards.hold(state, rows.loc[~is_due, list(_HELD)], shard_count)
+    shards.hold(state, rows.loc[~is_due, _HELD], shard_count)
     if not is_due.all():
         state.setTimeoutTimestamp(int(due_ms[~is_due].min() - 1))
 

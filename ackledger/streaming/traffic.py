@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ackledger.functions.instants import MINUTE_MS, as_timestamp, floor_div
 from ackledger.operators.decode import MALFORMED, MISSING_REQ_ID, valid_records, validate
 from ackledger.session import session_settings
-from ackledger.sources.replay import is_record
+from ackledger.sources.replay import ends_replay
 from ackledger.storage.tables import BatchLog, KeyedTable
 from ackledger.streaming.runtime import StreamRun
 
@@ -59,7 +59,7 @@ class BurstMonitor:
 
     def start(self) -> StreamingQuery:
         # The row that ends a replay stays in to move the watermark; its own session never closes.
-        acks = validate(self._raw).where(F.col("req_id").isNotNull() | ~is_record())
+        acks = validate(self._raw).where(F.col("req_id").isNotNull() | ends_replay())
         # Spark joins sessions that merely touch, so the gap is set just short of the limit.
         session = F.session_window("arrival_ts", f"{self._gap_ms * 1000 - 1} microseconds")
         bursts = (

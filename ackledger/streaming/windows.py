@@ -1,34 +1,25 @@
 """Deduplication windows over a stream of acks, under the rule of `ackledger.operators.dedup`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ackledger.functions.instants import as_timestamp
-from ackledger.operators.decode import POSITION, validate
-from ackledger.operators.dedup import ACK, DUPLICATE, EXPIRED, label_by_windows, with_opening_row
+from ackledger.operators.decode import POSITION
+from ackledger.operators.dedup import ACK, EXPIRED
 from ackledger.operators.window_math import latest_marked, opens_window
 from ackledger.schemas import WINDOW_MS
-from ackledger.storage.scratch import row_identity, stage
-from ackledger.storage.tables import BatchLog
 from ackledger.streaming import shards
-from ackledger.streaming.runtime import StreamRun
+from ackledger.streaming.shards import CANDIDATE, DEFAULT_SHARDS, RECORD, TICK, RecordPicker
 
 ARRIVAL_CLOCK = "arrival"
 WALL_CLOCK = "wall"
 
-# Kinds of rows besides acks and expiries: a window from an earlier micro-batch that goes on, and an input row.
 STILL_OPEN = "still_open"
-RECORD = "record"
-
-_HELD = ("req_id", "at_ms", *POSITION, "is_new")
-_EVENTS = "req_id string, accepted_ms long, partition_id long, msg_offset long, kind string"
 
 
 @dataclass(frozen=True)
@@ -44,7 +35,7 @@ class Windowing:
     window_ms: int = WINDOW_MS
     clock: str = ARRIVAL_CLOCK
     lateness_ms: int = 0
-    shards: int = shards.DEFAULT_SHARDS
+    shards: int = DEFAULT_SHARDS
 
     def __post_init__(self) -> None:
         if self.clock not in (ARRIVAL_CLOCK, WALL_CLOCK):
@@ -55,101 +46,76 @@ class Windowing:
             raise ValueError("lateness_ms only applies to the arrival clock")
 
 
-def window_events(records: DataFrame, windowing: Windowing) -> DataFrame:
+def window_events(
+    records: DataFrame, windowing: Windowing, pick_records: RecordPicker | None = None, cargo: Sequence[str] = ()
+) -> DataFrame:
     """Turn a validated stream into one row per accepted ack and one per expiry, by ``kind`` and ``event_ms``.
 
-    An id is forgotten when its window expires. Each micro-batch also lists, as `STILL_OPEN`, the
-    earlier windows that it does not end in the shards that it touches.
+    An id is forgotten when its window expires. Two more kinds of rows serve the sink, which thus needs no
+    second read of the source: `STILL_OPEN` for each earlier window that outlasts the micro-batch, and
+    `RECORD` for the input rows that ``pick_records`` takes from each chunk, with their ``cargo`` columns.
     """
-    if windowing.clock == WALL_CLOCK:
-        arrivals = shards.thin_out(records.withColumn("at_ms", F.unix_millis(F.current_timestamp())), POSITION)
-        timeout = GroupStateTimeout.ProcessingTimeTimeout
+    on_wall_clock = windowing.clock == WALL_CLOCK
+    at_ms = F.unix_millis(F.current_timestamp()) if on_wall_clock else F.col("arrival_ms")
+    rows = shards.condense(records.select("req_id", at_ms.alias("at_ms"), *POSITION, *cargo), POSITION, pick_records)
+    # The tick that ends a replay has no position, and one null would turn a pandas column into floats.
+    rows = rows.fillna(0, POSITION)
+    schema = rows.drop("row_no").schema.toNullable()
+    if on_wall_clock:
+        rows, timeout = rows.where(F.col("kind") != TICK), GroupStateTimeout.ProcessingTimeTimeout
     else:
-        arrivals = shards.thin_out(records.withColumn("at_ms", F.col("arrival_ms")), POSITION)
-        arrivals = shards.with_tick_watermark(arrivals, windowing.lateness_ms)
-        timeout = GroupStateTimeout.EventTimeTimeout
+        rows, timeout = shards.with_tick_watermark(rows, windowing.lateness_ms), GroupStateTimeout.NoTimeout
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _advance_shard(chunks, state, windowing)
-
-    grouped = shards.by_shard(arrivals.withColumn("is_new", F.lit(True)), windowing.shards)
-    events = grouped.applyInPandasWithState(advance, _EVENTS, shards.STATE_SCHEMA, "append", timeout)
-    delay = F.when(F.col("kind") == EXPIRED, windowing.window_ms).otherwise(0)
-    return events.withColumn("event_ms", F.col("accepted_ms") + delay)
-
-
-class AckClassifier:
-    """Appends every valid ack of a stream as accepted or duplicate, and every expiry, exactly once."""
-
-    def __init__(self, raw: DataFrame, run: StreamRun, windowing: Windowing = Windowing()):
-        if windowing.clock != ARRIVAL_CLOCK or windowing.lateness_ms:
-            raise ValueError("acks are classified in their own micro-batch, by the arrival clock")
-        self._raw = raw
-        self._run = run
-        self._windowing = windowing
-        self.table = BatchLog(raw.sparkSession, run.path("classified_acks"))
-
-    def start(self) -> StreamingQuery:
-        records = validate(self._raw)
-        # Duplicates bypass the state and meet their windows in a join, so a flood stays spread over all tasks.
-        acks = records.where(F.col("req_id").isNotNull()).select(
-            F.lit(RECORD).alias("kind"), "req_id", *POSITION, F.col("arrival_ms").alias("event_ms")
-        )
-        stream = window_events(records, self._windowing).unionByName(acks, allowMissingColumns=True)
-        return self._run.start(stream, self._write)
-
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch, self._raw.sparkSession)
-        self.table.append(batch_id, lambda: self._classify(batch))
-
-    def _classify(self, batch: DataFrame) -> DataFrame:
-        kind = F.col("kind")
-        acks = batch.where(kind == RECORD).select(
-            "req_id", *POSITION, "event_ms", F.col("event_ms").alias("arrival_ms"), row_identity().alias("row")
-        )
-        opened = with_opening_row(batch.where(kind == ACK).select("req_id", "accepted_ms"), acks)
-        windows = batch.where(kind != RECORD).select("req_id", "accepted_ms").distinct()
-        windows = windows.join(opened, ["req_id", "accepted_ms"], "left")
-        labelled = label_by_windows(acks, windows, self._windowing.window_ms)
-        labelled = labelled.withColumn("kind", F.when(F.col("is_accepted"), ACK).otherwise(DUPLICATE))
-        columns = ["req_id", "kind", as_timestamp("event"), as_timestamp("accepted"), *POSITION]
-        return labelled.select(*columns).unionByName(batch.where(kind == EXPIRED).select(*columns))
-
-
-def _advance_shard(chunks: Iterator[pd.DataFrame], state: GroupState, windowing: Windowing) -> Iterator[pd.DataFrame]:
+        now_ms = state.getCurrentProcessingTimeMs() if on_wall_clock else state.getCurrentWatermarkMs()
+        candidates = []
+        for chunk in chunks:
+            yield chunk.loc[chunk["kind"] == RECORD, schema.names]
+            candidates.append(chunk.loc[chunk["kind"] == CANDIDATE, ["req_id", "at_ms", *POSITION]].assign(is_new=True))
+            # The watermark trails by a micro-batch; the ticks tell every shard where this one moves it.
+            now_ms = max([now_ms, *(chunk.loc[chunk["kind"] == TICK, "at_ms"] - windowing.lateness_ms)])
+        for events in _advance_shard(state, candidates, now_ms, windowing):
+            yield events.assign(**dict.fromkeys(cargo))[schema.names]
+
+    grouped = shards.by_shard(rows, windowing.shards)
+    events = grouped.applyInPandasWithState(advance, schema, shards.STATE_SCHEMA, "append", timeout)
+    times = {
+        "accepted_ms": F.when(F.col("kind") != RECORD, F.col("at_ms")),
+        "event_ms": F.col("at_ms") + F.when(F.col("kind") == EXPIRED, windowing.window_ms).otherwise(0),
+    }
+    return events.withColumns(times).drop("at_ms")
+
+
+def _advance_shard(
+    state: GroupState, candidates: list[pd.DataFrame], now_ms: int, windowing: Windowing
+) -> Iterator[pd.DataFrame]:
     """Decide a shard's new acks and end its due windows.
 
     The state has a row for each open window, and for each ack that is held back and so still ``is_new``.
     """
-    rows = shards.gather(state, chunks, _HELD, windowing.shards)
+    rows = shards.gather(state, candidates, windowing.shards)
     if rows.empty:
         return
-    on_wall_clock = windowing.clock == WALL_CLOCK
-    now_ms = state.getCurrentProcessingTimeMs() if on_wall_clock else state.getCurrentWatermarkMs()
     held_back = rows["is_new"] & (rows["at_ms"] >= now_ms) & (windowing.lateness_ms > 0)
-
-    windows = _windows(rows[~held_back], windowing.window_ms)
+    windows, superseded = _windows(rows[~held_back], windowing.window_ms)
     ends = windows["at_ms"] + windowing.window_ms
-    over = (ends <= now_ms) | windows["req_id"].duplicated(keep="last")
+    over = (ends <= now_ms) | superseded
 
     shards.hold(state, pd.concat([windows[~over].assign(is_new=False), rows[held_back]]), windowing.shards)
-    due = np.concatenate([ends[~over], rows.loc[held_back, "at_ms"] + 1])
-    if len(due) and on_wall_clock:
-        state.setTimeoutDuration(int(due.min() - now_ms))
-    elif len(due):
-        # A timeout fires once the watermark is past it.
-        state.setTimeoutTimestamp(int(due.min() - 1))
+    if windowing.clock == WALL_CLOCK and not over.all():
+        state.setTimeoutDuration(int(ends[~over].min() - now_ms))
 
     for kind, chosen in ((ACK, windows["is_new"]), (EXPIRED, over), (STILL_OPEN, ~windows["is_new"] & ~over)):
-        yield windows[chosen].drop(columns="is_new").rename(columns={"at_ms": "accepted_ms"}).assign(kind=kind)
+        yield windows[chosen].assign(kind=kind)
 
 
-def _windows(rows: pd.DataFrame, window_ms: int) -> pd.DataFrame:
-    """The rows that start a window, by id and time."""
+def _windows(rows: pd.DataFrame, window_ms: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The rows that start a window, and for each whether its id has a later one."""
     ids = shards.id_numbers(rows)
     order = np.lexsort([*[rows[name] for name in reversed(POSITION)], rows["at_ms"], rows["is_new"], ids])
     new_id = np.diff(ids[order], prepend=-1) != 0
     millis = rows["at_ms"].to_numpy()[order]
     # An ack from before its id's open window counts as coming at the window's start.
     millis = np.maximum(millis, millis[latest_marked(new_id)])
-    return rows.iloc[order[opens_window(new_id, millis, window_ms)]]
+    starts = order[opens_window(new_id, millis, window_ms)]
+    return rows.iloc[starts], np.diff(ids[starts], append=-1) == 0

@@ -11,10 +11,10 @@ from ackledger.schemas import SYNC_LOG
 from ackledger.sources import replay
 from ackledger.sources.topic import stream_parquet
 from ackledger.streaming.archive import TopicArchive
+from ackledger.streaming.classify import AckClassifier
 from ackledger.streaming.devices import DeviceRegistry, SilenceMonitor
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import RateMonitor, StormMonitor
-from ackledger.streaming.windows import AckClassifier
 from tests.support import assert_same_rows, at, bag, log_row, record, stated, tuples, write_table
 
 
