@@ -21,6 +21,7 @@ MAX_OFFSET_SECONDS = 18 * 3600
 _DATE = r"(?!0000)\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])"
 _TIME = r"(([01]\d|2[0-3]):[0-5]\d:[0-5]\d|24:00:00(?=[.0]*\z))"
 
+_LABEL = r"\A[^-+:]*[-+:](\d+)[-+:](\d+)(?:[-+:]|\z)"
 _OFFSET = r"\d|(0\d|1[0-7])(([0-5]\d){0,2}|(:[0-5]\d){1,2})|18((00){0,2}|(:00){1,2})"
 _FIXED_ZONE = rf"\A(Z|UT|(UTC|GMT|UT)?[+-]({_OFFSET}))\z"
 
@@ -69,15 +70,11 @@ def label_seconds(label: Column) -> Column:
     Only the exact prefix ``UTC+`` means east of Greenwich; ``+05:30`` and ``GMT+05:30`` are read as
     negative. Stored times depend on that reading, so it is kept, and the label audit shows where it hurts.
     """
-    pieces = F.split(label, "[-+:]")
-
-    def number(index: int) -> Column:
-        piece = F.get(pieces, index)
-        return F.when(piece.rlike(r"\A\d+\z"), piece.try_cast("int")).cast("long")
-
-    size = number(1) * 3600 + number(2) * 60
+    hours, minutes = (F.regexp_extract(label, _LABEL, group).try_cast("int").cast("long") for group in (1, 2))
+    size = F.when(label.rlike(_LABEL), hours * 3600 + minutes * 60)
     sign = F.when(label.startswith("UTC+"), 1).otherwise(-1)
-    return F.when(size <= MAX_OFFSET_SECONDS, size * sign).cast("int")
+    too_large = F.lit(MAX_OFFSET_SECONDS + 1)
+    return (F.nullif(F.least(size, too_large), too_large) * sign).cast("int")
 
 
 def usable_zone(column: str) -> Column:

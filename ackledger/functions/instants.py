@@ -7,6 +7,7 @@ SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+WEEK_HOURS = 7 * 24
 
 # 2262-01-01, the last new year that pandas can hold, and so the latest time of a watermark.
 END_OF_TIME_MS = 9_214_646_400_000

@@ -37,11 +37,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _WHOLE_NUMBER = r"\A-?\d+\z"
 _ISO_INSTANT = (
-    r"\A(\d{4}-\d\d-\d\d)"
+    r"\A\d{4}-\d\d-\d\d"
     r"(?:T((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?"
     r"(Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?)?\z"
 )
-_LARGEST_EPOCH_MS = (2**63 - 1) // 1000
+# Longer numbers do not fit a timestamp, and are read as null.
+_EPOCH_MILLIS = r"\A-?0*\d{1,15}\z"
 _REPLACEMENT = "\ufffd"
 
 
@@ -61,14 +62,14 @@ def parse_members(text: Column) -> Column:
     return F.from_json(text, "map<string,string>", _STRICT_JSON)
 
 
-def member_shapes(text: Column) -> Column:
-    """Like `parse_members` with every string emptied, so that `json_type` can tell the types apart."""
-    name_or_string = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
-    return parse_members(F.regexp_replace(text, name_or_string, "$1$2$2"))
+def outline(text: Column) -> Column:
+    """Valid JSON with its strings emptied and its numbers cut to one digit, which leaves names and types."""
+    name_string_or_number = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"|-?(\d)[\d.eE+-]*+'
+    return F.regexp_replace(text, name_string_or_number, "$1$2$2$3")
 
 
 def json_type(shape: Column) -> Column:
-    """The JSON type of a value from `member_shapes`."""
+    """The JSON type of a member's value in a parsed `outline`."""
     return (
         F.when(shape.isNull(), "null")
         .when(shape == "", "string")
@@ -83,13 +84,14 @@ def json_type(shape: Column) -> Column:
 def checked_members(payload: str) -> Column:
     """The members of a payload column with numbers as they were written; null if the payload is malformed."""
     text = payload_text(F.col(payload))
-    nested = F.map_filter(member_shapes(text), lambda name, shape: _bracketed(shape) & name.isin(*TEXT_NAMES))
+    nested = F.map_filter(parse_members(outline(text)), lambda name, shape: _bracketed(shape) & name.isin(*TEXT_NAMES))
     numbers_quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
 
     def checked(members: Column) -> Column:
         doubtful = F.map_filter(members, lambda name, value: _mistyped(name, value) | _ambiguous(name, value))
         well_typed = (F.size(F.map_filter(members, _mistyped)) == 0) & (F.size(nested) == 0)
-        return F.when(members.isNull() | (F.size(doubtful) == 0), members).when(well_typed, parse_members(numbers_quoted))
+        settled = members.isNull() | (F.size(doubtful) == 0)
+        return F.when(settled, members).when(well_typed, parse_members(numbers_quoted))
 
     return evaluate_once(parse_members(text), checked)
 
@@ -108,14 +110,13 @@ def member_instant(value: Column) -> Column:
     """Epoch milliseconds or ISO-8601 text, UTC unless it names a zone, as a timestamp cut to milliseconds."""
 
     def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(value, _ISO_INSTANT, group)
-        return F.when(found == "", default).otherwise(found)
+        return F.coalesce(F.nullif(F.regexp_extract(value, _ISO_INSTANT, group), F.lit("")), F.lit(default))
 
-    spelled_out = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    millis = F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("long")).otherwise(
-        F.unix_millis(spelled_out.try_cast("timestamp"))
+    spelled_out = F.concat(F.substring(value, 1, 10), F.lit("T"), part(1, "00:00"), part(2, ":00"), part(3, "Z"))
+    millis = F.when(value.rlike(_EPOCH_MILLIS), value.try_cast("long")).when(
+        value.isNotNull(), F.unix_millis(spelled_out.try_cast("timestamp"))
     )
-    return F.timestamp_millis(F.when(millis.between(-_LARGEST_EPOCH_MS, _LARGEST_EPOCH_MS), millis))
+    return F.timestamp_millis(millis)
 
 
 def _mistyped(name: Column, value: Column) -> Column:

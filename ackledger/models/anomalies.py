@@ -27,7 +27,8 @@ def device_days(records: DataFrame, requests: DataFrame, window_ms: int = WINDOW
     every_day = lifetimes.withColumn("last_date", active.select(F.max("arrival_date")).scalar()).select(
         "device_key", F.explode(F.sequence("first_date", "last_date")).alias("arrival_date")
     )
-    return every_day.join(active, ["device_key", "arrival_date"], "left").fillna(0, ["records", "rejected", "duplicates"])
+    days = every_day.join(active, ["device_key", "arrival_date"], "left")
+    return days.fillna(0, ["records", "rejected", "duplicates"])
 
 
 def anomaly_scores(days: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def anomaly_scores(days: DataFrame) -> DataFrame:
     Each signal is first put on a scale on which chance alone moves it by about 1. A deviation is then the
     distance from the device's median in units of its own spread, or of that chance if the spread is smaller.
     """
-    fleet = days.groupBy("arrival_date").agg(F.avg("records").alias("fleet_records"))
+    days = stage(days)
+    fleet_by_date = days.groupBy("arrival_date").agg(F.avg("records").alias("fleet_records"))
     own_days = Window.partitionBy("device_key")
     # A quiet weekend is no anomaly, so traffic is measured against the device's usual share of the fleet's.
     usual_share = F.median(F.try_divide("records", "fleet_records")).over(own_days)
@@ -48,9 +50,11 @@ def anomaly_scores(days: DataFrame) -> DataFrame:
     }
     names = [f"{signal}_deviation" for signal in signals]
     spread = {name: F.greatest(F.median(F.abs(name)).over(own_days) * _MAD_TO_SIGMA, F.lit(1.0)) for name in names}
-    strongest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(signal).alias("signal")) for signal, name in zip(signals, names)])
+    strongest = F.greatest(
+        *[F.struct(F.abs(name).alias("size"), F.lit(signal).alias("signal")) for signal, name in zip(signals, names)]
+    )
     return (
-        days.join(F.broadcast(fleet), "arrival_date")
+        days.join(F.broadcast(fleet_by_date), "arrival_date")
         .withColumns(dict(zip(names, signals.values())))
         .withColumns({name: F.col(name) - F.median(name).over(own_days) for name in names})
         .withColumns({name: F.coalesce(F.col(name) / spread[name], F.lit(0.0)) for name in names})

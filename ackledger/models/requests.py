@@ -23,7 +23,7 @@ _MAX_LOG_ODDS = 30.0
 
 
 def last_week_start(latest_ms: int | None) -> int:
-    """The start of the seven UTC days that end with that of ``latest_ms``. Models are judged on that week."""
+    """The start of the seven UTC days that end with that of ``latest_ms``. Models are scored on that week."""
     return ((latest_ms or 0) // DAY_MS - 6) * DAY_MS
 
 
@@ -36,15 +36,18 @@ def fit_miss_model(requests: DataFrame, now_ms: int) -> Effects:
     """Learn the log odds of ``missed`` per machine and type, each shrunk toward the overall rate."""
     weight = F.pow(0.5, (now_ms - F.col("created_ms")) / _HALF_LIFE_MS)
     measures = {"requests": F.lit(1), "weight": weight, "misses": F.when(F.col("missed"), weight).otherwise(0.0)}
-    cells = stage(requests.groupBy("machine_id", "trigger_type").agg(*[F.sum(of).alias(name) for name, of in measures.items()]))
+    sums = [F.sum(measure).alias(name) for name, measure in measures.items()]
+    cells = stage(requests.groupBy("machine_id", "trigger_type").agg(*sums))
     overall = cells.select((F.sum("misses") + 0.5) / (F.sum("weight") + 1)).first()[0] or 0.5
     level = math.log(overall / (1 - overall))
 
     def log_odds_by(key: str, prior: float) -> DataFrame:
         rate = (F.sum("misses") + prior * overall) / (F.sum("weight") + prior)
-        return cells.groupBy(key).agg(F.sum("requests").alias("requests"), (F.ln(rate / (1 - rate)) - level).alias("effect"))
+        effect = F.ln(rate / (1 - rate)) - level
+        return cells.groupBy(key).agg(F.sum("requests").alias("requests"), effect.alias("effect"))
 
-    return Effects.of(level, log_odds_by("machine_id", _MACHINE_MISS_PRIOR), log_odds_by("trigger_type", _TYPE_MISS_PRIOR))
+    machines = log_odds_by("machine_id", _MACHINE_MISS_PRIOR)
+    return Effects.of(level, machines, log_odds_by("trigger_type", _TYPE_MISS_PRIOR))
 
 
 def predict_misses(model: Effects, requests: DataFrame) -> DataFrame:
@@ -60,7 +63,8 @@ def fit_duration_model(requests: DataFrame) -> Effects:
 
 def predict_durations(model: Effects, requests: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` by a model from `fit_duration_model`."""
-    return model.with_score(requests).withColumn("predicted_seconds", F.greatest(F.expm1("score"), F.lit(0.0))).drop("score")
+    seconds = F.greatest(F.expm1("score"), F.lit(0.0))
+    return model.with_score(requests).withColumn("predicted_seconds", seconds).drop("score")
 
 
 def _clamped(value: Column, lowest: float, highest: float) -> Column:

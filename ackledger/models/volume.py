@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackledger.functions.instants import HOUR_MS, floor_div
+from ackledger.functions.instants import HOUR_MS, WEEK_HOURS, floor_div
 from ackledger.storage.scratch import stage
 
-WEEK_HOURS = 7 * 24
-
 
 def forecast_volume(accepted: DataFrame, cutoff_ms: int, hours: int = WEEK_HOURS) -> DataFrame:
     """A ``forecast`` for each hour from the cutoff, learned only from earlier hours, beside the true count.
@@ -16,7 +14,8 @@ def forecast_volume(accepted: DataFrame, cutoff_ms: int, hours: int = WEEK_HOURS
     averages need far less history than one per hour of the week.
     """
     hour = F.col("hour")
-    counts = stage(accepted.groupBy(floor_div(F.col("accepted_ms"), HOUR_MS).alias("hour")).agg(F.count("*").alias("accepted")))
+    hourly = accepted.groupBy(floor_div(F.col("accepted_ms"), HOUR_MS).alias("hour"))
+    counts = stage(hourly.agg(F.count("*").alias("accepted")))
     cutoff = cutoff_ms // HOUR_MS
     first = counts.select(F.least(F.min(hour), F.lit(cutoff))).first()[0]
     calendar = (
@@ -30,7 +29,8 @@ def forecast_volume(accepted: DataFrame, cutoff_ms: int, hours: int = WEEK_HOURS
     usual = history.select(F.avg("accepted")).scalar()
     by_hour = history.groupBy("hour_of_day").agg(F.avg("accepted").alias("usual_for_hour"))
     by_day = history.groupBy("weekday").agg(F.avg("accepted").alias("usual_for_day"))
-    forecast = F.coalesce("usual_for_hour", usual, F.lit(0.0)) * F.coalesce(F.try_divide("usual_for_day", usual), F.lit(1.0))
+    day_factor = F.coalesce(F.try_divide("usual_for_day", usual), F.lit(1.0))
+    forecast = F.coalesce("usual_for_hour", usual, F.lit(0.0)) * day_factor
     return (
         calendar.where(hour >= cutoff)
         .join(by_hour, "hour_of_day", "left")

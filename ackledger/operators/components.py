@@ -30,11 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_hub = edges.select("node", "hub").hint("rebalance", "hub").sortWithinPartitions("hub")
         merged = by_hub.mapInArrow(_local_roots, "node string, root string")
         # A node has at most one root per merge. A fresh hash picks the leading one, so chains shrink evenly.
-        roots = stage(
-            stage(merged)
-            .groupBy("node")
-            .agg(F.collect_set("root").alias("roots"), F.min_by("root", F.xxhash64("root", F.lit(step))).alias("component"))
-        )
+        leading = F.min_by("root", F.xxhash64("root", F.lit(step))).alias("component")
+        roots = stage(stage(merged).groupBy("node").agg(F.collect_set("root").alias("roots"), leading))
         steps.append(already_stored(roots.select("node", "component")))
         links = roots.select(F.explode("roots").alias("node"), F.col("component").alias("hub")).where("node != hub")
         if links.isEmpty():

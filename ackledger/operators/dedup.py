@@ -98,7 +98,8 @@ def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     acks, hot = _prepare(acks, *lengths_ms)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
-    accepted = hot_window_starts(acks, hot, lengths_ms).groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
+    starts = hot_window_starts(acks, hot, lengths_ms)
+    accepted = starts.groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
     counted = hot.only(acks).groupBy("hot_no", "req_id").agg(F.count("*").alias("acks")).join(accepted, "hot_no")
     return _count_in_order(hot.others(acks), lengths_ms).unionByName(counted.drop("hot_no"))
 

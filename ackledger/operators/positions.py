@@ -18,13 +18,12 @@ def start_positions(commits: DataFrame, group_id: str, records: DataFrame) -> di
     """The offset at which a group resumes each partition of the records; None stands for the earliest.
 
     A partition is read from the earliest record if the group never committed it, or committed a
-    position past its end. The result has one entry per topic partition.
+    position outside its records. The result has one entry per topic partition.
     """
     committed = latest_commits(commits.where(F.col("group_id") == group_id))
-    ends = next_positions(records).withColumnRenamed("next_offset", "end_offset")
-    usable = F.when(F.col("next_offset") <= F.col("end_offset"), F.col("next_offset"))
-    starts = ends.where(F.col("partition_id").isNotNull()).join(committed, "partition_id", "left")
-    return dict(starts.select("partition_id", usable).collect())
+    held = records.groupBy("partition_id").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    usable = F.when(F.col("next_offset").between(F.col("first"), F.col("last") + 1), F.col("next_offset"))
+    return dict(held.join(committed, "partition_id", "left").select("partition_id", usable).collect())
 
 
 def arrival_span(raw: DataFrame) -> tuple[int, int] | None:

@@ -31,9 +31,8 @@ def log_changes_from_acks(acks: DataFrame, log: DataFrame) -> DataFrame:
 
 def apply_log_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
     """The log after the changes, with the same rows and columns."""
-    return _with_new_values(log, changes).select(
-        *[F.coalesce(f"new.{name}", name).alias(name) if name in ("status", "duration") else name for name in log.columns]
-    )
+    updated = {name: F.coalesce(f"new.{name}", name) for name in ("status", "duration")}
+    return _with_new_values(log, changes).withColumns(updated).select(*log.columns)
 
 
 def log_differences(log: DataFrame, changes: DataFrame) -> DataFrame:

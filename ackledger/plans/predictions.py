@@ -1,4 +1,4 @@
-"""Queries that fit a model. Those that predict learn from all but the last week and return that week beside the truth."""
+"""Queries that fit a model. Predictions are for the last week, which is held out, and stand beside the truth."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +24,22 @@ def ack_miss_model(spark: SparkSession, data_dir: str, output: str | None = None
     labelled = stage(requests.with_missed(dated(data.facts())).select(*_KNOWN_AT_CREATION, "missed"))
     cutoff_ms = requests.last_week_start(latest_arrival(data.raw_acks))
     path = f"{output_folder(spark, output)}/miss_model"
-    requests.fit_miss_model(labelled.where(F.col("created_ms") < cutoff_ms), cutoff_ms).save(path)
-    scored = requests.predict_misses(effects.Effects.load(spark, path), labelled.where(F.col("created_ms") >= cutoff_ms))
+    training, held_out = _split_at(labelled, cutoff_ms)
+    requests.fit_miss_model(training, cutoff_ms).save(path)
+    scored = requests.predict_misses(effects.Effects.load(spark, path), held_out)
     return scored.select("sync_id", "missed", "miss_probability")
 
 
 def request_duration_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save how long a new request will take, from its machine and type."""
     finished = with_duration(Inputs(spark, data_dir).requests().where(F.col("udt") >= F.col("cdt")))
-    labelled = stage(finished.withColumn("created_ms", F.unix_millis("cdt")).select(*_KNOWN_AT_CREATION, "duration_seconds"))
+    finished = finished.withColumn("created_ms", F.unix_millis("cdt"))
+    labelled = stage(finished.select(*_KNOWN_AT_CREATION, "duration_seconds"))
     cutoff_ms = requests.last_week_start(labelled.select(F.max("created_ms")).first()[0])
     path = f"{output_folder(spark, output)}/duration_model"
-    requests.fit_duration_model(labelled.where(F.col("created_ms") < cutoff_ms)).save(path)
-    scored = requests.predict_durations(effects.Effects.load(spark, path), labelled.where(F.col("created_ms") >= cutoff_ms))
+    training, held_out = _split_at(labelled, cutoff_ms)
+    requests.fit_duration_model(training).save(path)
+    scored = requests.predict_durations(effects.Effects.load(spark, path), held_out)
     return scored.select("sync_id", "duration_seconds", "predicted_seconds")
 
 
@@ -55,3 +58,8 @@ def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device and day, scored by how unusual its traffic, resends, rejects and latency are for that device."""
     data = Inputs(spark, data_dir)
     return anomalies.anomaly_scores(anomalies.device_days(validate(data.payloads), data.requests()))
+
+
+def _split_at(labelled: DataFrame, cutoff_ms: int) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("created_ms") < cutoff_ms
+    return labelled.where(is_earlier), labelled.where(~is_earlier)

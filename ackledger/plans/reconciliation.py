@@ -31,7 +31,7 @@ def ack_reconcile_stream(spark: SparkSession, data_dir: str, output: str | None
 
 
 def ack_reconcile_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the main job from its reader group's committed positions, or from the earliest record without a usable one."""
+    """Run the main job from its reader group's committed positions, or else from the earliest record."""
     data = Dataset(spark, data_dir)
     replay = Replay({"arrival_ts": data.raw_acks})
     job = _reconciler(spark, replay.topic(), sized_run(spark, output))
@@ -106,5 +106,5 @@ def _whole_tables(data: Dataset) -> tuple[DataFrame, DataFrame]:
 
 
 def _database_for(spark: SparkSession, table: str) -> Database:
-    url, user, password = (spark.conf.get(f"spark.ackledger.{table}.{key}", None) for key in ("url", "user", "password"))
-    return Database(url, user, password) if url else embedded_database(spark)
+    named = {key: spark.conf.get(f"spark.ackledger.{table}.{key}", None) for key in ("url", "user", "password")}
+    return Database(**named) if named["url"] else embedded_database(spark)

@@ -10,10 +10,8 @@ from ackledger.reports import requests
 
 def request_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request fact table: when each request was first answered, how long that took and how often it was acked."""
-    facts = Inputs(spark, data_dir).facts()
-    return facts.select(
-        "sync_id", "machine_id", "trigger_type", as_timestamp("created"), "acks", as_timestamp("first_ack"), "latency_ms"
-    )
+    request = ["sync_id", "machine_id", "trigger_type", as_timestamp("created")]
+    return Inputs(spark, data_dir).facts().select(*request, "acks", as_timestamp("first_ack"), "latency_ms")
 
 
 def overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:

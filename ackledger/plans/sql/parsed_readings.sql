@@ -3,7 +3,8 @@
 WITH clocks AS MATERIALIZED (
     SELECT text,
            try_cast(text[1:8] || '01' AS DATE) AS month,
-           least(month + (try_cast(text[9:10] AS INTEGER) - 1), last_day(month)) + try_cast(text[12:] AS INTERVAL) AS shown
+           least(month + (try_cast(text[9:10] AS INTEGER) - 1), last_day(month))
+               + try_cast(text[12:] AS INTERVAL) AS shown
     FROM (SELECT terminal_time AS text FROM terminal_times UNION SELECT utc_time FROM terminal_times)
     WHERE text >= '0001' AND regexp_full_match(
         text, '\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01]) (([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?|24:00:00(\.0+)?)'

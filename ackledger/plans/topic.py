@@ -35,7 +35,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far records lag behind those before them in their partition, to judge how long a stream must wait."""
+    """How far records lag behind those before them in their partition, to decide how long a stream must wait."""
     return topic.lateness_profile(Inputs(spark, data_dir).raw_acks)
 
 

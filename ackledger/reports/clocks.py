@@ -34,13 +34,16 @@ def clock_drift(readings: DataFrame, outlier_ms: int = 10 * MINUTE_MS) -> DataFr
     Readings more than ``outlier_ms`` from the median, as after a reset, are counted but not fitted.
     """
     server_ms = floor_div(F.col("server_micros"), 1000)
+    skew_ms = floor_div(F.col("utc_micros"), 1000) - server_ms
     skews = with_server_micros(with_utc_micros(readings.where(F.col("machine_id").isNotNull()))).select(
-        "machine_id", "event_id", server_ms.alias("server_ms"), (floor_div(F.col("utc_micros"), 1000) - server_ms).alias("skew_ms")
+        "machine_id", "event_id", server_ms.alias("server_ms"), skew_ms.alias("skew_ms")
     )
     # Unusable readings weigh nothing and are dropped after the ranking, so that the text is parsed only once.
     weighted = skews.withColumn("weight", F.col("skew_ms").isNotNull().cast("int"))
     ranked = rank_values(weighted, ["machine_id"], ["skew_ms", "event_id"], "weight").where(F.col("weight") == 1)
-    centred = ranked.scan(median_skew_ms=group_min(reaches_percentile("skew_ms", 50)), first_ms=group_min(F.col("server_ms")))
+    centred = ranked.scan(
+        median_skew_ms=group_min(reaches_percentile("skew_ms", 50)), first_ms=group_min(F.col("server_ms"))
+    )
     deviation = F.col("skew_ms") - F.col("median_skew_ms")
     is_outlier = F.abs(deviation) > outlier_ms
     days = (F.col("server_ms") - F.col("first_ms")) / DAY_MS

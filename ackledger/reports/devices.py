@@ -117,7 +117,9 @@ def expired_license_use(accepted: DataFrame) -> DataFrame:
 def license_sharing_groups(acks: DataFrame) -> DataFrame:
     """Each device with the group that shared or handed-on licenses tie it to, however indirectly."""
     pairs = _licensed(acks).select("source_id", "license_id").distinct()
-    edges = pairs.select(F.concat(F.lit(_DEVICE), "source_id").alias("node"), F.concat(F.lit(_LICENSE), "license_id").alias("hub"))
+    edges = pairs.select(
+        F.concat(F.lit(_DEVICE), "source_id").alias("node"), F.concat(F.lit(_LICENSE), "license_id").alias("hub")
+    )
     members = stage(connected_components(edges))
     is_device = F.col("node").startswith(_DEVICE)
     source_id = F.substr("node", F.lit(len(_DEVICE) + 1))

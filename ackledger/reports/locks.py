@@ -23,9 +23,8 @@ _KIND_ORDER = (_STORED, EXPIRED, ACK, _REQUEST)
 def lock_writes(locks: DataFrame, machines: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Every write by an ack or its expiry, numbered per machine, including those aimed at unknown machines."""
     numbered = _timeline(locks, machines, window_ms).scan(write_no=running_count(_is_write()))
-    return numbered.rows.where(_is_write()).select(
-        "machine_id", "write_no", as_timestamp("event"), "kind", "req_id", "lock_value", _is_known().alias("machine_known")
-    )
+    write = ["machine_id", "write_no", as_timestamp("event"), "kind", "req_id", "lock_value"]
+    return numbered.rows.where(_is_write()).select(*write, _is_known().alias("machine_known"))
 
 
 def lock_periods(locks: DataFrame, machines: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -109,12 +108,13 @@ def intent_mismatches(
     lock_requests = requests.where((F.col("trigger_type") == lock_type) & F.col("cdt").isNotNull())
     answered = F.col("accepted_ms").isNotNull()
     cause = F.when(~answered, "unanswered").when(~has_both_times(), NULL_TIMESTAMP).otherwise("overwritten")
+    write_order = F.when(answered & has_both_times(), F.struct("accepted_ms", *POSITION))
     per_machine = (
         lock_requests.join(acks, "sync_id", "left")
         .groupBy("machine_id")
         .agg(
             F.max(F.struct("cdt", "sync_id", "trigger_ref", cause.alias("cause"))).alias("newest"),
-            F.max_by("trigger_ref", F.when(answered & has_both_times(), F.struct("accepted_ms", *POSITION))).alias("written"),
+            F.max_by("trigger_ref", write_order).alias("written"),
         )
     )
     return (

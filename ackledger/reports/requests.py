@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ackledger.functions.durations import duration_seconds
-from ackledger.functions.instants import HOUR_MS, MINUTE_MS, SECOND_MS, as_timestamp, ceil_div, floor_div, utc_date
+from ackledger.functions.instants import (
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    WEEK_HOURS,
+    as_timestamp,
+    ceil_div,
+    floor_div,
+    utc_date,
+)
 from ackledger.operators.dedup import ack_events, event_order
 from ackledger.operators.ordered import last_before, order_within, rank_values, reaches_percentile, running_count
 from ackledger.operators.requests import REQUEST_COLUMNS, dated, has_both_times, with_request, zero_filled
@@ -56,7 +65,7 @@ def service_rollup(facts: DataFrame) -> DataFrame:
         )
     )
     # The overall row exists even when there are no requests.
-    nothing = facts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("requests"), F.lit(0).alias("answered"))
+    nothing = facts.sparkSession.range(1, numPartitions=1).selectExpr("0 AS requests", "0 AS answered")
     ranked = rank_values(counts.unionByName(nothing, allowMissingColumns=True), [day, kind], ["latency_ms"], "answered")
     grain = F.concat_ws("_", F.when(F.col(day).isNotNull(), "day"), F.when(F.col(kind).isNotNull(), "type"))
     return (
@@ -98,21 +107,23 @@ def hourly_backlog(facts: DataFrame, span_ms: tuple[int, int] | None, lock_type:
     measures = ("open_requests", "open_locks", "waiting_machines")
 
     def step(hour: str, *changes: Column | int) -> Column:
-        return F.struct(F.col(hour).alias("hour"), *[F.lit(by).cast("long").alias(name) for name, by in zip(measures, changes)])
+        named = [F.lit(change).cast("long").alias(name) for name, change in zip(measures, changes)]
+        return F.struct(F.col(hour).alias("hour"), *named)
 
-    requests, locks = F.col("requests"), F.col("locks")
+    def per_hour(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("hour").agg(*[F.sum(name).alias(name) for name in measures])
+
+    hour, requests, locks = F.col("hour"), F.col("requests"), F.col("locks")
     steps = F.array(step("since", requests, locks, 0), step("uncovered", 0, 0, 1), step("until", -requests, -locks, -1))
-    quiet_hours = facts.sparkSession.range(first, after_last, numPartitions=1).select(F.inline(F.array(step("id", 0, 0, 0))))
-    per_hour = (
-        waits.select(F.inline(steps))
-        .unionByName(quiet_hours)
-        .where(F.col("hour") < after_last)
-        .groupBy("hour")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )
-    return per_hour.select(
-        F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_ts"),
-        *[F.sum(name).over(Window.orderBy("hour")).alias(name) for name in measures],
+    # An hour's net change is repeated at the start of each later week, so that weeks add up independently.
+    weeks = F.sequence(floor_div(hour, WEEK_HOURS), F.lit((after_last - 1) // WEEK_HOURS))
+    changes = per_hour(waits.select(F.inline(steps)).where(hour < after_last)).withColumn("week", F.explode(weeks))
+    quiet_hours = facts.sparkSession.range(first, after_last).select(F.inline(F.array(step("id", 0, 0, 0))))
+    timeline = changes.withColumn("hour", F.greatest(hour, F.col("week") * WEEK_HOURS)).drop("week")
+    week_so_far = Window.partitionBy(floor_div(hour, WEEK_HOURS)).orderBy(hour)
+    return per_hour(timeline.unionByName(quiet_hours)).select(
+        F.timestamp_millis(hour * HOUR_MS).alias("hour_ts"),
+        *[F.sum(name).over(week_so_far).alias(name) for name in measures],
     )
 
 
@@ -123,7 +134,11 @@ def machine_health(facts: DataFrame, machines: DataFrame) -> DataFrame:
         order_within(facts, ["machine_id"], _CREATION_ORDER)
         .scan(run=running_count(F.col("is_answered")))
         .rows.groupBy("machine_id", "run")
-        .agg(F.count("*").alias("requests"), F.count_if("is_answered").alias("answered"), F.max("first_ack_ms").alias("last"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("is_answered").alias("answered"),
+            F.max("first_ack_ms").alias("last"),
+        )
         .groupBy("machine_id")
         .agg(
             F.sum("requests").alias("requests"),
@@ -193,8 +208,9 @@ def reissue_chains(facts: DataFrame, within_ms: int = 15 * MINUTE_MS) -> DataFra
 def site_outages(facts: DataFrame, machines: DataFrame, min_requests: int = 5) -> DataFrame:
     """Runs of at least ``min_requests`` consecutive requests to one site of which none was answered."""
     sites = already_stored(stage(machines).select("machine_id", "structure_id").where("structure_id IS NOT NULL"))
-    requests = lookup(dated(facts).select("machine_id", *_CREATION_ORDER, "is_answered"), sites, ["machine_id"], "inner")
-    numbered = order_within(requests, ["structure_id"], _CREATION_ORDER).scan(answers=running_count(F.col("is_answered")))
+    requests = dated(facts).select("machine_id", *_CREATION_ORDER, "is_answered")
+    by_site = order_within(lookup(requests, sites, ["machine_id"], "inner"), ["structure_id"], _CREATION_ORDER)
+    numbered = by_site.scan(answers=running_count(F.col("is_answered")))
     # A run is grouped with the answered request that ends it.
     run = (F.col("answers") - F.col("is_answered").cast("int")).alias("run")
     missed = ~F.col("is_answered")
@@ -234,13 +250,14 @@ def log_conflicts(log: DataFrame, lock_type: int = LOCK_TYPE) -> DataFrame:
     def differs(value: Column) -> Column:
         return F.count(value).between(1, F.count("*") - 1) | ~F.min(value).eqNullSafe(F.max(value))
 
+    lock_differs = differs(F.when(locks, F.col("machine_id"))) | differs(F.when(locks, F.col("trigger_ref")))
     return (
         variants.groupBy("sync_id")
         .agg(
             F.sum("count").alias("log_rows"),
             F.count("*").alias("variants"),
             differs(duration_seconds()).alias("duration_differs"),
-            (differs(F.when(locks, F.col("machine_id"))) | differs(F.when(locks, F.col("trigger_ref")))).alias("lock_differs"),
+            lock_differs.alias("lock_differs"),
         )
         .where(F.col("log_rows") > 1)
     )
@@ -250,10 +267,11 @@ def early_ack_rescues(accepted: DataFrame, requests: DataFrame, window_ms: int =
     """For requests first acked before they were logged: the first event that found them, if any did."""
     answered = with_request(accepted, requests).withColumn("created_ms", F.unix_millis("cdt"))
     in_time = F.when(F.col("event_ms") >= F.col("created_ms"), event_order())
+    rescue = F.min_by(F.struct("event_ms", "kind"), in_time)
     return (
         ack_events(answered, window_ms)
         .groupBy("req_id", "created_ms")
-        .agg(F.min("accepted_ms").alias("first_ack_ms"), F.min_by(F.struct("event_ms", "kind"), in_time).alias("rescue"))
+        .agg(F.min("accepted_ms").alias("first_ack_ms"), rescue.alias("rescue"))
         .where(F.col("first_ack_ms") < F.col("created_ms"))
         .select(
             F.col("req_id").alias("sync_id"),

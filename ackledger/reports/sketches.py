@@ -56,10 +56,11 @@ def active_devices(sketches: DataFrame, spans: Sequence[int] = (1, 7)) -> DataFr
 def latency_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated latency percentiles per request type, within 0.05% of the true rank."""
     estimates = F.percentile_approx("latency_ms", [percent / 100 for percent in percents], 2_000)
+    named = [estimates[at].alias(f"p{percent}_ms") for at, percent in enumerate(percents)]
     return (
         facts.where(F.col("latency_ms").isNotNull())
         .groupBy("trigger_type")
-        .agg(F.count("*").alias("answered"), *[estimates[at].alias(f"p{percent}_ms") for at, percent in enumerate(percents)])
+        .agg(F.count("*").alias("answered"), *named)
     )
 
 
@@ -145,5 +146,5 @@ def _block(name: str, blocks: int) -> Column:
 
 
 def _bits(name: str, word: str) -> Column:
-    picks = [f"shiftleft(1L, int(shiftright(xxhash64({name}, '{word}'), {6 * at}) & 63))" for at in range(_BITS_PER_WORD)]
-    return F.expr(" | ".join(picks))
+    places = [f"int(shiftright(xxhash64({name}, '{word}'), {6 * at}) & 63)" for at in range(_BITS_PER_WORD)]
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

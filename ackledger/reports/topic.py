@@ -174,20 +174,26 @@ def consumer_lag(raw: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def field_census(raw: DataFrame) -> DataFrame:
-    """Which top-level names and JSON types valid acks carry, since when, and whether the decoder knows them."""
-    shapes = payloads.member_shapes(payloads.payload_text(F.col("payload")))
-    names = F.map_keys("shapes")
-    entries = F.map_entries("shapes")
-    last_of_each = F.transform(
-        F.array_distinct(names), lambda name: F.element_at(entries, -F.array_position(F.reverse(names), name).cast("int"))
-    )
-    members = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each)
-    return (
+    """Which top-level names and JSON types valid acks carry, since when, and whether the decoder knows them.
+
+    Payloads are counted by outline first, so only the few different outlines are taken apart.
+    """
+    outlines = (
         valid_records(raw)
-        .select("arrival_ts", F.explode(F.array(shapes)).alias("shapes"))
-        .select("arrival_ts", F.inline(members))
+        .groupBy(payloads.outline(F.col("payload").cast("string")).alias("outline"))
+        .agg(F.count("*").alias("acks"), F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"))
+    )
+
+    def last_of_each_name(members: Column) -> Column:
+        names, entries = F.map_keys(members), F.map_entries(members)
+        lasts = F.filter(entries, lambda entry, at: F.array_position(F.reverse(names), entry.key) == F.size(names) - at)
+        return F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(lasts)
+
+    members = payloads.evaluate_once(payloads.parse_members(F.col("outline")), last_of_each_name)
+    return (
+        outlines.select("acks", "first", "last", F.inline(members))
         .groupBy(F.col("key").alias("field_name"), payloads.json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("acks"), F.min("arrival_ts").alias("first_seen_ts"), F.max("arrival_ts").alias("last_seen_ts"))
+        .agg(F.sum("acks").alias("acks"), F.min("first").alias("first_seen_ts"), F.max("last").alias("last_seen_ts"))
         .withColumn("known", F.col("field_name").isin(*payloads.KNOWN_NAMES))
     )
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,6 +112,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def _from_offsets(records: DataFrame, start: Mapping[int, int | None]) -> DataFrame:
-    offsets = F.from_json(F.lit(json.dumps(dict(start))), "map<string,long>")
-    first = F.try_element_at(offsets, F.col("partition_id").cast("string"))
-    return records.where(F.coalesce(F.col("msg_offset") >= first, F.lit(True)))
+    starts = pa.table({"partition_id": list(start), "first_offset": list(start.values())})
+    one_per_partition = records.sparkSession.createDataFrame(starts, "partition_id long, first_offset long")
+    unread = F.coalesce(F.col("msg_offset") >= F.col("first_offset"), F.lit(True))
+    return records.join(F.broadcast(one_per_partition), "partition_id", "left").where(unread).select(*records.columns)

@@ -119,6 +119,8 @@ class DatabaseTable:
             pattern = reduce(Column.__and__, [F.isnull(name) == null for name, null in zip(texts, nulls)], F.lit(True))
             filled = rows.where(pattern).drop(*[name for name, null in zip(texts, nulls) if null])
             self._writer(filled, self._name).mode("append").save()
+        if self._reader(f"(SELECT COUNT(*) AS loaded FROM {self._name}) counted").load().first()[0] != rows.count():
+            raise RuntimeError(f"a retried task loaded rows into {self._name} twice; drop the table and load it again")
         key = self._column(self._key) + (self._dialect.indexed_text if self._key in _text_columns(rows) else "")
         self.execute(f"CREATE INDEX {self._name.rpartition('.')[2]}_by_key ON {self._name} ({key})")
 

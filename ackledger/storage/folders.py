@@ -31,10 +31,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
-    def rename_to(self, target: "Folder") -> None:
+    def rename_to(self, target: "Folder") -> "Folder":
         """Give the folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        return target
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running job created itself."""

@@ -1,7 +1,7 @@
 """Parquet outputs that survive failed and repeated runs.
 
 Every write goes to a hidden folder and is then renamed to a numbered one, so readers see all of it or
-nothing. Nothing is overwritten or deleted: superseded snapshots stay until their owner expires them.
+nothing. Nothing is overwritten, and what earlier runs wrote is never deleted.
 """
 
 import uuid
@@ -12,22 +12,24 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ackledger.operators.skew import is_small
 from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import already_stored
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _INSERTS = "inserts"
+_KEPT_SNAPSHOTS = 10
 
 
-def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> Folder:
     """Write rows so that they appear as ``parent/name`` all at once."""
     draft = parent.child(f"_draft-{uuid.uuid4().hex}")
     rows.write.partitionBy(*partition_by).parquet(draft.path)
     if partition_by and not any("=" in entry for entry in draft.names()):
         # Without rows there are no partitions, and so no file that records the columns.
         rows.limit(0).write.mode("append").parquet(draft.path)
-    draft.rename_to(parent.child(name))
+    return draft.rename_to(parent.child(name))
 
 
 class BatchLog:
@@ -59,17 +61,23 @@ class BatchLog:
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole. Readers get the latest complete version."""
+    """A table that is replaced as a whole. Readers get the latest complete version.
+
+    A writer that goes on and on clears away its own versions once `_KEPT_SNAPSHOTS` newer snapshots exist.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._own_writes: list[tuple[str, Folder]] = []
 
     def exists(self) -> bool:
         return bool(self._versions(_SNAPSHOT))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
         self._commit(_SNAPSHOT, rows, partition_by)
+        while sum(kind == _SNAPSHOT for kind, _ in self._own_writes) > _KEPT_SNAPSHOTS:
+            self._own_writes.pop(0)[1].remove()
         return self
 
     def read(self) -> DataFrame:
@@ -94,7 +102,8 @@ class SnapshotTable:
 
     def _commit(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         taken = [version for other in self._folder.names() for version in self._versions(other)]
-        publish(rows, self._folder.child(kind), f"version={max(taken, default=0) + 1}", partition_by)
+        name = f"version={max(taken, default=0) + 1}"
+        self._own_writes.append((kind, publish(rows, self._folder.child(kind), name, partition_by)))
 
 
 class KeyedTable(SnapshotTable):
@@ -147,11 +156,15 @@ class KeyedTable(SnapshotTable):
         return rows
 
     def rows_for(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows of some keys, in columns that no change touches, without applying the changes."""
+        """At least the current rows of some keys, in columns that no change touches.
+
+        Only a few keys are worth a filter. For many, the caller's own join does the same work once.
+        """
         snapshot = self._latest_snapshot()
         inserts = [self._path(kind, version) for version, kind in self._writes_after(snapshot) if kind == _INSERTS]
         rows = self._spark.read.parquet(self._path(_SNAPSHOT, snapshot), *inserts)
-        return rows.select(*self._keys, *columns).join(keys, self._keys, "left_semi")
+        rows = rows.select(*self._keys, *columns)
+        return rows.join(F.broadcast(keys), self._keys, "left_semi") if is_small(keys) else rows
 
     def compact(self) -> None:
         self.replace(self.read())
@@ -168,7 +181,8 @@ class KeyedTable(SnapshotTable):
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in changes.columns if name not in (*self._keys, "version")])
-        return changes.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest")).select(*self._keys, "newest.*")
+        newest = changes.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
+        return newest.select(*self._keys, "newest.*")
 
     def _upsert(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return rows.join(changes, self._keys, "left_anti").select(*rows.columns).unionByName(changes)

@@ -61,11 +61,16 @@ class Reconciler:
             return self._settings.run.start(stream, self._write)
 
     def _resumed_offsets(self) -> dict[int, int | None] | None:
+        """Worked out on the first run and then stored, since neither later commits nor later records may move them."""
         resume = self._settings.resume
         if resume is None:
             return None
-        commits = read_checked(self._spark, resume.commits_path, schemas.COMMITTED_OFFSETS)
-        return start_positions(commits, resume.group_id, read_retained(self._spark, self._settings.source))
+        stored = SnapshotTable(self._spark, self._settings.run.path("start_offsets"))
+        if not stored.exists():
+            commits = read_checked(self._spark, resume.commits_path, schemas.COMMITTED_OFFSETS)
+            offsets = start_positions(commits, resume.group_id, read_retained(self._spark, self._settings.source))
+            stored.replace(self._spark.createDataFrame(offsets.items(), "partition_id long, next_offset long"))
+        return dict(stored.read().collect())
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch, self._spark)

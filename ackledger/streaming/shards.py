@@ -26,14 +26,18 @@ CANDIDATE = "candidate"
 TICK = "tick"
 RECORD = "record"
 
+# The number of one id's candidates in a chunk from which they are packed.
+_FLOOD_ROWS = 16
+
 RecordPicker = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def condense(rows: DataFrame, ties: Sequence[str] = (), pick_records: RecordPicker | None = None) -> DataFrame:
     """Reduce rows with ``req_id`` and ``at_ms`` before they are shuffled, and give each a ``kind``.
 
-    The candidates are the first row of each id and millisecond in a chunk, so a flood of one id shrinks
-    to a trickle. Each task adds one tick with its newest time, and whichever records the caller picks.
+    The candidates are the first row of each id and millisecond in a chunk. An id that floods the chunk
+    sends them as one row of packed numbers, which costs its shard a small fraction of the time. Each
+    task adds one tick with its newest time, and whichever records the caller picks.
     """
     order = [(name, "ascending") for name in ("req_id", "at_ms", *ties)]
 
@@ -42,14 +46,15 @@ def condense(rows: DataFrame, ties: Sequence[str] = (), pick_records: RecordPick
         for batch in filter(len, batches):
             known = batch.filter(pc.is_valid(batch["req_id"])).sort_by(order)
             is_first = differs_from_previous(known["req_id"]) | differs_from_previous(known["at_ms"])
-            yield _marked(known.filter(is_first), CANDIDATE)
+            yield _with_floods_packed(known.filter(is_first), ["at_ms", *ties])
             if pick_records:
                 yield _marked(pick_records(batch), RECORD)
             newest.append(batch.take([batch["at_ms"].to_numpy().argmax()]))
         if newest:
             yield _marked(max(newest, key=lambda row: row["at_ms"][0].as_py()), TICK)
 
-    return rows.mapInArrow(condensed, rows.schema.toNullable().add("kind", "string").add("row_no", "long"))
+    schema = rows.schema.toNullable().add("kind", "string").add("row_no", "long").add("flood", "binary")
+    return rows.mapInArrow(condensed, schema)
 
 
 def with_tick_watermark(condensed: DataFrame, lateness_ms: int) -> DataFrame:
@@ -67,30 +72,52 @@ def by_shard(condensed: DataFrame, shards: int) -> GroupedData:
     return condensed.withColumn("shard", F.explode(destinations)).drop("row_no").groupBy("shard")
 
 
-def gather(state: GroupState, candidates: list[pd.DataFrame], shards: int) -> pd.DataFrame:
-    """The rows that a shard holds, followed by its new ones."""
-    frames = [frame for frame in candidates if len(frame)]
+def gather(state: GroupState, frames: list[pd.DataFrame], shards: int, ties: Sequence[str] = ()) -> pd.DataFrame:
+    """The rows that a shard holds and its new ones, with floods unpacked and the ids numbered as ``id_no``."""
+    frames = [frame for frame in frames if len(frame)]
     if state.exists:
         saved_shards, saved_rows = state.get
         if saved_shards != shards:
             raise ValueError(f"this checkpoint was started with {saved_shards} shards, not {shards}")
-        frames.insert(0, pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False))
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+        frames.append(pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False).assign(flood=None))
+    if not frames:
+        return pd.DataFrame()
+    rows = pd.concat(frames, ignore_index=True)
+    # Unlike pandas, Arrow does not stop comparing text at a NUL character.
+    rows["id_no"] = pa.array(rows["req_id"], pa.large_string()).dictionary_encode("encode").indices.to_numpy()
+    floods = rows.pop("flood").dropna()
+    if floods.empty:
+        return rows
+    names = ["at_ms", *ties]
+    numbers = [np.frombuffer(flood, "<i8").reshape(len(names), -1) for flood in floods]
+    unpacked = rows.take(floods.index.repeat([part.shape[1] for part in numbers]))
+    unpacked = unpacked.assign(**dict(zip(names, np.hstack(numbers))))
+    return pd.concat([rows.drop(floods.index), unpacked], ignore_index=True)
 
 
 def hold(state: GroupState, rows: pd.DataFrame, shards: int) -> None:
-    """Keep rows for the shard's next call, or clear its state if there are none."""
+    """Keep some of the gathered rows for the shard's next call, or clear its state if there are none."""
     if len(rows):
-        state.update((shards, pa.ipc.serialize_pandas(rows, nthreads=1, preserve_index=False).to_pybytes()))
+        saved = pa.ipc.serialize_pandas(rows.drop(columns="id_no"), nthreads=1, preserve_index=False)
+        state.update((shards, saved.to_pybytes()))
     elif state.exists:
         state.remove()
 
 
-def id_numbers(rows: pd.DataFrame) -> np.ndarray:
-    """Number the rows' ids exactly. Unlike pandas, Arrow does not stop comparing text at a NUL character."""
-    return pa.array(rows["req_id"], pa.large_string()).dictionary_encode().indices.to_numpy()
+def _with_floods_packed(candidates: pa.RecordBatch, names: Sequence[str]) -> pa.RecordBatch:
+    starts = np.flatnonzero(differs_from_previous(candidates["req_id"]))
+    sizes = np.diff(starts, append=len(candidates))
+    numbers = np.stack([candidates[name].to_numpy() for name in names], dtype="<i8")
+    floods = np.full(len(candidates), None)
+    kept = np.ones(len(candidates), dtype=bool)
+    for start, size in zip(starts[sizes >= _FLOOD_ROWS], sizes[sizes >= _FLOOD_ROWS]):
+        floods[start] = numbers[:, start : start + size].tobytes()
+        kept[start + 1 : start + size] = False
+    return _marked(candidates, CANDIDATE, floods).filter(kept)
 
 
-def _marked(rows: pa.RecordBatch, kind: str) -> pa.RecordBatch:
+def _marked(rows: pa.RecordBatch, kind: str, floods: np.ndarray | None = None) -> pa.RecordBatch:
     rows = rows.append_column("kind", pa.repeat(kind, len(rows)))
-    return rows.append_column("row_no", pa.array(np.arange(len(rows))))
+    rows = rows.append_column("row_no", pa.array(np.arange(len(rows))))
+    packed = pa.nulls(len(rows), pa.binary()) if floods is None else pa.array(floods, pa.binary())
+    return rows.append_column("flood", packed)

@@ -19,9 +19,8 @@ from ackledger.schemas import WINDOW_MS
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming import shards
 from ackledger.streaming.runtime import StreamRun
-from ackledger.streaming.shards import CANDIDATE
+from ackledger.streaming.shards import TICK
 
-_HELD = ["req_id", "at_ms", "is_request"]
 _VERDICTS = "sync_id string, created_ms long, ack_ms long"
 
 
@@ -29,7 +28,7 @@ class TimeoutMonitor:
     """Appends one row per request id and creation time, with the earliest ack within ``patience_ms`` either way.
 
     A request is decided when both streams have passed the end of its wait by ``lateness_ms``, so it
-    does not matter which of them runs ahead. After a restart, decisions resume once both have new rows.
+    does not matter which of them runs ahead.
     """
 
     def __init__(
@@ -55,36 +54,33 @@ def match_requests(log: DataFrame, raw: DataFrame, patience_ms: int, lateness_ms
         F.col("sync_id").alias("req_id"), F.unix_millis("cdt").alias("at_ms")
     )
     acks = validate(raw).select("req_id", F.col("arrival_ms").alias("at_ms"))
-
-    def timed(rows: DataFrame, is_request: bool) -> DataFrame:
-        condensed = shards.condense(rows).withColumn("is_request", F.lit(is_request))
-        return shards.with_tick_watermark(condensed, lateness_ms)
+    sides = [shards.condense(rows).withColumn("is_request", F.lit(rows is requests)) for rows in (requests, acks)]
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        candidates = [chunk.loc[chunk["kind"] == CANDIDATE, _HELD] for chunk in chunks]
-        return _advance_shard(state, candidates, patience_ms, shard_count)
-
-    both = shards.by_shard(timed(requests, True).unionByName(timed(acks, False)), shard_count)
-    timeout = GroupStateTimeout.EventTimeTimeout
-    return both.applyInPandasWithState(advance, _VERDICTS, shards.STATE_SCHEMA, "append", timeout).select(
-        "sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out")
+        rows = shards.gather(state, [chunk.drop(columns="shard") for chunk in chunks], shard_count)
+        verdicts, held = _decide(rows, patience_ms, lateness_ms)
+        shards.hold(state, held, shard_count)
+        yield verdicts
+
+    return (
+        shards.by_shard(sides[0].unionByName(sides[1]), shard_count)
+        .applyInPandasWithState(advance, _VERDICTS, shards.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .select("sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out"))
     )
 
 
-def _advance_shard(
-    state: GroupState, candidates: list[pd.DataFrame], patience_ms: int, shard_count: int
-) -> Iterator[pd.DataFrame]:
-    rows = shards.gather(state, candidates, shard_count)
-    if rows.empty:
-        return
-    rows = rows.assign(id_no=shards.id_numbers(rows)).drop_duplicates(["id_no", "at_ms", "is_request"])
-    rows = rows.sort_values("at_ms")
+def _decide(rows: pd.DataFrame, patience_ms: int, lateness_ms: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The verdicts that are due in a shard, and the rows that it must go on holding.
+
+    Those include each stream's newest tick. A watermark would only keep the lesser of the two over a
+    restart, and then wait for the stream that was ahead to move again.
+    """
+    is_tick = rows["kind"] == TICK
+    clocks = rows[is_tick].sort_values("at_ms").drop_duplicates("is_request", keep="last")
+    now_ms = clocks["at_ms"].min() - lateness_ms if len(clocks) == 2 else -np.inf
+    rows = rows[~is_tick].drop_duplicates(["id_no", "at_ms", "is_request"]).sort_values("at_ms")
     # An ack can serve requests created up to one wait later, and those are decided after another.
-    due_ms = rows["at_ms"] + np.where(rows["is_request"], patience_ms, 2 * patience_ms)
-    is_due = due_ms <= state.getCurrentWatermarkMs()
-    shards.hold(state, rows.loc[~is_due, _HELD], shard_count)
-    if not is_due.all():
-        state.setTimeoutTimestamp(int(due_ms[~is_due].min() - 1))
+    is_due = rows["at_ms"] + np.where(rows["is_request"], patience_ms, 2 * patience_ms) <= now_ms
 
     decided = rows[is_due & rows["is_request"]].rename(columns={"req_id": "sync_id", "at_ms": "created_ms"})
     acks = rows.loc[~rows["is_request"], ["id_no", "at_ms"]]
@@ -96,4 +92,4 @@ def _advance_shard(
         direction="forward",
         tolerance=2 * patience_ms - 1,
     )
-    yield matched[["sync_id", "created_ms", "ack_ms"]]
+    return matched[["sync_id", "created_ms", "ack_ms"]], pd.concat([clocks, rows[~is_due]])

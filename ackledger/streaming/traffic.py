@@ -66,7 +66,9 @@ class BurstMonitor:
             acks.select("req_id", "arrival_ms", as_timestamp("arrival"))
             .withWatermark("arrival_ts", f"{self._lateness_ms} milliseconds")
             .groupBy("req_id", session)
-            .agg(F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"), F.count("*").alias("acks"))
+            .agg(
+                F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"), F.count("*").alias("acks")
+            )
             .withColumn("expired_ms", F.col("last_ms") + self._gap_ms)
             .select("req_id", as_timestamp("first"), as_timestamp("last"), as_timestamp("expired"), "acks")
         )

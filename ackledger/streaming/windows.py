@@ -21,6 +21,8 @@ WALL_CLOCK = "wall"
 
 STILL_OPEN = "still_open"
 
+_CANDIDATE_COLUMNS = ["req_id", "at_ms", *POSITION, "flood"]
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -60,7 +62,7 @@ def window_events(
     rows = shards.condense(records.select("req_id", at_ms.alias("at_ms"), *POSITION, *cargo), POSITION, pick_records)
     # The tick that ends a replay has no position, and one null would turn a pandas column into floats.
     rows = rows.fillna(0, POSITION)
-    schema = rows.drop("row_no").schema.toNullable()
+    schema = rows.drop("row_no", "flood").schema.toNullable()
     if on_wall_clock:
         rows, timeout = rows.where(F.col("kind") != TICK), GroupStateTimeout.ProcessingTimeTimeout
     else:
@@ -71,7 +73,7 @@ def window_events(
         candidates = []
         for chunk in chunks:
             yield chunk.loc[chunk["kind"] == RECORD, schema.names]
-            candidates.append(chunk.loc[chunk["kind"] == CANDIDATE, ["req_id", "at_ms", *POSITION]].assign(is_new=True))
+            candidates.append(chunk.loc[chunk["kind"] == CANDIDATE, _CANDIDATE_COLUMNS].assign(is_new=True))
             # The watermark trails by a micro-batch; the ticks tell every shard where this one moves it.
             now_ms = max([now_ms, *(chunk.loc[chunk["kind"] == TICK, "at_ms"] - windowing.lateness_ms)])
         for events in _advance_shard(state, candidates, now_ms, windowing):
@@ -93,7 +95,7 @@ def _advance_shard(
 
     The state has a row for each open window, and for each ack that is held back and so still ``is_new``.
     """
-    rows = shards.gather(state, candidates, windowing.shards)
+    rows = shards.gather(state, candidates, windowing.shards, POSITION)
     if rows.empty:
         return
     held_back = rows["is_new"] & (rows["at_ms"] >= now_ms) & (windowing.lateness_ms > 0)
@@ -111,7 +113,7 @@ def _advance_shard(
 
 def _windows(rows: pd.DataFrame, window_ms: int) -> tuple[pd.DataFrame, np.ndarray]:
     """The rows that start a window, and for each whether its id has a later one."""
-    ids = shards.id_numbers(rows)
+    ids = rows["id_no"].to_numpy()
     order = np.lexsort([*[rows[name] for name in reversed(POSITION)], rows["at_ms"], rows["is_new"], ids])
     new_id = np.diff(ids[order], prepend=-1) != 0
     millis = rows["at_ms"].to_numpy()[order]

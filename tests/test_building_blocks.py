@@ -28,7 +28,8 @@ def test_scans_equal_plain_windows(rows, hot_routes):
     value = F.col("value")
     group = Window.partitionBy("key")
     in_order = group.orderBy("time", "tie")
-    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_order.rowsBetween(1, Window.unboundedFollowing)
     rare = F.when(F.col("tie") % 97 == 0, F.col("tie"))
     pairs = {
         "number": (ordered.running_count(), F.row_number().over(in_order)),
@@ -42,7 +43,9 @@ def test_scans_equal_plain_windows(rows, hot_routes):
         "total": (ordered.group_sum(value), F.sum(value).over(group)),
         "least": (ordered.group_min(rare), F.min(rare).over(group)),
     }
-    scanned = ordered.order_within(rows, ["key"], ["time", "tie"]).scan(**{name: pair[0] for name, pair in pairs.items()})
+    scanned = ordered.order_within(rows, ["key"], ["time", "tie"]).scan(
+        **{name: pair[0] for name, pair in pairs.items()}
+    )
     assert bag(scanned.rows) == bag(rows.withColumns({name: pair[1] for name, pair in pairs.items()}))
 
 

@@ -26,7 +26,9 @@ def test_durations_count_a_started_second_only_forward(spark):
         (360_061, "100:01:01"),
         (None, None),
     ]
-    log = frame(spark, [(at(0), at(seconds), text) for seconds, text in cases], "cdt timestamp, udt timestamp, expected string")
+    log = frame(
+        spark, [(at(0), at(seconds), text) for seconds, text in cases], "cdt timestamp, udt timestamp, expected string"
+    )
     assert_expected(with_duration(log), "duration")
 
 
@@ -72,6 +74,7 @@ def test_local_time_to_utc(spark):
 
 def test_utc_time_in_zones(spark):
     evening = "2024-07-01 20:00:00.9"
+    unusable = ["IST", "PST", "UTC+5:30", "+18:01", "+05:60", "+05:3000", "Plant/North", "utc", "", None]
     cases = [
         (evening, "UTC+05:30", "2024-07-02 01:30:00"),
         (evening, "+05:30", "2024-07-02 01:30:00"),
@@ -82,7 +85,7 @@ def test_utc_time_in_zones(spark):
         ("2024-03-10 07:00:00.0", "America/New_York", "2024-03-10 03:00:00"),
         ("2024-07-01 20:00:00", "UTC", None),
         ("2024-07-01 20:00:00.123", "UTC", None),
-        *[(evening, zone, None) for zone in ("IST", "PST", "UTC+5:30", "+18:01", "+05:60", "Plant/North", "utc", "", None)],
+        *[(evening, zone, None) for zone in unusable],
     ]
     assert_expected(to_zone_text(frame(spark, cases, "utc_time string, zone_id string, expected string")), "local_time")
 

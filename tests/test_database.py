@@ -71,7 +71,8 @@ def test_the_stream_looks_requests_up_inside_the_database(spark, targets, locati
     [
         (
             "jdbc:postgresql://localhost/db",
-            'UPDATE dw.log t SET "Duration" = CAST(w."duration" AS interval) FROM work w WHERE t."sync_id" = w."sync_id"',
+            'UPDATE dw.log t SET "Duration" = CAST(w."duration" AS interval)'
+            ' FROM work w WHERE t."sync_id" = w."sync_id"',
         ),
         (
             "jdbc:mysql://localhost/db",

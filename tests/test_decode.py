@@ -63,7 +63,9 @@ def records(spark, payloads):
 
 
 def random_payload(chance: random.Random) -> bytes:
-    names = chance.choices([*KNOWN_NAMES, "req_id", "reqId", "shiftTerminalTime", "other", "off", ""], k=chance.randrange(4))
+    names = chance.choices(
+        [*KNOWN_NAMES, "req_id", "reqId", "shiftTerminalTime", "other", "off", ""], k=chance.randrange(4)
+    )
     blank = chance.choice(["", "", " ", "\n "])
     members = ",".join(f'{blank}"{name}":{blank}{chance.choice(VALUES)}' for name in names)
     payload = bytearray(f"{{{members}{blank}}}".encode())
@@ -98,9 +100,11 @@ def test_the_broker_overrides_what_the_payload_claims(spark):
     keys = [b"dev-1", None, b"", b"dev\xe2\x82-\xff"]
     raw = frame(spark, [(key, body, 2, 7 + number, at(0)) for number, key in enumerate(keys)], RAW_ACKS)
     acks = decode_acks(raw).orderBy("msg_offset")
-    assert tuples(acks.select("msg_offset", "ack_key")) == [(7, "dev-1"), (8, "body"), (9, ""), (10, "dev\ufffd-\ufffd")]
+    expected_keys = [(7, "dev-1"), (8, "body"), (9, ""), (10, "dev\ufffd-\ufffd")]
+    assert tuples(acks.select("msg_offset", "ack_key")) == expected_keys
     shift = datetime(2025, 3, 9, 2, 30, 0, 123_000, tzinfo=UTC)
-    assert set(tuples(acks.select("partition_id", "topic", "body_timestamp", "shift_terminal_time"))) == {(2, None, 0, shift)}
+    bodies = acks.select("partition_id", "topic", "body_timestamp", "shift_terminal_time")
+    assert set(tuples(bodies)) == {(2, None, 0, shift)}
 
 
 def test_rejected_records_keep_their_bytes(spark):

@@ -23,9 +23,13 @@ def folder(data_root) -> str:
 
 
 def dense_ridge(rows: pd.DataFrame, values: pd.Series, penalty: float) -> dict[tuple, float]:
-    indicators = {kind: pd.get_dummies(rows[key]) for kind, key in (("machine", "machine_id"), ("type", "trigger_type"))}
+    indicators = {
+        kind: pd.get_dummies(rows[key]) for kind, key in (("machine", "machine_id"), ("type", "trigger_type"))
+    }
     design = pd.concat(indicators, axis=1).astype(float)
-    effects = np.linalg.solve(design.T @ design + penalty * np.eye(design.shape[1]), design.T @ (values - values.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + penalty * np.eye(design.shape[1]), design.T @ (values - values.mean())
+    )
     return dict(zip(design.columns, effects))
 
 
@@ -35,7 +39,9 @@ def unseen_request(spark):
 
 def test_latency_effects_are_the_exact_minimum(spark, folder):
     facts = stated("request_ack_latency", folder).to_pandas().query("latency_ms > 0")
-    found = {(kind, member): np.log(factor) for kind, member, _, factor in tuples(predictions.latency_effects(spark, folder))}
+    found = {
+        (kind, member): np.log(factor) for kind, member, _, factor in tuples(predictions.latency_effects(spark, folder))
+    }
     assert found == pytest.approx(dense_ridge(facts, np.log(facts["latency_ms"]), 10), abs=1e-9)
 
 
@@ -89,7 +95,9 @@ def test_clusters_are_tight_and_machines_sit_in_their_nearest(spark, folder):
 
 
 def test_fewer_machines_than_clusters(spark):
-    traits = frame(spark, [(1, 0.1, 2.0, 0.0)], "machine_id long, answer_rate double, log_latency double, log_acks double")
+    traits = frame(
+        spark, [(1, 0.1, 2.0, 0.0)], "machine_id long, answer_rate double, log_latency double, log_acks double"
+    )
     assert tuples(clusters.cluster_machines(traits)) == [(1, 0.1, 2.0, 0.0, 0)]
 
 
@@ -122,6 +130,8 @@ def test_planted_anomalies_get_the_highest_scores(spark):
                 sent += [ack] * (2 if signal == "resends" else 1) + [(device, created, None)] * (signal == "rejects")
     raw = [(device.encode(), *record(offset, *rest)[1:]) for offset, (device, *rest) in enumerate(sent)]
     days = anomalies.device_days(validate(frame(spark, raw, RAW_ACKS)), one_request_per_id(frame(spark, log, SYNC_LOG)))
-    scores = tuples(anomalies.anomaly_scores(days).orderBy(F.desc("score")).select("device_key", "arrival_date", "main_signal"))
+    scores = tuples(
+        anomalies.anomaly_scores(days).orderBy(F.desc("score")).select("device_key", "arrival_date", "main_signal")
+    )
     assert len(scores) == 20 * 12
     assert set(scores[:4]) == {(device, at(day * 86_400).date(), signal) for (device, day), signal in planted.items()}

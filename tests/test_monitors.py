@@ -72,7 +72,6 @@ def test_requests_keep_waiting_across_a_restart_while_their_stream_runs_ahead(sp
     write_table(tmp_path / "log" / "0.parquet", log, SYNC_LOG)
     job = TimeoutMonitor(stream_parquet(spark, str(tmp_path / "log"), SYNC_LOG), feed.stream(), feed.run)
     feed.send(job, record(0, 79.999, "a"), record(1, 80, "c"), record(2, 250, None))
-    write_table(tmp_path / "log" / "1.parquet", [log_row("y", created=9_001)], SYNC_LOG)
     feed.send(job, record(3, 319.999, "a"), record(4, 320, "b"))
     assert sorted(tuples(job.table.read())) == [
         ("a", at(200), at(319.999), False),
@@ -81,7 +80,9 @@ def test_requests_keep_waiting_across_a_restart_while_their_stream_runs_ahead(sp
     ]
 
 
-@pytest.mark.parametrize("name", ["ack_reconcile_stream", "ack_dedup_stream", "ack_bursts_stream", "request_timeout_stream"])
+@pytest.mark.parametrize(
+    "name", ["ack_reconcile_stream", "ack_dedup_stream", "ack_bursts_stream", "request_timeout_stream"]
+)
 def test_replays_in_several_micro_batches(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(replay, "BATCH_ROWS_PER_CORE", 130)
     assert_same_rows(catalog()[name](spark, awkward_dir), stated(name, awkward_dir))

@@ -77,7 +77,8 @@ def test_load_stream_and_repair_from_one_settings_file(spark, tmp_path):
     main(["load", str(settings), "--log", log, "--machines", machines])
     main(["stream", str(settings)])
     main(["repair", str(settings)])
-    assert dict(tuples(stored_log(spark, f"{tmp_path}/log").read().select("sync_id", "status"))) == {"a": 1, "b": 1, "c": 0}
+    statuses = stored_log(spark, f"{tmp_path}/log").read().select("sync_id", "status")
+    assert dict(tuples(statuses)) == {"a": 1, "b": 1, "c": 0}
 
 
 def test_the_default_query_shows_acknowledged_requests(spark, awkward_dir, capsys):

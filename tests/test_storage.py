@@ -15,7 +15,9 @@ PAIRS = "key string, value long"
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path)).replace(spark.range(2))
     with pytest.raises(Exception, match="on purpose"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("on purpose"))))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("on purpose")))
+        )
     assert table.read().count() == 2
     assert table.replace(spark.range(3)).read().count() == 3
 
@@ -29,6 +31,15 @@ def test_the_newest_change_wins_before_and_after_compaction(spark, tmp_path):
     assert sorted(tuples(spark.read.parquet(table.snapshot_path()))) == [("a", None), ("b", 4), ("c", 2)]
 
 
+def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path))
+    for _ in range(12):
+        table.replace(spark.range(1, numPartitions=1))
+    kept = {int(path.name.removeprefix("version=")) for path in (tmp_path / "snapshot").iterdir()}
+    assert kept == {1, *range(4, 14)}
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     for batch_id in (0, 1, 1):
@@ -49,4 +60,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
-    assert scratch_root(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a"})) == "hdfs:///a"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a"})
+    assert scratch_root(configured) == "hdfs:///a"
