@@ -10,7 +10,7 @@ from ackledger.operators.dedup import accepted_acks, ack_events
 from ackledger.operators.requests import one_request_per_id, with_outcome
 from ackledger.operators.updates import apply_lock_changes, apply_log_changes, lock_changes, log_changes
 from ackledger.schemas import LOCK_TYPE, WINDOW_MS
-from ackledger.sources.datasets import read_checked, spread_for_decoding
+from ackledger.sources.datasets import read_checked, spread_over_cores
 from ackledger.storage.scratch import already_stored, scratch_scope, stage
 from ackledger.storage.tables import SnapshotTable
 from ackledger.storage.targets import Targets
@@ -57,6 +57,6 @@ class Backfill:
 
 def quarantine_rejects(raw: DataFrame, quarantine: SnapshotTable) -> DataFrame:
     """Validate all records once, store the rejected ones, and return all of them as a stored table."""
-    records = stage(without_sound_bytes(validate(spread_for_decoding(raw.select(*schemas.RAW_ACKS.names)))))
+    records = stage(without_sound_bytes(validate(spread_over_cores(raw.select(*schemas.RAW_ACKS.names)))))
     quarantine.replace(rejected_records(records))
     return records

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ackledger.operators.terminal_times import normalize_readings
 from ackledger.schemas import TERMINAL_TIMES
-from ackledger.sources.datasets import read_checked
+from ackledger.sources.datasets import read_checked, spread_over_cores
 from ackledger.storage.scratch import scratch_scope, stage
 from ackledger.storage.tables import SnapshotTable
 
@@ -28,7 +28,7 @@ def normalize_times(spark: SparkSession, readings_path: str, output: str) -> Nor
     readings = read_checked(spark, readings_path, TERMINAL_TIMES)
     tables = NormalizedTimes(SnapshotTable(spark, f"{output}/normalized"), SnapshotTable(spark, f"{output}/rejected"))
     with scratch_scope():
-        judged = stage(normalize_readings(readings))
+        judged = stage(normalize_readings(spread_over_cores(readings)))
         usable = F.col("reject_reason").isNull()
         normalized = judged.where(usable).select("event_id", "machine_id", "utc_ts", "zone_time", "utc_date")
         tables.normalized.replace(normalized.hint("rebalance", "utc_date"), partition_by=["utc_date"])

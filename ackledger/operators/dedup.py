@@ -37,23 +37,15 @@ def label_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _label_in_order(acks, window_ms)
-    crowded = hot.only(acks.withColumn("row", row_identity()))
-    windows = stage(with_opening_row(_stored_hot_windows(acks, hot, window_ms), crowded, "hot_no"))
-    labelled = label_by_windows(crowded, windows, window_ms, "hot_no")
-    return _label_in_order(hot.others(acks), window_ms).unionByName(labelled.drop("hot_no"))
+    return _label_in_order(hot.others(acks), window_ms).unionByName(_label_hot(acks, hot, window_ms))
 
 
 def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """The acks that open a window, with ``accepted_ms`` in place of ``arrival_ms``."""
     acks, hot = _prepare(acks, window_ms)
-    accepted = _accept_in_order(acks if hot is None else hot.others(acks), window_ms)
     if hot is None:
-        return accepted
-    window = ["hot_no", "accepted_ms"]
-    at_start = hot.only(acks).withColumnRenamed("arrival_ms", "accepted_ms")
-    at_start = at_start.join(_stored_hot_windows(acks, hot, window_ms), window, "left_semi")
-    firsts = at_start.groupBy(*window).agg(F.min_by(F.struct(*accepted.columns), F.struct(*POSITION)).alias("first"))
-    return accepted.unionByName(firsts.select("first.*"))
+        return _accept_in_order(acks, window_ms)
+    return _accept_in_order(hot.others(acks), window_ms).unionByName(_accept_hot(acks, hot, window_ms))
 
 
 def duplicate_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -98,40 +90,7 @@ def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     acks, hot = _prepare(acks, *lengths_ms)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
-    starts = hot_window_starts(acks, hot, lengths_ms)
-    accepted = starts.groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
-    counted = hot.only(acks).groupBy("hot_no", "req_id").agg(F.count("*").alias("acks")).join(accepted, "hot_no")
-    return _count_in_order(hot.others(acks), lengths_ms).unionByName(counted.drop("hot_no"))
-
-
-def with_opening_row(windows: DataFrame, acks: DataFrame, key: str = "req_id") -> DataFrame:
-    """For windows given by key and ``accepted_ms``, find the unique ``row`` of the ack that opened each."""
-    at_start = acks.withColumnRenamed("arrival_ms", "accepted_ms").join(windows, [key, "accepted_ms"], "left_semi")
-    return at_start.groupBy(key, "accepted_ms").agg(F.min_by("row", F.struct(*POSITION, "row")).alias("opening_row"))
-
-
-def label_by_windows(acks: DataFrame, windows: DataFrame, window_ms: int, key: str = "req_id") -> DataFrame:
-    """Label acks like `label_acks`, given their windows from `with_opening_row`.
-
-    The join is on slots of one window length, in each of which an ack meets at most two windows.
-    """
-    first_slot = floor_div(F.col("accepted_ms"), window_ms)
-    slots = windows.select(
-        F.col(key).alias("window_key"),
-        F.explode(F.array(first_slot, first_slot + 1)).alias("slot"),
-        "accepted_ms",
-        "opening_row",
-    )
-    inside = [
-        F.col(key) == F.col("window_key"),
-        floor_div(F.col("arrival_ms"), window_ms) == F.col("slot"),
-        (F.col("arrival_ms") - F.col("accepted_ms")).between(0, window_ms - 1),
-    ]
-    return (
-        acks.join(slots, inside, "left")
-        .withColumn("is_accepted", F.col("row").eqNullSafe(F.col("opening_row")))
-        .drop("window_key", "slot", "row", "opening_row")
-    )
+    return _count_in_order(hot.others(acks), lengths_ms).unionByName(_count_hot(acks, hot, lengths_ms))
 
 
 def _prepare(records: DataFrame, *lengths_ms: int) -> tuple[DataFrame, HotKeys | None]:
@@ -195,6 +154,37 @@ def _count_in_order(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     )
 
 
-def _stored_hot_windows(acks: DataFrame, hot: HotKeys, window_ms: int) -> DataFrame:
-    """Stored, the windows have a known size, and Spark broadcasts them when they are few."""
-    return stage(hot_window_starts(acks, hot, [window_ms]).drop("window_ms"))
+def _accept_hot(acks: DataFrame, hot: HotKeys, window_ms: int) -> DataFrame:
+    """Of the hot acks at each window's start, the first by position."""
+    window = ["hot_no", "accepted_ms"]
+    # Once stored, the starts have a known size, and Spark broadcasts them if they are few.
+    starts = stage(hot_window_starts(acks, hot, [window_ms]).select(*window))
+    at_start = hot.only(acks).withColumnRenamed("arrival_ms", "accepted_ms").join(starts, window, "left_semi")
+    first = F.min_by(F.struct(*at_start.columns), F.struct(*POSITION))
+    return at_start.groupBy(*window).agg(first.alias("first")).select("first.*").drop("hot_no")
+
+
+def _label_hot(acks: DataFrame, hot: HotKeys, window_ms: int) -> DataFrame:
+    """Join hot acks to their windows on slots of one window length, in each of which an ack meets at most two."""
+    acks = acks.withColumn("row", row_identity())
+    first_slot = floor_div(F.col("accepted_ms"), window_ms)
+    windows = stage(_accept_hot(acks, hot, window_ms)).select(
+        F.col("req_id").alias("window_id"),
+        F.explode(F.array(first_slot, first_slot + 1)).alias("slot"),
+        "accepted_ms",
+        F.col("row").alias("accepted_row"),
+    )
+    inside = [
+        F.col("req_id") == F.col("window_id"),
+        floor_div(F.col("arrival_ms"), window_ms) == F.col("slot"),
+        (F.col("arrival_ms") - F.col("accepted_ms")).between(0, window_ms - 1),
+    ]
+    labelled = hot.only(acks).join(windows, inside).withColumn("is_accepted", F.col("row") == F.col("accepted_row"))
+    return labelled.drop("hot_no", "window_id", "slot", "row", "accepted_row")
+
+
+def _count_hot(acks: DataFrame, hot: HotKeys, lengths_ms: Sequence[int]) -> DataFrame:
+    starts = hot_window_starts(acks, hot, lengths_ms)
+    accepted = starts.groupBy("hot_no", "window_ms").agg(F.count("*").alias("accepted"))
+    totals = hot.only(acks).groupBy("hot_no", "req_id").agg(F.count("*").alias("acks"))
+    return totals.join(accepted, "hot_no").drop("hot_no")

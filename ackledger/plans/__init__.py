@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ackledger.plans import (
     acks,
+    audits,
     clocks,
     devices,
     estimates,
@@ -22,7 +23,7 @@ from ackledger.plans import (
     topic,
 )
 
-_MODULES = (acks, reconciliation, streams, requests, locks, devices, topic, clocks, estimates, predictions)
+_MODULES = (acks, reconciliation, streams, requests, locks, devices, topic, audits, clocks, estimates, predictions)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

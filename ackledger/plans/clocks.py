@@ -11,24 +11,24 @@ from ackledger.sources.datasets import Dataset
 
 def utc_offset_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's offset label as signed seconds, with unusable labels flagged."""
-    labelled = terminal_times.with_offset_seconds(Dataset(spark, data_dir).terminal_times)
+    labelled = terminal_times.with_offset_seconds(Dataset(spark, data_dir).readings)
     return labelled.select("event_id", "utc_offset", "offset_seconds", "usable")
 
 
 def terminal_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's clock text as a zoneless timestamp, whichever of the three formats it has."""
-    return terminal_times.with_local_timestamp(Dataset(spark, data_dir).terminal_times).select("event_id", "local_ts")
+    return terminal_times.with_local_timestamp(Dataset(spark, data_dir).readings).select("event_id", "local_ts")
 
 
 def local_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading shifted to UTC by its own offset label, in the form that its row asks for."""
-    converted = terminal_times.to_utc_text(Dataset(spark, data_dir).terminal_times)
+    converted = terminal_times.to_utc_text(Dataset(spark, data_dir).readings)
     return converted.select("event_id", "out_mode", "converted")
 
 
 def utc_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's server time as clocks in its own zone show it, following daylight saving."""
-    return terminal_times.to_zone_text(Dataset(spark, data_dir).terminal_times).select("event_id", "local_time")
+    return terminal_times.to_zone_text(Dataset(spark, data_dir).readings).select("event_id", "local_time")
 
 
 def terminal_time_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,9 +40,9 @@ def terminal_time_normalize(spark: SparkSession, data_dir: str, output: str | No
 
 def offset_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where offset labels disagree with their zones: flipped signs and missed daylight-saving changes."""
-    return clocks.offset_label_audit(Dataset(spark, data_dir).terminal_times)
+    return clocks.offset_label_audit(Dataset(spark, data_dir).readings)
 
 
 def terminal_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each machine's clock is off, and how fast it drifts."""
-    return clocks.clock_drift(Dataset(spark, data_dir).terminal_times)
+    return clocks.clock_drift(Dataset(spark, data_dir).readings)

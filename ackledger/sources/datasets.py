@@ -8,8 +8,11 @@ from pyspark.sql.types import StructType
 from ackledger import schemas
 from ackledger.storage.scratch import already_stored, input_bytes
 
-# Spark does not split files into pieces smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Spark does not split files into smaller pieces than this, however many cores are idle.
+_SPLIT_BYTES = 4 * 1024 * 1024
+
+# Less than this is parsed by one task in the time that a shuffle takes.
+_WORTH_SPREADING_BYTES = 1024 * 1024
 
 
 def require_columns(found: list[str], schema: StructType, source: str) -> None:
@@ -28,10 +31,10 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return already_stored(spark.read.schema(StructType([*schema, *others])).parquet(path))
 
 
-def spread_for_decoding(raw: DataFrame) -> DataFrame:
-    """Share out records that lie in too few splits to occupy all cores. Larger inputs are not shuffled."""
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if input_bytes(raw) < cores * _SMALLEST_SPLIT_BYTES else raw
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Share out rows that lie in too few splits to occupy all cores. Larger inputs are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < input_bytes(rows) < cores * _SPLIT_BYTES else rows
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class Dataset:
     @property
     def payloads(self) -> DataFrame:
         """`raw_acks`, laid out for jobs that decode every record."""
-        return spread_for_decoding(self.raw_acks)
+        return spread_over_cores(self.raw_acks)
 
     @property
     def sync_log(self) -> DataFrame:
@@ -72,6 +75,11 @@ class Dataset:
     def terminal_times(self) -> DataFrame:
         return self._read("terminal_times", schemas.TERMINAL_TIMES)
 
+    @property
+    def readings(self) -> DataFrame:
+        """`terminal_times`, laid out for jobs that parse every row."""
+        return spread_over_cores(self.terminal_times)
+
     @property
     def structure_zones(self) -> DataFrame:
         return self._read("structure_zones", schemas.STRUCTURE_ZONES)

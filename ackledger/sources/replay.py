@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import END_OF_TIME_MS
-from ackledger.sources.datasets import spread_for_decoding
+from ackledger.sources.datasets import spread_over_cores
 from ackledger.sources.topic import BATCH_ROWS_PER_CORE, Topic, stream_parquet
 from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import scratch_folder
@@ -73,7 +73,7 @@ class Replay:
 
     def _sliced(self, rows: DataFrame, time: str) -> DataFrame:
         end = rows.sparkSession.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_TIME_MS)).alias(time))
-        rows = spread_for_decoding(rows).unionByName(end, allowMissingColumns=True)
+        rows = spread_over_cores(rows).unionByName(end, allowMissingColumns=True)
         return rows.withColumn("slice", self.slice_of(time))
 
     def _release(self, number: int) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import as_timestamp
 from ackledger.operators.decode import POSITION, validate
-from ackledger.operators.dedup import ACK, DUPLICATE, EXPIRED, label_by_windows, with_opening_row
-from ackledger.storage.scratch import row_identity, stage
+from ackledger.operators.dedup import ACK, DUPLICATE, EXPIRED
+from ackledger.operators.ordered import last_before, order_within, running_max
+from ackledger.storage.scratch import already_stored, row_identity, stage
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming.runtime import StreamRun
 from ackledger.streaming.shards import RECORD
@@ -19,7 +20,7 @@ from ackledger.streaming.windows import ARRIVAL_CLOCK, Windowing, window_events
 class AckClassifier:
     """Appends every valid ack of a stream as accepted or duplicate, and every expiry, exactly once.
 
-    Duplicates bypass the state and meet their windows in a join, so a flood stays spread over all tasks.
+    Duplicates bypass the state and meet their windows in the sink, so a flood stays spread over all tasks.
     """
 
     def __init__(self, raw: DataFrame, run: StreamRun, windowing: Windowing = Windowing()):
@@ -35,19 +36,25 @@ class AckClassifier:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch, self._raw.sparkSession)
-        self.table.append(batch_id, lambda: self._classify(batch))
-
-    def _classify(self, batch: DataFrame) -> DataFrame:
-        kind, window = F.col("kind"), ["req_id", "accepted_ms"]
-        acks = batch.where(kind == RECORD).select(
-            "req_id", *POSITION, "event_ms", F.col("event_ms").alias("arrival_ms"), row_identity().alias("row")
-        )
-        opened = with_opening_row(batch.where(kind == ACK).select(*window), acks)
-        windows = batch.where(kind != RECORD).select(*window).distinct().join(opened, window, "left")
-        labelled = label_by_windows(acks, windows, self._windowing.window_ms)
-        labelled = labelled.withColumn("kind", F.when(F.col("is_accepted"), ACK).otherwise(DUPLICATE))
-        columns = ["req_id", "kind", as_timestamp("event"), as_timestamp("accepted"), *POSITION]
-        return labelled.select(*columns).unionByName(batch.where(kind == EXPIRED).select(*columns))
+        self.table.append(batch_id, lambda: _classified(batch))
+
+
+def _classified(batch: DataFrame) -> DataFrame:
+    """Sort each id's records behind the start of their window. The one right behind a new start was accepted."""
+    kind = F.col("kind")
+    order = {
+        "at_ms": F.coalesce("accepted_ms", "event_ms"),
+        "kind_no": F.when(kind == RECORD, 2).when(kind == ACK, 1).otherwise(0),
+    }
+    rows = already_stored(batch.withColumns(order | {"copy": F.xxhash64(row_identity())}))
+    scanned = order_within(rows, ["req_id"], [*order, *POSITION, "copy"]).scan(
+        start_ms=running_max(F.col("accepted_ms")), behind_new_start=last_before(kind == ACK)
+    )
+    verdict = F.when(kind == EXPIRED, EXPIRED).when(F.col("behind_new_start"), ACK).otherwise(DUPLICATE)
+    accepted_ts = F.timestamp_millis("start_ms").alias("accepted_ts")
+    return scanned.rows.where(kind.isin(RECORD, EXPIRED)).select(
+        "req_id", verdict.alias("kind"), as_timestamp("event"), accepted_ts, *POSITION
+    )
 
 
 def _all_acks(chunk: pa.RecordBatch) -> pa.RecordBatch:

@@ -25,6 +25,10 @@ class StreamRun:
     partitions: int | None = None
     name: str | None = None
 
+    @property
+    def checkpoint(self) -> str:
+        return self.path("checkpoint")
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
@@ -40,7 +44,7 @@ class StreamRun:
                 write(batch, batch_id)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
-        writer = writer.option("checkpointLocation", self.path("checkpoint"))
+        writer = writer.option("checkpointLocation", self.checkpoint)
         if self.name:
             writer = writer.queryName(self.name)
         if self.until_caught_up:

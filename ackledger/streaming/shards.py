@@ -79,13 +79,13 @@ def gather(state: GroupState, frames: list[pd.DataFrame], shards: int, ties: Seq
         saved_shards, saved_rows = state.get
         if saved_shards != shards:
             raise ValueError(f"this checkpoint was started with {saved_shards} shards, not {shards}")
-        frames.append(pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False).assign(flood=None))
+        frames.append(pa.ipc.deserialize_pandas(bytes(saved_rows), use_threads=False).assign(flood=b""))
     if not frames:
         return pd.DataFrame()
     rows = pd.concat(frames, ignore_index=True)
     # Unlike pandas, Arrow does not stop comparing text at a NUL character.
     rows["id_no"] = pa.array(rows["req_id"], pa.large_string()).dictionary_encode("encode").indices.to_numpy()
-    floods = rows.pop("flood").dropna()
+    floods = rows.pop("flood").loc[lambda packed: packed.astype(bool)]
     if floods.empty:
         return rows
     names = ["at_ms", *ties]
@@ -108,7 +108,7 @@ def _with_floods_packed(candidates: pa.RecordBatch, names: Sequence[str]) -> pa.
     starts = np.flatnonzero(differs_from_previous(candidates["req_id"]))
     sizes = np.diff(starts, append=len(candidates))
     numbers = np.stack([candidates[name].to_numpy() for name in names], dtype="<i8")
-    floods = np.full(len(candidates), None)
+    floods = np.full(len(candidates), b"", dtype=object)
     kept = np.ones(len(candidates), dtype=bool)
     for start, size in zip(starts[sizes >= _FLOOD_ROWS], sizes[sizes >= _FLOOD_ROWS]):
         floods[start] = numbers[:, start : start + size].tobytes()
@@ -119,5 +119,5 @@ def _with_floods_packed(candidates: pa.RecordBatch, names: Sequence[str]) -> pa.
 def _marked(rows: pa.RecordBatch, kind: str, floods: np.ndarray | None = None) -> pa.RecordBatch:
     rows = rows.append_column("kind", pa.repeat(kind, len(rows)))
     rows = rows.append_column("row_no", pa.array(np.arange(len(rows))))
-    packed = pa.nulls(len(rows), pa.binary()) if floods is None else pa.array(floods, pa.binary())
+    packed = pa.repeat(b"", len(rows)) if floods is None else pa.array(floods, pa.binary())
     return rows.append_column("flood", packed)

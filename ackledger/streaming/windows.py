@@ -23,6 +23,9 @@ STILL_OPEN = "still_open"
 
 _CANDIDATE_COLUMNS = ["req_id", "at_ms", *POSITION, "flood"]
 
+# Events get these as their cargo while they are in pandas, which is very slow with columns of nulls.
+_BLANKS = {"binary": b"", "string": "", "long": 0}
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -63,6 +66,7 @@ def window_events(
     # The tick that ends a replay has no position, and one null would turn a pandas column into floats.
     rows = rows.fillna(0, POSITION)
     schema = rows.drop("row_no", "flood").schema.toNullable()
+    no_cargo = {name: _BLANKS[schema[name].dataType.typeName()] for name in cargo}
     if on_wall_clock:
         rows, timeout = rows.where(F.col("kind") != TICK), GroupStateTimeout.ProcessingTimeTimeout
     else:
@@ -77,15 +81,17 @@ def window_events(
             # The watermark trails by a micro-batch; the ticks tell every shard where this one moves it.
             now_ms = max([now_ms, *(chunk.loc[chunk["kind"] == TICK, "at_ms"] - windowing.lateness_ms)])
         for events in _advance_shard(state, candidates, now_ms, windowing):
-            yield events.assign(**dict.fromkeys(cargo))[schema.names]
+            yield events.assign(**no_cargo)[schema.names]
 
     grouped = shards.by_shard(rows, windowing.shards)
     events = grouped.applyInPandasWithState(advance, schema, shards.STATE_SCHEMA, "append", timeout)
-    times = {
-        "accepted_ms": F.when(F.col("kind") != RECORD, F.col("at_ms")),
-        "event_ms": F.col("at_ms") + F.when(F.col("kind") == EXPIRED, windowing.window_ms).otherwise(0),
-    }
-    return events.withColumns(times).drop("at_ms")
+    is_record = F.col("kind") == RECORD
+    return (
+        events.withColumns({name: F.when(is_record, F.col(name)) for name in cargo})
+        .withColumn("accepted_ms", F.when(~is_record, F.col("at_ms")))
+        .withColumn("event_ms", F.col("at_ms") + F.when(F.col("kind") == EXPIRED, windowing.window_ms).otherwise(0))
+        .drop("at_ms")
+    )
 
 
 def _advance_shard(
