@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,13 @@ from ackledger.session import build_session
 from ackledger.settings import JobSettings, load_settings
 from ackledger.sources.datasets import read_checked
 from ackledger.sources.topic import read_retained, read_topic
-from ackledger.storage.tables import SnapshotTable
+from ackledger.storage.tables import KeyedTable, SnapshotTable
 from ackledger.storage.targets import Targets
 from ackledger.streaming.archive import TopicArchive
 from ackledger.streaming.devices import DeviceRegistry, SilenceMonitor
 from ackledger.streaming.reconcile import Reconciler
 from ackledger.streaming.traffic import RateMonitor, StormMonitor
+from ackledger.streaming.windows import ARRIVAL_CLOCK
 
 DEFAULT_QUERY = "acknowledged_requests"
 MONITORS = {
@@ -45,6 +47,13 @@ def stream(arguments: argparse.Namespace) -> None:
     Reconciler(_session(), arguments.settings).start().awaitTermination()
 
 
+def replay(arguments: argparse.Namespace) -> None:
+    """Run the main job over everything that the source retains, in time order, until all windows have expired."""
+    run = replace(arguments.settings.run.beside("replay"), until_caught_up=False, trigger_seconds=0)
+    windows = replace(arguments.settings.windows, clock=ARRIVAL_CLOCK, lateness_ms=0)
+    Reconciler(_session(), replace(arguments.settings, run=run, windows=windows)).replay()
+
+
 def load(arguments: argparse.Namespace) -> None:
     """Create the log and the machines that a settings file names from Parquet tables."""
     spark = _session()
@@ -60,6 +69,15 @@ def catch_up(arguments: argparse.Namespace) -> None:
     job.apply_in_place(read_retained(spark, settings.source), Targets(spark, settings.sync_log, settings.machines))
 
 
+def compact(arguments: argparse.Namespace) -> None:
+    """Fold the changes of Parquet targets into plain snapshots. No job may be writing to them."""
+    targets = Targets(_session(), arguments.settings.sync_log, arguments.settings.machines)
+    for table in (targets.log, targets.machines):
+        if isinstance(table, KeyedTable):
+            table.compact()
+            print(table.snapshot_path())
+
+
 def repair(arguments: argparse.Namespace) -> None:
     """Recover request ids from the main job's quarantine and acknowledge their requests."""
     spark = _session()
@@ -126,13 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ackledger", description="Reconcile device acks with their sync requests.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options = {}
-    for command in (stream, load, catch_up, repair, monitor, backfill, normalize, query, queries):
+    for command in (stream, replay, load, catch_up, compact, repair, monitor, backfill, normalize, query, queries):
         name = command.__name__.replace("_", "-")
         options[command] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command)
 
     options[monitor].add_argument("kind", choices=MONITORS)
-    for command in (stream, load, catch_up, repair, monitor):
+    for command in (stream, replay, load, catch_up, compact, repair, monitor):
         options[command].add_argument("settings", type=_settings_file, help="the job's TOML file")
     options[backfill].add_argument("--acks", required=True, help="Parquet table of raw records")
     for command in (load, backfill):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ackledger.functions.payloads import parse_members
 from ackledger.operators.decode import MISSING_REQ_ID, POSITION
-from ackledger.operators.requests import NO_LOG_ROW, REQUEST_COLUMNS, one_request_per_id, with_outcome
+from ackledger.operators.requests import ACKED_LOCK, NO_LOG_ROW, REQUEST_COLUMNS, one_request_per_id, with_outcome
 from ackledger.operators.skew import lookup
 from ackledger.operators.updates import log_changes
 from ackledger.storage.database import DatabaseTable
@@ -13,6 +13,7 @@ from ackledger.storage.scratch import stage
 from ackledger.storage.tables import KeyedTable
 
 UNRECOVERABLE = "unrecoverable"
+ACKED_WITHOUT_LOCK = "acked_without_lock"
 
 # A complete id: quoted either way, or a number that something follows. An id that was itself cut off is never guessed.
 _ID = r"""("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|-?\d++(?=[\s,}\]]))"""
@@ -40,7 +41,8 @@ def repair_quarantine(rejected: DataFrame, log: KeyedTable | DatabaseTable) -> D
     outcomes = stage(with_outcome(ids, requests).select("req_id", "outcome", "duration"))
     log.update(log_changes(outcomes))
 
-    verdict = F.struct("req_id", F.coalesce("outcome", F.lit(UNRECOVERABLE)).alias("outcome"), "duration")
+    outcome = F.when(F.col("outcome") == ACKED_LOCK, ACKED_WITHOUT_LOCK).otherwise(F.col("outcome"))
+    verdict = F.struct("req_id", F.coalesce(outcome, F.lit(UNRECOVERABLE)).alias("outcome"), "duration")
     return (
         lookup(candidates, outcomes, ["req_id"])
         .groupBy(*record)

@@ -14,16 +14,16 @@ def next_positions(records: DataFrame) -> DataFrame:
     return records.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
 
 
-def start_positions(commits: DataFrame, group_id: str, records: DataFrame) -> dict[int, int | None]:
-    """The offset at which a group resumes each partition of the records; None stands for the earliest.
+def start_positions(commits: DataFrame, group_id: str, records: DataFrame) -> DataFrame:
+    """The ``next_offset`` at which a group resumes each partition of the records; null stands for the earliest.
 
     A partition is read from the earliest record if the group never committed it, or committed a
-    position outside its records. The result has one entry per topic partition.
+    position outside its records.
     """
     committed = latest_commits(commits.where(F.col("group_id") == group_id))
     held = records.groupBy("partition_id").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
     usable = F.when(F.col("next_offset").between(F.col("first"), F.col("last") + 1), F.col("next_offset"))
-    return dict(held.join(committed, "partition_id", "left").select("partition_id", usable).collect())
+    return held.join(committed, "partition_id", "left").select("partition_id", usable.alias("next_offset"))
 
 
 def arrival_span(raw: DataFrame) -> tuple[int, int] | None:

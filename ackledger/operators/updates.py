@@ -7,6 +7,7 @@ from ackledger.operators.dedup import event_order
 from ackledger.operators.requests import ACKED, ACKED_LOCK, has_both_times, one_request_per_id, with_duration
 from ackledger.operators.skew import lookup
 from ackledger.schemas import ACKNOWLEDGED
+from ackledger.storage.scratch import already_stored, is_stored
 
 
 def log_changes(outcomes: DataFrame, as_of_event: bool = False) -> DataFrame:
@@ -85,5 +86,7 @@ def _with_new_values(log: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the struct ``new`` to the log rows that a change reaches."""
     limit = F.col("created_before") if "created_before" in changes.columns else F.lit(None).cast("timestamp")
     packed = changes.select("sync_id", F.struct("status", "duration").alias("new"), limit.alias("created_before"))
+    if is_stored(changes):
+        packed = already_stored(packed)
     existed = F.coalesce(F.col("cdt") < F.col("created_before"), F.lit(True))
     return lookup(log, packed, ["sync_id"]).withColumn("new", F.when(existed, F.col("new")))

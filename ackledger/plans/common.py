@@ -6,7 +6,6 @@ from ackledger.operators.decode import valid_acks
 from ackledger.operators.dedup import accepted_acks
 from ackledger.operators.requests import lock_acks, one_request_per_id, request_facts
 from ackledger.sources.datasets import Dataset
-from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import scratch_folder
 from ackledger.streaming.runtime import StreamRun
 
@@ -38,8 +37,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def sized_run(spark: SparkSession, output: str | None, until_caught_up: bool = False) -> StreamRun:
     """A fresh streaming run over stored tables. Its micro-batches are sized by the cores, and so is its state."""
     run = StreamRun(output_folder(spark, output), until_caught_up, partitions=spark.sparkContext.defaultParallelism)
-    if Folder(spark, run.checkpoint).exists():
-        raise FileExistsError(f"{run.folder} already holds a run; a named query starts from the earliest record")
+    run.require_fresh(spark)
     return run
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ackledger import schemas
 from ackledger.jobs.backfill import Backfill
-from ackledger.operators.positions import start_positions
 from ackledger.operators.updates import both_tables
 from ackledger.plans.common import output_folder, shard_count, sized_run
-from ackledger.settings import JobSettings, Rules
+from ackledger.settings import JobSettings, Resume, Rules
 from ackledger.sources.datasets import Dataset, read_checked
 from ackledger.sources.replay import Replay
 from ackledger.sources.topic import Topic
@@ -23,20 +22,18 @@ READER_GROUP = "ack_sync"
 def ack_reconcile_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job over all retained acks, replayed in time order, until every window has expired."""
     data = Dataset(spark, data_dir)
-    replay = Replay({"arrival_ts": data.raw_acks})
-    job = _reconciler(spark, replay.topic(), sized_run(spark, output))
+    job = _reconciler(data, sized_run(spark, output))
     job.targets.load(*_whole_tables(data))
-    replay.play(job.start())
+    job.replay()
     return job.targets.read()
 
 
 def ack_reconcile_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the main job from its reader group's committed positions, or else from the earliest record."""
     data = Dataset(spark, data_dir)
-    replay = Replay({"arrival_ts": data.raw_acks})
-    job = _reconciler(spark, replay.topic(), sized_run(spark, output))
+    job = _reconciler(data, sized_run(spark, output), resume=Resume(data.path("committed_offsets"), READER_GROUP))
     job.targets.load(*_whole_tables(data))
-    replay.play(job.start(start_positions(data.committed_offsets, READER_GROUP, data.raw_acks)))
+    job.replay()
     return job.targets.read()
 
 
@@ -44,15 +41,15 @@ def ack_reconcile_growing_log(spark: SparkSession, data_dir: str, output: str |
     """Run the main job while the log is still being written, so an ack that outruns its row needs its expiry."""
     data = Dataset(spark, data_dir)
     log, machines = _whole_tables(data)
+    job = _reconciler(data, sized_run(spark, output), rules=Rules(as_of_event=True))
     replay = Replay({"arrival_ts": data.raw_acks}, min_slices=2)
-    job = _reconciler(spark, replay.topic(), sized_run(spark, output), rules=Rules(as_of_event=True))
     job.targets.load(log.where(replay.slice_of("cdt") == 0), machines)
 
     def log_new_requests(number: int) -> None:
         if number > 0:
             job.targets.log.insert(log.where(replay.slice_of("cdt") == number))
 
-    replay.play(job.start(), before_slice=log_new_requests)
+    replay.play(job.start(replay.topic()), before_slice=log_new_requests)
     return job.targets.read()
 
 
@@ -62,8 +59,7 @@ def ack_reconcile_wall_clock(spark: SparkSession, data_dir: str, output: str | N
     The windows that are still open then stay in the checkpoint. ``ackledger stream`` is the endless form.
     """
     data = Dataset(spark, data_dir)
-    run = sized_run(spark, output, until_caught_up=True)
-    job = _reconciler(spark, Topic(path=data.path("raw_acks")), run, clock=WALL_CLOCK)
+    job = _reconciler(data, sized_run(spark, output, until_caught_up=True), clock=WALL_CLOCK)
     job.targets.load(*_whole_tables(data))
     job.start().awaitTermination()
     return job.targets.read()
@@ -91,11 +87,12 @@ def ack_reconcile_database(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def _reconciler(
-    spark: SparkSession, source: Topic, run: StreamRun, clock: str = ARRIVAL_CLOCK, rules: Rules = Rules()
+    data: Dataset, run: StreamRun, clock: str = ARRIVAL_CLOCK, rules: Rules = Rules(), resume: Resume | None = None
 ) -> Reconciler:
-    windows = Windowing(clock=clock, shards=shard_count(run))
+    source = Topic(path=data.path("raw_acks"))
     log, machines = Location(run.path("sync_log")), Location(run.path("machines"))
-    return Reconciler(spark, JobSettings(source, log, machines, run, windows, rules))
+    windows = Windowing(clock=clock, shards=shard_count(run))
+    return Reconciler(data.spark, JobSettings(source, log, machines, run, windows, rules, resume))
 
 
 def _whole_tables(data: Dataset) -> tuple[DataFrame, DataFrame]:

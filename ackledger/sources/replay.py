@@ -60,6 +60,8 @@ class Replay:
                     before_slice(number)
                 self._release(number)
                 query.processAllAvailable()
+                if not query.isActive:
+                    raise RuntimeError("the query ended before its replay did; it must not stop when caught up")
         finally:
             query.stop()
             self._folder.remove()

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from ackledger.schemas import RAW_ACKS
 from ackledger.storage.folders import Folder
 
+KAFKA_FORMAT = "kafka"
+
 # Kafka consumer tuning: large fetches, and patience with slow batches.
 CONSUMER_DEFAULTS = {
     "kafka.max.poll.records": "10000",
@@ -60,14 +62,14 @@ def read_topic(spark: SparkSession, source: Topic, start: Mapping[int, int | Non
         records = stream_parquet(spark, source.path, RAW_ACKS, source.options)
         return _from_offsets(records, start) if start else records
     options = {"maxOffsetsPerTrigger": BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism}
-    return from_kafka(spark.readStream.format("kafka").options(**options | kafka_options(source, start)).load())
+    return from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options | kafka_options(source, start)).load())
 
 
 def read_retained(spark: SparkSession, source: Topic) -> DataFrame:
     """All records that the topic holds now, as a table."""
     if source.path:
         return spark.read.schema(RAW_ACKS).parquet(source.path).select(*RAW_ACKS.names)
-    return from_kafka(spark.read.format("kafka").options(**kafka_options(source)).load())
+    return from_kafka(spark.read.format(KAFKA_FORMAT).options(**kafka_options(source)).load())
 
 
 def stream_parquet(

@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ackledger.operators.skew import is_small
 from ackledger.storage.folders import Folder
@@ -70,6 +71,7 @@ class SnapshotTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._own_writes: list[tuple[str, Folder]] = []
+        self._last_written: dict[str, tuple[int, StructType]] = {}
 
     def exists(self) -> bool:
         return bool(self._versions(_SNAPSHOT))
@@ -81,7 +83,7 @@ class SnapshotTable:
         return self
 
     def read(self) -> DataFrame:
-        return already_stored(self._spark.read.parquet(self.snapshot_path()))
+        return already_stored(self._scan(_SNAPSHOT, self._latest_snapshot()).drop("version"))
 
     def snapshot_path(self) -> str:
         """The plain Parquet folder of the latest snapshot."""
@@ -102,8 +104,17 @@ class SnapshotTable:
 
     def _commit(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         taken = [version for other in self._folder.names() for version in self._versions(other)]
-        name = f"version={max(taken, default=0) + 1}"
-        self._own_writes.append((kind, publish(rows, self._folder.child(kind), name, partition_by)))
+        version = max(taken, default=0) + 1
+        self._own_writes.append((kind, publish(rows, self._folder.child(kind), f"version={version}", partition_by)))
+        self._last_written[kind] = version, rows.schema
+
+    def _scan(self, kind: str, *versions: int) -> DataFrame:
+        """The rows of some writes, with their ``version``. Knowing their schema saves Spark a job."""
+        reader = self._spark.read.option("basePath", f"{self._folder.path}/{kind}")
+        known_version, schema = self._last_written.get(kind, (None, None))
+        if known_version in versions:
+            reader = reader.schema(schema)
+        return reader.parquet(*[self._path(kind, version) for version in versions])
 
 
 class KeyedTable(SnapshotTable):
@@ -144,14 +155,14 @@ class KeyedTable(SnapshotTable):
 
     def read(self) -> DataFrame:
         snapshot = self._latest_snapshot()
-        rows = already_stored(self._spark.read.parquet(self._path(_SNAPSHOT, snapshot)))
+        rows = already_stored(self._scan(_SNAPSHOT, snapshot).drop("version"))
         for kind, writes in groupby(self._writes_after(snapshot), key=lambda write: write[1]):
-            paths = [self._path(kind, version) for version, _ in writes]
-            written = self._spark.read.option("basePath", f"{self._folder.path}/{kind}").parquet(*paths)
+            versions = [version for version, _ in writes]
+            written = self._scan(kind, *versions)
             if kind == _INSERTS:
                 rows = rows.unionByName(written.drop("version"))
             else:
-                changes = self._newest(written) if len(paths) > 1 else already_stored(written.drop("version"))
+                changes = self._newest(written) if len(versions) > 1 else already_stored(written.drop("version"))
                 rows = self._apply(rows, changes)
         return rows
 
@@ -161,8 +172,9 @@ class KeyedTable(SnapshotTable):
         Only a few keys are worth a filter. For many, the caller's own join does the same work once.
         """
         snapshot = self._latest_snapshot()
-        inserts = [self._path(kind, version) for version, kind in self._writes_after(snapshot) if kind == _INSERTS]
-        rows = self._spark.read.parquet(self._path(_SNAPSHOT, snapshot), *inserts)
+        rows = self._scan(_SNAPSHOT, snapshot)
+        if inserts := [version for version, kind in self._writes_after(snapshot) if kind == _INSERTS]:
+            rows = rows.unionByName(self._scan(_INSERTS, *inserts))
         rows = rows.select(*self._keys, *columns)
         return rows.join(F.broadcast(keys), self._keys, "left_semi") if is_small(keys) else rows
 

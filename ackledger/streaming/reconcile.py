@@ -17,7 +17,8 @@ from ackledger.operators.window_math import differs_from_previous
 from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import read_checked
-from ackledger.sources.topic import read_retained, read_topic
+from ackledger.sources.replay import Replay
+from ackledger.sources.topic import Topic, read_retained, read_topic
 from ackledger.storage.scratch import stage
 from ackledger.storage.tables import BatchLog, SnapshotTable
 from ackledger.storage.targets import Targets
@@ -46,11 +47,11 @@ class Reconciler:
         self.outcomes = BatchLog(spark, settings.run.path("outcomes"))
         self.positions = SnapshotTable(spark, settings.run.path("positions"))
 
-    def start(self, start_offsets: dict[int, int | None] | None = None) -> StreamingQuery:
-        """Start the query. A first run begins at ``start_offsets``, by default where the settings resume."""
+    def start(self, source: Topic | None = None) -> StreamingQuery:
+        """Start the query, on the source in the settings unless a replay of it is given."""
         _log.info("starting reconciliation with %r", self._settings)
         self.targets.check_columns()
-        records = validate(read_topic(self._spark, self._settings.source, start_offsets or self._resumed_offsets()))
+        records = validate(read_topic(self._spark, source or self._settings.source, self._resumed_offsets()))
         records = without_sound_bytes(records).withColumn("arrival_us", F.unix_micros("arrival_ts"))
         cargo = ["msg_key", "payload", "arrival_us", "reject_reason"]
         stream = window_events(records, self._settings.windows, _rejected_or_furthest, cargo)
@@ -60,16 +61,24 @@ class Reconciler:
         with session_settings(self._spark, _ONLY_BATCHES_WITH_DATA if must_end else {}):
             return self._settings.run.start(stream, self._write)
 
+    def replay(self) -> None:
+        """Run over all that the source retains, in time order, until every window has expired.
+
+        This moves the clock to its end, so it takes a folder of its own and cannot be continued.
+        """
+        self._settings.run.require_fresh(self._spark)
+        replay = Replay({"arrival_ts": read_retained(self._spark, self._settings.source)})
+        replay.play(self.start(replay.topic()))
+
     def _resumed_offsets(self) -> dict[int, int | None] | None:
-        """Worked out on the first run and then stored, since neither later commits nor later records may move them."""
+        """One offset per partition, fixed by the first run: neither later commits nor later records may move it."""
         resume = self._settings.resume
         if resume is None:
             return None
         stored = SnapshotTable(self._spark, self._settings.run.path("start_offsets"))
         if not stored.exists():
             commits = read_checked(self._spark, resume.commits_path, schemas.COMMITTED_OFFSETS)
-            offsets = start_positions(commits, resume.group_id, read_retained(self._spark, self._settings.source))
-            stored.replace(self._spark.createDataFrame(offsets.items(), "partition_id long, next_offset long"))
+            stored.replace(start_positions(commits, resume.group_id, read_retained(self._spark, self._settings.source)))
         return dict(stored.read().collect())
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

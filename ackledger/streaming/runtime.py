@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.session import session_settings
+from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import scratch_scope
 
 
@@ -32,6 +33,11 @@ class StreamRun:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def require_fresh(self, spark: SparkSession) -> None:
+        """Stop if the folder holds an earlier run, for work that must start from the earliest record."""
+        if Folder(spark, self.checkpoint).exists():
+            raise FileExistsError(f"{self.folder} already holds a run; choose another folder")
+
     def beside(self, job: str) -> "StreamRun":
         """The same pacing for another job, in a subfolder."""
         return replace(self, folder=self.path(job), name=self.name and f"{self.name}-{job}")

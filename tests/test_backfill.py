@@ -61,7 +61,7 @@ def test_repair_recovers_whole_ids_and_guesses_none(spark, tmp_path):
         (b'{"data":{"req_id":"a"}}', "misplaced_id", "a", "acked"),
         (b'{"prev":{"req_id":"gone"},"REQ_ID":"b"}', "misplaced_id", "b", "acked"),
         (b'{"req_id":{"id":"c"}}', "wrong_type", "c", "acked"),
-        (b"{'reqId':'d'}", "bad_syntax", "d", "acked"),
+        (b"{'reqId':'d'}", "bad_syntax", "d", "acked_without_lock"),
         (b'{"req_id":"\\u00e9","source_', "cut_off", "\u00e9", "acked"),
         (b'{"req_id":12,"source_id":"\xff"}', "bad_encoding", "12", "acked"),
         (b'ACK "e" OK', "not_an_object", "e", "acked"),
@@ -72,7 +72,8 @@ def test_repair_recovers_whole_ids_and_guesses_none(spark, tmp_path):
     ]
     raw = frame(spark, [(None, case[0], 0, number, at(0)) for number, case in enumerate(cases)] * 2, RAW_ACKS)
     ids = ["a", "b", "c", "d", "\u00e9", "12", "e", "f", "34"]
-    log = stored_log(spark, str(tmp_path)).replace(frame(spark, map(log_row, ids), SYNC_LOG))
+    rows = [log_row(sync_id, kind=4 if sync_id == "d" else 1) for sync_id in ids]
+    log = stored_log(spark, str(tmp_path)).replace(frame(spark, rows, SYNC_LOG))
     report = repair_quarantine(rejected_records(validate(raw)), log).orderBy("msg_offset")
     assert tuples(report.select("defect", "req_id", "outcome")) == [case[1:] for case in cases]
     assert sorted(tuples(log.read().where(F.col("status") == 0).select("sync_id"))) == [("34",), ("f",)]

@@ -60,7 +60,9 @@ def test_kafka_rows_become_raw_acks(spark):
     assert (records.schema, tuples(records)) == (RAW_ACKS, [(b"k", b"v", 3, 9, at(0))])
 
 
-def test_load_stream_and_repair_from_one_settings_file(spark, tmp_path):
+@pytest.fixture
+def loaded_job(spark, tmp_path) -> str:
+    """A settings file whose log has three requests, of which one is acked and one is acked in the wrong quotes."""
     wrongly_quoted = (None, b"{'req_id':'b'}", 0, 1, at(1))
     acks = write_table(tmp_path / "acks.parquet", [record(0, 0, "a"), wrongly_quoted], RAW_ACKS)
     log = write_table(tmp_path / "log.parquet", map(log_row, "abc"), SYNC_LOG)
@@ -75,12 +77,36 @@ def test_load_stream_and_repair_from_one_settings_file(spark, tmp_path):
         """
     )
     main(["load", str(settings), "--log", log, "--machines", machines])
-    main(["stream", str(settings)])
-    main(["repair", str(settings)])
+    return str(settings)
+
+
+def test_stream_and_repair(spark, tmp_path, loaded_job):
+    main(["stream", loaded_job])
+    main(["repair", loaded_job])
     statuses = stored_log(spark, f"{tmp_path}/log").read().select("sync_id", "status")
     assert dict(tuples(statuses)) == {"a": 1, "b": 1, "c": 0}
 
 
+def test_catch_up_and_compact(spark, loaded_job, capsys):
+    main(["catch-up", loaded_job])
+    main(["compact", loaded_job])
+    snapshot = spark.read.parquet(capsys.readouterr().out.splitlines()[0])
+    assert dict(tuples(snapshot.select("sync_id", "status"))) == {"a": 1, "b": 0, "c": 0}
+
+
+def test_a_backfill_from_the_archive(spark, tmp_path, loaded_job, capsys):
+    main(["monitor", "archive", loaded_job])
+    places = {"acks": "run/archive/archive", "log": "log.parquet", "machines": "machines.parquet", "output": "rebuilt"}
+    main(["backfill", *[f"--{option}={tmp_path / place}" for option, place in places.items()]])
+    written = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    assert tuples(spark.read.parquet(written["sync_log"]).where("status = 1").select("sync_id")) == [("a",)]
+
+
+def test_a_query_stores_its_result_beside_its_tables(spark, awkward_dir, tmp_path):
+    main(["query", "terminal_time_normalize", "--data", awkward_dir, "--output", str(tmp_path)])
+    assert {path.name for path in tmp_path.iterdir()} == {"normalized", "rejected", "result"}
+
+
 def test_the_default_query_shows_acknowledged_requests(spark, awkward_dir, capsys):
     main(["query", "--data", awkward_dir])
     assert capsys.readouterr().out.replace(" ", "").splitlines()[1] == "|sync_id|machine_id|status|duration|"
