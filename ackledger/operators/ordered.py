@@ -185,7 +185,7 @@ def _cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Dat
     rows = hot.tag(rows).join(F.broadcast(cuts), "hot_no", "left").withColumn("piece", F.lit(0))
     # A binary search as a chain of projections stays in generated code, where the arrays are not copied per row.
     for bit in reversed(range((2 * max(hot.estimated_rows) // piece_rows).bit_length())):
-        further = F.col("piece") + 2**bit
+        further = F.col("piece").bitwiseOR(2**bit)
         leading, own = F.try_element_at("leading", further), F.col(order[0])
         reached = F.when(leading != own, leading < own).otherwise(F.try_element_at("cuts", further) <= position)
         rows = rows.withColumn("piece", F.when(reached, further).otherwise(F.col("piece")))

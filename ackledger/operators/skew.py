@@ -5,12 +5,12 @@ such hot keys a route of their own. The route never changes a result, only who c
 estimate of the key sizes is enough.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ackledger.storage.scratch import input_bytes, is_stored, stage
@@ -50,11 +50,13 @@ class HotKeys:
     keys: Sequence[str]
     table: DataFrame
     estimated_rows: Sequence[int]
+    has_nulls: bool
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_no``, which is null for the rows of all other keys. Null is a key like any other."""
         renamed = {key: f"hot_{key}" for key in self.keys}
-        same = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(hot)) for key, hot in renamed.items()])
+        equal = F.equal_null if self.has_nulls else operator.eq
+        same = [equal(F.col(key), F.col(hot)) for key, hot in renamed.items()]
         return rows.join(F.broadcast(self.table.withColumnsRenamed(renamed)), same, "left").drop(*renamed.values())
 
     def only(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotK
         return stored, None
     numbered = pa.table({key: [row[key] for row in hottest] for key in keys} | {"hot_no": range(len(hottest))})
     schema = stored.select(*keys).schema.toNullable().add("hot_no", "long")
-    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), [int(row.estimate) for row in hottest])
+    sizes, has_nulls = [int(row.estimate) for row in hottest], any(numbered[key].null_count for key in keys)
+    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), sizes, has_nulls)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -51,10 +51,9 @@ class TimeoutMonitor:
 def match_requests(log: DataFrame, raw: DataFrame, patience_ms: int, lateness_ms: int, shard_count: int) -> DataFrame:
     """The stream of verdicts behind `TimeoutMonitor`."""
     requests = log.where(F.col("cdt").isNotNull()).select(
-        F.col("sync_id").alias("req_id"), F.unix_millis("cdt").alias("at_ms")
+        F.col("sync_id").alias("req_id"), F.unix_millis("cdt").alias("at_ms"), F.lit(True).alias("is_request")
     )
-    acks = validate(raw).select("req_id", F.col("arrival_ms").alias("at_ms"))
-    sides = [shards.condense(rows).withColumn("is_request", F.lit(rows is requests)) for rows in (requests, acks)]
+    acks = validate(raw).select("req_id", F.col("arrival_ms").alias("at_ms"), F.lit(False).alias("is_request"))
 
     def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = shards.gather(state, [chunk.drop(columns="shard") for chunk in chunks], shard_count)
@@ -63,7 +62,7 @@ def match_requests(log: DataFrame, raw: DataFrame, patience_ms: int, lateness_ms
         yield verdicts
 
     return (
-        shards.by_shard(sides[0].unionByName(sides[1]), shard_count)
+        shards.by_shard(shards.condense(requests).unionByName(shards.condense(acks)), shard_count)
         .applyInPandasWithState(advance, _VERDICTS, shards.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         .select("sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out"))
     )
