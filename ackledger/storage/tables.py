@@ -20,7 +20,6 @@ from ackledger.storage.scratch import already_stored
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _INSERTS = "inserts"
-_KEPT_SNAPSHOTS = 10
 
 
 def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> Folder:
@@ -64,9 +63,11 @@ class BatchLog:
 class SnapshotTable:
     """A table that is replaced as a whole. Readers get the latest complete version.
 
-    A writer that goes on and on clears away its own versions once `_KEPT_SNAPSHOTS` newer snapshots exist.
+    A writer that goes on and on clears away its own versions once ``kept_snapshots`` newer snapshots exist.
     """
 
+    kept_snapshots = 10
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -78,7 +79,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
         self._commit(_SNAPSHOT, rows, partition_by)
-        while sum(kind == _SNAPSHOT for kind, _ in self._own_writes) > _KEPT_SNAPSHOTS:
+        while sum(kind == _SNAPSHOT for kind, _ in self._own_writes) > self.kept_snapshots:
             self._own_writes.pop(0)[1].remove()
         return self
 
@@ -125,6 +126,8 @@ class KeyedTable(SnapshotTable):
     snapshot. There must be one writer at a time.
     """
 
+    kept_snapshots = 2
+
     def __init__(
         self,
         spark: SparkSession,
