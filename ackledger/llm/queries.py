@@ -1,13 +1,26 @@
 """Named queries that apply each corpus operator, with its production settings, to a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ackledger.llm.arrays import flat_lists
+from ackledger.llm.bpe import WordTokenizer, encode_documents, load_tokenizer
 from ackledger.llm.columns import text_or_empty
+from ackledger.llm.jaccard_join import with_components
 from ackledger.llm.line_quality import MEASURES, judge_quality
 from ackledger.llm.mixing import plan_mixture, repeating_weights
+from ackledger.llm.neighbours import budget_for_recall, build_index, search
+from ackledger.llm.pages.extraction import extract_main_text
+from ackledger.llm.parity_sketch import Similarity
 from ackledger.llm.pseudonyms import pseudonymize
+from ackledger.llm.repeated_passages import remove_repeated_passages
 from ackledger.llm.sharding import assign_shards
+from ackledger.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 
 SOURCE_WEIGHTS = repeating_weights([5, 2, 1])
 
@@ -24,12 +37,70 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY)
 
 
+def word_tokenizer(tokenizer_dir: str | None = None) -> WordTokenizer:
+    """The word-end vocabulary in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the fifth of documents whose labels training never sees. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    return fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out()))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component among those linked by a Jaccard similarity of 90% or more in three-word shingles."""
+    linked = with_components(read_table(spark, folder, "documents"), Similarity(words=3, percent=90))
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, its boilerplate, and whether enough of it is left to keep."""
     judged = judge_quality(read_table(spark, folder, "documents"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_chars")
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte passages that occur twice, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=400)
+    size = F.octet_length(text_or_empty("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity under a model that has not seen the labels of the held-out fifth."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    tokenizer = word_tokenizer()
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def digests(id_lists: pa.Array) -> pa.Array:
+        rows = []
+        for batch in pa.table({"ids": id_lists}).to_batches(256):
+            ids, lengths = flat_lists(batch["ids"])
+            decoded = tokenizer.decode(batch["ids"]).cast(pa.binary()).to_numpy(zero_copy_only=False)
+            for own, text in zip(np.split(ids.astype("<u4"), np.cumsum(lengths)), decoded):
+                rows.append((len(own), hashlib.sha256(own).hexdigest(), hashlib.sha256(text).hexdigest()))
+        return pa.array(rows, pa.struct({"n_tokens": "int64", "ids_sha256": "string", "decoded_sha256": "string"}))
+
+    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer)
+    return encoded.select("doc_id", digests("token_ids").alias("digests")).select("doc_id", "digests.*")
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms in place of personal data."""
     rewritten = pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark))
@@ -59,3 +130,16 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(measured, 16).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings by inner product, for every embedding whose id is a multiple of twenty."""
+    vectors = read_table(spark, folder, "embeddings")
+    index, asked = build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0)
+    return search(index, asked, k=20, budget=budget_for_recall(index, asked, k=20))
