@@ -20,6 +20,7 @@ from ackledger.llm.arrays import count_up, flat_bytes, flat_lists, slices_of, st
 from ackledger.llm.columns import digest, spare_name, text_or_empty
 from ackledger.llm.staging import stage_outcome
 from ackledger.llm.suffix_array import permuted_lcp, suffix_array
+from ackledger.operators.skew import fits_broadcast
 from ackledger.storage.scratch import stage
 
 SHARD_BYTES = 1024 * 1024
@@ -53,7 +54,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes:
         found = _repeated_ranges(pieces, min_bytes, anchor_sizes, shard_bytes)
         return found.groupBy("piece").agg(F.sort_array(F.collect_set(F.array("start", "end")))).toDF(piece, ranges)
 
-    joined = docs.withColumn(piece, identity).join(stage_outcome(docs.sparkSession, ranges_by_document), piece, "left")
+    found = stage_outcome(docs.sparkSession, ranges_by_document)
+    joined = docs.withColumn(piece, identity).join(F.broadcast(found) if fits_broadcast(found) else found, piece, "left")
     cut_out = F.arrow_udf(_cut_out, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
     cut = joined.withColumn(outcome, cut_out(F.when(F.col(ranges).isNotNull(), data), ranges))
     results = {"removed_spans": F.col(outcome)["spans"], "kept_bytes": F.coalesce(F.col(outcome)["kept"], data)}
