@@ -6,14 +6,15 @@ the logarithm of the graph's size, not with the length of its chains.
 """
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackledger.operators.skew import lookup
+from ackledger.operators.skew import hot_key_rows, lookup
 from ackledger.storage.scratch import already_stored, stage
 
 # Arrow batches of edges that a task merges at a time, which bounds its memory.
@@ -24,21 +25,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the text columns ``node`` and ``hub`` with a ``component``: one of its nodes.
 
     The graph is undirected. Edges are grouped by ``hub``, and adaptive execution splits hubs that are too large.
+    Contraction ends with one merge as soon as no more edges are left than any task may get under `hot_key_rows`.
     """
-    steps = []
-    for step in count():
+    steps, edges = [], stage(edges)
+    while edges.count() > hot_key_rows(edges.sparkSession):
         by_hub = edges.select("node", "hub").hint("rebalance", "hub").sortWithinPartitions("hub")
-        merged = by_hub.mapInArrow(_local_roots, "node string, root string")
+        merged = by_hub.mapInArrow(partial(_local_roots, BATCHES_PER_MERGE), "node string, root string")
         # A node has at most one root per merge. A fresh hash picks the leading one, so chains shrink evenly.
-        leading = F.min_by("root", F.xxhash64("root", F.lit(step))).alias("component")
+        leading = F.min_by("root", F.xxhash64("root", F.lit(len(steps)))).alias("component")
         roots = stage(stage(merged).groupBy("node").agg(F.collect_set("root").alias("roots"), leading))
         steps.append(already_stored(roots.select("node", "component")))
         links = roots.select(F.explode("roots").alias("node"), F.col("component").alias("hub")).where("node != hub")
-        if links.isEmpty():
-            break
-        edges = links.distinct()
+        edges = stage(links.distinct())
 
-    labels = steps.pop()
+    last = edges.select("node", "hub").coalesce(1).mapInArrow(partial(_local_roots, None), "node string, root string")
+    labels = stage(last.withColumnRenamed("root", "component"))
     for finer in reversed(steps):
         coarser = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
         labels = lookup(finer, coarser, ["component"]).select(
@@ -47,8 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, BATCHES_PER_MERGE)):
+def _local_roots(at_a_time: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, at_a_time)):
         ends = [batch[name].cast(pa.large_string()) for name in ("hub", "node") for batch in held]
         encoded = pa.concat_arrays(ends).dictionary_encode()
         names = encoded.dictionary

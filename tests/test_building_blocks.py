@@ -80,7 +80,7 @@ def test_only_large_keys_are_hot(spark, hot_routes):
     assert find_hot_keys(keys.where("key = 'cold'"), ["key"])[1] is None
 
 
-def test_components_that_no_task_sees_whole(spark, monkeypatch):
+def test_components_in_one_merge_and_when_no_task_sees_them_whole(spark, monkeypatch, either_route):
     monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
     chain = [(f"a{number}", f"a{number + 1}") for number in range(300)]
     star = [(f"b{number}", "b") for number in range(300)]
