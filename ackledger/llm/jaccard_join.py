@@ -4,7 +4,7 @@
 2. Keys that only one text has are dropped. That rules out nearly every text without a partner.
 3. Each text leaves out its most common keys, as many as it can spare, so boilerplate brings no texts together.
 4. The buckets of the remaining keys are merged by their lowest member into neighbourhoods. Near copies share dozens
-   of buckets but few neighbourhoods, so their shingle sets travel only a few times.
+   of buckets but few neighbourhoods, so their texts travel only a few times.
 5. Tasks verify tiles of a neighbourhood and emit spanning links, never all pairs. Where a neighbourhood has several
    tiles, a second pass compares whatever is still outside its largest component with all the rest.
 """
@@ -21,6 +21,7 @@ from ackledger.llm.columns import digest, spare_name, text_or_empty
 from ackledger.llm.parity_sketch import Similarity
 from ackledger.llm.staging import stage_outcome
 from ackledger.operators.components import connected_components
+from ackledger.operators.skew import fits_broadcast
 from ackledger.storage.scratch import stage
 
 TILE_TEXTS = 512
@@ -78,14 +79,16 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> Dat
     members = stage(_neighbourhoods(sketches, stage(_shared_blocks(sketches))))
     sizes = members.groupBy("leader").agg(F.count("*").alias("texts"), _tiles_needed(tile_texts).alias("tiles"))
     members = stage(members.join(stage(sizes.where("texts > 1").drop("texts")), "leader"))
-    sets = stage(_shingle_sets(texts.dropDuplicates(["key"]).join(members, "key", "left_semi"), similarity))
+    if fits_broadcast(members):
+        texts = texts.join(F.broadcast(members), "key", "left_semi")
+    members = stage(members.join(texts.select("key", "text").dropDuplicates(["key"]), "key"))
 
-    within_tiles = members.select("leader", _tile("tiles").alias("cell"), "key", F.col("key").alias("component"))
-    links = stage(_verify(within_tiles, sets, similarity))
+    within_tiles = members.withColumns({"cell": _tile("tiles"), "component": F.col("key")})
+    links = stage(_verify(within_tiles, similarity))
     crowded = members.where("tiles > 1")
     if not crowded.isEmpty():
-        across_tiles = _open_cells(stage(_with_component(crowded, links)), tile_texts)
-        links = links.unionByName(stage(_verify(across_tiles, sets, similarity)))
+        across_tiles = _open_cells(stage(_with_component(crowded.drop("text"), links)), tile_texts)
+        links = links.unionByName(stage(_verify(across_tiles.join(crowded, ["leader", "key"]), similarity)))
     return _with_component(sketches.select("doc_id", "key", "n_shingles"), links)
 
 
@@ -155,14 +158,6 @@ def _neighbourhoods(sketches: DataFrame, shared: DataFrame) -> DataFrame:
     return led.join(texts, "sketch").where("rank > spare").select("leader", "key", "n_shingles")
 
 
-def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def shingled(column: pa.Array) -> pa.Array:
-        return list_column(list(similarity.shingle_sets(column)), np.int64)
-
-    return texts.select("key", shingled("text").alias("shingles"))
-
-
 def _tiles_needed(tile_texts: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / tile_texts, F.sum("n_shingles") / _TILE_SHINGLES))
 
@@ -191,19 +186,22 @@ def _open_cells(members: DataFrame, tile_texts: int) -> DataFrame:
     return paired.select("leader", cell.alias("cell"), "key", "component")
 
 
-def _verify(cells: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links, as ``node`` and ``hub``, that join different components within a cell."""
+def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links, as ``node`` and ``hub``, that join different components within a cell.
+
+    Texts are shingled again on arrival, because they travel at half the size of their sets.
+    """
 
     def link(cell: pa.Table) -> pa.Table:
-        shingles, sizes = flat_lists(cell["shingles"])
         classes = cell["component"].combine_chunks().dictionary_encode().indices.to_numpy()
-        found = similarity.spanning_links(np.split(shingles.view(np.uint64), np.cumsum(sizes)[:-1]), classes)
+        found = similarity.spanning_links(list(similarity.shingle_sets(cell["text"].combine_chunks())), classes)
         nodes, hubs = np.array(list(found), np.int64).reshape(-1, 2).T
         return pa.table({"node": cell["key"].take(nodes), "hub": cell["key"].take(hubs)})
 
-    return cells.join(sets, "key").groupBy("leader", "cell").applyInArrow(link, "node string, hub string")
+    by_cell = cells.select("leader", "cell", "key", "component", "text").groupBy("leader", "cell")
+    return by_cell.applyInArrow(link, "node string, hub string")
 
 
 def _with_component(texts: DataFrame, links: DataFrame) -> DataFrame:
-    labels = stage(connected_components(links).withColumnRenamed("node", "key"))
+    labels = stage(connected_components(links)).withColumnRenamed("node", "key")
     return texts.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
