@@ -27,8 +27,10 @@ FIELDS = {
     "shift_terminal_time": ("shiftTerminalTime",),
 }
 
-# Members that must be whole numbers, and the one that must be an instant. The other known ones are text.
+# Members that must be whole numbers of 64 bits, the one that has only 32, and the one that must be an instant.
+# The other known ones are text.
 NUMBER_NAMES = ("partition", "offset", "timestamp")
+SHORT_NUMBER_NAME = "partition"
 TIME_NAME = "shiftTerminalTime"
 TEXT_NAMES = tuple(name for names in FIELDS.values() for name in names if name not in (*NUMBER_NAMES, TIME_NAME))
 KNOWN_NAMES = (*TEXT_NAMES, *NUMBER_NAMES, TIME_NAME)
@@ -41,8 +43,13 @@ _ISO_INSTANT = (
     r"(?:T((?:[01]\d|2[0-3]):[0-5]\d)(:[0-5]\d(?:\.\d+)?)?"
     r"(Z|[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?))?)?\z"
 )
-# Longer numbers do not fit a timestamp, and are read as null.
-_EPOCH_MILLIS = r"\A-?0*\d{1,15}\z"
+# The next number that is too long for the JSON parser, and all that comes before it.
+_OVERLONG_NUMBER = (
+    rf'\G((?:"{_STRING_BODY}"|[^"\d-]++|[\d.eE+-]{{1,999}}+(?![\d.eE+-]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+# Epoch milliseconds beyond this, either way, do not fit a timestamp and are read as null.
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
 _REPLACEMENT = "\ufffd"
 
 
@@ -83,7 +90,7 @@ def json_type(shape: Column) -> Column:
 @cache
 def checked_members(payload: str) -> Column:
     """The members of a payload column with numbers as they were written; null if the payload is malformed."""
-    text = payload_text(F.col(payload))
+    text = F.regexp_replace(payload_text(F.col(payload)), _OVERLONG_NUMBER, '$1"$2"')
     nested = F.map_filter(parse_members(outline(text)), lambda name, shape: _bracketed(shape) & name.isin(*TEXT_NAMES))
     numbers_quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
 
@@ -113,14 +120,15 @@ def member_instant(value: Column) -> Column:
         return F.coalesce(F.nullif(F.regexp_extract(value, _ISO_INSTANT, group), F.lit("")), F.lit(default))
 
     spelled_out = F.concat(F.substring(value, 1, 10), F.lit("T"), part(1, "00:00"), part(2, ":00"), part(3, "Z"))
-    millis = F.when(value.rlike(_EPOCH_MILLIS), value.try_cast("long")).when(
-        value.isNotNull(), F.unix_millis(spelled_out.try_cast("timestamp"))
-    )
-    return F.timestamp_millis(millis)
+    epoch_ms = value.try_cast("long")
+    fitting = F.when(epoch_ms.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), epoch_ms)
+    parsed_ms = F.unix_millis(spelled_out.try_cast("timestamp"))
+    return F.timestamp_millis(F.when(value.rlike(_WHOLE_NUMBER), fitting).when(value.isNotNull(), parsed_ms))
 
 
 def _mistyped(name: Column, value: Column) -> Column:
-    whole = value.rlike(_WHOLE_NUMBER)
+    in_range = F.when(name == SHORT_NUMBER_NAME, value.try_cast("int")).otherwise(value.try_cast("long")).isNotNull()
+    whole = value.rlike(_WHOLE_NUMBER) & in_range
     iso = value.rlike(_ISO_INSTANT) & F.substring_index(value, "T", 1).try_cast("date").isNotNull()
     return (
         F.when(value.isNull(), False)

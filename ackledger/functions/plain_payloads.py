@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ackledger.functions.payloads import KNOWN_NAMES, NUMBER_NAMES, TIME_NAME
+from ackledger.functions.payloads import KNOWN_NAMES, NUMBER_NAMES, SHORT_NUMBER_NAME, TIME_NAME
 
 # Java tests a class that lists its characters with one table lookup, but ranges one after another.
 _CHARACTER = "[" + "".join(re.escape(chr(code)) for code in range(32, 127) if chr(code) not in '"\\') + "]"
@@ -59,9 +59,11 @@ def _plain_object(wanted: Sequence[Sequence[str]]) -> str:
 
 
 def _values_of(name: str) -> str:
+    """Numbers are plain only with so few digits that they are sure to be in range."""
+    in_range = rf"-?(?:[1-9]\d{{0,{8 if name == SHORT_NUMBER_NAME else 17}}}|0)"
     if name == TIME_NAME:
-        return f"{_INTEGER}|{_INSTANT}|null"
-    return f"{_INTEGER}|null" if name in NUMBER_NAMES else _SCALAR
+        return f"{in_range}|{_INSTANT}|null"
+    return f"{in_range}|null" if name in NUMBER_NAMES else _SCALAR
 
 
 def _object(members: str) -> str:

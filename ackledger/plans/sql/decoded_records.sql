@@ -4,11 +4,13 @@ WITH fields AS (
     SELECT payload,
            bool_or(CASE
                WHEN known AND json_type IN ('object', 'array') THEN true
-               WHEN value IS NULL OR regexp_full_match(value, '-?\d+') THEN false
+               WHEN value IS NULL OR name NOT IN ('partition', 'offset', 'timestamp', 'shiftTerminalTime') THEN false
+               WHEN regexp_full_match(value, '-?\d+') THEN
+                   try_cast(value AS BIGINT) IS NULL OR name = 'partition' AND try_cast(value AS INTEGER) IS NULL
                WHEN name = 'shiftTerminalTime' THEN
                    NOT regexp_full_match(value, '\d{4}-\d\d-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?')
                    OR try_cast(value[:10] AS DATE) IS NULL
-               ELSE name IN ('partition', 'offset', 'timestamp')
+               ELSE true
            END) AS mistyped,
            arg_max_null(value, member_no) FILTER (name IN ('req_id', 'reqId')) AS last_id,
            arg_max_null(value, member_no) FILTER (name IN ('source_id', 'sourceId')) AS source_id,

@@ -32,6 +32,12 @@ VERDICTS = [
     (b'{"req_id":"\xef\xbf\xbd"}\xff', "\ufffd", None),
     (b'{"req_id":"a","note":"' + b'x\\"' * 25_000 + b'","topic":"[1]"}', "a", None),
     (b'{"req_id":"a"' + b',"n":1' * 12_000 + b"}", "a", None),
+    (b'{"req_id":' + b"7" * 1001 + b"}", "7" * 1001, None),
+    (b'{"n":[1.5,-' + b"8" * 2000 + b'],"req_id":' + b"7" * 1001 + b"} x", "7" * 1001, None),
+    (b'{"req_id":"a","partition":-2147483648,"offset":"9223372036854775807"}', "a", None),
+    (b'{"req_id":"a","partition":2147483648,"partition":1}', None, "malformed"),
+    (b'{"req_id":"a","timestamp":9223372036854775808}', None, "malformed"),
+    (b'{"req_id":"a","shiftTerminalTime":-9223372036854775809}', None, "malformed"),
     (b'{"req_id":"a","reqId":null}', None, "missing_req_id"),
     (b'{"REQ_ID":"a"}', None, "missing_req_id"),
     (b'{"data":{"req_id":"a"}}', None, "missing_req_id"),
@@ -107,6 +113,14 @@ def test_the_broker_overrides_what_the_payload_claims(spark):
     assert set(tuples(bodies)) == {(2, None, 0, shift)}
 
 
+def test_every_epoch_time_that_fits_is_decoded(spark):
+    limit = (2**63 - 1) // 1000
+    times = {1_741_000_000_000_000: True, limit: True, -limit: True, limit + 1: False, -(2**63): False}
+    acks = decode_acks(records(spark, [b'{"req_id":"a","shiftTerminalTime":%d}' % time for time in times]))
+    found = tuples(acks.orderBy("msg_offset").select(F.unix_millis("shift_terminal_time")))
+    assert found == [(time if fits else None,) for time, fits in times.items()]
+
+
 def test_rejected_records_keep_their_bytes(spark):
     rejected = rejected_records(validate(records(spark, [b'{"req_id":"a"}', b"\xff\x00"])))
     assert tuples(rejected) == [(None, b"\xff\x00", 0, 1, at(0), "malformed")]
