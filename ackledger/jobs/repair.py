@@ -20,16 +20,20 @@ _ID = r"""("(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|-?\d++(?=[\s,}\]]))"""
 _AFTER_ITS_NAME = rf"""(?i)\breq_?id["']?\s*+:\s*+(?:\[\s*+|\{{\s*+"id"\s*+:\s*+)?{_ID}"""
 _IN_PLAIN_TEXT = rf"\A\s*+\w++\s++{_ID}"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INNER_LEVELS = 4
+
 
 def repair_quarantine(rejected: DataFrame, log: KeyedTable | DatabaseTable) -> DataFrame:
     """Acknowledge the requests that rejected records name, and return one row per record.
 
     The row has the record's ``defect``, the ``req_id`` recovered and the ``outcome`` of replaying it. Where
-    a payload names several ids, the first that the log knows counts. Lock flags are left alone, since a
-    newer ack may have set them in the meantime.
+    a payload names several ids, only the first that the log knows counts, with top-level ones before nested
+    ones. Lock flags are left alone, since a newer ack may have set them in the meantime.
     """
     text = F.make_valid_utf8(F.col("payload").cast("string"))
-    named = F.concat(*[F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in (_AFTER_ITS_NAME, _IN_PLAIN_TEXT)])
+    searches = [(_top_level(text), _AFTER_ITS_NAME), (text, _AFTER_ITS_NAME), (text, _IN_PLAIN_TEXT)]
+    named = F.concat(*[F.regexp_extract_all(searched, F.lit(pattern), 1) for searched, pattern in searches])
     record = (*POSITION, "reject_reason", "defect")
     candidates = stage(
         rejected.withColumn("defect", _defect(text))
@@ -39,16 +43,25 @@ def repair_quarantine(rejected: DataFrame, log: KeyedTable | DatabaseTable) -> D
     ids = candidates.select("req_id").where(F.col("req_id").isNotNull()).distinct()
     requests = one_request_per_id(log.rows_for(ids.withColumnRenamed("req_id", "sync_id"), REQUEST_COLUMNS))
     outcomes = stage(with_outcome(ids, requests).select("req_id", "outcome", "duration"))
-    log.update(log_changes(outcomes))
 
     outcome = F.when(F.col("outcome") == ACKED_LOCK, ACKED_WITHOUT_LOCK).otherwise(F.col("outcome"))
     verdict = F.struct("req_id", F.coalesce(outcome, F.lit(UNRECOVERABLE)).alias("outcome"), "duration")
-    return (
+    report = stage(
         lookup(candidates, outcomes, ["req_id"])
         .groupBy(*record)
         .agg(F.min_by(verdict, F.struct(F.col("outcome") == NO_LOG_ROW, "choice")).alias("verdict"))
         .select(*record, "verdict.*")
     )
+    log.update(log_changes(outcomes.join(report.select("req_id").distinct(), "req_id", "left_semi")))
+    return report
+
+
+def _top_level(text: Column) -> Column:
+    """The text without the complete objects inside its outermost one."""
+    inner = "(?!)"
+    for _ in range(_INNER_LEVELS):
+        inner = rf'\{{(?:{_STRING}|[^{{}}"]++|{inner})*+\}}'
+    return F.regexp_replace(text, rf'(?s)({_STRING}|".*+)|(?<=[:,\[])\s*+{inner}', "$1")
 
 
 def _unquoted(token: Column) -> Column:

@@ -104,7 +104,8 @@ def sync_log_ack_update(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the acks into a stored copy of the log, and list the rows that change with old and new values."""
     data = Inputs(spark, data_dir)
     changes = stage(updates.log_changes_from_acks(data.acks(), data.sync_log))
-    stored_log(spark, f"{output_folder(spark, output)}/sync_log").replace(data.sync_log).update(changes)
+    merged = updates.apply_log_changes(data.sync_log, changes)
+    stored_log(spark, f"{output_folder(spark, output)}/sync_log").replace(merged)
     return updates.log_differences(data.sync_log, changes)
 
 

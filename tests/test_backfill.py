@@ -5,9 +5,10 @@ from pyspark.sql.types import StructType
 from ackledger.jobs.backfill import Backfill
 from ackledger.jobs.repair import repair_quarantine
 from ackledger.operators.decode import rejected_records, validate
+from ackledger.plans.acks import quarantine_repair, sync_log_ack_update
 from ackledger.schemas import MACHINES, RAW_ACKS, SYNC_LOG
 from ackledger.storage.targets import stored_log
-from tests.support import at, bag, frame, log_row, record, tuples, write_table
+from tests.support import at, bag, frame, log_row, record, stated, tuples, write_table
 
 
 def test_backfill_writes_all_tables_and_can_be_repeated(spark, tmp_path):
@@ -60,6 +61,7 @@ def test_repair_recovers_whole_ids_and_guesses_none(spark, tmp_path):
     cases = [
         (b'{"data":{"req_id":"a"}}', "misplaced_id", "a", "acked"),
         (b'{"prev":{"req_id":"gone"},"REQ_ID":"b"}', "misplaced_id", "b", "acked"),
+        (b'{"prev":{"req_id":"f"},"req_id":"b","source_', "cut_off", "b", "acked"),
         (b'{"req_id":{"id":"c"}}', "wrong_type", "c", "acked"),
         (b"{'reqId':'d'}", "bad_syntax", "d", "acked_without_lock"),
         (b'{"req_id":"\\u00e9","source_', "cut_off", "\u00e9", "acked"),
@@ -77,3 +79,15 @@ def test_repair_recovers_whole_ids_and_guesses_none(spark, tmp_path):
     report = repair_quarantine(rejected_records(validate(raw)), log).orderBy("msg_offset")
     assert tuples(report.select("defect", "req_id", "outcome")) == [case[1:] for case in cases]
     assert sorted(tuples(log.read().where(F.col("status") == 0).select("sync_id"))) == [("34",), ("f",)]
+
+
+def test_the_repair_query_changes_exactly_the_requests_that_it_reports(spark, awkward_dir, tmp_path):
+    report = quarantine_repair(spark, awkward_dir, str(tmp_path)).where(F.col("outcome").startswith("acked"))
+    changed = bag(spark.read.parquet(f"{tmp_path}/sync_log/changes").select("sync_id"))
+    assert changed and changed.keys() == bag(report.select("req_id")).keys()
+
+
+def test_the_update_query_stores_the_merged_log(spark, awkward_dir, tmp_path):
+    sync_log_ack_update(spark, awkward_dir, str(tmp_path))
+    stored = spark.read.parquet(stored_log(spark, f"{tmp_path}/sync_log").snapshot_path())
+    assert bag(stored) == bag(stated("updated_log", awkward_dir).drop_columns(["status", "duration"]))
