@@ -18,6 +18,7 @@ _KEYS = {MACHINE: "machine_id", TYPE: "trigger_type"}
 
 # Up to this many types the fit is one pass and a small linear system; beyond, it iterates.
 _FEW_TYPES = 16
+_MAX_PASSES = 1_000
 _TOLERANCE = 1e-10
 
 
@@ -107,7 +108,7 @@ def _solve_by_alternation(cells: DataFrame, penalty: float) -> tuple[DataFrame,
         return stage(_totals(rest, key).withColumn("effect", F.col("excess") / (F.col("requests") + penalty)))
 
     types = stage(_totals(cells, "trigger_type").withColumn("effect", F.lit(0.0)))
-    while True:
+    for _ in range(_MAX_PASSES):
         machines = refit("machine_id", "trigger_type", types)
         earlier, types = types, refit("trigger_type", "machine_id", machines)
         moves = types.join(earlier.select("trigger_type", F.col("effect").alias("earlier")), "trigger_type")
@@ -117,3 +118,4 @@ def _solve_by_alternation(cells: DataFrame, penalty: float) -> tuple[DataFrame,
         # split at once removes the direction in which alternation would crawl.
         surplus = machines.select("effect").unionByName(types.select((-F.col("effect")).alias("effect")))
         types = already_stored(types.withColumn("effect", F.col("effect") + surplus.select(F.avg("effect")).first()[0]))
+    raise ArithmeticError(f"the effects have not settled after {_MAX_PASSES} passes")

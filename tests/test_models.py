@@ -135,3 +135,9 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     )
     assert len(scores) == 20 * 12
     assert set(scores[:4]) == {(device, at(day * 86_400).date(), signal) for (device, day), signal in planted.items()}
+
+
+def test_every_device_day_of_the_sample_gets_one_finite_score(spark, folder):
+    scores = predictions.device_anomaly_scores(spark, folder).toPandas()
+    assert len(scores) > 0 and not scores.duplicated(["device_key", "arrival_date"]).any()
+    assert np.isfinite(scores["score"]).all()
