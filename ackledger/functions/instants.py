@@ -9,8 +9,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_HOURS = 7 * 24
 
-# 2262-01-01, the last new year that pandas can hold, and so the latest time of a watermark.
-END_OF_TIME_MS = 9_214_646_400_000
+# Milliseconds beyond those of any timestamp, with room left for arithmetic.
+BEFORE_ALL_TIME, AFTER_ALL_TIME = -(2**62), 2**62
 
 
 def floor_div(value: Column, width: Column | int) -> Column:

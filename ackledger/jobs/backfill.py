@@ -46,7 +46,8 @@ class Backfill:
         """Update the tables where they live, for example in their databases."""
         targets.check_columns()
         with scratch_scope():
-            targets.apply(self._decide(raw, targets.log.read()))
+            outcomes = self._decide(raw, targets.log.read())
+            targets.apply(log_changes(outcomes), lock_changes(outcomes))
 
     def _decide(self, raw: DataFrame, log: DataFrame) -> DataFrame:
         records = quarantine_rejects(raw, self.table("quarantine"))

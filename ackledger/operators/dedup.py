@@ -37,7 +37,7 @@ def label_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _label_in_order(acks, window_ms)
-    return _label_in_order(hot.others(acks), window_ms).unionByName(_label_hot(acks, hot, window_ms))
+    return _label_in_order(hot.others(acks), window_ms).unionByName(_label_hot(hot.apart(acks), hot, window_ms))
 
 
 def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -45,7 +45,7 @@ def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _accept_in_order(acks, window_ms)
-    return _accept_in_order(hot.others(acks), window_ms).unionByName(_accept_hot(acks, hot, window_ms))
+    return _accept_in_order(hot.others(acks), window_ms).unionByName(_accept_hot(hot.apart(acks), hot, window_ms))
 
 
 def duplicate_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -80,9 +80,9 @@ def ack_events(accepted: DataFrame, window_ms: int = WINDOW_MS, with_expiries: b
     return accepted.select("*", F.inline(F.array(*events)))
 
 
-def event_order() -> Column:
-    """The order in which events take effect: by time, expiries before acks, then by topic position."""
-    return F.struct("event_ms", (F.col("kind") == ACK).alias("is_ack"), *POSITION)
+def event_order(*ties: str) -> Column:
+    """The order in which events take effect: by time, expiries before acks, by any ``ties``, then by topic position."""
+    return F.struct("event_ms", (F.col("kind") == ACK).alias("is_ack"), *ties, *POSITION)
 
 
 def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
@@ -90,7 +90,7 @@ def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     acks, hot = _prepare(acks, *lengths_ms)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
-    return _count_in_order(hot.others(acks), lengths_ms).unionByName(_count_hot(acks, hot, lengths_ms))
+    return _count_in_order(hot.others(acks), lengths_ms).unionByName(_count_hot(hot.apart(acks), hot, lengths_ms))
 
 
 def _prepare(records: DataFrame, *lengths_ms: int) -> tuple[DataFrame, HotKeys | None]:

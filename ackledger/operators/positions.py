@@ -15,7 +15,7 @@ def next_positions(records: DataFrame) -> DataFrame:
 
 
 def start_positions(commits: DataFrame, group_id: str, records: DataFrame) -> DataFrame:
-    """The ``next_offset`` at which a group resumes each partition of the records; null stands for the earliest.
+    """The ``next_offset`` at which a group resumes each partition with records or commits; null is the earliest.
 
     A partition is read from the earliest record if the group never committed it, or committed a
     position outside its records.
@@ -23,7 +23,7 @@ def start_positions(commits: DataFrame, group_id: str, records: DataFrame) -> Da
     committed = latest_commits(commits.where(F.col("group_id") == group_id))
     held = records.groupBy("partition_id").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
     usable = F.when(F.col("next_offset").between(F.col("first"), F.col("last") + 1), F.col("next_offset"))
-    return held.join(committed, "partition_id", "left").select("partition_id", usable.alias("next_offset"))
+    return held.join(committed, "partition_id", "full").select("partition_id", usable.alias("next_offset"))
 
 
 def arrival_span(raw: DataFrame) -> tuple[int, int] | None:

@@ -63,6 +63,10 @@ class HotKeys:
         """The rows of hot keys, with ``hot_no``."""
         return self.tag(rows).where(F.col("hot_no").isNotNull())
 
+    def apart(self, rows: DataFrame) -> DataFrame:
+        """The rows of hot keys as a table of their own, so that several passes over them read no others."""
+        return stage(self.only(rows).drop("hot_no"))
+
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
         return self.tag(rows).where(F.col("hot_no").isNull()).drop("hot_no")

@@ -58,6 +58,19 @@ def lock_changes(outcomes: DataFrame) -> DataFrame:
     return last_lock_writes(outcomes.where(F.col("outcome") == ACKED_LOCK)).select("machine_id", "is_lock")
 
 
+def ordered_lock_changes(outcomes: DataFrame) -> DataFrame:
+    """`lock_changes` for a stream, each with the ``order`` of its event. The record's own time breaks ties."""
+    write = F.struct(event_order("arrival_ms").alias("order"), F.col("trigger_ref").alias("is_lock"))
+    last = outcomes.where(F.col("outcome") == ACKED_LOCK).groupBy("machine_id").agg(F.max(write).alias("last"))
+    return last.select("machine_id", "last.*")
+
+
+def not_overtaken(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The `ordered_lock_changes` that are no older than what has been applied to their machines."""
+    known = changes.join(applied.select("machine_id", F.col("order").alias("applied")), "machine_id", "left")
+    return known.where(F.col("applied").isNull() | (F.col("order") >= F.col("applied"))).drop("applied")
+
+
 def last_lock_writes(lock_events: DataFrame) -> DataFrame:
     """Per ``machine_id``, the ``is_lock`` that its last event writes, and the ack behind that event."""
     write = F.struct(F.col("trigger_ref").alias("is_lock"), "req_id", "accepted_ms")

@@ -34,13 +34,6 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def sized_run(spark: SparkSession, output: str | None, until_caught_up: bool = False) -> StreamRun:
-    """A fresh streaming run over stored tables. Its micro-batches are sized by the cores, and so is its state."""
-    run = StreamRun(output_folder(spark, output), until_caught_up, partitions=spark.sparkContext.defaultParallelism)
-    run.require_fresh(spark)
-    return run
-
-
-def shard_count(run: StreamRun) -> int:
-    """Enough shards to load the run's state partitions evenly."""
-    return 16 * run.partitions
+def sized_run(spark: SparkSession, output: str | None) -> StreamRun:
+    """A streaming run over stored tables, with state sized by the cores. It continues any earlier run in ``output``."""
+    return StreamRun(output_folder(spark, output), until_caught_up=True, partitions=spark.sparkContext.defaultParallelism)

@@ -1,20 +1,24 @@
-"""Whole runs of reconciliation. Each works on copies of the log and the machines and returns both as they end up."""
+"""Whole runs of reconciliation. Each works on copies of the log and the machines and returns both as they end up.
+
+Called again with the same ``output`` after a stop, each goes on from where it was.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ackledger import schemas
 from ackledger.jobs.backfill import Backfill
 from ackledger.operators.updates import both_tables
-from ackledger.plans.common import output_folder, shard_count, sized_run
+from ackledger.plans.common import output_folder, sized_run
 from ackledger.settings import JobSettings, Resume, Rules
 from ackledger.sources.datasets import Dataset, read_checked
-from ackledger.sources.replay import Replay
-from ackledger.sources.topic import Topic
+from ackledger.sources.topic import Topic, stream_parquet
 from ackledger.storage.database import Database, embedded_database
 from ackledger.storage.targets import Location, Targets
 from ackledger.streaming.reconcile import Reconciler
 from ackledger.streaming.runtime import StreamRun
-from ackledger.streaming.windows import ARRIVAL_CLOCK, WALL_CLOCK, Windowing
+from ackledger.streaming.windows import WALL_CLOCK, Windowing
 
 READER_GROUP = "ack_sync"
 
@@ -42,26 +46,22 @@ def ack_reconcile_growing_log(spark: SparkSession, data_dir: str, output: str |
     data = Dataset(spark, data_dir)
     log, machines = _whole_tables(data)
     job = _reconciler(data, sized_run(spark, output), rules=Rules(as_of_event=True))
-    replay = Replay({"arrival_ts": data.raw_acks}, min_slices=2)
-    job.targets.load(log.where(replay.slice_of("cdt") == 0), machines)
-
-    def log_new_requests(number: int) -> None:
-        if number > 0:
-            job.targets.log.insert(log.where(replay.slice_of("cdt") == number))
-
-    replay.play(job.start(replay.topic()), before_slice=log_new_requests)
+    job.targets.load(log.limit(0), machines)
+    job.replay(new_log_rows=stream_parquet(spark, data.path("sync_log"), log.schema))
     return job.targets.read()
 
 
-def ack_reconcile_wall_clock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the main job as it runs live, timing windows by the wall clock, until it has caught up.
+def ack_reconcile_wall_clock(
+    spark: SparkSession, data_dir: str, output: str | None = None, window_ms: int = schemas.WINDOW_MS
+) -> DataFrame:
+    """Run the main job as it runs live, timing windows by the wall clock, over all retained acks.
 
-    The windows that are still open then stay in the checkpoint. ``ackledger stream`` is the endless form.
+    The windows that are open after the last ack expire without a wait. ``ackledger stream`` is the endless form.
     """
     data = Dataset(spark, data_dir)
-    job = _reconciler(data, sized_run(spark, output, until_caught_up=True), clock=WALL_CLOCK)
+    job = _reconciler(data, sized_run(spark, output), windows=Windowing(window_ms, WALL_CLOCK))
     job.targets.load(*_whole_tables(data))
-    job.start().awaitTermination()
+    job.replay()
     return job.targets.read()
 
 
@@ -77,22 +77,31 @@ def ack_reconcile_database(spark: SparkSession, data_dir: str, output: str | Non
     """Load the log and the machines into two databases, and apply all acks to them in place.
 
     The session settings ``spark.ackledger.sync_log.url``, ``.user`` and ``.password`` name the first
-    database, and ``spark.ackledger.machines.*`` the second. Without them, embedded databases are used.
+    database, and ``spark.ackledger.machines.*`` the second. Without them, embedded databases in ``output`` are
+    used. A table that an earlier run has loaded is not loaded again.
     """
-    data = Dataset(spark, data_dir)
-    log, machines = (Location(database=_database_for(spark, table), table=table) for table in ("sync_log", "machines"))
-    targets = Targets(spark, log, machines).load(*_whole_tables(data))
-    Backfill(spark, output_folder(spark, output)).apply_in_place(data.raw_acks, targets)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    targets = Targets(spark, *_databases(spark, folder)).load(*_whole_tables(data))
+    Backfill(spark, folder).apply_in_place(data.raw_acks, targets)
     return targets.read()
 
 
-def _reconciler(
-    data: Dataset, run: StreamRun, clock: str = ARRIVAL_CLOCK, rules: Rules = Rules(), resume: Resume | None = None
-) -> Reconciler:
-    source = Topic(path=data.path("raw_acks"))
+def ack_database_sink_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream all retained acks into two databases, in which the job only selects and updates.
+
+    The databases are named and first loaded as for `ack_reconcile_database`. ``ackledger stream`` and
+    ``ackledger replay`` run the same job against existing tables, without that setup.
+    """
+    data, run = Dataset(spark, data_dir), sized_run(spark, output)
+    job = Reconciler(spark, JobSettings(Topic(path=data.path("raw_acks")), *_databases(spark, run.folder), run))
+    job.targets.load(*_whole_tables(data))
+    job.replay()
+    return job.targets.read()
+
+
+def _reconciler(data: Dataset, run: StreamRun, **choices: Windowing | Rules | Resume) -> Reconciler:
     log, machines = Location(run.path("sync_log")), Location(run.path("machines"))
-    windows = Windowing(clock=clock, shards=shard_count(run))
-    return Reconciler(data.spark, JobSettings(source, log, machines, run, windows, rules, resume))
+    return Reconciler(data.spark, JobSettings(Topic(path=data.path("raw_acks")), log, machines, run, **choices))
 
 
 def _whole_tables(data: Dataset) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +111,8 @@ def _whole_tables(data: Dataset) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _database_for(spark: SparkSession, table: str) -> Database:
-    named = {key: spark.conf.get(f"spark.ackledger.{table}.{key}", None) for key in ("url", "user", "password")}
-    return Database(**named) if named["url"] else embedded_database(spark)
+def _databases(spark: SparkSession, folder: str) -> Iterator[Location]:
+    for table in ("sync_log", "machines"):
+        named = {key: spark.conf.get(f"spark.ackledger.{table}.{key}", None) for key in ("url", "user", "password")}
+        database = Database(**named) if named["url"] else embedded_database(spark, f"{folder}/{table}_database")
+        yield Location(database=database, table=table)

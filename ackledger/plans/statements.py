@@ -13,6 +13,7 @@ _SHARED = {
     "ack_reconcile_stream": "reconciled_tables",
     "ack_reconcile_backfill": "reconciled_tables",
     "ack_reconcile_database": "reconciled_tables",
+    "ack_database_sink_stream": "reconciled_tables",
     "ack_reconcile_resume": "reconciled_tables",
     "ack_reconcile_growing_log": "tables_after_growing_log",
 }

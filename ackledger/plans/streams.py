@@ -1,24 +1,26 @@
-"""Streaming jobs run over the stored tables to their end. Each returns the table that its job keeps."""
+"""Streaming jobs run over the stored tables to their end. Each returns the table that its job keeps.
+
+Called again with the same ``output`` after a stop, each goes on from where it was.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ackledger.plans.common import shard_count, sized_run
+from ackledger.plans.common import sized_run
 from ackledger.reports.topic import archive_inventory
+from ackledger.schemas import SYNC_LOG
 from ackledger.sources.datasets import Dataset
-from ackledger.sources.replay import Replay
-from ackledger.sources.topic import Topic, read_topic
+from ackledger.sources.topic import Topic, read_topic, stream_parquet
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming.archive import TopicArchive
 from ackledger.streaming.classify import AckClassifier
 from ackledger.streaming.devices import DeviceRegistry, SilenceMonitor
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import BurstMonitor, RateMonitor, StormMonitor
-from ackledger.streaming.windows import Windowing
 
 
 def ack_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Everything that the streaming source delivers from its earliest record on, repeats included."""
-    run = sized_run(spark, output, until_caught_up=True)
+    run = sized_run(spark, output)
     delivered = BatchLog(spark, run.path("delivered"))
     run.start(_topic(spark, data_dir), delivered.write_batch).awaitTermination()
     return delivered.read()
@@ -26,36 +28,25 @@ def ack_source(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def ack_topic_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the topic in a dated archive, each record exactly once, and take stock of the archive."""
-    archive = TopicArchive(_topic(spark, data_dir), sized_run(spark, output, until_caught_up=True))
+    archive = TopicArchive(_topic(spark, data_dir), sized_run(spark, output))
     archive.start().awaitTermination()
     return archive_inventory(archive.read())
 
 
 def ack_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every ack classified as accepted or duplicate, and an expiry for each window."""
-    replay = Replay({"arrival_ts": Dataset(spark, data_dir).raw_acks})
-    run = sized_run(spark, output)
-    job = AckClassifier(replay.stream(), run, Windowing(shards=shard_count(run)))
-    replay.play(job.start())
-    return job.table.read()
+    return _replayed(AckClassifier(_topic(spark, data_dir, whole_backlog=True), sized_run(spark, output)))
 
 
 def ack_bursts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each request's resends grouped into bursts that stay open while acks keep coming within five minutes."""
-    replay = Replay({"arrival_ts": Dataset(spark, data_dir).raw_acks})
-    job = BurstMonitor(replay.stream(), sized_run(spark, output))
-    replay.play(job.start())
-    return job.table.read()
+    return _replayed(BurstMonitor(_topic(spark, data_dir, whole_backlog=True), sized_run(spark, output)))
 
 
 def request_timeout_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every logged request with its first ack within two minutes either way, or flagged as timed out."""
-    data = Dataset(spark, data_dir)
-    replay = Replay({"arrival_ts": data.raw_acks, "cdt": data.sync_log.select("sync_id", "cdt")})
-    run = sized_run(spark, output)
-    job = TimeoutMonitor(replay.stream("cdt"), replay.stream(), run, shard_count=shard_count(run))
-    replay.play(job.start())
-    return job.table.read()
+    log = stream_parquet(spark, Dataset(spark, data_dir).path("sync_log"), SYNC_LOG)
+    return _replayed(TimeoutMonitor(log, _topic(spark, data_dir, whole_backlog=True), sized_run(spark, output)))
 
 
 def ack_rate_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,12 +69,17 @@ def device_registry_stream(spark: SparkSession, data_dir: str, output: str | Non
     return _final_table(DeviceRegistry, spark, data_dir, output)
 
 
-def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, Topic(path=Dataset(spark, data_dir).path("raw_acks")))
+def _topic(spark: SparkSession, data_dir: str, whole_backlog: bool = False) -> DataFrame:
+    return read_topic(spark, Topic(path=Dataset(spark, data_dir).path("raw_acks")), whole_backlog=whole_backlog)
+
+
+def _replayed(job: AckClassifier | BurstMonitor | TimeoutMonitor) -> DataFrame:
+    job.start(replay=True).awaitTermination()
+    return job.table.read()
 
 
 def _final_table(monitor: type, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """Run a monitor that takes records in any order, and so needs no replay."""
-    job = monitor(_topic(spark, data_dir), sized_run(spark, output, until_caught_up=True))
+    job = monitor(_topic(spark, data_dir), sized_run(spark, output))
     job.start().awaitTermination()
     return job.table.read()

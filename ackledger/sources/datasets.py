@@ -31,10 +31,13 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return already_stored(spark.read.schema(StructType([*schema, *others])).parquet(path))
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Share out rows that lie in too few splits to occupy all cores. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < input_bytes(rows) < cores * _SPLIT_BYTES else rows
+def spread_over_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Share out rows that lie in too few splits to occupy all cores. Larger inputs are not shuffled.
+
+    A stream has no size of its own, so it is ``sized_like`` a table of the same files.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(sized_like or rows)
+    return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES else rows
 
 
 @dataclass(frozen=True)

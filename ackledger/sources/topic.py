@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackledger.schemas import RAW_ACKS
+from ackledger.sources.datasets import spread_over_cores
 from ackledger.storage.folders import Folder
 
 KAFKA_FORMAT = "kafka"
@@ -28,6 +29,7 @@ CONSUMER_DEFAULTS = {
 # A micro-batch takes at most this much per core, so that a backlog is worked off in bounded steps.
 BATCH_ROWS_PER_CORE = 500_000
 _BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+_SIZE_LIMITS = ("maxoffsetspertrigger", "maxfilespertrigger", "maxbytespertrigger")
 
 _EARLIEST = -2
 
@@ -52,17 +54,29 @@ class Topic:
             raise ValueError("the source needs either brokers and a topic, or a path")
 
 
-def read_topic(spark: SparkSession, source: Topic, start: Mapping[int, int | None] | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession, source: Topic, start: Mapping[int, int | None] | None = None, whole_backlog: bool = False
+) -> DataFrame:
     """Stream the topic. Partitions and files that appear later are picked up with every micro-batch.
 
     A first run begins at each partition's offset in ``start``, or at the earliest record where that is
-    None. Later runs continue from the query's checkpoint.
+    None. Later runs continue from the query's checkpoint. With ``whole_backlog`` no limit on the size of a
+    micro-batch applies, which is for jobs that cut it into steps of time themselves.
     """
+    cores = spark.sparkContext.defaultParallelism
     if source.path:
-        records = stream_parquet(spark, source.path, RAW_ACKS, source.options)
-        return _from_offsets(records, start) if start else records
-    options = {"maxOffsetsPerTrigger": BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism}
-    return from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options | kafka_options(source, start)).load())
+        limit = {} if "maxFilesPerTrigger" in source.options else {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * cores}
+        options = limit | dict(source.options)
+    else:
+        options = {"maxOffsetsPerTrigger": BATCH_ROWS_PER_CORE * cores} | kafka_options(source, start)
+    if whole_backlog:
+        options = {name: value for name, value in options.items() if name.lower() not in _SIZE_LIMITS}
+    if not source.path:
+        return from_kafka(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
+    records = stream_parquet(spark, source.path, RAW_ACKS, options)
+    if whole_backlog and Folder(spark, source.path).is_file():
+        records = spread_over_cores(records, sized_like=read_retained(spark, source))
+    return _from_offsets(records, start) if start else records
 
 
 def read_retained(spark: SparkSession, source: Topic) -> DataFrame:
@@ -76,14 +90,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream a folder, a pattern or a single file of Parquet with a declared schema."""
-    options = dict(options or {})
-    if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
     if Folder(spark, path).is_file():
         # The file source only takes a single file in the form of a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
+    return spark.readStream.schema(schema).options(**options or {}).parquet(path).select(*schema.names)
 
 
 def kafka_options(source: Topic, start: Mapping[int, int | None] | None = None) -> dict[str, str]:

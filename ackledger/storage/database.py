@@ -1,65 +1,100 @@
-"""Tables in relational databases, read and updated through JDBC.
+"""Tables in relational databases, which executors read and update by key.
 
-Spark can append to a database but not update it. So executors write a batch's changes to a work
-table in parallel, and one set-based statement applies them in a single transaction.
+Spark's JDBC writer can only insert, so an update through it needs work tables and the right to make them. Tasks use the
+database's Python module instead. Apart from `DatabaseTable.create`, nothing here needs more than SELECT and UPDATE.
 """
 
+import sqlite3
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
-from itertools import product
-from urllib.parse import urlparse
-
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from functools import cached_property
+from importlib import import_module
+from itertools import pairwise
+from typing import Any
+from urllib.parse import quote, urlparse
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ackledger.session import is_single_process
 from ackledger.sources.datasets import require_columns
-from ackledger.storage.scratch import scratch_folder, stage
+from ackledger.storage.folders import Folder
+from ackledger.storage.scratch import stage
+
+_ROWS_AT_A_TIME = 10_000
+_KEYS_PER_LOOKUP = 1_000
+
+# Column types for a load. Other Spark types are stored as text.
+_COLUMN_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
+
+_SELECT_AND_UPDATE = {
+    sqlite3.SQLITE_SELECT,
+    sqlite3.SQLITE_READ,
+    sqlite3.SQLITE_FUNCTION,
+    sqlite3.SQLITE_UPDATE,
+    sqlite3.SQLITE_TRANSACTION,
+}
+
+
+def _postgresql(url: str, properties: Mapping[str, Any], _: bool) -> Any:
+    return import_module("psycopg").connect(url, **properties)
+
+
+def _mysql(url: str, properties: Mapping[str, Any], _: bool) -> Any:
+    pymysql, place = import_module("pymysql"), urlparse(url)
+    address = {"host": place.hostname, "port": place.port, "database": place.path[1:]}
+    return pymysql.connect(**address, cursorclass=pymysql.cursors.SSCursor, **properties)
+
+
+def _sqlite(url: str, _: Mapping[str, Any], for_setup: bool) -> Any:
+    """SQLite has no accounts, so a connection for the job gives up all other rights itself."""
+    address = f"file:{urlparse(url).path}?mode={'rwc' if for_setup else 'rw'}"
+    connection = sqlite3.connect(address, uri=True, timeout=600, isolation_level="IMMEDIATE")
+    if not for_setup:
+        connection.set_authorizer(
+            lambda action, *_: sqlite3.SQLITE_OK if action in _SELECT_AND_UPDATE else sqlite3.SQLITE_DENY
+        )
+    return connection
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """The SQL that differs between databases. ``t`` is the target table and ``w`` the work table."""
+    """What differs between databases. Cast to ``exact``, texts compare with their case and trailing blanks."""
 
-    update: str
-    assignment: str
-    same_text: str
+    connect: Callable[[str, Mapping[str, Any], bool], Any]
+    exact: str
+    instant: str
+    text: str = "TEXT"
+    parameter: str = "%s"
     quote: str = '"'
     indexed_text: str = ""
-    longest_text: int | None = None
     stores_nul: bool = True
+    streams_by_name: bool = False
 
     def quoted(self, name: str) -> str:
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
 
+    def reader(self, connection: Any) -> Any:
+        """A cursor that does not fetch its whole result at once."""
+        return connection.cursor("reader") if self.streams_by_name else connection.cursor()
+
+    def chunks(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+        """Rows as parameters, at most ``size`` at a time. Instants are in UTC, or else epoch microseconds."""
+        instant = pa.int64() if self.instant == "BIGINT" else pa.timestamp("us")
+        for chunk in (part for batch in batches for part in pa.table(batch).to_batches(size)):
+            columns = [one.cast(instant) if pa.types.is_timestamp(one.type) else one for one in chunk.columns]
+            yield list(zip(*[column.to_pylist() for column in columns]))
+
 
 DIALECTS = {
-    "postgresql": Dialect(
-        update="UPDATE {table} t SET {assignments} FROM {work} w WHERE {match}",
-        assignment="{column} = CAST(w.{value} AS {type})",
-        same_text="t.{column} = w.{value}",
-        stores_nul=False,
-    ),
-    # MySQL ignores case and trailing blanks, and Derby ignores trailing blanks. The plain comparison
-    # stays so that an index can be used.
-    "mysql": Dialect(
-        update="UPDATE {table} t JOIN {work} w ON {match} SET {assignments}",
-        assignment="t.{column} = w.{value}",
-        same_text="t.{column} = w.{value} AND CAST(t.{column} AS BINARY) = CAST(w.{value} AS BINARY)",
-        quote="`",
-        indexed_text="(191)",
-    ),
-    "derby": Dialect(
-        update="MERGE INTO {table} t USING {work} w ON {match} WHEN MATCHED THEN UPDATE SET {assignments}",
-        assignment="{column} = w.{value}",
-        same_text="t.{column} = w.{value} AND LENGTH(t.{column}) = LENGTH(w.{value})",
-        longest_text=32672,
-    ),
+    "postgresql": Dialect(_postgresql, exact="TEXT", instant="TIMESTAMP", stores_nul=False, streams_by_name=True),
+    "mysql": Dialect(_mysql, exact="BINARY", instant="DATETIME(6)", text="CHAR", quote="`", indexed_text="(191)"),
+    "sqlite": Dialect(_sqlite, exact="BLOB", instant="BIGINT", parameter="?"),
 }
 
 
@@ -71,30 +106,30 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     max_connections: int = 10
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, Any] = field(default_factory=dict, repr=False)
 
     @property
     def dialect(self) -> Dialect:
-        for name, dialect in DIALECTS.items():
-            if self.url.startswith(f"jdbc:{name}:"):
-                return dialect
-        raise ValueError(f"the database URL must be a JDBC URL for one of {', '.join(DIALECTS)}")
+        if dialect := DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0]):
+            return dialect
+        raise ValueError(f"the database URL must start with one of {', '.join(DIALECTS)}")
 
     @property
-    def properties(self) -> dict[str, str]:
+    def properties(self) -> dict[str, Any]:
         given = {"user": self.user, "password": self.password, **self.options}
-        return {key: str(value) for key, value in given.items() if value is not None}
+        return {key: value for key, value in given.items() if value is not None}
+
+    @contextmanager
+    def connection(self, for_setup: bool = False) -> Iterator[Any]:
+        """A connection that commits at the end of the block. If the block fails, closing it rolls back."""
+        with closing(self.dialect.connect(self.url.removeprefix("jdbc:"), self.properties, for_setup)) as connection:
+            yield connection
+            connection.commit()
 
 
-def embedded_database(spark: SparkSession) -> Database:
-    """A new Derby database in scratch space, for trials. Only this process sees it, so it needs a local session."""
-    folder = urlparse(scratch_folder(spark, "database"))
-    if not is_single_process(spark) or folder.scheme not in ("", "file"):
-        raise ValueError("executors cannot reach an embedded database; name a database server in the settings")
-    for name, value in {"stream.error.file": f"{folder.path}/derby.log", "storage.pageCacheSize": "4000"}.items():
-        spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
-    # Further writers would only queue for the table's last page.
-    return Database(f"jdbc:derby:{folder.path}/data;create=true", max_connections=2)
+def embedded_database(spark: SparkSession, folder: str) -> Database:
+    """A SQLite database for trials, which needs no server. Every executor must have the folder mounted."""
+    return Database(f"sqlite://{quote(Folder(spark, folder).create().mounted_path())}/data.db")
 
 
 class DatabaseTable:
@@ -110,142 +145,144 @@ class DatabaseTable:
         self._split_by = split_by
         self._connections = min(database.max_connections, spark.sparkContext.defaultParallelism)
 
+    def exists(self) -> bool:
+        with self._database.connection(for_setup=True) as connection:
+            try:
+                connection.cursor().execute(f"SELECT 1 FROM {self._name} WHERE 1 = 0")
+            except connection.DatabaseError:
+                return False
+        return True
+
     def create(self, rows: DataFrame) -> None:
-        """Create the table from rows, with an index on its key. Fails if it exists."""
-        self._writer(rows.limit(0), self._name).save()
-        # A null cannot be bound to a bounded text column, so rows leave out the text columns they have no value for.
-        texts = _text_columns(rows) if self._dialect.longest_text else []
-        for nulls in product([False, True], repeat=len(texts)):
-            pattern = reduce(Column.__and__, [F.isnull(name) == null for name, null in zip(texts, nulls)], F.lit(True))
-            filled = rows.where(pattern).drop(*[name for name, null in zip(texts, nulls) if null])
-            self._writer(filled, self._name).mode("append").save()
-        if self._reader(f"(SELECT COUNT(*) AS loaded FROM {self._name}) counted").load().first()[0] != rows.count():
-            raise RuntimeError(f"a retried task loaded rows into {self._name} twice; drop the table and load it again")
-        key = self._column(self._key) + (self._dialect.indexed_text if self._key in _text_columns(rows) else "")
-        self.execute(f"CREATE INDEX {self._name.rpartition('.')[2]}_by_key ON {self._name} ({key})")
+        """Create the table from rows, with an index on its key. It gets its name only when complete."""
+        database, quoted, work = self._database, self._dialect.quoted, f"{self._name}_{uuid.uuid4().hex[:8]}"
+        known = _COLUMN_TYPES | {"timestamp": self._dialect.instant}
+        columns = ", ".join(f"{quoted(name)} {known.get(kind, 'TEXT')}" for name, kind in rows.dtypes)
+        values = ", ".join([self._dialect.parameter] * len(rows.columns))
+
+        def load(batches: Iterator[pa.RecordBatch]) -> None:
+            task = TaskContext.get().partitionId()
+            with database.connection(for_setup=True) as connection:
+                cursor = connection.cursor()
+                cursor.execute(f"DELETE FROM {work} WHERE loading_task = {task}")
+                for chunk in database.dialect.chunks(batches, _ROWS_AT_A_TIME):
+                    cursor.executemany(f"INSERT INTO {work} VALUES ({values}, {task})", chunk)
+
+        self.execute(f"CREATE TABLE {work} ({columns}, loading_task INTEGER)")
+        try:
+            as_text = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind not in known}
+            _for_each_task(rows.withColumns(as_text).coalesce(self._connections), load)
+            key = quoted(self._key) + (self._dialect.indexed_text if self._is_text(self._key) else "")
+            self.execute(f"ALTER TABLE {work} DROP COLUMN loading_task")
+            self.execute(f"CREATE INDEX {work.rpartition('.')[2]}_by_key ON {work} ({key})")
+            self.execute(f"ALTER TABLE {work} RENAME TO {self._name.rpartition('.')[2]}")
+        finally:
+            self.execute(f"DROP TABLE IF EXISTS {work}")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement of the setup in a transaction of its own."""
+        with self._database.connection(for_setup=True) as connection:
+            connection.cursor().execute(statement)
 
     def check_columns(self) -> None:
         require_columns(list(self.columns), self._schema, self._name)
 
     def read(self) -> DataFrame:
-        """The whole table."""
+        """The whole table as it now stands."""
         self.check_columns()
-        split_by = self._column(self._split_by)
-        bounds = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {self._name}) bounds"
-        lowest, highest = self._reader(bounds).load().selectExpr("string(lowest)", "string(highest)").first()
-        reader = self._reader(self._name)
-        if lowest != highest:
-            reader = reader.options(partitionColumn=self._split_by, lowerBound=lowest, upperBound=highest)
-        return self._as_declared(reader.load(), self._schema.names)
+        split_by, parameter = self._column(self._split_by), self._dialect.parameter
+        with self._database.connection() as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT MIN({split_by}), MAX({split_by}) FROM {self._name}")
+            lowest, highest = cursor.fetchone()
+        lanes = [(f"{split_by} IS NULL", ())]
+        if lowest is not None:
+            starts = [lowest + (highest - lowest) * lane // self._connections for lane in range(self._connections)]
+            lanes += [(f"{split_by} >= {parameter} AND {split_by} < {parameter}", ends) for ends in pairwise(starts)]
+            lanes.append((f"{split_by} >= {parameter}", starts[-1:]))
+
+        def own_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence]]:
+            return (lanes[lane] for batch in batches for lane in batch["id"].to_pylist())
+
+        return self._select(self._spark.range(len(lanes), numPartitions=self._connections), own_lanes, self._schema.names)
 
     def rows_for(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows of some keys. The database does the search, so the table is not transferred."""
-        quoted = self._dialect.quoted
-        wanted = keys.where(self._storable(keys)).distinct()
-        wanted = wanted.withColumn("lane", F.pmod(F.hash(self._key), F.lit(self._connections)))
-        names = [self._key, *columns]
-        with self._work_table(wanted) as work:
-            selected = ", ".join([*[f"t.{self._column(name)}" for name in names], f"w.{quoted('lane')}"])
-            query = f"(SELECT {selected} FROM {work} w JOIN {self._name} t ON {self._match()}) wanted"
-            lanes = {"partitionColumn": "lane", "lowerBound": 0, "upperBound": self._connections}
-            return stage(self._as_declared(self._reader(query).options(**lanes).load(), names))
+        """At least the current rows of some keys. The database does the search, so the table is not transferred."""
+        dialect, key = self._dialect, self._column(self._key)
+        if self._is_text(self._key) and not dialect.stores_nul:
+            keys = keys.where(~F.col(self._key).contains("\0"))
 
-    def update(self, changes: DataFrame) -> None:
-        """Set the other columns of ``changes`` on the rows with their key, completely or not at all."""
-        with self._work_table(changes) as work:
-            self.execute(self.update_statement(work, [name for name in changes.columns if name != self._key]))
-
-    def update_statement(self, work: str, columns: Sequence[str]) -> str:
-        assignments = [
-            self._dialect.assignment.format(
-                column=self._column(name), value=self._dialect.quoted(name), type=self.columns[name][1]
-            )
-            for name in columns
-        ]
-        return self._dialect.update.format(
-            table=self._name, work=work, match=self._match(), assignments=", ".join(assignments)
-        )
+        def key_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence]]:
+            for chunk in dialect.chunks(batches, _KEYS_PER_LOOKUP):
+                yield f"{key} IN ({', '.join([dialect.parameter] * len(chunk))})", [value for (value,) in chunk]
 
-    def execute(self, statement: str) -> None:
-        """Run one statement in a transaction of its own."""
-        with self._transaction() as connection:
-            connection.createStatement().execute(statement)
+        return self._select(self._by_key(keys.distinct()), key_lists, [self._key, *columns])
+
+    def update(self, changes: DataFrame) -> None:
+        """Set the other columns of ``changes`` on the rows with their key.
+
+        Each task commits a bounded run of keys at a time. A run that fails is rolled back and fails the update,
+        which can then simply be repeated.
+        """
+        columns = [name for name in changes.columns if name != self._key]
+        database, statement = self._database, self.update_statement(columns)
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> None:
+            with database.connection() as connection:
+                for chunk in database.dialect.chunks(batches, _ROWS_AT_A_TIME):
+                    connection.cursor().executemany(statement, chunk)
+                    connection.commit()
+
+        exact_key = [F.col(self._key).alias("exact_key")] if self._is_text(self._key) else []
+        _for_each_task(self._by_key(changes).select(*columns, self._key, *exact_key), apply)
+
+    def update_statement(self, columns: Sequence[str]) -> str:
+        """A text key is compared twice: plainly, so that an index can be used, and exactly."""
+        key, parameter, exact = self._column(self._key), self._dialect.parameter, self._dialect.exact
+        assignments = ", ".join(f"{self._column(name)} = {parameter}" for name in columns)
+        exactly = f" AND CAST({key} AS {exact}) = CAST({parameter} AS {exact})" if self._is_text(self._key) else ""
+        return f"UPDATE {self._name} SET {assignments} WHERE {key} = {parameter}{exactly}"
 
     @cached_property
-    def columns(self) -> dict[str, tuple[str, str]]:
-        """The database's own name and type of each column, by lower-case name."""
-        with self._transaction() as connection:
-            found = connection.createStatement().executeQuery(f"SELECT * FROM {self._name} WHERE 1 = 0").getMetaData()
-            numbers = range(1, found.getColumnCount() + 1)
-            columns = [(found.getColumnName(number), found.getColumnTypeName(number)) for number in numbers]
-        return {name.lower(): (name, kind) for name, kind in columns}
+    def columns(self) -> dict[str, str]:
+        """The database's own name of each column, by lower-case name."""
+        with self._database.connection() as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT * FROM {self._name} WHERE 1 = 0")
+            return {column[0].lower(): column[0] for column in cursor.description}
 
     def _column(self, name: str) -> str:
-        return self._dialect.quoted(self.columns[name][0])
-
-    def _match(self) -> str:
-        is_text = self._schema[self._key].dataType.typeName() == "string"
-        template = self._dialect.same_text if is_text else "t.{column} = w.{value}"
-        return template.format(column=self._column(self._key), value=self._dialect.quoted(self._key))
-
-    def _storable(self, keys: DataFrame) -> Column:
-        """Keys that the database cannot hold match nothing in it, and would fail the whole batch if sent."""
-        storable = F.lit(True)
-        if self._key in _text_columns(keys):
-            if self._dialect.longest_text:
-                storable &= F.octet_length(F.encode(self._key, "UTF-16BE")) <= 2 * self._dialect.longest_text
-            if not self._dialect.stores_nul:
-                storable &= ~F.col(self._key).contains("\0")
-        return storable
-
-    def _as_declared(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        return rows.select(*[F.col(name).cast(self._schema[name].dataType).alias(name) for name in names])
-
-    def _options(self, table: str) -> dict[str, str | int]:
-        tuning = {"numPartitions": self._connections, "fetchsize": 10_000, "batchsize": 10_000}
-        return {**tuning, **self._database.properties, "url": self._database.url, "dbtable": table}
-
-    def _reader(self, table: str) -> DataFrameReader:
-        return self._spark.read.format("jdbc").options(**self._options(table))
-
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        writer = rows.write.format("jdbc").options(**self._options(table))
-        if self._dialect.longest_text and _text_columns(rows):
-            types = [f"{name} VARCHAR({self._dialect.longest_text})" for name in _text_columns(rows)]
-            writer = writer.option("createTableColumnTypes", ", ".join(types))
-        return writer
+        return self._dialect.quoted(self.columns[name])
 
-    @contextmanager
-    def _work_table(self, rows: DataFrame) -> Iterator[str]:
-        name = f"ack_work_{uuid.uuid4().hex}"
-        self._writer(rows.limit(0), name).save()
-        try:
-            self._writer(rows, name).mode("append").save()
-            yield name
-        finally:
-            self.execute(f"DROP TABLE {name}")
+    def _is_text(self, name: str) -> bool:
+        return self._schema[name].dataType.typeName() == "string"
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        connection = self._connect()
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._connections, self._key).sortWithinPartitions(self._key)
+
+    def _select(self, tasks: DataFrame, conditions: Callable, names: Sequence[str]) -> DataFrame:
+        """Store the rows that meet any condition which ``conditions`` makes, with parameters, from a task's batches."""
+        database, schema = self._database, StructType([self._schema[name] for name in names])
+        selected = [
+            f"CAST({self._column(name)} AS {self._dialect.text})" if self._is_text(name) else self._column(name)
+            for name in names
+        ]
+        query, layout = f"SELECT {', '.join(selected)} FROM {self._name} WHERE ", to_arrow_schema(schema)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with database.connection() as connection:
+                for condition, parameters in conditions(batches):
+                    with closing(database.dialect.reader(connection)) as cursor:
+                        cursor.execute(query + condition, parameters)
+                        while rows := cursor.fetchmany(_ROWS_AT_A_TIME):
+                            yield pa.record_batch(list(map(pa.array, zip(*rows), layout.types)), schema=layout)
+
+        return stage(tasks.mapInArrow(fetch, schema))
 
-    def _connect(self) -> JavaObject:
-        """Connect the way Spark's own JDBC source does, so that jars given to ``spark-submit`` are found."""
-        jvm = self._spark._jvm
-        settings = {key: str(value) for key, value in self._options(self._name).items()}
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url)
-        return dialect.createConnectionFactory(options).apply(-1)
 
+def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    def without_result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        yield from ()
 
-def _text_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if kind == "string"]
+    rows.mapInArrow(without_result, "nothing int").write.format("noop").mode("append").save()

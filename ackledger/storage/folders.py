@@ -31,6 +31,17 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def numbers(self, column: str) -> list[int]:
+        """The numbers of the entries named ``column=N``."""
+        return [int(name.removeprefix(f"{column}=")) for name in self.names() if name.startswith(f"{column}=")]
+
+    def mounted_path(self) -> str:
+        """The path under which programs other than Spark find the folder."""
+        address = self._files.makeQualified(self._path).toUri()
+        if address.getScheme() != "file":
+            raise ValueError(f"{self.path} is not on a mounted file system")
+        return address.getPath()
+
     def rename_to(self, target: "Folder") -> "Folder":
         """Give the folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):

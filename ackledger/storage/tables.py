@@ -6,32 +6,45 @@ nothing. Nothing is overwritten, and what earlier runs wrote is never deleted.
 
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import groupby
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ackledger.operators.skew import is_small
+from ackledger.functions.conditions import any_of
+from ackledger.operators.skew import is_small, lookup
 from ackledger.storage.folders import Folder
-from ackledger.storage.scratch import already_stored
+from ackledger.storage.scratch import already_stored, input_bytes, stage
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _INSERTS = "inserts"
 
+# Up to this many keys are handed to Parquet one by one, which then skips all other pages of a sorted snapshot.
+_PUSHED_KEYS = 256
 
-def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = ()) -> Folder:
-    """Write rows so that they appear as ``parent/name`` all at once."""
+# A snapshot is rewritten only for later writes of this share of its size, so rewriting grows linearly with them.
+_COMPACTED_SHARE = 0.1
+
+
+def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = (), label: str = "") -> Folder:
+    """Write rows so that they appear as ``parent/name`` all at once, with a hidden entry for any ``label``."""
     draft = parent.child(f"_draft-{uuid.uuid4().hex}")
     rows.write.partitionBy(*partition_by).parquet(draft.path)
     if partition_by and not any("=" in entry for entry in draft.names()):
         # Without rows there are no partitions, and so no file that records the columns.
         rows.limit(0).write.mode("append").parquet(draft.path)
+    if label:
+        draft.child(f"_{label}").create()
     return draft.rename_to(parent.child(name))
 
 
+def upserted(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows after each change has replaced or added the row of its key."""
+    return rows.join(changes, list(keys), "left_anti").select(*rows.columns).unionByName(changes)
+
+
 class BatchLog:
     """An append-only output of a stream, with one folder per micro-batch."""
 
@@ -100,13 +113,13 @@ class SnapshotTable:
         return f"{self._folder.path}/{kind}/version={version}"
 
     def _versions(self, kind: str) -> list[int]:
-        names = self._folder.child(kind).names()
-        return [int(name.removeprefix("version=")) for name in names if name.startswith("version=")]
+        return self._folder.child(kind).numbers("version")
 
-    def _commit(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def _commit(self, kind: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "") -> None:
         taken = [version for other in self._folder.names() for version in self._versions(other)]
         version = max(taken, default=0) + 1
-        self._own_writes.append((kind, publish(rows, self._folder.child(kind), f"version={version}", partition_by)))
+        written = publish(rows, self._folder.child(kind), f"version={version}", partition_by, label)
+        self._own_writes.append((kind, written))
         self._last_written[kind] = version, rows.schema
 
     def _scan(self, kind: str, *versions: int) -> DataFrame:
@@ -122,8 +135,8 @@ class KeyedTable(SnapshotTable):
     """A snapshot plus later changes by key, so that a micro-batch writes only what it changes.
 
     ``apply`` takes the rows and at most one change per key and returns the changed rows; by default a
-    change replaces or adds its key's row. After ``compact_after`` writes they are folded into a new
-    snapshot. There must be one writer at a time.
+    change replaces or adds its key's row. Every ``compact_after`` writes they are folded into a new
+    snapshot, if they are worth it. There must be one writer at a time.
     """
 
     kept_snapshots = 2
@@ -138,7 +151,7 @@ class KeyedTable(SnapshotTable):
     ):
         super().__init__(spark, path)
         self._keys = list(keys)
-        self._apply = apply or self._upsert
+        self._apply = apply or (lambda rows, changes: upserted(rows, changes, keys))
         self._compact_after = compact_after
 
     def update(self, changes: DataFrame) -> None:
@@ -152,52 +165,85 @@ class KeyedTable(SnapshotTable):
         else:
             self.replace(rows)
 
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows, which earlier changes do not affect."""
-        self._add(_INSERTS, rows)
+    def insert(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows, which earlier changes do not affect. Repeating the latest insert's ``label`` adds nothing."""
+        if not label or not self._folder.child(f"{_INSERTS}/version={self.last_insert()}/_{label}").exists():
+            self._add(_INSERTS, rows, label)
 
-    def read(self) -> DataFrame:
-        snapshot = self._latest_snapshot()
-        rows = already_stored(self._scan(_SNAPSHOT, snapshot).drop("version"))
-        for kind, writes in groupby(self._writes_after(snapshot), key=lambda write: write[1]):
-            versions = [version for version, _ in writes]
-            written = self._scan(kind, *versions)
-            if kind == _INSERTS:
-                rows = rows.unionByName(written.drop("version"))
-            else:
-                changes = self._newest(written) if len(versions) > 1 else already_stored(written.drop("version"))
-                rows = self._apply(rows, changes)
-        return rows
+    def last_insert(self) -> int:
+        """A number that rises whenever rows are inserted."""
+        return max(self._versions(_INSERTS), default=0)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Large snapshots are sorted by key. A hash of the other plain columns spreads a hot key over several files."""
+        if not is_small(rows):
+            spread = F.xxhash64(*[f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "string", "timestamp")])
+            rows = rows.repartitionByRange(*self._keys, spread).sortWithinPartitions(*self._keys)
+        return super().replace(rows, partition_by)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with one of the given keys."""
+        snapshot, inserts, changed = self._current_versions()
+        rows = self._stored_rows(snapshot, inserts)
+        if only is not None:
+            rows = self._with_keys(rows, only)
+        if not changed:
+            return rows.drop("version") if only is not None else already_stored(rows.drop("version"))
+        changes = self._scan(_CHANGES, *changed)
+        if only is not None:
+            changes = self._with_keys(changes, only)
+        if len(changed) > 1 or only is not None:
+            changes = stage(self._newest(changes))
+        values = already_stored(changes.drop("version"))
+        if max(inserts, default=0) < min(changed):
+            return self._apply(already_stored(rows.drop("version")), values)
+        versions = already_stored(changes.select(*self._keys, F.col("version").alias("changed_in")))
+        found, came_later = stage(lookup(rows, versions, self._keys)), F.col("version") > F.col("changed_in")
+        reached, spared = (
+            already_stored(found.where(came_later.eqNullSafe(True) == side).select(*rows.drop("version").columns))
+            for side in (False, True)
+        )
+        return self._apply(reached, values).unionByName(spared)
 
     def rows_for(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least the current rows of some keys, in columns that no change touches.
 
         Only a few keys are worth a filter. For many, the caller's own join does the same work once.
         """
-        snapshot = self._latest_snapshot()
-        rows = self._scan(_SNAPSHOT, snapshot)
-        if inserts := [version for version, kind in self._writes_after(snapshot) if kind == _INSERTS]:
-            rows = rows.unionByName(self._scan(_INSERTS, *inserts))
-        rows = rows.select(*self._keys, *columns)
-        return rows.join(F.broadcast(keys), self._keys, "left_semi") if is_small(keys) else rows
+        rows = self._stored_rows(*self._current_versions()[:2]).select(*self._keys, *columns)
+        return self._with_keys(rows, keys) if is_small(keys) else rows
 
     def compact(self) -> None:
         self.replace(self.read())
 
-    def _add(self, kind: str, rows: DataFrame) -> None:
-        pending = self._writes_after(self._latest_snapshot())
-        self._commit(kind, rows)
-        if len(pending) + 1 >= self._compact_after:
-            self.compact()
+    def _add(self, kind: str, rows: DataFrame, label: str = "") -> None:
+        snapshot = self._latest_snapshot()
+        self._commit(kind, rows, label=label)
+        pending = dict(zip((_INSERTS, _CHANGES), self._current_versions()[1:]))
+        if sum(map(len, pending.values())) % self._compact_after == 0:
+            size = sum(input_bytes(self._scan(other, *versions)) for other, versions in pending.items() if versions)
+            if size >= _COMPACTED_SHARE * input_bytes(self._scan(_SNAPSHOT, snapshot)):
+                self.compact()
+
+    def _current_versions(self) -> tuple[int, list[int], list[int]]:
+        """The latest snapshot, and the inserts and changes after it."""
+        snapshot = self._latest_snapshot()
+        return snapshot, *([one for one in self._versions(kind) if one > snapshot] for kind in (_INSERTS, _CHANGES))
 
-    def _writes_after(self, snapshot: int) -> list[tuple[int, str]]:
-        writes = [(version, kind) for kind in (_CHANGES, _INSERTS) for version in self._versions(kind)]
-        return sorted(write for write in writes if write[0] > snapshot)
+    def _stored_rows(self, snapshot: int, inserts: Sequence[int]) -> DataFrame:
+        rows = self._scan(_SNAPSHOT, snapshot)
+        return rows.unionByName(self._scan(_INSERTS, *inserts)) if inserts else rows
+
+    def _with_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if not is_small(keys):
+            return rows.join(keys, self._keys, "left_semi")
+        if not is_small(rows):
+            few = keys.select(self._keys[0]).distinct().take(_PUSHED_KEYS + 1)
+            if len(few) <= _PUSHED_KEYS:
+                rows = rows.where(any_of([F.col(self._keys[0]) == value for (value,) in few]))
+        return rows.join(F.broadcast(keys), self._keys, "left_semi")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in changes.columns if name not in (*self._keys, "version")])
+        values = F.struct(*[name for name in changes.columns if name not in self._keys])
         newest = changes.groupBy(*self._keys).agg(F.max_by(values, "version").alias("newest"))
         return newest.select(*self._keys, "newest.*")
-
-    def _upsert(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, self._keys, "left_anti").select(*rows.columns).unionByName(changes)

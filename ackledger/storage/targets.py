@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ackledger import schemas
-from ackledger.operators.updates import apply_lock_changes, apply_log_changes, both_tables, lock_changes, log_changes
+from ackledger.operators.updates import apply_lock_changes, apply_log_changes, both_tables
 from ackledger.sources.datasets import read_checked
 from ackledger.storage.database import Database, DatabaseTable
 from ackledger.storage.tables import KeyedTable
@@ -51,8 +51,10 @@ class Targets:
         )
 
     def load(self, log: DataFrame, machines: DataFrame) -> "Targets":
-        """Fill both targets with their starting rows."""
+        """Fill both targets with their starting rows. One that exists already is left as it is."""
         for table, rows in ((self.log, log), (self.machines, machines)):
+            if table.exists():
+                continue
             if isinstance(table, KeyedTable):
                 table.replace(rows)
             else:
@@ -67,14 +69,14 @@ class Targets:
             else:
                 table.check_columns()
 
-    def apply(self, outcomes: DataFrame, as_of_event: bool = False) -> None:
+    def apply(self, log_changes: DataFrame, lock_changes: DataFrame) -> None:
         """Update the log, and only if that succeeded the machines.
 
         The two share no transaction. Both updates can be repeated, so after a failure the caller
-        simply applies the same outcomes again.
+        simply applies the same changes again.
         """
-        self.log.update(log_changes(outcomes, as_of_event))
-        self.machines.update(lock_changes(outcomes))
+        self.log.update(log_changes)
+        self.machines.update(lock_changes)
 
     def read(self) -> DataFrame:
         """Both tables as they now stand, in the form of `both_tables`."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ackledger.functions.conditions import any_of
 from ackledger.functions.instants import utc_date
 from ackledger.operators.decode import POSITION
 from ackledger.schemas import RAW_ACKS
@@ -17,9 +18,9 @@ _ARCHIVE = StructType(list(RAW_ACKS)).add("arrival_date", "date")
 class TopicArchive:
     """Appends each record once, bytes unchanged, to plain Parquet folders by ``arrival_date``.
 
-    The archive is its own memory. Copies of a record have the same date, so a micro-batch only needs
-    the positions in the folders that it touches. That catches copies however far apart they come, and
-    makes it harmless to repeat a batch that was partly written.
+    The archive is its own memory. Copies of a record have the same date and position, and files are
+    sorted by position, so a micro-batch reads only its own ranges of offsets in the folders that it touches.
+    That catches copies however far apart they come, and makes it harmless to repeat a partly written batch.
     """
 
     def __init__(self, raw: DataFrame, run: StreamRun):
@@ -37,7 +38,15 @@ class TopicArchive:
     def _write(self, batch: DataFrame, _: int) -> None:
         records = batch.dropDuplicates(list(POSITION))
         if self._folder.names():
-            dates = batch.select(F.collect_set("arrival_date")).first()[0]
-            records = records.join(self.read().where(F.col("arrival_date").isin(dates)), list(POSITION), "left_anti")
+            records = records.join(self._positions_near(batch), list(POSITION), "left_anti")
         by_date = records.hint("rebalance", "arrival_date").sortWithinPartitions("arrival_date", *POSITION)
         by_date.write.mode("append").partitionBy("arrival_date").parquet(self._folder.path)
+
+    def _positions_near(self, batch: DataFrame) -> DataFrame:
+        partition, offset = map(F.col, POSITION)
+        dates = F.collect_set(F.col("arrival_date").cast("string"))
+        ranges = batch.groupBy(partition).agg(F.min(offset), F.max(offset), dates).collect()
+        touched = {f"arrival_date={date}" for *_, own in ranges for date in own}.intersection(self._folder.names())
+        reader = batch.sparkSession.read.schema(RAW_ACKS)
+        archived = reader.parquet(*[f"{self._folder.path}/{name}" for name in touched]).select(*POSITION)
+        return archived.where(any_of([(partition == one) & offset.between(low, high) for one, low, high, _ in ranges]))

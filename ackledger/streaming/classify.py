@@ -1,61 +1,31 @@
 """Deduplication as a job of its own, which accounts for every ack."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import as_timestamp
 from ackledger.operators.decode import POSITION, validate
-from ackledger.operators.dedup import ACK, DUPLICATE, EXPIRED
-from ackledger.operators.ordered import last_before, order_within, running_max
-from ackledger.storage.scratch import already_stored, row_identity, stage
 from ackledger.storage.tables import BatchLog
 from ackledger.streaming.runtime import StreamRun
-from ackledger.streaming.shards import RECORD
-from ackledger.streaming.windows import ARRIVAL_CLOCK, Windowing, window_events
+from ackledger.streaming.steps import Step, start_in_steps
+from ackledger.streaming.windows import StreamWindows, Windowing
 
 
 class AckClassifier:
-    """Appends every valid ack of a stream as accepted or duplicate, and every expiry, exactly once.
-
-    Duplicates bypass the state and meet their windows in the sink, so a flood stays spread over all tasks.
-    """
+    """Appends every valid ack of a stream as accepted or duplicate, and every expiry, exactly once."""
 
     def __init__(self, raw: DataFrame, run: StreamRun, windowing: Windowing = Windowing()):
-        if windowing.clock != ARRIVAL_CLOCK or windowing.lateness_ms:
-            raise ValueError("acks are classified in their own micro-batch, by the arrival clock")
         self._raw = raw
         self._run = run
-        self._windowing = windowing
+        self.windows = StreamWindows(raw.sparkSession, run, windowing, with_duplicates=True)
         self.table = BatchLog(raw.sparkSession, run.path("classified_acks"))
 
-    def start(self) -> StreamingQuery:
-        return self._run.start(window_events(validate(self._raw), self._windowing, _all_acks), self._write)
-
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch, self._raw.sparkSession)
-        self.table.append(batch_id, lambda: _classified(batch))
-
-
-def _classified(batch: DataFrame) -> DataFrame:
-    """Sort each id's records behind the start of their window. The one right behind a new start was accepted."""
-    kind = F.col("kind")
-    order = {
-        "at_ms": F.coalesce("accepted_ms", "event_ms"),
-        "kind_no": F.when(kind == RECORD, 2).when(kind == ACK, 1).otherwise(0),
-    }
-    rows = already_stored(batch.withColumns(order | {"copy": F.xxhash64(row_identity())}))
-    scanned = order_within(rows, ["req_id"], [*order, *POSITION, "copy"]).scan(
-        start_ms=running_max(F.col("accepted_ms")), behind_new_start=last_before(kind == ACK)
-    )
-    verdict = F.when(kind == EXPIRED, EXPIRED).when(F.col("behind_new_start"), ACK).otherwise(DUPLICATE)
-    accepted_ts = F.timestamp_millis("start_ms").alias("accepted_ts")
-    return scanned.rows.where(kind.isin(RECORD, EXPIRED)).select(
-        "req_id", verdict.alias("kind"), as_timestamp("event"), accepted_ts, *POSITION
-    )
-
+    def start(self, replay: bool = False) -> StreamingQuery:
+        """Start the query. A ``replay`` ends with the records that are there, and lets every window expire."""
+        records = validate(self._raw).select("req_id", "arrival_ms", *POSITION)
+        return start_in_steps(self._run, records, self._write, replay)
 
-def _all_acks(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    return chunk.filter(pc.is_valid(chunk["req_id"]))
+    def _write(self, step: Step) -> None:
+        events, _ = self.windows.advance(step)
+        times = as_timestamp("event"), as_timestamp("accepted")
+        self.table.append(step.number, lambda: events.select("req_id", "kind", *times, *POSITION))

@@ -6,10 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ackledger.functions.instants import DAY_MS, floor_div
 from ackledger.operators.decode import POSITION, valid_records, validate
-from ackledger.storage.tables import KeyedTable, SnapshotTable
+from ackledger.operators.spells import merge_spans, spans
+from ackledger.storage.scratch import stage
+from ackledger.storage.stream_logs import Handover, PartedLog
+from ackledger.storage.tables import KeyedTable, upserted
 from ackledger.streaming.runtime import StreamRun
 
 _REPORTED = ("structure_id", "license_id", "expiry_date")
+_ALERT_KEY = ("source_id", "last_seen_ts")
 
 
 class DeviceRegistry:
@@ -44,16 +48,18 @@ class SilenceMonitor:
     """Keeps a table of alerts for devices that sent no ack for ``silence_ms``; ``back_ts`` closes an alert.
 
     Its memory is a table of spells: stretches of time in which a device was never silent for that long.
-    A late record can join two spells, which takes back the alert between them. Records without a
-    device form spells too, so that the end of the latest spell is the current time.
+    A late record can join two spells, which takes back the alert between them. A micro-batch revises
+    only the devices that it saw, and those with a sighting that the clock has just left a whole silence behind.
     """
 
     def __init__(self, raw: DataFrame, run: StreamRun, silence_ms: int = DAY_MS):
         self._raw = raw
         self._run = run
         self._silence_us = silence_ms * 1000
-        self._spells = SnapshotTable(raw.sparkSession, run.path("active_spells"))
-        self.table = SnapshotTable(raw.sparkSession, run.path("silence_alerts"))
+        self._clock = Handover(raw.sparkSession, run.path("clock"))
+        self._sightings = PartedLog(raw.sparkSession, run.path("last_sightings"))
+        self._spells = KeyedTable(raw.sparkSession, run.path("active_spells"), ["source_id"])
+        self.table = KeyedTable(raw.sparkSession, run.path("silence_alerts"), _ALERT_KEY, _revised_alerts)
 
     def start(self) -> StreamingQuery:
         sightings = validate(self._raw, "source_id").select(
@@ -62,39 +68,46 @@ class SilenceMonitor:
         )
         return self._run.start(sightings, self._write)
 
-    def _write(self, sightings: DataFrame, _: int) -> None:
-        # No silence fits inside a slot of its own length, so a slot's first and last sighting say it all.
-        spans = (
-            sightings.groupBy("source_id", floor_div(F.col("seen_us"), self._silence_us).alias("slot"))
-            .agg(F.min("seen_us").alias("first_us"), F.max("seen_us").alias("last_us"))
-            .drop("slot")
-        )
-        if self._spells.exists():
-            spans = spans.unionByName(self._spells.read())
-        self.table.replace(self._alerts(self._spells.replace(self._merged(spans)).read()))
+    def _write(self, sightings: DataFrame, batch_id: int) -> None:
+        seen = stage(spans(sightings, "source_id", "seen_us", self._silence_us), self._raw.sparkSession)
+        earlier = self._clock.latest(batch_id)
+        before_us = None if earlier is None else earlier.first()[0]
+        clock = self._clock.leave(batch_id, lambda: seen.select(F.greatest(F.max("last"), F.lit(before_us)).alias("now")))
+        now_us = clock.first()[0]
 
-    def _merged(self, spans: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("source_id").orderBy("first_us", "last_us")
-        reached = F.max("last_us").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.withColumn("after_silence", F.col("first_us") - reached >= self._silence_us)
-            .withColumn("spell", F.count_if("after_silence").over(in_order))
-            .groupBy("source_id", "spell")
-            .agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
-            .drop("spell")
-        )
+        found = seen.where(F.col("source_id").isNotNull())
+        last_sightings = found.select("source_id", "last")
+        self._sightings.append(batch_id, last_sightings.withColumn("part", floor_div(F.col("last"), self._silence_us)))
+        if before_us is not None:
+            first_us, last_us = before_us + 1 - self._silence_us, now_us - self._silence_us
+            parts = range(first_us // self._silence_us, last_us // self._silence_us + 1) if now_us > before_us else ()
+            due = self._sightings.read(parts, last_sightings.schema).where(F.col("last").between(first_us, last_us))
+            known = self._spells.read(only=stage(last_sightings.union(due).select("source_id").distinct()))
+            found = stage(found.unionByName(known.select("source_id", F.inline("spells"))))
 
-    def _alerts(self, spells: DataFrame) -> DataFrame:
-        now_us = spells.select(F.max("last_us")).scalar()
-        alert_us = F.col("last_us") + self._silence_us
+        spells = stage(merge_spans(found, "source_id", self._silence_us))
+        alerts = self._alerts(spells, now_us)
+        if before_us is not None:
+            former_ends = found.select("source_id", F.timestamp_micros("last").alias("last_seen_ts")).distinct()
+            alerts = former_ends.join(alerts, list(_ALERT_KEY), "left")
+        self.table.upsert(alerts)
+        spell = F.struct("first", "last", "sightings")
+        self._spells.upsert(spells.groupBy("source_id").agg(F.collect_list(spell).alias("spells")))
+
+    def _alerts(self, spells: DataFrame, now_us: int | None) -> DataFrame:
+        alert_us = F.col("last") + self._silence_us
         return (
-            spells.where(F.col("source_id").isNotNull())
-            .withColumn("back_us", F.lead("first_us").over(Window.partitionBy("source_id").orderBy("first_us")))
-            .where(alert_us <= now_us)
+            spells.withColumn("back_us", F.lead("first").over(Window.partitionBy("source_id").orderBy("first")))
+            .where(alert_us <= F.lit(now_us))
             .select(
                 "source_id",
-                F.timestamp_micros("last_us").alias("last_seen_ts"),
+                F.timestamp_micros("last").alias("last_seen_ts"),
                 F.timestamp_micros(alert_us).alias("alert_ts"),
                 F.timestamp_micros("back_us").alias("back_ts"),
             )
         )
+
+
+def _revised_alerts(alerts: DataFrame, changes: DataFrame) -> DataFrame:
+    """A change without ``alert_ts`` takes its alert back."""
+    return upserted(alerts, changes, _ALERT_KEY).where(F.col("alert_ts").isNotNull())

@@ -2,73 +2,73 @@
 
 import logging
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ackledger import schemas
-from ackledger.operators.decode import POSITION, rejected_records, validate, without_sound_bytes
-from ackledger.operators.dedup import ACK, EXPIRED
+from ackledger.operators.decode import rejected_records, validate, without_sound_bytes
+from ackledger.operators.dedup import ACK
 from ackledger.operators.positions import next_positions, start_positions
-from ackledger.operators.requests import REQUEST_COLUMNS, one_request_per_id, with_outcome
-from ackledger.operators.window_math import differs_from_previous
-from ackledger.session import session_settings
+from ackledger.operators.requests import with_outcome
+from ackledger.operators.updates import log_changes, not_overtaken, ordered_lock_changes
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import read_checked
-from ackledger.sources.replay import Replay
-from ackledger.sources.topic import Topic, read_retained, read_topic
+from ackledger.sources.topic import read_retained, read_topic
 from ackledger.storage.scratch import stage
-from ackledger.storage.tables import BatchLog, SnapshotTable
+from ackledger.storage.tables import BatchLog, KeyedTable, SnapshotTable
 from ackledger.storage.targets import Targets
-from ackledger.streaming.shards import RECORD
-from ackledger.streaming.windows import WALL_CLOCK, window_events
+from ackledger.streaming.lookup import NEW_LOG_ROW, RequestLookup
+from ackledger.streaming.steps import Step, start_in_steps
+from ackledger.streaming.windows import WALL_CLOCK, StreamWindows, with_heartbeat
 
 _log = logging.getLogger(__name__)
 
-_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 class Reconciler:
     """Applies a stream of acks to the request log and the machine register.
 
-    Spark's checkpoint holds the read position and the open windows. Every write of a micro-batch can
-    be repeated, so a stop at any point, also between the two updates, loses and doubles nothing. Beside
-    the checkpoint the job keeps a ``quarantine`` of rejected records, the ``outcomes`` of all events,
-    and the ``positions`` up to which both updates are done.
+    The run's folder holds the read position and the open windows. Every write of a step can be repeated,
+    so a stop at any point, also between the two updates, loses and doubles nothing. The job also keeps a
+    ``quarantine`` of rejected records, the ``outcomes`` of all events, the ``last_locks`` that keep a late
+    ack from undoing a newer one, and the ``positions`` up to which both updates are done.
     """
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self._spark = spark
         self._settings = settings
         self.targets = Targets(spark, settings.sync_log, settings.machines)
+        self.windows = StreamWindows(spark, settings.run, settings.windows)
         self.quarantine = BatchLog(spark, settings.run.path("quarantine"))
         self.outcomes = BatchLog(spark, settings.run.path("outcomes"))
+        self.last_locks = KeyedTable(spark, settings.run.path("last_locks"), ["machine_id"])
         self.positions = SnapshotTable(spark, settings.run.path("positions"))
+        self._lookup = RequestLookup(self.targets.log, self.windows.waiting)
+
+    def start(self) -> StreamingQuery:
+        """Start the query. Whatever is waiting in the source, now or later, is applied in time order."""
+        return start_in_steps(self._settings.run, self._records(), self._write)
 
-    def start(self, source: Topic | None = None) -> StreamingQuery:
-        """Start the query, on the source in the settings unless a replay of it is given."""
+    def replay(self, new_log_rows: DataFrame | None = None) -> None:
+        """Run over all that the source retains, and then let every window expire. After a stop, call it again.
+
+        Rows of the stream ``new_log_rows`` are added to the log as the replay passes their creation.
+        """
+        rows = self._records()
+        if new_log_rows is not None:
+            if not self._settings.rules.as_of_event:
+                raise ValueError("a log that grows during a replay needs as_of_event")
+            timed = new_log_rows.select(F.unix_millis("cdt").alias("arrival_ms"), F.struct("*").alias(NEW_LOG_ROW))
+            rows = rows.unionByName(timed, allowMissingColumns=True)
+        min_steps = 1 if new_log_rows is None else 2
+        start_in_steps(self._settings.run, rows, self._write, replay=True, min_steps=min_steps).awaitTermination()
+
+    def _records(self) -> DataFrame:
         _log.info("starting reconciliation with %r", self._settings)
         self.targets.check_columns()
-        records = validate(read_topic(self._spark, source or self._settings.source, self._resumed_offsets()))
-        records = without_sound_bytes(records).withColumn("arrival_us", F.unix_micros("arrival_ts"))
-        cargo = ["msg_key", "payload", "arrival_us", "reject_reason"]
-        stream = window_events(records, self._settings.windows, _rejected_or_furthest, cargo)
-        stream = stream.withColumn("arrival_ts", F.timestamp_micros("arrival_us")).drop("arrival_us")
-        # Wall-clock timers always ask for one more micro-batch, which a run that is meant to end must refuse.
-        must_end = self._settings.run.until_caught_up and self._settings.windows.clock == WALL_CLOCK
-        with session_settings(self._spark, _ONLY_BATCHES_WITH_DATA if must_end else {}):
-            return self._settings.run.start(stream, self._write)
-
-    def replay(self) -> None:
-        """Run over all that the source retains, in time order, until every window has expired.
-
-        This moves the clock to its end, so it takes a folder of its own and cannot be continued.
-        """
-        self._settings.run.require_fresh(self._spark)
-        replay = Replay({"arrival_ts": read_retained(self._spark, self._settings.source)})
-        replay.play(self.start(replay.topic()))
+        raw = read_topic(self._spark, self._settings.source, self._resumed_offsets(), whole_backlog=True)
+        records = without_sound_bytes(validate(raw))
+        return with_heartbeat(records) if self._settings.windows.clock == WALL_CLOCK else records
 
     def _resumed_offsets(self) -> dict[int, int | None] | None:
         """One offset per partition, fixed by the first run: neither later commits nor later records may move it."""
@@ -81,34 +81,41 @@ class Reconciler:
             stored.replace(start_positions(commits, resume.group_id, read_retained(self._spark, self._settings.source)))
         return dict(stored.read().collect())
 
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch, self._spark)
-        applied = [ACK, EXPIRED] if self._settings.rules.reapply_on_expiry else [ACK]
-        is_read, is_event = F.col("kind") == RECORD, F.col("kind").isin(*applied)
-        counts = batch.select(F.count_if(is_read), F.count("reject_reason"), F.count_if(is_event))
-        read, rejected, events = counts.first()
+    def _write(self, step: Step) -> None:
+        if NEW_LOG_ROW in step.rows.columns:
+            self._lookup.insert_new_rows(step)
+        read, rejected = step.rows.select(F.count("partition_id"), F.count("reject_reason")).first()
         if rejected:
-            self.quarantine.append(batch_id, lambda: rejected_records(batch))
-        if events:
-            outcomes = self.outcomes.append(batch_id, lambda: self._look_up(batch.where(is_event)))
-            self.targets.apply(outcomes, self._settings.rules.as_of_event)
+            self.quarantine.append(step.number, lambda: rejected_records(step.rows))
+        self._apply(step, *self.windows.advance(step))
+        # Offsets do not follow time, so only the end of a backlog completes a position.
+        if step.backlog is None and read:
+            self._save_positions(step.rows)
+        elif step.backlog and step.last_ms == step.backlog.ends_ms[-1]:
+            self._save_positions(step.backlog.read(step.backlog.ends_ms))
         if read:
-            self._save_positions(next_positions(batch.where(is_read)))
-        _log.info("batch %d: %d events applied, %d records rejected", batch_id, events, rejected)
+            _log.info("step %d: %d records read, %d of them rejected", step.number, read, rejected)
 
-    def _look_up(self, events: DataFrame) -> DataFrame:
-        events = events.select("req_id", "kind", "event_ms", "accepted_ms", *POSITION)
-        log_rows = self.targets.log.rows_for(events.select(F.col("req_id").alias("sync_id")), REQUEST_COLUMNS)
+    def _apply(self, step: Step, events: DataFrame, applied_until_ms: int) -> None:
         rules = self._settings.rules
-        return with_outcome(events, one_request_per_id(log_rows), rules.lock_type, rules.as_of_event)
-
-    def _save_positions(self, reached: DataFrame) -> None:
+        if not rules.reapply_on_expiry:
+            events = events.where(F.col("kind") == ACK)
+        first_ms = events.select(F.min("event_ms")).first()[0]
+        if first_ms is None:
+            return
+        outcomes = self.outcomes.append(
+            step.number,
+            lambda: with_outcome(events, self._lookup.requests_for(step, events), rules.lock_type, rules.as_of_event),
+        )
+        locks = ordered_lock_changes(outcomes)
+        if first_ms <= applied_until_ms and self.last_locks.exists():
+            locks = stage(locks)
+            locks = stage(not_overtaken(locks, self.last_locks.read(only=locks.select("machine_id"))))
+        self.targets.apply(log_changes(outcomes, rules.as_of_event), locks.drop("order"))
+        self.last_locks.upsert(locks)
+
+    def _save_positions(self, rows: DataFrame) -> None:
+        reached = next_positions(rows.where(F.col("partition_id").isNotNull()))
         if self.positions.exists():
             reached = reached.unionByName(self.positions.read())
         self.positions.replace(reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")))
-
-
-def _rejected_or_furthest(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """The records that the sink needs: those for the quarantine, and each partition's last for the positions."""
-    chunk = chunk.filter(pc.is_valid(chunk["partition_id"])).sort_by([(name, "descending") for name in POSITION])
-    return chunk.filter(pc.or_(pc.is_null(chunk["req_id"]), differs_from_previous(chunk["partition_id"])))

@@ -1,27 +1,21 @@
 """Matching the stream of new requests with the stream of acks, to flag requests that get no ack in time.
 
-A stream-to-stream join would pair every copy of a request with every resend of its ack. This operator
-instead keeps both for as long as they can meet, and gives each request only its earliest ack.
+A stream-to-stream join would pair every copy of a request with every resend of its ack, in one task. This job instead
+hands both on for as long as they can meet, and an ordered scan, which splits hot ids, finds each request's earliest ack.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ackledger.functions.instants import as_timestamp
+from ackledger.functions.instants import AFTER_ALL_TIME, BEFORE_ALL_TIME
 from ackledger.operators.decode import validate
+from ackledger.operators.ordered import first_after, order_within
 from ackledger.schemas import WINDOW_MS
+from ackledger.storage.stream_logs import Handover
 from ackledger.storage.tables import BatchLog
-from ackledger.streaming import shards
 from ackledger.streaming.runtime import StreamRun
-from ackledger.streaming.shards import TICK
-
-_VERDICTS = "sync_id string, created_ms long, ack_ms long"
+from ackledger.streaming.steps import Step, start_in_steps
 
 
 class TimeoutMonitor:
@@ -31,64 +25,46 @@ class TimeoutMonitor:
     does not matter which of them runs ahead.
     """
 
-    def __init__(
-        self,
-        log: DataFrame,
-        raw: DataFrame,
-        run: StreamRun,
-        patience_ms: int = WINDOW_MS,
-        lateness_ms: int = 0,
-        shard_count: int = shards.DEFAULT_SHARDS,
-    ):
-        self._verdicts = match_requests(log, raw, patience_ms, lateness_ms, shard_count)
+    def __init__(self, log: DataFrame, raw: DataFrame, run: StreamRun, patience_ms: int = WINDOW_MS, lateness_ms: int = 0):
+        acks = validate(raw).select("req_id", "arrival_ms", F.lit(True).alias("is_ack"))
+        requests = log.where(F.col("cdt").isNotNull()).select("sync_id", F.unix_millis("cdt"), F.lit(False))
+        self._both = acks.union(requests)
         self._run = run
+        self._patience_ms = patience_ms
+        self._lateness_ms = lateness_ms
+        self._waiting = Handover(raw.sparkSession, run.path("waiting"))
         self.table = BatchLog(raw.sparkSession, run.path("request_verdicts"))
 
-    def start(self) -> StreamingQuery:
-        return self._run.start(self._verdicts, self.table.write_batch)
-
-
-def match_requests(log: DataFrame, raw: DataFrame, patience_ms: int, lateness_ms: int, shard_count: int) -> DataFrame:
-    """The stream of verdicts behind `TimeoutMonitor`."""
-    requests = log.where(F.col("cdt").isNotNull()).select(
-        F.col("sync_id").alias("req_id"), F.unix_millis("cdt").alias("at_ms"), F.lit(True).alias("is_request")
-    )
-    acks = validate(raw).select("req_id", F.col("arrival_ms").alias("at_ms"), F.lit(False).alias("is_request"))
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = shards.gather(state, [chunk.drop(columns="shard") for chunk in chunks], shard_count)
-        verdicts, held = _decide(rows, patience_ms, lateness_ms)
-        shards.hold(state, held, shard_count)
-        yield verdicts
-
-    return (
-        shards.by_shard(shards.condense(requests).unionByName(shards.condense(acks)), shard_count)
-        .applyInPandasWithState(advance, _VERDICTS, shards.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        .select("sync_id", as_timestamp("created"), as_timestamp("ack"), F.isnull("ack_ms").alias("timed_out"))
-    )
-
-
-def _decide(rows: pd.DataFrame, patience_ms: int, lateness_ms: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """The verdicts that are due in a shard, and the rows that it must go on holding.
-
-    Those include each stream's newest tick. A watermark would only keep the lesser of the two over a
-    restart, and then wait for the stream that was ahead to move again.
-    """
-    is_tick = rows["kind"] == TICK
-    clocks = rows[is_tick].sort_values("at_ms").drop_duplicates("is_request", keep="last")
-    now_ms = clocks["at_ms"].min() - lateness_ms if len(clocks) == 2 else -np.inf
-    rows = rows[~is_tick].drop_duplicates(["id_no", "at_ms", "is_request"]).sort_values("at_ms")
-    # An ack can serve requests created up to one wait later, and those are decided after another.
-    is_due = rows["at_ms"] + np.where(rows["is_request"], patience_ms, 2 * patience_ms) <= now_ms
-
-    decided = rows[is_due & rows["is_request"]].rename(columns={"req_id": "sync_id", "at_ms": "created_ms"})
-    acks = rows.loc[~rows["is_request"], ["id_no", "at_ms"]]
-    matched = pd.merge_asof(
-        decided.assign(at_ms=decided["created_ms"] - patience_ms),
-        acks.assign(ack_ms=acks["at_ms"].astype("Int64")),
-        on="at_ms",
-        by="id_no",
-        direction="forward",
-        tolerance=2 * patience_ms - 1,
-    )
-    return matched[["sync_id", "created_ms", "ack_ms"]], pd.concat([clocks, rows[~is_due]])
+    def start(self, replay: bool = False) -> StreamingQuery:
+        """Start the query. A ``replay`` ends with the rows that are there, and so does every wait."""
+        return start_in_steps(self._run, self._both, self._write, replay)
+
+    def _write(self, step: Step) -> None:
+        waiting = self._waiting.latest(step.number)
+        rows = step.rows if waiting is None else step.rows.unionByName(waiting)
+        # Each stream's newest time is handed on as a row without an id.
+        clocks = rows.groupBy("is_ack").agg(F.max("arrival_ms").alias("arrival_ms"))
+        now_ms = self._now_ms(step, clocks)
+        known = rows.where(F.col("req_id").isNotNull()).distinct()
+        self.table.append(step.number, lambda: self._verdicts(known, now_ms))
+        # An ack can serve requests created up to one wait later, and those are decided after another.
+        needed = F.col("arrival_ms") > now_ms - F.when(F.col("is_ack"), 2).otherwise(1).cast("long") * self._patience_ms
+        self._waiting.leave(step.number, lambda: known.where(needed).unionByName(clocks, allowMissingColumns=True))
+
+    def _now_ms(self, step: Step, clocks: DataFrame) -> int:
+        if step.in_replay:
+            return AFTER_ALL_TIME if step.ends_replay else step.last_ms
+        streams, slowest_ms = clocks.select(F.count("*"), F.min("arrival_ms")).first()
+        return slowest_ms - self._lateness_ms if streams == 2 else BEFORE_ALL_TIME
+
+    def _verdicts(self, rows: DataFrame, now_ms: int) -> DataFrame:
+        is_ack, time_ms = F.col("is_ack"), F.col("arrival_ms")
+        placed = rows.withColumn("from_ms", F.when(is_ack, time_ms).otherwise(time_ms - self._patience_ms))
+        scanned = order_within(placed, ["req_id"], ["from_ms", "is_ack"]).scan(ack_ms=first_after(F.when(is_ack, time_ms)))
+        ack_ms = F.when(F.col("ack_ms") < time_ms + self._patience_ms, F.col("ack_ms"))
+        return scanned.rows.where(~is_ack & (time_ms + self._patience_ms <= now_ms)).select(
+            F.col("req_id").alias("sync_id"),
+            F.timestamp_millis(time_ms).alias("created_ts"),
+            F.timestamp_millis(ack_ms).alias("ack_ts"),
+            ack_ms.isNull().alias("timed_out"),
+        )

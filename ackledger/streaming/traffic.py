@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ackledger.functions.instants import MINUTE_MS, as_timestamp, floor_div
+from ackledger.functions.conditions import any_of
+from ackledger.functions.instants import AFTER_ALL_TIME, MINUTE_MS, floor_div
 from ackledger.operators.decode import MALFORMED, MISSING_REQ_ID, valid_records, validate
-from ackledger.session import session_settings
-from ackledger.sources.replay import ends_replay
+from ackledger.operators.spells import merge_spans, spans
+from ackledger.storage.scratch import stage
+from ackledger.storage.stream_logs import Handover, PartedLog
 from ackledger.storage.tables import BatchLog, KeyedTable
 from ackledger.streaming.runtime import StreamRun
+from ackledger.streaming.steps import Step, start_in_steps
+
+# The counts behind storm alerts are filed in parts of this many steps, which is a day by default.
+_STEPS_PER_PART = 288
 
 
 class RateMonitor:
@@ -46,8 +52,8 @@ class RateMonitor:
 class BurstMonitor:
     """Appends each burst of acks for one request id: acks less than ``gap_ms`` after one another.
 
-    This is the sliding alternative to the fixed deduplication window. Records must come in time
-    order across micro-batches, give or take ``lateness_ms``.
+    This is the sliding alternative to the fixed deduplication window. A burst stays open for ``lateness_ms``
+    beyond its end. Unlike a session window, an ack that comes even later is not dropped but starts a burst.
     """
 
     def __init__(self, raw: DataFrame, run: StreamRun, gap_ms: int = 5 * MINUTE_MS, lateness_ms: int = 0):
@@ -55,27 +61,23 @@ class BurstMonitor:
         self._run = run
         self._gap_ms = gap_ms
         self._lateness_ms = lateness_ms
+        self._open = Handover(raw.sparkSession, run.path("open_bursts"))
         self.table = BatchLog(raw.sparkSession, run.path("ack_bursts"))
 
-    def start(self) -> StreamingQuery:
-        # The row that ends a replay stays in to move the watermark; its own session never closes.
-        acks = validate(self._raw).where(F.col("req_id").isNotNull() | ends_replay())
-        # Spark joins sessions that merely touch, so the gap is set just short of the limit.
-        session = F.session_window("arrival_ts", f"{self._gap_ms * 1000 - 1} microseconds")
-        bursts = (
-            acks.select("req_id", "arrival_ms", as_timestamp("arrival"))
-            .withWatermark("arrival_ts", f"{self._lateness_ms} milliseconds")
-            .groupBy("req_id", session)
-            .agg(
-                F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"), F.count("*").alias("acks")
-            )
-            .withColumn("expired_ms", F.col("last_ms") + self._gap_ms)
-            .select("req_id", as_timestamp("first"), as_timestamp("last"), as_timestamp("expired"), "acks")
-        )
-        # Merging sessions before the shuffle reduces a flood to a row per task.
-        merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        with session_settings(self._raw.sparkSession, merge_early):
-            return self._run.start(bursts, self.table.write_batch)
+    def start(self, replay: bool = False) -> StreamingQuery:
+        """Start the query. A ``replay`` ends with the records that are there, and closes every burst."""
+        return start_in_steps(self._run, validate(self._raw).select("req_id", "arrival_ms"), self._write, replay)
+
+    def _write(self, step: Step) -> None:
+        found = spans(step.rows.where(F.col("req_id").isNotNull()), "req_id", "arrival_ms", self._gap_ms)
+        if (still_open := self._open.latest(step.number)) is not None:
+            found = found.unionByName(still_open)
+        bursts = stage(merge_spans(found, "req_id", self._gap_ms))
+        end_ms = F.col("last") + self._gap_ms
+        is_over = end_ms <= (AFTER_ALL_TIME if step.ends_replay else step.last_ms - self._lateness_ms)
+        closed = bursts.where(is_over).select("req_id", *map(F.timestamp_millis, ("first", "last", end_ms)), "sightings")
+        self.table.append(step.number, lambda: closed.toDF("req_id", "first_ts", "last_ts", "expired_ts", "acks"))
+        self._open.leave(step.number, lambda: bursts.where(~is_over))
 
 
 class StormMonitor:
@@ -91,7 +93,7 @@ class StormMonitor:
         self._run = run
         self._step_ms = step_ms
         self._min_resends = min_resends
-        self._counts = BatchLog(raw.sparkSession, run.path("resend_counts"))
+        self._counts = PartedLog(raw.sparkSession, run.path("resend_counts"))
         self.table = KeyedTable(raw.sparkSession, run.path("storm_alerts"), ["source_id", "window_start"])
 
     def start(self) -> StreamingQuery:
@@ -100,12 +102,18 @@ class StormMonitor:
         return self._run.start(acks.select("source_id", step, "req_id"), self._write)
 
     def _write(self, acks: DataFrame, batch_id: int) -> None:
-        new = self._counts.append(batch_id, lambda: acks.groupBy(*acks.columns).agg(F.count("*").alias("acks")))
-        first, last = new.select(F.min("step") - 1, F.max("step") + 1).first()
-        windows = F.explode(F.array(F.col("step") - 1, F.col("step"))).alias("window")
-        nearby = self._counts.read().where(F.col("step").between(first, last)).select("*", windows)
+        new = stage(acks.groupBy(*acks.columns).agg(F.count("*").alias("acks")), self._raw.sparkSession)
+        step = F.col("step")
+        part = floor_div(step, _STEPS_PER_PART).alias("part")
+        self._counts.append(batch_id, new.select("*", part))
+        windows = F.explode(F.array(step - 1, step)).alias("window")
+        nearby = new.select("*", windows)
         if batch_id > 0:
-            nearby = nearby.join(new.select("source_id", windows).distinct(), ["source_id", "window"], "left_semi")
+            reach = new.select(F.explode(F.sequence(step - 1, step + 1)).alias("step"))
+            days = reach.groupBy(part).agg(F.min(step), F.max(step)).collect()
+            counts = self._counts.read({day.part for day in days}, new.schema)
+            counts = counts.where(any_of([step.between(first, last) for _, first, last in days])).select("*", windows)
+            nearby = counts.join(nearby.select("source_id", "window").distinct(), ["source_id", "window"], "left_semi")
         alerts = (
             nearby.groupBy("source_id", F.timestamp_millis(F.col("window") * self._step_ms).alias("window_start"))
             .agg(F.sum("acks").alias("acks"), F.count_distinct("req_id").alias("requests"))

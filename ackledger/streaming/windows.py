@@ -1,129 +1,130 @@
-"""Deduplication windows over a stream of acks, under the rule of `ackledger.operators.dedup`."""
+"""Deduplication windows over a stream of acks, under the rule of `ackledger.operators.dedup`.
 
-from collections.abc import Iterator, Sequence
+The open windows are a table that each step hands to the next. Acks inside one are duplicates, and all others go through
+the batch operators, which spread a hot id over many tasks. A state store would bring all of its acks to one.
+"""
+
+import time
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ackledger.functions.instants import BEFORE_ALL_TIME
 from ackledger.operators.decode import POSITION
-from ackledger.operators.dedup import ACK, EXPIRED
-from ackledger.operators.window_math import latest_marked, opens_window
+from ackledger.operators.dedup import ACK, DUPLICATE, EXPIRED, accepted_acks, label_acks
+from ackledger.operators.skew import lookup
 from ackledger.schemas import WINDOW_MS
-from ackledger.streaming import shards
-from ackledger.streaming.shards import CANDIDATE, DEFAULT_SHARDS, RECORD, TICK, RecordPicker
+from ackledger.storage.scratch import already_stored
+from ackledger.storage.stream_logs import Handover
+from ackledger.streaming.runtime import StreamRun
+from ackledger.streaming.steps import Step
 
 ARRIVAL_CLOCK = "arrival"
 WALL_CLOCK = "wall"
 
-STILL_OPEN = "still_open"
-
-_CANDIDATE_COLUMNS = ["req_id", "at_ms", *POSITION, "flood"]
+# The kinds of rows that are handed on: a window, an ack that waits for late ones, and the time that has been reached.
+OPEN, HELD, CLOCK = "open", "held", "clock"
 
-# Events get these as their cargo while they are in pandas, which is very slow with columns of nulls.
-_BLANKS = {"binary": b"", "string": "", "long": 0}
+_ACK_COLUMNS = ("req_id", "arrival_ms", *POSITION)
 
 
 @dataclass(frozen=True)
 class Windowing:
     """How a stream's windows are timed.
 
-    The wall clock gives every ack the time of its micro-batch, and suits a live topic. The arrival
-    clock uses the record's own time, and gives the batch result as long as no record comes more than
-    ``lateness_ms`` behind the newest one of earlier micro-batches; acks are held back that long. An even
-    later ack is not dropped: it is a duplicate if its id has an open window, and accepted otherwise.
+    The wall clock gives every ack the time of its step, and suits a live topic. The arrival clock uses the
+    record's own time. It gives the batch result for any backlog, and afterwards as long as no record comes
+    more than ``lateness_ms`` behind those already applied; acks are held back that long. An even later ack
+    is not dropped: it is a duplicate if its id has an open window, and accepted otherwise.
     """
 
     window_ms: int = WINDOW_MS
     clock: str = ARRIVAL_CLOCK
     lateness_ms: int = 0
-    shards: int = DEFAULT_SHARDS
 
     def __post_init__(self) -> None:
         if self.clock not in (ARRIVAL_CLOCK, WALL_CLOCK):
             raise ValueError(f"clock must be '{ARRIVAL_CLOCK}' or '{WALL_CLOCK}'")
-        if self.window_ms <= 0 or self.shards <= 0 or self.lateness_ms < 0:
-            raise ValueError("window_ms and shards must be positive, and lateness_ms must not be negative")
+        if self.window_ms <= 0 or self.lateness_ms < 0:
+            raise ValueError("window_ms must be positive, and lateness_ms must not be negative")
         if self.lateness_ms and self.clock == WALL_CLOCK:
             raise ValueError("lateness_ms only applies to the arrival clock")
 
 
-def window_events(
-    records: DataFrame, windowing: Windowing, pick_records: RecordPicker | None = None, cargo: Sequence[str] = ()
-) -> DataFrame:
-    """Turn a validated stream into one row per accepted ack and one per expiry, by ``kind`` and ``event_ms``.
-
-    An id is forgotten when its window expires. Two more kinds of rows serve the sink, which thus needs no
-    second read of the source: `STILL_OPEN` for each earlier window that outlasts the micro-batch, and
-    `RECORD` for the input rows that ``pick_records`` takes from each chunk, with their ``cargo`` columns.
-    """
-    on_wall_clock = windowing.clock == WALL_CLOCK
-    at_ms = F.unix_millis(F.current_timestamp()) if on_wall_clock else F.col("arrival_ms")
-    rows = shards.condense(records.select("req_id", at_ms.alias("at_ms"), *POSITION, *cargo), POSITION, pick_records)
-    # The tick that ends a replay has no position, and one null would turn a pandas column into floats.
-    rows = rows.fillna(0, POSITION)
-    schema = rows.drop("row_no", "flood").schema.toNullable()
-    no_cargo = {name: _BLANKS[schema[name].dataType.typeName()] for name in cargo}
-    if on_wall_clock:
-        rows, timeout = rows.where(F.col("kind") != TICK), GroupStateTimeout.ProcessingTimeTimeout
-    else:
-        rows, timeout = shards.with_tick_watermark(rows, windowing.lateness_ms), GroupStateTimeout.NoTimeout
-
-    def advance(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now_ms = state.getCurrentProcessingTimeMs() if on_wall_clock else state.getCurrentWatermarkMs()
-        candidates = []
-        for chunk in chunks:
-            yield chunk.loc[chunk["kind"] == RECORD, schema.names]
-            candidates.append(chunk.loc[chunk["kind"] == CANDIDATE, _CANDIDATE_COLUMNS].assign(is_new=True))
-            # The watermark trails by a micro-batch; the ticks tell every shard where this one moves it.
-            now_ms = max([now_ms, *(chunk.loc[chunk["kind"] == TICK, "at_ms"] - windowing.lateness_ms)])
-        for events in _advance_shard(state, candidates, now_ms, windowing):
-            yield events.assign(**no_cargo)[schema.names]
-
-    grouped = shards.by_shard(rows, windowing.shards)
-    events = grouped.applyInPandasWithState(advance, schema, shards.STATE_SCHEMA, "append", timeout)
-    is_record = F.col("kind") == RECORD
-    return (
-        events.withColumns({name: F.when(is_record, F.col(name)) for name in cargo})
-        .withColumn("accepted_ms", F.when(~is_record, F.col("at_ms")))
-        .withColumn("event_ms", F.col("at_ms") + F.when(F.col("kind") == EXPIRED, windowing.window_ms).otherwise(0))
-        .drop("at_ms")
-    )
-
-
-def _advance_shard(
-    state: GroupState, candidates: list[pd.DataFrame], now_ms: int, windowing: Windowing
-) -> Iterator[pd.DataFrame]:
-    """Decide a shard's new acks and end its due windows.
-
-    The state has a row for each open window, and for each ack that is held back and so still ``is_new``.
-    """
-    rows = shards.gather(state, candidates, windowing.shards, POSITION)
-    if rows.empty:
-        return
-    held_back = rows["is_new"] & (rows["at_ms"] >= now_ms) & (windowing.lateness_ms > 0)
-    windows, superseded = _windows(rows[~held_back], windowing.window_ms)
-    ends = windows["at_ms"] + windowing.window_ms
-    over = (ends <= now_ms) | superseded
-
-    shards.hold(state, pd.concat([windows[~over].assign(is_new=False), rows[held_back]]), windowing.shards)
-    if windowing.clock == WALL_CLOCK and not over.all():
-        state.setTimeoutDuration(int(ends[~over].min() - now_ms))
-
-    for kind, chosen in ((ACK, windows["is_new"]), (EXPIRED, over), (STILL_OPEN, ~windows["is_new"] & ~over)):
-        yield windows[chosen].assign(kind=kind)
-
-
-def _windows(rows: pd.DataFrame, window_ms: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """The rows that start a window, and for each whether its id has a later one."""
-    ids = rows["id_no"].to_numpy()
-    order = np.lexsort([*[rows[name] for name in reversed(POSITION)], rows["at_ms"], rows["is_new"], ids])
-    new_id = np.diff(ids[order], prepend=-1) != 0
-    millis = rows["at_ms"].to_numpy()[order]
-    # An ack from before its id's open window counts as coming at the window's start.
-    millis = np.maximum(millis, millis[latest_marked(new_id)])
-    starts = order[opens_window(new_id, millis, window_ms)]
-    return rows.iloc[starts], np.diff(ids[starts], append=-1) == 0
+class StreamWindows:
+    """Turns the validated records of each step into events. An id is forgotten when its window expires."""
+
+    def __init__(self, spark: SparkSession, run: StreamRun, windowing: Windowing, with_duplicates: bool = False):
+        if with_duplicates and windowing.clock != ARRIVAL_CLOCK:
+            raise ValueError("duplicates are only reported under the arrival clock")
+        self._spark = spark
+        self._windowing = windowing
+        self._on_wall_clock = windowing.clock == WALL_CLOCK
+        self._with_duplicates = with_duplicates
+        self._decided = Handover(spark, run.path("decided"))
+        self.waiting = Handover(spark, run.path("open_windows"))
+
+    def advance(self, step: Step) -> tuple[DataFrame, int]:
+        """The step's events by ``kind`` and ``event_ms``, and the time that no event of an earlier step exceeds.
+
+        Decisions are stored first, so a step that comes again gets the same ones under either clock.
+        """
+        waiting = self.waiting.latest(step.number)
+        before_ms = BEFORE_ALL_TIME if waiting is None else waiting.where(_is(CLOCK)).first().event_ms
+        reading_ms = time.time_ns() // 1_000_000 if self._on_wall_clock else step.last_ms - self._windowing.lateness_ms
+        decided = self._decided.leave(step.number, lambda: self._decide(step, waiting, max(before_ms, reading_ms)))
+        self.waiting.leave(step.number, lambda: decided.where(_is(OPEN, HELD, CLOCK)))
+        return decided.where(_is(ACK, DUPLICATE, EXPIRED)), before_ms
+
+    def _decide(self, step: Step, waiting: DataFrame | None, now_ms: int) -> DataFrame:
+        window_ms, lateness_ms = self._windowing.window_ms, self._windowing.lateness_ms
+        until_ms = now_ms + lateness_ms + window_ms if step.ends_replay else now_ms
+        end_ms = F.col("accepted_ms") + window_ms
+        parts = [_as(CLOCK, self._spark.range(until_ms, until_ms + 1, numPartitions=1).toDF("accepted_ms"))]
+
+        acks = step.rows.where(F.col("req_id").isNotNull()).select(*_ACK_COLUMNS)
+        if waiting is not None:
+            acks = acks.unionByName(waiting.where(_is(HELD)).select(*_ACK_COLUMNS))
+        if lateness_ms:
+            parts.append(_as(HELD, acks.where(F.col("arrival_ms") >= until_ms)))
+            acks = acks.where(F.col("arrival_ms") < until_ms)
+        acks = already_stored(acks)
+        if waiting is not None:
+            still_open = waiting.where(_is(OPEN))
+            found = lookup(acks, already_stored(still_open.select("req_id", "accepted_ms")), ["req_id"])
+            seen_ms = F.lit(now_ms) if self._on_wall_clock else F.col("arrival_ms")
+            suppressed = F.coalesce(seen_ms < end_ms, F.lit(False))
+            parts += [still_open, _as(DUPLICATE, found.where(suppressed))] if self._with_duplicates else [still_open]
+            acks = found.where(~suppressed).drop("accepted_ms")
+
+        rows = reduce(lambda one, other: one.unionByName(other, True), parts, self._deduplicated(acks, now_ms))
+        fate = F.when(end_ms <= until_ms, EXPIRED).otherwise(OPEN)
+        kinds = F.when(_is(ACK), F.array("kind", fate)).when(_is(OPEN), F.array(fate)).otherwise(F.array("kind"))
+        event_ms = F.when(_is(EXPIRED), end_ms).when(_is(DUPLICATE), F.col("arrival_ms")).otherwise(F.col("accepted_ms"))
+        return rows.select(*_ACK_COLUMNS, "accepted_ms", F.explode(kinds).alias("kind")).withColumn("event_ms", event_ms)
+
+    def _deduplicated(self, acks: DataFrame, now_ms: int) -> DataFrame:
+        """Acks outside any earlier window, with ``kind`` and ``accepted_ms``."""
+        if self._on_wall_clock:
+            firsts = acks.groupBy("req_id").agg(F.min(F.struct("arrival_ms", *POSITION)).alias("first"))
+            return _as(ACK, firsts.select("req_id", "first.*", F.lit(now_ms).alias("accepted_ms")))
+        if self._with_duplicates:
+            kind = F.when(F.col("is_accepted"), ACK).otherwise(DUPLICATE)
+            return label_acks(acks, self._windowing.window_ms).withColumn("kind", kind)
+        return _as(ACK, accepted_acks(acks, self._windowing.window_ms).withColumn("arrival_ms", F.col("accepted_ms")))
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch at every trigger, so that windows expire while the topic is silent."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.where("value < 0").select(F.col("value").alias("arrival_ms")), True)
+
+
+def _is(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
+
+
+def _as(kind: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("kind", F.lit(kind))

@@ -1,30 +1,31 @@
-"""Updates in place, against databases that are embedded in the test's own process."""
+"""Updates in place, against embedded databases."""
+
+import sqlite3
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from ackledger.jobs.backfill import Backfill
+from ackledger.plans.reconciliation import ack_reconcile_database
 from ackledger.schemas import MACHINES, RAW_ACKS, SYNC_LOG
+from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.topic import Topic
-from ackledger.storage.database import Database, DatabaseTable, embedded_database
+from ackledger.storage.database import Database, DatabaseTable
 from ackledger.storage.targets import Location, Targets
 from ackledger.streaming.reconcile import Reconciler
 from ackledger.streaming.runtime import StreamRun
-from tests.support import frame, log_row, record, tuples, write_table
+from tests.support import assert_same_rows, frame, log_row, record, stated, tuples, write_table
 
 LOG = [log_row("a", kind=4, value=1), log_row("a "), log_row("A"), log_row("b"), log_row(None)]
 ACKS = [record(0, 0, "a"), record(1, 1, "b"), record(2, 2, "x" * 40_000)]
 
 
-@pytest.fixture(scope="module")
-def databases(spark):
-    return embedded_database(spark), embedded_database(spark)
-
-
 @pytest.fixture
-def locations(databases, request):
-    return [Location(database=database, table=request.node.name) for database in databases]
+def locations(tmp_path):
+    """With one connection each, so that a small update is one transaction."""
+    databases = [Database(f"sqlite://{tmp_path}/{name}.db", max_connections=1) for name in ("log", "machines")]
+    return [Location(database=database, table="target") for database in databases]
 
 
 @pytest.fixture
@@ -37,23 +38,23 @@ def state(targets: Targets) -> tuple[set, int]:
     return {sync_id for (sync_id,) in tuples(acknowledged)}, targets.machines.read().first().is_lock
 
 
-def test_failed_writes_roll_back_and_a_rerun_completes(spark, targets, locations, tmp_path):
+def test_failed_writes_roll_back_and_a_rerun_completes(spark, targets, tmp_path):
     def apply():
         Backfill(spark, str(tmp_path)).apply_in_place(frame(spark, ACKS, RAW_ACKS), targets)
 
-    alter = f"ALTER TABLE {locations[0].table}"
-    targets.log.execute(f"""{alter} ADD CONSTRAINT refuse CHECK ("status" = 0 OR "sync_id" <> 'b')""")
-    targets.machines.execute(f'{alter} ADD CONSTRAINT refuse CHECK ("is_lock" = 0)')
-    with pytest.raises(Py4JJavaError):
+    refuse = "CREATE TRIGGER refuse BEFORE UPDATE ON target WHEN {} BEGIN SELECT RAISE(FAIL, 'refused'); END"
+    targets.log.execute(refuse.format("new.sync_id = 'b'"))
+    targets.machines.execute(refuse.format("new.is_lock = 1"))
+    with pytest.raises(PythonException, match="refused"):
         apply()
     assert state(targets) == (set(), 0)
 
-    targets.log.execute(f"{alter} DROP CONSTRAINT refuse")
-    with pytest.raises(Py4JJavaError):
+    targets.log.execute("DROP TRIGGER refuse")
+    with pytest.raises(PythonException, match="refused"):
         apply()
     assert state(targets) == ({"a", "b"}, 0)
 
-    targets.machines.execute(f"{alter} DROP CONSTRAINT refuse")
+    targets.machines.execute("DROP TRIGGER refuse")
     apply()
     assert state(targets) == ({"a", "b"}, 1)
     assert {row[:6] for row in tuples(targets.log.read())} == {row[:6] for row in LOG}
@@ -66,22 +67,45 @@ def test_the_stream_looks_requests_up_inside_the_database(spark, targets, locati
     assert state(targets) == ({"a", "b"}, 1)
 
 
+def test_ids_match_exactly_and_the_job_can_only_select_and_update(spark, locations):
+    log = Targets(spark, *locations).log
+    log.execute("CREATE TABLE target (Sync_Id TEXT COLLATE NOCASE, Status INTEGER)")
+    log.execute("INSERT INTO target VALUES ('a', 0), ('A', 0)")
+    log.update(frame(spark, [("a", 1)], "sync_id string, status int"))
+    with locations[0].database.connection() as connection:
+        assert connection.execute("SELECT * FROM target").fetchall() == [("a", 1), ("A", 0)]
+        for statement in ("CREATE TEMP TABLE work (x)", "DELETE FROM target", "INSERT INTO target VALUES ('b', 0)"):
+            with pytest.raises(sqlite3.DatabaseError, match="not authorized"):
+                connection.execute(statement)
+
+
+def test_the_query_can_be_run_again_on_named_databases_after_a_failed_write(spark, awkward_dir, tmp_path, monkeypatch):
+    def update_only_the_log(targets, log_changes, _):
+        targets.log.update(log_changes)
+        raise OSError("machines are unreachable")
+
+    urls = {f"spark.ackledger.{name}.url": f"sqlite://{tmp_path}/{name}.db" for name in ("sync_log", "machines")}
+    with session_settings(spark, urls):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
+            patch.setattr(Targets, "apply", update_only_the_log)
+            ack_reconcile_database(spark, awkward_dir)
+        assert_same_rows(ack_reconcile_database(spark, awkward_dir), stated("ack_reconcile_backfill", awkward_dir))
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
         (
-            "jdbc:postgresql://localhost/db",
-            'UPDATE dw.log t SET "Duration" = CAST(w."duration" AS interval)'
-            ' FROM work w WHERE t."sync_id" = w."sync_id"',
+            "postgresql://localhost/db",
+            'UPDATE dw.log SET "Duration" = %s WHERE "sync_id" = %s AND CAST("sync_id" AS TEXT) = CAST(%s AS TEXT)',
         ),
         (
             "jdbc:mysql://localhost/db",
-            "UPDATE dw.log t JOIN work w ON t.`sync_id` = w.`sync_id`"
-            " AND CAST(t.`sync_id` AS BINARY) = CAST(w.`sync_id` AS BINARY) SET t.`Duration` = w.`duration`",
+            "UPDATE dw.log SET `Duration` = %s WHERE `sync_id` = %s AND CAST(`sync_id` AS BINARY) = CAST(%s AS BINARY)",
         ),
     ],
 )
 def test_statements_for_database_servers(spark, url, expected):
     table = DatabaseTable(spark, Database(url), "dw.log", SYNC_LOG, "sync_id", "cdt")
-    table.columns = {"sync_id": ("sync_id", "text"), "duration": ("Duration", "interval")}
-    assert table.update_statement("work", ["duration"]) == expected
+    table.columns = {"sync_id": "sync_id", "duration": "Duration"}
+    assert table.update_statement(["duration"]) == expected

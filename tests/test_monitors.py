@@ -6,9 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ackledger.plans import catalog
 from ackledger.schemas import SYNC_LOG
-from ackledger.sources import replay
 from ackledger.sources.topic import stream_parquet
 from ackledger.streaming.archive import TopicArchive
 from ackledger.streaming.classify import AckClassifier
@@ -55,7 +53,7 @@ def test_the_archive_holds_each_record_once(feed, halves):
 def test_a_restart_inside_a_window_does_not_accept_its_id_again(feed):
     job = AckClassifier(feed.stream(), feed.run)
     feed.send(job, record(0, 0, "a"), then_crash=True)
-    query = feed.send(job, record(0, 0, "a"), record(1, 119, "a"), record(2, 120, "a"), record(3, 240, None))
+    feed.send(job, record(0, 0, "a"), record(1, 119, "a"), record(2, 120, "a"), record(3, 240, None))
     assert sorted(tuples(job.table.read().select("event_ts", "kind", "accepted_ts", "msg_offset"))) == [
         (at(0), "ack", at(0), 0),
         (at(0), "duplicate", at(0), 0),
@@ -64,7 +62,7 @@ def test_a_restart_inside_a_window_does_not_accept_its_id_again(feed):
         (at(120), "expired", at(0), 0),
         (at(240), "expired", at(120), 2),
     ]
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
+    assert job.windows.waiting.latest().where("req_id IS NOT NULL").isEmpty()
 
 
 def test_requests_keep_waiting_across_a_restart_while_their_stream_runs_ahead(spark, feed, tmp_path):
@@ -80,9 +78,15 @@ def test_requests_keep_waiting_across_a_restart_while_their_stream_runs_ahead(sp
     ]
 
 
-@pytest.mark.parametrize(
-    "name", ["ack_reconcile_stream", "ack_dedup_stream", "ack_bursts_stream", "request_timeout_stream"]
-)
-def test_replays_in_several_micro_batches(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(replay, "BATCH_ROWS_PER_CORE", 130)
-    assert_same_rows(catalog()[name](spark, awkward_dir), stated(name, awkward_dir))
+def test_silence_alerts_are_revised_only_for_devices_that_are_seen_or_fall_due(spark, feed):
+    def revised_by(*records: tuple) -> set[str]:
+        feed.send(job, *records)
+        newest = max(Path(feed.run.path("silence_alerts"), "changes").glob("version=*"))
+        return {device for (device,) in tuples(spark.read.parquet(str(newest)).select("source_id"))}
+
+    job = SilenceMonitor(feed.stream(), feed.run, silence_ms=100_000)
+    seen = [(0, "late"), (150, "late"), (0, "gone"), (140, "due")]
+    feed.send(job, *[record(offset, time, "a", source_id=device) for offset, (time, device) in enumerate(seen)])
+    assert revised_by(record(4, 75, "a", source_id="late")) == {"late"}
+    assert revised_by(record(5, 240, None)) == {"due"}
+    assert sorted(tuples(job.table.read())) == [("due", at(140), at(240), None), ("gone", at(0), at(100), None)]

@@ -48,9 +48,3 @@ def test_range_and_calendar_reports_use_no_product_and_no_global_window(plan_of,
     plan = plan_of(name).split("===== Subqueries")[0]
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
     assert "SinglePartition" not in plan
-
-
-def test_a_streaming_query_refuses_the_folder_of_an_earlier_run(spark, awkward_dir, tmp_path):
-    (tmp_path / "checkpoint").mkdir()
-    with pytest.raises(FileExistsError):
-        catalog()["ack_dedup_stream"](spark, awkward_dir, str(tmp_path))

@@ -2,6 +2,8 @@
 
 import time
 from dataclasses import replace
+from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -79,6 +81,22 @@ def test_acks_are_held_back_for_late_records_and_later_ones_still_count(reconcil
     ]
 
 
+def test_an_older_lock_in_a_later_batch_does_not_win(reconciler, feed):
+    job = reconciler([log_row("lock", kind=4, value=1), log_row("unlock", kind=4, value=0)])
+    feed.send(job, record(0, 1_000, "unlock"))
+    feed.send(job, record(1, 0, "lock"))
+    assert (acknowledged(job), flag(job)) == ({"lock", "unlock"}, 0)
+
+
+@pytest.mark.parametrize("batch_size", [1, 2])
+def test_the_partition_does_not_pick_the_lock_under_the_wall_clock(reconciler, feed, batch_size):
+    log = [log_row("lock", kind=4, value=1), log_row("unlock", kind=4, value=0)]
+    job = reconciler(log, windows=Windowing(clock=WALL_CLOCK))
+    for records in batched([record(0, 0, "lock", partition=1), record(0, 1_000, "unlock")], batch_size):
+        feed.send(job, *records)
+    assert flag(job) == 0
+
+
 def test_resuming_skips_what_the_group_has_read(reconciler, feed, tmp_path):
     positions = [("main", 0, 9), ("main", 0, 1), ("main", 1, 5), ("other", 2, 1)]
     commits = [(number, *position, at(0)) for number, position in enumerate(positions)]
@@ -96,7 +114,7 @@ def test_wall_clock_windows_expire_without_further_records(reconciler, feed):
     try:
         deadline = time.monotonic() + 180
         while time.monotonic() < deadline and not query.awaitTermination(0.5):
-            if query.lastProgress and query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0:
+            if len(list(Path(endless.path("outcomes")).glob("batch_id=*"))) == 2:
                 break
     finally:
         query.stop()

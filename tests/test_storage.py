@@ -5,9 +5,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ackledger.operators.skew import SMALL_INPUT_BYTES_SETTING
+from ackledger.schemas import SYNC_LOG
+from ackledger.session import session_settings
 from ackledger.storage.scratch import scratch_folder, scratch_root, scratch_scope
 from ackledger.storage.tables import BatchLog, KeyedTable, SnapshotTable
-from tests.support import frame, tuples
+from ackledger.storage.targets import stored_log
+from tests.support import frame, log_row, tuples
 
 PAIRS = "key string, value long"
 
@@ -31,6 +35,27 @@ def test_the_newest_change_wins_before_and_after_compaction(spark, tmp_path):
     assert sorted(tuples(spark.read.parquet(table.snapshot_path()))) == [("a", None), ("b", 4), ("c", 2)]
 
 
+def test_changes_spare_later_inserts_and_a_labelled_insert_happens_once(spark, tmp_path):
+    def acknowledge(sync_id: str) -> None:
+        log.update(frame(spark, [(sync_id, 1, "00:00:05")], "sync_id string, status int, duration string"))
+
+    log = stored_log(spark, str(tmp_path)).replace(frame(spark, [log_row("a")], SYNC_LOG))
+    acknowledge("a")
+    for _ in range(2):
+        log.insert(frame(spark, [log_row("a"), log_row("b")], SYNC_LOG), label="first")
+    acknowledge("b")
+    assert sorted(tuples(log.read().select("sync_id", "status"))) == [("a", 0), ("a", 1), ("b", 1)]
+
+
+def test_a_few_keys_are_pushed_down_to_a_large_snapshot(spark, tmp_path, capsys):
+    with session_settings(spark, {SMALL_INPUT_BYTES_SETTING: "5000"}):
+        table = KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(50_000))
+        found = table.rows_for(spark.range(7, 9), [])
+    found.explain("formatted")
+    assert "EqualTo(id,7)" in capsys.readouterr().out
+    assert sorted(tuples(found)) == [(7,), (8,)]
+
+
 def test_a_writer_clears_away_only_its_own_old_versions(spark, tmp_path):
     SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
     table = SnapshotTable(spark, str(tmp_path))
