@@ -12,6 +12,8 @@ from ackledger import schemas
 from ackledger.jobs.backfill import Backfill
 from ackledger.jobs.normalize_times import normalize_times
 from ackledger.jobs.repair import repair_quarantine
+from ackledger.jobs.retention import KEEP_DAYS, LogRetention
+from ackledger.jobs.validate_log import validate_log
 from ackledger.plans import catalog
 from ackledger.session import build_session
 from ackledger.settings import JobSettings, load_settings
@@ -49,13 +51,13 @@ def stream(arguments: argparse.Namespace) -> None:
 
 def replay(arguments: argparse.Namespace) -> None:
     """Run the main job over everything that the source retains, in time order, until all windows have expired."""
-    run = replace(arguments.settings.run.beside("replay"), until_caught_up=False, trigger_seconds=0)
+    run = arguments.settings.run.beside("replay")
     windows = replace(arguments.settings.windows, clock=ARRIVAL_CLOCK, lateness_ms=0)
     Reconciler(_session(), replace(arguments.settings, run=run, windows=windows)).replay()
 
 
 def load(arguments: argparse.Namespace) -> None:
-    """Create the log and the machines that a settings file names from Parquet tables."""
+    """Create the log and the machines that a settings file names from Parquet tables, unless they exist."""
     spark = _session()
     log = read_checked(spark, arguments.log, schemas.SYNC_LOG)
     machines = read_checked(spark, arguments.machines, schemas.LOCK_FLAGS)
@@ -102,6 +104,20 @@ def backfill(arguments: argparse.Namespace) -> None:
         print(f"{name}: {job.table(name).snapshot_path()}")
 
 
+def check_log(arguments: argparse.Namespace) -> None:
+    """Split the request log into sound rows and a quarantine, and count the rows per fault."""
+    tables = validate_log(_session(), arguments.log, arguments.machines, arguments.output, arguments.lock_type)
+    for name, table in tables._asdict().items():
+        print(f"{name}: {table.snapshot_path()}")
+
+
+def retire(arguments: argparse.Namespace) -> None:
+    """Move acknowledged requests that have gone quiet from the log into a dated history."""
+    job = LogRetention(_session(), arguments.output)
+    job.run(arguments.acks, arguments.log, arguments.keep_days)
+    print(f"live: {job.live.snapshot_path()}")
+
+
 def normalize(arguments: argparse.Namespace) -> None:
     """Turn device clock readings into a dated UTC table and a table of rejects."""
     tables = normalize_times(_session(), arguments.readings, arguments.output)
@@ -144,23 +160,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ackledger", description="Reconcile device acks with their sync requests.")
     commands = parser.add_subparsers(required=True, metavar="command")
     options = {}
-    for command in (stream, replay, load, catch_up, compact, repair, monitor, backfill, normalize, query, queries):
+    with_settings = (stream, replay, load, catch_up, compact, repair, monitor)
+    for command in (*with_settings, backfill, check_log, retire, normalize, query, queries):
         name = command.__name__.replace("_", "-")
         options[command] = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options[command].set_defaults(command=command)
 
     options[monitor].add_argument("kind", choices=MONITORS)
-    for command in (stream, replay, load, catch_up, compact, repair, monitor):
+    for command in with_settings:
         options[command].add_argument("settings", type=_settings_file, help="the job's TOML file")
-    options[backfill].add_argument("--acks", required=True, help="Parquet table of raw records")
-    for command in (load, backfill):
+    for command in (backfill, retire):
+        options[command].add_argument("--acks", required=True, help="Parquet table of raw records")
+    for command in (load, backfill, check_log, retire):
         options[command].add_argument("--log", required=True, help="Parquet table of the request log")
+    for command in (load, backfill, check_log):
         options[command].add_argument("--machines", required=True, help="Parquet table of the machines")
     options[normalize].add_argument("--readings", required=True, help="Parquet table of clock readings")
-    for command in (backfill, normalize, query):
+    for command in (backfill, check_log, retire, normalize, query):
         options[command].add_argument("--output", required=command is not query, help="folder to write to")
+    for command in (backfill, check_log):
+        options[command].add_argument("--lock-type", type=int, default=schemas.LOCK_TYPE)
     options[backfill].add_argument("--window-ms", type=int, default=schemas.WINDOW_MS)
-    options[backfill].add_argument("--lock-type", type=int, default=schemas.LOCK_TYPE)
+    options[retire].add_argument("--keep-days", type=int, default=KEEP_DAYS)
     options[query].add_argument("name", nargs="?", default=DEFAULT_QUERY, choices=catalog(), metavar="name")
     options[query].add_argument("--data", required=True, help="folder with one <table>.parquet per input")
     return parser

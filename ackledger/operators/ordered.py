@@ -79,6 +79,16 @@ def first_after(value: Column) -> Scan:
     return Scan(value, _BEFORE, _last_filled, F.coalesce, F.min_by, backward=True)
 
 
+def max_before(value: Column) -> Scan:
+    """The greatest value before the row."""
+    return Scan(value, _BEFORE, F.max, F.greatest)
+
+
+def min_after(value: Column) -> Scan:
+    """The least value after the row."""
+    return Scan(value, _BEFORE, F.min, F.least, backward=True)
+
+
 def group_sum(value: Column) -> Scan:
     """The sum over the whole group."""
     return Scan(value, _WHOLE, F.sum, lambda own, whole: F.coalesce(whole, own))

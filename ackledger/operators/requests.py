@@ -32,6 +32,11 @@ def one_request_per_id(log: DataFrame) -> DataFrame:
     The request is the id's first row by creation time, end time, machine, type and value, with nulls
     last. ``log_rows`` counts the id's rows.
     """
+    return zero_filled(first_log_rows(log))
+
+
+def first_log_rows(log: DataFrame) -> DataFrame:
+    """The rows that `one_request_per_id` picks, with their nulls as stored."""
     nulls_last = [part for name in _PRECEDENCE for part in (F.isnull(name).alias(f"no_{name}"), name)]
     firsts = (
         log.where(F.col("sync_id").isNotNull())
@@ -39,7 +44,7 @@ def one_request_per_id(log: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*nulls_last)).alias("first"), F.count("*").alias("log_rows"))
     )
     columns = [f"first.{name}" for name in REQUEST_COLUMNS]
-    return zero_filled(firsts.select("sync_id", *columns, "log_rows"))
+    return firsts.select("sync_id", *columns, "log_rows")
 
 
 def with_request(accepted: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:

@@ -21,16 +21,18 @@ from ackledger.plans import (
     requests,
     streams,
     topic,
+    upkeep,
 )
 
-_MODULES = (acks, reconciliation, streams, requests, locks, devices, topic, audits, clocks, estimates, predictions)
+_JOBS = (acks, reconciliation, streams, upkeep)
+_ANALYSES = (requests, locks, devices, topic, audits, clocks, estimates, predictions)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """All named queries."""
     return {
         name: query
-        for module in _MODULES
+        for module in (*_JOBS, *_ANALYSES)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ackledger.operators.decode import validate
 from ackledger.plans.common import Inputs
-from ackledger.reports import topic
+from ackledger.reports import commits, topic
 
 
 def ack_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,12 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.consumer_lag(data.raw_acks, data.committed_offsets)
 
 
+def record_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how long records waited for each reader group's commit, and how many a rewind exposed again."""
+    data = Inputs(spark, data_dir)
+    return commits.commit_delays(data.raw_acks, data.committed_offsets)
+
+
 def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far records lag behind those before them in their partition, to decide how long a stream must wait."""
     return topic.lateness_profile(Inputs(spark, data_dir).raw_acks)
