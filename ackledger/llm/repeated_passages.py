@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ackledger.llm.arrays import count_up, flat_bytes, flat_lists, slices_of, starts_run
+from ackledger.llm.arrays import count_up, flat_bytes, flat_lists, place_in_run, slices_of, starts_run
 from ackledger.llm.columns import digest, spare_name, text_or_empty
 from ackledger.llm.staging import stage_outcome
 from ackledger.llm.suffix_array import permuted_lcp, suffix_array
 from ackledger.operators.skew import fits_broadcast
+from ackledger.operators.spells import merge_spans
 from ackledger.storage.scratch import stage
 
 SHARD_BYTES = 1024 * 1024
@@ -65,7 +66,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes:
 def _repeated_ranges(pieces: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int) -> DataFrame:
     """The ``start`` and ``end`` of repeated ranges in each ``piece``, whose ``data`` occurs ``copies`` times per row."""
     anchor_size, *longer_sizes = anchor_sizes
-    cuts = stage(_cuts(pieces, window, anchor_size))
+    all_cuts = stage(_cuts(pieces, window, anchor_size))
+    cuts, absorbed = all_cuts.where("copies > 0"), all_cuts.where("copies = 0")
     repeated = stage(cuts.groupBy("anchor").agg(F.sum("seen").alias("seen")).where("seen > 1").select("anchor"))
     occurrences = stage(_read_segments(pieces, cuts.join(repeated, "anchor", "left_semi")))
     distinct = occurrences.groupBy("anchor", "data").agg(F.sum("copies").alias("copies"))
@@ -76,26 +78,47 @@ def _repeated_ranges(pieces: DataFrame, window: int, anchor_sizes: Sequence[int]
     shards = 1 + (segments.agg(F.sum("size")).first()[0] or 0) // shard_bytes
     if longer_sizes and not crowded.isEmpty():
         finer = _repeated_ranges(stage(segments.join(crowded, "anchor")), window, longer_sizes, shard_bytes)
-        found = _search_shards(segments.join(crowded, "anchor", "left_anti"), window, shards).unionByName(finer)
+        merged = merge_spans(finer.toDF("piece", "first", "last").withColumn("sightings", F.lit(1)), "piece", gap=1)
+        found = _search_shards(segments.join(crowded, "anchor", "left_anti"), window, shards)
+        found = found.union(merged.drop("sightings"))
     else:
         found = _search_shards(segments, window, shards)
     placed = occurrences.join(stage(found).withColumnRenamed("piece", "segment"), "segment")
-    return placed.select("piece", *[(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")])
+    ranges = placed.select("piece", *[(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")])
+    return ranges.union(absorbed.select("piece", "offset", F.col("offset") + F.col("size")))
 
 
 def _cuts(pieces: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """Each segment's ``piece``, ``offset``, ``size`` and ``anchor``. ``seen`` is 1 only if it cannot repeat alone."""
+    """Each segment's ``piece``, ``offset``, ``size`` and ``anchor``. ``seen`` is 1 only if it cannot repeat alone.
+
+    Equal segments that a task holds together are combined: the first takes the ``copies`` of all, and the rest have 0.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices_of(whole["data"], _SLICE_BYTES)):
             row, offset, windows, anchor = _segments(*flat_bytes(batch["data"]), window, anchor_size)
-            runs = zip(batch["data"].to_numpy(zero_copy_only=False)[row], offset.tolist(), windows.tolist())
-            seen = batch["copies"].to_numpy()[row] + [_may_overlap_itself(*run, window) for run in runs]
-            columns = [batch["piece"].take(row), offset, windows + window - 1, anchor.view(np.int64), seen]
-            yield pa.record_batch(columns, ["piece", "offset", "size", "anchor", "seen"])
+            texts, size = batch["data"].to_numpy(zero_copy_only=False)[row], windows + window - 1
+            first = _first_equal(texts, offset, size, anchor)
+            copies = np.bincount(first, batch["copies"].to_numpy()[row], len(row)).astype(np.int64)
+            runs = zip(texts, offset.tolist(), windows.tolist())
+            seen = copies + [_may_overlap_itself(*run, window) for run in runs]
+            columns = [batch["piece"].take(row), offset, size, anchor.view(np.int64), copies, seen]
+            yield pa.record_batch(columns, ["piece", "offset", "size", "anchor", "copies", "seen"])
 
     long_enough = pieces.select("piece", "data", "copies").where(F.octet_length("data") >= window)
-    return long_enough.mapInArrow(cut, "piece binary, offset long, size long, anchor long, seen long")
+    return long_enough.mapInArrow(cut, "piece binary, offset long, size long, anchor long, copies long, seen long")
+
+
+def _first_equal(texts: np.ndarray, offset: np.ndarray, size: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """For each segment, the first one of its anchor and size if their bytes are equal, or else itself."""
+    order, numbers = np.lexsort((size, anchor)), np.arange(len(size))
+    first = np.empty_like(numbers)
+    first[order] = order[numbers - np.minimum(place_in_run(anchor[order]), place_in_run(size[order]))]
+    for own in np.flatnonzero(first != numbers):
+        other = first[own]
+        if not texts[own].startswith(texts[other][offset[other] : offset[other] + size[other]], offset[own]):
+            first[own] = own
+    return first
 
 
 def _may_overlap_itself(text: bytes, offset: int, windows: int, window: int) -> bool:
@@ -146,14 +169,14 @@ def _read_segments(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices_of(whole["data"], SHARD_BYTES)):
             row, found = batch["cuts"].value_parent_indices(), batch["cuts"].flatten()
-            anchor, offset, size = (found.field(name) for name in ("anchor", "offset", "size"))
+            offset, size, anchor, copies = found.flatten()
             texts = batch["data"].to_numpy(zero_copy_only=False)[row.to_numpy()]
             data = [text[at : at + n] for text, at, n in zip(texts, offset.to_numpy(), size.to_numpy())]
-            columns = [batch["piece"].take(row), batch["copies"].take(row), anchor, offset, pa.array(data, pa.binary())]
+            columns = [batch["piece"].take(row), copies, anchor, offset, pa.array(data, pa.binary())]
             yield pa.record_batch(columns, ["piece", "copies", "anchor", "offset", "data"])
 
-    wanted = cuts.groupBy("piece").agg(F.collect_set(F.struct("anchor", "offset", "size")).alias("cuts"))
-    joined = pieces.join(stage(wanted), "piece").select("piece", "copies", "data", F.sort_array("cuts").alias("cuts"))
+    wanted = cuts.groupBy("piece").agg(F.collect_set(F.struct("offset", "size", "anchor", "copies")).alias("cuts"))
+    joined = pieces.join(stage(wanted), "piece").select("piece", "data", F.sort_array("cuts").alias("cuts"))
     segments = joined.mapInArrow(read, "piece binary, copies long, anchor long, offset long, data binary")
     return segments.withColumn("segment", digest("data"))
 
