@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,25 +183,34 @@ def _read_segments(pieces: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _search_shards(segments: DataFrame, window: int, shards: int) -> DataFrame:
-    """Sort each shard's suffixes. Neighbours with a window in common are occurrences of one string."""
+    """The repeated ranges of each segment. An anchor whose segments all have copies leaves nothing to sort."""
 
     def search(shard: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(shard["data"])
-        order = suffix_array(data)
-        string = np.empty(len(data), np.int64)
-        string[order] = np.cumsum((permuted_lcp(data, order) < window)[order])
-        row = np.repeat(np.arange(len(shard)), np.diff(bounds))
-        fits = np.arange(len(data)) + window <= bounds[1:][row]
-        repeated = fits & (np.bincount(string, shard["copies"].to_numpy()[row] * fits) > 1)[string]
-        firsts, pasts = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-        origin = bounds[row[firsts]]
-        edges = {"start": firsts - origin, "end": pasts - 1 + window - origin}
-        return pa.table({"piece": shard["piece"].take(row[firsts]), **edges})
-
-    sharded = segments.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "piece", "data", "copies")
+        undecided = pc.field("anchor").isin(shard.filter(pc.field("copies") == 1)["anchor"].combine_chunks())
+        whole, rest = shard.filter(~undecided), shard.filter(undecided)
+        ends = pc.binary_length(whole["data"]).cast(pa.int64())
+        ranges = pa.table({"piece": whole["piece"], "start": np.zeros(len(whole), np.int64), "end": ends})
+        return pa.concat_tables([ranges, _ranges_by_suffix_array(rest, window)]) if len(rest) else ranges
+
+    sharded = segments.drop("size").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     return sharded.groupBy("shard").applyInArrow(search, "piece binary, start long, end long")
 
 
+def _ranges_by_suffix_array(shard: pa.Table, window: int) -> pa.Table:
+    """Sort a shard's suffixes. Neighbours with a window in common are occurrences of one string."""
+    data, bounds = flat_bytes(shard["data"])
+    order = suffix_array(data)
+    string = np.empty(len(data), np.int64)
+    string[order] = np.cumsum((permuted_lcp(data, order) < window)[order])
+    row = np.repeat(np.arange(len(shard)), np.diff(bounds))
+    fits = np.arange(len(data)) + window <= bounds[1:][row]
+    repeated = fits & (np.bincount(string, shard["copies"].to_numpy()[row] * fits) > 1)[string]
+    firsts, pasts = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    origin = bounds[row[firsts]]
+    edges = {"start": firsts - origin, "end": pasts - 1 + window - origin}
+    return pa.table({"piece": shard["piece"].take(row[firsts]), **edges})
+
+
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Merge each text's sorted ranges into ``spans``, and join what lies between them as ``kept``."""
     outcomes = []
