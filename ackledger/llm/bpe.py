@@ -56,7 +56,9 @@ class WordTokenizer:
             split = pc.ascii_split_whitespace(spaced)
             chunks = split.flatten().dictionary_encode()
             starts = range(0, len(chunks.dictionary), _CHUNKS_AT_ONCE)
-            known = pa.concat_arrays([self._encode_chunks(chunks.dictionary.slice(at, _CHUNKS_AT_ONCE)) for at in starts])
+            known = pa.concat_arrays(
+                [self._encode_chunks(chunks.dictionary.slice(at, _CHUNKS_AT_ONCE)) for at in starts]
+            )
             by_chunk = known.take(chunks.indices)
             encoded.append(pa.ListArray.from_arrays(by_chunk.offsets.take(split.offsets), by_chunk.values))
         return pa.concat_arrays(encoded)

@@ -134,7 +134,7 @@ _GRAMMAR = reduce(
 
 
 def matched_clauses(text: str, is_abusive: Callable[[str], object]) -> Iterator[tuple[str, Marks]]:
-    """Each insult or threat in a lower-case text: its word, and the marks of `MARK_WEIGHTS` that its clause gives it."""
+    """Each insult or threat in a lower-case text: its word, and the `MARK_WEIGHTS` that its clause gives it."""
     state, open_matches = 0, []
     for token in _TOKEN.findall(text + "."):
         state, marks = _GRAMMAR[state][_CLASS_OF.get(token) or ("abuse" if is_abusive(token) else "word")]

@@ -51,7 +51,9 @@ def permute_index(index: Column, size: Column | int, scramble: RoundFunction) ->
 
         return let(encrypt(index.cast("long")), lambda image: F.when(image >= size, walk(image)).otherwise(image))
 
-    return let(F.ceil(F.sqrt(size)), lambda side: let(quotient(size + side - 1, side), lambda other: on_grid(side, other)))
+    return let(
+        F.ceil(F.sqrt(size)), lambda side: let(quotient(size + side - 1, side), lambda other: on_grid(side, other))
+    )
 
 
 def permute_symbols(symbols: Column, scramble: RoundFunction) -> Column:

@@ -107,7 +107,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bands = pa.StructArray.from_arrays(fields, ["n_shingles", "band", "spare", "blocks"])
         return pa.ListArray.from_arrays(ends, bands)
 
-    return texts.select("doc_id", "key", F.inline_outer(sketched("text"))).withColumn("sketch", F.xxhash64("key", "band"))
+    return texts.select(
+        "doc_id", "key", F.inline_outer(sketched("text"))
+    ).withColumn("sketch", F.xxhash64("key", "band"))
 
 
 def _shared_blocks(sketches: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def text_measures(text: Column) -> Column:
 
 
 def normalised_line(line: Column) -> Column:
-    """Lower case without white space. In a line with letters all numbers read as 0, so that dates and counters match."""
+    """Lower case without white space. In a line with letters all numbers read as 0, so dates and counters match."""
     bare = F.replace(F.lower(line), F.lit(" "))
     with_numbers_folded = F.when(line.rlike(r"\p{L}"), F.regexp_replace(bare, "[0-9]+", "0")).otherwise(bare)
     return F.regexp_replace(with_numbers_folded, r"[\x09-\x0D]", "")
@@ -102,7 +102,9 @@ def _words_in_repeats(found: Column) -> Column:
 
     def with_equal_neighbour(entries: Column, key) -> Column:
         def of_sorted(ranked: Column) -> Column:
-            return F.filter(ranked, lambda own, at: key(own).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1))))
+            return F.filter(
+                ranked, lambda own, at: key(own).isin(key(F.get(ranked, at - 1)), key(F.get(ranked, at + 1)))
+            )
 
         return let(F.sort_array(entries), of_sorted)
 

@@ -38,7 +38,9 @@ class Codebooks:
         """
         halves = np.split(query, [self.first.shape[1]])
         rows, columns = (
-            sorted(zip((-(book @ half)).tolist(), range(len(book)))) for book, half in zip((self.first, self.second), halves)
+            sorted(
+                zip((-(book @ half)).tolist(), range(len(book)))
+            ) for book, half in zip((self.first, self.second), halves)
         )
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:

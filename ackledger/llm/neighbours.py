@@ -85,7 +85,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFr
     def scan_tile(asked: pa.Table, tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_best_in_tile(asked, tile, k)))
 
-    return _ranked(probes.groupBy("tile", "block").cogroup(entries.groupBy("tile", "block")).applyInArrow(scan_tile, _FOUND), k).select("query_id", "rank", "vec_id", "score")
+    found = probes.groupBy("tile", "block").cogroup(entries.groupBy("tile", "block")).applyInArrow(scan_tile, _FOUND)
+    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def budget_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.96, trials: int = 256) -> int:

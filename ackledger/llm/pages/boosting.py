@@ -58,7 +58,9 @@ def fit_trees(
 def _gains(cells: np.ndarray, leaves: int, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """The loss that each threshold of one feature saves, up to a constant, if it splits all leaves."""
     slopes, curvatures = (
-        np.bincount(cells, values, leaves * _BINS).reshape(leaves, _BINS).cumsum(axis=1) for values in (slope, curvature)
+        np.bincount(
+            cells, values, leaves * _BINS
+        ).reshape(leaves, _BINS).cumsum(axis=1) for values in (slope, curvature)
     )
     above = (slopes[:, -1:] - slopes) ** 2 / (curvatures[:, -1:] - curvatures + _LEAF_PENALTY)
     return (slopes**2 / (curvatures + _LEAF_PENALTY) + above).sum(axis=0)

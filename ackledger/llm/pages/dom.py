@@ -196,7 +196,9 @@ def _attribute_traits(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(value):
                 traits |= _WORD_BITS.get(word.lower(), 0)
-        elif name == "hidden" or (name, value) == ("aria-hidden", "true") or name == "style" and _INVISIBLE.search(value):
+        elif name == "hidden" or (name, value) == (
+            "aria-hidden", "true"
+        ) or name == "style" and _INVISIBLE.search(value):
             traits |= BIT["hidden"]
         elif name == "data-main":
             traits |= BIT["marked main" if value == "yes" else "marked other"]

@@ -64,8 +64,8 @@ def fit_extractor(pages: DataFrame, trees: int = 150, max_nodes: int = 400_000)
 def choose_nodes(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     """The likeliest labelling in which no node holds main text unless all its ancestors do.
 
-    From the leaves up, a node is worth its own log-odds plus those of the children worth keeping. From the root down, it
-    is kept if it is worth keeping and its parent is kept.
+    From the leaves up, a node is worth its own log-odds plus those of the children worth keeping. From the root down,
+    it is kept if it is worth keeping and its parent is kept.
     """
     worth = np.where(_holds_text(forest), log_odds, -np.inf)
     by_depth = np.argsort(-forest.depth)

@@ -153,7 +153,9 @@ class _Site(random.Random):
             author = self.maybe(0.7, self.choice([f"<b>{self.words(1)}</b>", f"<div>{self.link(1)}</div>"]))
             text = self.paragraphs(2)
             inner = author + (self.part("div", "content word", text) if style == "nested" else text)
-            return self.part(tag, "comment word", inner) if style != "plain" else self.choice([inner, f"<{tag}>{inner}</{tag}>"])
+            return self.part(tag, "comment word", inner) if style != "plain" else self.choice(
+                [inner, f"<{tag}>{inner}</{tag}>"]
+            )
 
         inner = self.maybe(0.6, f"<h3>{self.words(2)}</h3>") + self.several(7, comment) + self.maybe(0.3, self.form())
         return self.part("section", "comment word", inner, mark)

@@ -111,7 +111,9 @@ def compile_merges(symbols: int, merges: Sequence[tuple[int, int]]) -> TokenAuto
     return TokenAutomaton(symbols, np.array(column), missing_arcs, lengths, *_label_trie(labels, symbols, tokens))
 
 
-def _label_trie(labels: dict[int, tuple[int, ...]], symbols: int, tokens: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+def _label_trie(
+    labels: dict[int, tuple[int, ...]], symbols: int, tokens: int
+) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     """The trie's edges, the token at each node, and for each token the longest other label that it ends in."""
     children, token_at, next_shorter = {}, {}, np.full(tokens, _NO_TOKEN)
     for token in sorted(labels, key=lambda one: len(labels[one])):

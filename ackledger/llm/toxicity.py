@@ -67,7 +67,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), toxic_fr
     return docs.where(_toxicity(model) < toxic_from)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000
+) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     At most ``max_examples`` ids, picked by hash, and ``max_terms`` new terms take part. With a hundred matches per

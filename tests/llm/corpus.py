@@ -48,7 +48,7 @@ ODD_ROWS = [
     row(-3, " \n\t\x0b"),
     *[row(-4, prose(90_004, 90))] * 2,
     row(-5, prose(90_005, 60)),
-    row(-5, "É é \U0001f512\x00 ß"),
+    row(-5, "É\u00a0é \U0001f512\x00 ß"),
     row(2**62, prose(90_006, 60_000)),
 ]
 

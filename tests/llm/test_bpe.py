@@ -17,7 +17,9 @@ from ackledger.llm.token_automaton import compile_merges
 from tests.llm.corpus import ODD_ROWS, documents, numbered, own_columns
 from tests.support import bag, tuples
 
-FRAGMENTS = ["<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", " ", "\x1c", "\x85", " ", "é", "İ", "ΟΣ", "12", "the"]
+FRAGMENTS = [
+    "<|endoftext|>", "<|STARTOFTEXT|>", "'s", "'LL", " ", "\x1c", "\x85", "\u00a0", "e\u0301", "İ", "ΟΣ", "12", "the"
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,9 @@ def test_any_text_is_encoded_as_the_library_does(library, texts):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=14), st.lists(st.integers(0, 1), min_size=1))
+@given(
+    st.lists(st.tuples(st.integers(0, 99), st.integers(0, 99)), max_size=14), st.lists(st.integers(0, 1), min_size=1)
+)
 def test_the_automaton_equals_merging_in_order(choices, symbols):
     merges = [(left % (2 + number), right % (2 + number)) for number, (left, right) in enumerate(choices)]
     expected = bytes(symbols)

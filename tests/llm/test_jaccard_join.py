@@ -61,7 +61,9 @@ def test_one_document_of_each_group_stays(spark):
 @given(st.integers(1, 700), st.floats(0, 1), st.sampled_from([50, 80, 90, 100]), st.integers(0, 2**32))
 def test_sets_at_the_threshold_share_a_key_that_neither_can_spare(shared, split, percent, seed):
     similarity, differing = Similarity(percent=percent), shared * (100 - percent) // percent
-    hashes, cut = np.random.default_rng(seed).integers(2**64, size=shared + differing, dtype=np.uint64), int(split * differing)
+    hashes, cut = np.random.default_rng(seed).integers(
+        2**64, size=shared + differing, dtype=np.uint64
+    ), int(split * differing)
     sets = np.sort(hashes[: shared + cut]), np.sort(hashes[cut:])
     keys = [
         {key for _, blocks, spare in similarity.banded_blocks(one) for key in sorted(blocks.tolist())[spare:]}

@@ -17,7 +17,7 @@ def measured(text: str | None) -> tuple:
 
 
 def test_measures_equal_plain_counting(spark):
-    chance, pieces = random.Random(2), ["a ", "b ", "A ", "a\n", "b\r\n", "\n", "<é>", "\U0001f512", "\x0c", " "]
+    chance, pieces = random.Random(2), ["a ", "b ", "A ", "a\n", "b\r\n", "\n", "<é>", "\U0001f512", "\x0c", "\u00a0"]
     texts = ["".join(chance.choices(pieces, k=length)) for length in range(120)]
     texts += [prose(seed, 45 + seed, vocabulary=4 + seed % 5) for seed in range(30)] + ["a a a", "a a a a", "a " * 9999]
     rows = numbered(texts) + ODD_ROWS

@@ -55,7 +55,9 @@ def test_a_source_without_weight_gives_nothing(spark):
 
 def test_blocks_are_dealt_exactly_and_hypergeometrically(spark):
     blocks = [(source, block) for source, quota in enumerate([2400, 3600, 7]) for block in range(quota)]
-    dealt = tuples(deal_blocks(frame(spark, blocks, "source_no long, block long"), 200).select("source_no", "block", "shard"))
+    dealt = tuples(
+        deal_blocks(frame(spark, blocks, "source_no long, block long"), 200).select("source_no", "block", "shard")
+    )
     assert sorted(found[:2] for found in dealt) == blocks
     assert Counter(Counter(shard for *_, shard in dealt).values()) == {30: 193, 31: 7}
     of_first = Counter(shard for source, _, shard in dealt if source == 0)

@@ -19,7 +19,9 @@ TABLES = {
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>",
 }
-WITHOUT_PYTHON = [queries.document_quality, queries.pseudonymized_documents, queries.source_mixture, queries.shuffled_shards]
+WITHOUT_PYTHON = [
+    queries.document_quality, queries.pseudonymized_documents, queries.source_mixture, queries.shuffled_shards
+]
 WITH_PYTHON = [
     queries.similar_documents,
     queries.repeated_passage_removal,

@@ -13,7 +13,9 @@ CARD, IBAN = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
 VALUES = [CARD, IBAN, "078-05-1120", "1984-02-29", "(555) 555-0100", "ann.b7@example.org", 'token = "0123abcd4567ef89"']
 INVALID = ["4111 1111 1111 1112", "666-05-1120", "1983-02-29", "300.1.2.3", "version 1.2.3.4.5", "room 101 at 12:30"]
 DAYS = [str(date(2000, 1, 1) + timedelta(number)) for number in range(300)]
-IN_CONTEXT = [f"Pay with {CARD}.\nAgain: {CARD.replace(' ', '')}!", f"{prose(1, 30_000)} {CARD}", "29.02.1984", "192.0.2.1"]
+IN_CONTEXT = [
+    f"Pay with {CARD}.\nAgain: {CARD.replace(' ', '')}!", f"{prose(1, 30_000)} {CARD}", "29.02.1984", "192.0.2.1"
+]
 
 
 def rewritten(spark, rows: list[tuple], key: str) -> dict[str | None, tuple]:

@@ -30,7 +30,9 @@ def by_counting_windows(rows: list[tuple], width: int) -> Counter:
 @pytest.mark.parametrize(("width", "shard_bytes"), [(400, SHARD_BYTES), (40, 300)])
 def test_removal_equals_counting_every_window(spark, width, shard_bytes):
     chance, common, rare, split = random.Random(4), prose(1, 300), prose(2, 300), prose(3, 300)[:width]
-    texts = [f"{prose(10 + at, 30)}{common[at : at + chance.randrange(3 * width)]}é{prose(60 + at, 9)}" for at in range(40)]
+    texts = [
+        f"{prose(10 + at, 30)}{common[at : at + chance.randrange(3 * width)]}é{prose(60 + at, 9)}" for at in range(40)
+    ]
     texts += [f"<{rare[:width]}>", f"[{rare[:width]}]", f"<{rare[1 - width :]}>", f"[{rare[1 - width :]}]"]
     texts += [split, split[: width // 2], split[width // 2 :], f"{prose(4, 90)} and {prose(4, 90)}"]
     texts += ["x" * width, "y" * (width + 1), "z" * 5000, "äb" * width, f"{prose(5, 99)}é", f"{prose(5, 99)}è"]

@@ -35,5 +35,7 @@ def test_shards_are_even_gapless_and_reproducible(spark):
 
 def test_shards_are_written_in_runs_of_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(50), 2), str(tmp_path / "shards"), rows_per_file=10)
-    assert tuples(spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2").select("slot")) == [(at,) for at in range(20, 25)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2").select("slot")
+    ) == [(at,) for at in range(20, 25)]
     assert bag(spark.read.parquet(f"{tmp_path}/shards").select("id")) == bag(spark.range(50))
