@@ -37,7 +37,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words, and shuffle them into shards."""
+    """Leave out or repeat whole documents until each source has its share of words, and shuffle them into shards."""
     return apply_mixture(docs, plan_mixture(docs, SOURCE_WEIGHTS)).select(*map(named, docs.columns))
 
 
