@@ -36,4 +36,6 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 def sized_run(spark: SparkSession, output: str | None) -> StreamRun:
     """A streaming run over stored tables, with state sized by the cores. It continues any earlier run in ``output``."""
-    return StreamRun(output_folder(spark, output), until_caught_up=True, partitions=spark.sparkContext.defaultParallelism)
+    return StreamRun(
+        output_folder(spark, output), until_caught_up=True, partitions=spark.sparkContext.defaultParallelism
+    )

@@ -72,18 +72,13 @@ class SilenceMonitor:
         seen = stage(spans(sightings, "source_id", "seen_us", self._silence_us), self._raw.sparkSession)
         earlier = self._clock.latest(batch_id)
         before_us = None if earlier is None else earlier.first()[0]
-        clock = self._clock.leave(batch_id, lambda: seen.select(F.greatest(F.max("last"), F.lit(before_us)).alias("now")))
-        now_us = clock.first()[0]
+        newest = F.greatest(F.max("last"), F.lit(before_us)).alias("now_us")
+        now_us = self._clock.leave(batch_id, lambda: seen.select(newest)).first()[0]
 
         found = seen.where(F.col("source_id").isNotNull())
-        last_sightings = found.select("source_id", "last")
-        self._sightings.append(batch_id, last_sightings.withColumn("part", floor_div(F.col("last"), self._silence_us)))
+        self._sightings.append(batch_id, found.withColumn("part", floor_div(F.col("last"), self._silence_us)))
         if before_us is not None:
-            first_us, last_us = before_us + 1 - self._silence_us, now_us - self._silence_us
-            parts = range(first_us // self._silence_us, last_us // self._silence_us + 1) if now_us > before_us else ()
-            due = self._sightings.read(parts, last_sightings.schema).where(F.col("last").between(first_us, last_us))
-            known = self._spells.read(only=stage(last_sightings.union(due).select("source_id").distinct()))
-            found = stage(found.unionByName(known.select("source_id", F.inline("spells"))))
+            found = stage(self._with_known_spells(found, before_us, now_us))
 
         spells = stage(merge_spans(found, "source_id", self._silence_us))
         alerts = self._alerts(spells, now_us)
@@ -94,6 +89,17 @@ class SilenceMonitor:
         spell = F.struct("first", "last", "sightings")
         self._spells.upsert(spells.groupBy("source_id").agg(F.collect_list(spell).alias("spells")))
 
+    def _with_known_spells(self, new: DataFrame, before_us: int, now_us: int) -> DataFrame:
+        """Add all spells of the devices that have a new span, or a spell whose alert has just fallen due."""
+        first_us, last_us = before_us + 1 - self._silence_us, now_us - self._silence_us
+        falls_due = F.col("last").between(first_us, last_us)
+        parts = range(first_us // self._silence_us, last_us // self._silence_us + 1) if now_us > before_us else ()
+        devices = new.union(self._sightings.read(parts, new.schema).where(falls_due)).select("source_id").distinct()
+        known = self._spells.read(only=stage(devices)).select("source_id", F.inline("spells"))
+        both = new.withColumn("is_news", F.lit(True)).unionByName(known.withColumn("is_news", falls_due))
+        has_news = F.max("is_news").over(Window.partitionBy("source_id"))
+        return both.withColumn("is_news", has_news).where("is_news").drop("is_news")
+
     def _alerts(self, spells: DataFrame, now_us: int | None) -> DataFrame:
         alert_us = F.col("last") + self._silence_us
         return (

@@ -1,7 +1,7 @@
 """Matching the stream of new requests with the stream of acks, to flag requests that get no ack in time.
 
 A stream-to-stream join would pair every copy of a request with every resend of its ack, in one task. This job instead
-hands both on for as long as they can meet, and an ordered scan, which splits hot ids, finds each request's earliest ack.
+hands both on for as long as they can meet. An ordered scan, which splits hot ids, finds each request's earliest ack.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,9 @@ class TimeoutMonitor:
     does not matter which of them runs ahead.
     """
 
-    def __init__(self, log: DataFrame, raw: DataFrame, run: StreamRun, patience_ms: int = WINDOW_MS, lateness_ms: int = 0):
+    def __init__(
+        self, log: DataFrame, raw: DataFrame, run: StreamRun, patience_ms: int = WINDOW_MS, lateness_ms: int = 0
+    ):
         acks = validate(raw).select("req_id", "arrival_ms", F.lit(True).alias("is_ack"))
         requests = log.where(F.col("cdt").isNotNull()).select("sync_id", F.unix_millis("cdt"), F.lit(False))
         self._both = acks.union(requests)
@@ -60,7 +62,9 @@ class TimeoutMonitor:
     def _verdicts(self, rows: DataFrame, now_ms: int) -> DataFrame:
         is_ack, time_ms = F.col("is_ack"), F.col("arrival_ms")
         placed = rows.withColumn("from_ms", F.when(is_ack, time_ms).otherwise(time_ms - self._patience_ms))
-        scanned = order_within(placed, ["req_id"], ["from_ms", "is_ack"]).scan(ack_ms=first_after(F.when(is_ack, time_ms)))
+        scanned = order_within(placed, ["req_id"], ["from_ms", "is_ack"]).scan(
+            ack_ms=first_after(F.when(is_ack, time_ms))
+        )
         ack_ms = F.when(F.col("ack_ms") < time_ms + self._patience_ms, F.col("ack_ms"))
         return scanned.rows.where(~is_ack & (time_ms + self._patience_ms <= now_ms)).select(
             F.col("req_id").alias("sync_id"),

@@ -75,7 +75,9 @@ class BurstMonitor:
         bursts = stage(merge_spans(found, "req_id", self._gap_ms))
         end_ms = F.col("last") + self._gap_ms
         is_over = end_ms <= (AFTER_ALL_TIME if step.ends_replay else step.last_ms - self._lateness_ms)
-        closed = bursts.where(is_over).select("req_id", *map(F.timestamp_millis, ("first", "last", end_ms)), "sightings")
+        closed = bursts.where(is_over).select(
+            "req_id", *map(F.timestamp_millis, ("first", "last", end_ms)), "sightings"
+        )
         self.table.append(step.number, lambda: closed.toDF("req_id", "first_ts", "last_ts", "expired_ts", "acks"))
         self._open.leave(step.number, lambda: bursts.where(~is_over))
 

@@ -65,7 +65,9 @@ def test_unordered_files_in_several_steps_give_the_batch_result_from_one_read_of
         feed.add(*records[first : first + per_file])
 
     source = Topic(path=feed.topic.path, options={"maxFilesPerTrigger": "1"})
-    job = Reconciler(spark, JobSettings(source, Location(feed.run.path("log")), Location(feed.run.path("flags")), feed.run))
+    job = Reconciler(
+        spark, JobSettings(source, Location(feed.run.path("log")), Location(feed.run.path("flags")), feed.run)
+    )
     job.targets.load(data.sync_log, data.machines)
     with session_settings(spark, {STEP_ROWS_SETTING: str(3 * per_file)}):
         job.start().awaitTermination()
@@ -91,7 +93,9 @@ def test_no_time_is_too_early_or_too_late(spark, tmp_path):
 
 def test_a_hot_id_at_distinct_milliseconds_is_not_shuffled_by_id(feed, hot_routes, monkeypatch):
     in_order, shuffled_by_id = dedup._in_order, Counter()
-    monkeypatch.setattr(dedup, "_in_order", lambda acks: shuffled_by_id.update(bag(acks.select("req_id"))) or in_order(acks))
+    monkeypatch.setattr(
+        dedup, "_in_order", lambda acks: shuffled_by_id.update(bag(acks.select("req_id"))) or in_order(acks)
+    )
     seconds = range(0, 3000, 10)
     job = AckClassifier(feed.stream(), feed.run)
     feed.send(job, *[record(time, time, "hot") for time in seconds], *[record(n, n, f"id{n}", 1) for n in range(700)])
