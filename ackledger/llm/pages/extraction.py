@@ -35,7 +35,10 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
     @F.arrow_udf("string")
     def extracted(column: pa.Array) -> pa.Array:
-        found = (_read_out(forest, choose_nodes(forest, model.log_odds(node_features(forest)))) for forest in _forests(column))
+        found = (
+            _read_out(forest, choose_nodes(forest, model.log_odds(node_features(forest))))
+            for forest in _forests(column)
+        )
         return pa.chunked_array(found, pa.string()).combine_chunks()
 
     return pages.withColumn("text", extracted("html"))

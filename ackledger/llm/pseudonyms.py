@@ -159,7 +159,8 @@ FORMATS = {
     "date": Format(rf"(?:{'|'.join(_DATE_FORMATS)})(?:(?=T\d)|{_AFTER})", _date),
     "ip": Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}{_AFTER}", _ip_address),
     "phone": Format(
-        rf"(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+[1-9](?:[ -]?\d){{7,14}}){_AFTER}",
+        rf"(?:(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}"
+        rf"|\+[1-9](?:[ -]?\d){{7,14}}){_AFTER}",
         _permuted_after(r"\+(?:1|\d{1,3}(?=\D)|\d)"),
     ),
 }
