@@ -72,5 +72,8 @@ def _committed(records: DataFrame, advances: DataFrame) -> DataFrame:
     placed = read.unionByName(advances, allowMissingColumns=True).withColumn("is_record", F.isnull("commit"))
     scanned = order_within(placed, _READER, ["msg_offset", "is_record"]).scan(next=first_after(F.col("commit")))
     return scanned.rows.where(F.col("is_record") & F.isnotnull("next")).withColumns(
-        {"delay_ms": F.col("next.at_ms") - F.col("arrival_ms"), "is_rewound": F.col("next.rewind") <= F.col("msg_offset")}
+        {
+            "delay_ms": F.col("next.at_ms") - F.col("arrival_ms"),
+            "is_rewound": F.col("next.rewind") <= F.col("msg_offset"),
+        }
     )
