@@ -1,4 +1,4 @@
-"""The exact self-join of documents by n-gram Jaccard similarity, reported as connected components.
+"""The exact self-join of documents by n-gram Jaccard similarity, reported as connected components and link counts.
 
 1. Each text becomes the block keys of its parity sketch, per size band.
 2. Keys that only one text has are dropped. That rules out nearly every text without a partner.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ackledger.llm.arrays import flat_lists, list_column, offsets_of, place_in_run, starts_run
 from ackledger.llm.columns import digest, spare_name, text_or_empty
+from ackledger.llm.link_counts import links_to_other_texts
 from ackledger.llm.parity_sketch import Similarity
 from ackledger.llm.staging import stage_outcome
 from ackledger.operators.components import connected_components
@@ -29,25 +30,34 @@ _TILE_SHINGLES = 2_000_000
 _BIN_SHINGLES = 4_000_000
 
 
-def with_components(docs: DataFrame, similarity: Similarity = Similarity(), tile_texts: int = TILE_TEXTS) -> DataFrame:
+def with_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_texts: int = TILE_TEXTS, count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to, the row's own included.
 
     Columns of those names are replaced. A null text or one without words links with nothing, not even with its copies.
     Repeated rows each get their result. Rows with a null or repeated id take part like others, and a component without
     any id has a null one. Texts are used whole, and no rows give no rows. ``tile_texts`` never changes the result.
+
+    ``count_links`` also adds ``n_links``, the exact number of other rows that a row links with directly. Exact copies
+    cost nothing, but every two near copies are then compared, where components need only one link for each.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
 
     def by_text() -> DataFrame:
-        texts = stage(_classified(docs, similarity, tile_texts))
+        sketches, members = _candidates(docs, similarity, tile_texts)
+        texts = stage(_classified(sketches, members, similarity, tile_texts))
         smallest = stage(texts.groupBy("component").agg(F.min("doc_id").alias("component_id")))
         labelled = texts.join(smallest, "component").select("key", "n_shingles", "component_id").distinct()
-        return labelled.select(F.col("key").alias(key), F.struct("n_shingles", "component_id").alias(found))
+        if count_links:
+            labelled = _with_link_counts(labelled, docs, members, similarity)
+        return labelled.select(F.col("key").alias(key), F.struct(*labelled.drop("key").columns).alias(found))
 
     joined = docs.withColumn(key, _text_key()).join(stage_outcome(docs.sparkSession, by_text), key, "left")
     size = F.col(found)["n_shingles"]
     component_id = F.when(size > 0, F.col(found)["component_id"]).otherwise(F.col("doc_id"))
-    return joined.withColumns({"n_shingles": size, "component_id": component_id}).drop(key, found)
+    links = {"n_links": F.col(found)["n_links"]} if count_links else {}
+    return joined.withColumns({"n_shingles": size, "component_id": component_id} | links).drop(key, found)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         own = F.concat_ws(":", "key", "doc_id")
         group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(own)
         first = F.min_by(own, F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias(identity)
-        return _classified(docs, similarity, TILE_TEXTS).groupBy(group).agg(first).select(identity)
+        sketches, members = _candidates(docs, similarity, TILE_TEXTS)
+        return _classified(sketches, members, similarity, TILE_TEXTS).groupBy(group).agg(first).select(identity)
 
     identified = docs.withColumn(identity, F.concat_ws(":", _text_key(), "doc_id"))
     kept = identified.join(stage_outcome(docs.sparkSession, keepers), identity, "left_semi")
@@ -72,8 +83,8 @@ def _text_key() -> Column:
     return F.hex(digest(text_or_empty("text")))
 
 
-def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
-    """At least one row per document, with ``doc_id``, its text's ``key``, ``n_shingles`` and a ``component`` label."""
+def _candidates(docs: DataFrame, similarity: Similarity, tile_texts: int) -> tuple[DataFrame, DataFrame]:
+    """The `_sketches` of all documents, and the members of all `_neighbourhoods` with ``text`` and ``tiles``."""
     texts = docs.select("doc_id", _text_key().alias("key"), "text")
     sketches = stage(_sketches(texts, similarity))
     members = stage(_neighbourhoods(sketches, stage(_shared_blocks(sketches))))
@@ -81,8 +92,11 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> Dat
     members = stage(members.join(stage(sizes.where("texts > 1").drop("texts")), "leader"))
     if fits_broadcast(members):
         texts = texts.join(F.broadcast(members), "key", "left_semi")
-    members = stage(members.join(texts.select("key", "text").dropDuplicates(["key"]), "key"))
+    return sketches, stage(members.join(texts.select("key", "text").dropDuplicates(["key"]), "key"))
+
 
+def _classified(sketches: DataFrame, members: DataFrame, similarity: Similarity, tile_texts: int) -> DataFrame:
+    """At least one row per document, with ``doc_id``, its text's ``key``, ``n_shingles`` and a ``component`` label."""
     within_tiles = members.withColumns({"cell": _tile("tiles"), "component": F.col("key")})
     links = stage(_verify(within_tiles, similarity))
     crowded = members.where("tiles > 1")
@@ -92,6 +106,14 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int) -> Dat
     return _with_component(sketches.select("doc_id", "key", "n_shingles"), links)
 
 
+def _with_link_counts(texts: DataFrame, docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``n_links`` to distinct texts. A row links with its own copies and with all rows of similar texts."""
+    copies = stage(docs.groupBy(_text_key().alias("key")).agg(F.count("*").alias("copies")))
+    partners = links_to_other_texts(members.withColumn("tile", _tile("tiles")), copies, similarity)
+    n_links = F.when(F.col("n_shingles") > 0, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0)
+    return texts.join(copies, "key").join(partners, "key", "left").select(*texts.columns, n_links.alias("n_links"))
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per document and size band, with the ``blocks`` of a ``sketch`` that its exact copies share."""
 
@@ -107,9 +129,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bands = pa.StructArray.from_arrays(fields, ["n_shingles", "band", "spare", "blocks"])
         return pa.ListArray.from_arrays(ends, bands)
 
-    return texts.select(
-        "doc_id", "key", F.inline_outer(sketched("text"))
-    ).withColumn("sketch", F.xxhash64("key", "band"))
+    banded = texts.select("doc_id", "key", F.inline_outer(sketched("text")))
+    return banded.withColumn("sketch", F.xxhash64("key", "band"))
 
 
 def _shared_blocks(sketches: DataFrame) -> DataFrame:

@@ -86,14 +86,10 @@ class Similarity:
 
         Only pairs whose Hamming distance allows a link are verified, nearest first.
         """
-        sizes, classes = np.array([len(one) for one in sets]), classes.copy()
-        bits = 64 * (4 + _BITS_PER_DIFFERENCE * self.slack(int(sizes.max())) // 64)
-        sketches = np.stack([bit_sketch(one, bits) for one in sets])
+        sizes, sketches = self._sizes_and_sketches(sets)
+        classes = classes.copy()
         for own in range(1, len(sets)):
-            others = np.flatnonzero(classes[:own] != classes[own])
-            distance = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
-            close = distance * (100 + self.percent) <= (sizes[others] + sizes[own]) * (100 - self.percent)
-            waiting = others[close][np.argsort(distance[close])]
+            waiting = self._within_reach(own, np.flatnonzero(classes[:own] != classes[own]), sizes, sketches)
             while len(waiting):
                 other, waiting = waiting[0], waiting[1:]
                 shared = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
@@ -102,6 +98,31 @@ class Similarity:
                     classes[classes == classes[own]] = classes[other]
                     waiting = waiting[classes[waiting] != classes[own]]
 
+    def link_matrix(self, sets: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+        """Which two of these non-empty sets link, among the pairs that the symmetric matrix ``wanted`` marks."""
+        sizes, sketches = self._sizes_and_sketches(sets)
+        shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        numbered = np.split(numbers, np.cumsum(sizes))
+        is_own, linked = np.zeros(len(shingles), bool), np.zeros_like(wanted)
+        for own in range(1, len(sets)):
+            near = self._within_reach(own, np.flatnonzero(wanted[own, :own]), sizes, sketches)
+            is_own[numbered[own]] = True
+            shared = np.array([np.count_nonzero(is_own[numbered[other]]) for other in near], np.int64)
+            is_own[numbered[own]] = False
+            linked[own, near] = 100 * shared >= self.percent * (sizes[own] + sizes[near] - shared)
+        return linked | linked.T
+
+    def _sizes_and_sketches(self, sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        sizes = np.array([len(one) for one in sets])
+        bits = 64 * (4 + _BITS_PER_DIFFERENCE * self.slack(int(sizes.max())) // 64)
+        return sizes, np.stack([bit_sketch(one, bits) for one in sets])
+
+    def _within_reach(self, own: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        """Those of the ``others`` whose Hamming distance from set ``own`` allows a link, nearest first."""
+        distance = np.bitwise_count(sketches[others] ^ sketches[own]).sum(axis=1, dtype=np.int64)
+        close = distance * (100 + self.percent) <= (sizes[others] + sizes[own]) * (100 - self.percent)
+        return others[close][np.argsort(distance[close])]
+
 
 def bit_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     """The parity sketch folded to a multiple of 64 bits."""

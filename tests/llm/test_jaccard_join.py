@@ -51,6 +51,24 @@ def test_components_equal_those_of_all_pairs(spark, similarity, tile_texts):
     assert Counter(own_columns(found, "doc_id", "n_shingles", "component_id")) == by_all_pairs(rows, similarity)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = drifting_copies()
+    rows = numbered(texts + texts[::7]) + ODD_ROWS
+    sets = [shingles(text, 3) for _, text, *_ in rows]
+    links = Counter()
+    for one, other in combinations(range(len(rows)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
+            links.update([one, other])
+    found = with_components(documents(spark, rows), Similarity(3, 80), tile_texts=6, count_links=True)
+    expected = Counter((doc_id, links[at]) for at, (doc_id, *_) in enumerate(rows))
+    assert Counter(own_columns(found, "doc_id", "n_links")) == expected
+
+
+def test_no_documents_have_no_links(spark):
+    assert own_columns(with_components(documents(spark, []), count_links=True), "n_links") == []
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [row(None, text), row(7, text), *[row(3, text + " more")] * 2, row(9, prose(2, 200)), row(4, ""), row(5, "")]
@@ -61,9 +79,8 @@ def test_one_document_of_each_group_stays(spark):
 @given(st.integers(1, 700), st.floats(0, 1), st.sampled_from([50, 80, 90, 100]), st.integers(0, 2**32))
 def test_sets_at_the_threshold_share_a_key_that_neither_can_spare(shared, split, percent, seed):
     similarity, differing = Similarity(percent=percent), shared * (100 - percent) // percent
-    hashes, cut = np.random.default_rng(seed).integers(
-        2**64, size=shared + differing, dtype=np.uint64
-    ), int(split * differing)
+    hashes = np.random.default_rng(seed).integers(2**64, size=shared + differing, dtype=np.uint64)
+    cut = int(split * differing)
     sets = np.sort(hashes[: shared + cut]), np.sort(hashes[cut:])
     keys = [
         {key for _, blocks, spare in similarity.banded_blocks(one) for key in sorted(blocks.tolist())[spare:]}
