@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ackledger.llm.columns import spare_name
+from ackledger.llm.columns import named, spare_name
+from ackledger.operators.skew import hot_key_rows
+from ackledger.storage.scratch import stage
 
 # Rows are cut into 2**bits ranges. The upper limit bounds the offsets that one task sums and that are broadcast.
 _RANGE_BITS = (10, 20)
@@ -19,23 +21,58 @@ def with_totals_before(
 
     The leading bits of the fingerprint cut each group into even ranges. A first pass totals the ranges, and a second
     adds each range's offset to a running sum inside it, so ``rows`` must give the same rows twice. The result depends
-    neither on the partitioning nor on the number of ranges. Rows of equal fingerprint follow each other in any order.
-    The ``groups`` columns must not be null.
+    neither on the partitioning nor on the number of ranges. The ``groups`` columns must not be null.
+
+    Rows of equal fingerprint must be copies, and follow each other. Only copies can crowd a range, and there they are
+    counted before the shuffle instead of being sent to one task.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = min(max((partitions * _RANGES_PER_PARTITION).bit_length(), _RANGE_BITS[0]), _RANGE_BITS[1])
-    high, low, part, offsets = (spare_name(rows, name) for name in ("high", "low", "range", "offsets"))
+    high, low, part, size, offsets, crowded = (
+        spare_name(rows, name) for name in ("high", "low", "range", "range_rows", "offsets", "crowded")
+    )
     rows = rows.withColumns({high: fingerprint["high"], low: fingerprint["low"]})
     rows = rows.withColumn(part, F.shiftright(high, 64 - bits))
 
-    def before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(amount).over(so_far) - amount
-
-    ranges = [*groups, part]
-    totals = rows.groupBy(*ranges).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    starts = F.struct(*[before(F.col(name), groups, [part]).alias(name) for name in amounts])
-    table = totals.select(*ranges, starts.alias(offsets))
-    sums = {name: F.col(offsets)[name] + before(amount, ranges, [high, low]) for name, amount in amounts.items()}
+    ranges, order = [*groups, part], [high, low]
+    range_sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    totals = rows.groupBy(*ranges).agg(F.count("*").alias(size), *range_sums)
+    starts = F.struct(*[_sum_before(F.col(name), groups, [part]).alias(name) for name in amounts])
+    even_size = F.sum(size).over(Window.partitionBy(*groups)) / 2**bits
+    is_crowded = F.col(size) > 2 * even_size + hot_key_rows(spark)
+    table = stage(totals.select(*ranges, starts.alias(offsets), is_crowded.alias(crowded)))
     joined = rows.join(table if groups else F.broadcast(table), ranges, "left")
-    return joined.withColumns(sums).drop(high, low, part, offsets)
+
+    running = {name: _sum_before(amount, ranges, order) for name, amount in amounts.items()}
+    if table.where(F.col(crowded)).isEmpty():
+        summed = joined.withColumns(running)
+    else:
+        of_copies = _sums_over_copies(joined.where(F.col(crowded)), amounts, ranges, order, partitions)
+        summed = joined.where(~F.col(crowded)).withColumns(running).union(of_copies)
+    shifted = summed.withColumns({name: F.col(offsets)[name] + F.col(name) for name in amounts})
+    return shifted.drop(high, low, part, offsets, crowded)
+
+
+def _sum_before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(amount).over(so_far) - amount
+
+
+def _sums_over_copies(
+    rows: DataFrame, amounts: Mapping[str, Column], keys: Sequence[str], order: Sequence[str], partitions: int
+) -> DataFrame:
+    """`_sum_before` on one row per set of copies, which many tasks then repeat, each for a bounded run."""
+    row, copies, first, copy = (spare_name(rows, name) for name in ("row", "copies", "first_copy", "copy"))
+    whole = F.first(F.struct(*map(named, rows.columns))).alias(row)
+    distinct = rows.groupBy(*keys, *order).agg(whole, F.count("*").alias(copies)).select(f"{row}.*", copies)
+    running = {name: _sum_before(amount * F.col(copies), keys, order) for name, amount in amounts.items()}
+    run_rows = hot_key_rows(rows.sparkSession)
+    return (
+        distinct.withColumns(running)
+        .withColumn(first, F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(run_rows))))
+        .repartition(partitions, *order, first)
+        .withColumn(copy, F.explode(F.sequence(first, F.least(F.col(first) + run_rows, copies) - 1)))
+        .withColumns({name: F.col(name) + amount * F.col(copy) for name, amount in amounts.items()})
+        .drop(copies, first, copy)
+    )

@@ -3,10 +3,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ackledger.llm.columns import row_fingerprint
 from ackledger.llm.feistel import permute_index, seeded
+from ackledger.llm.numbering import with_totals_before
 from ackledger.llm.sharding import assign_shards, shuffled_position, write_shards
+from ackledger.session import session_settings
 from tests.llm.corpus import ODD_ROWS, documents, numbered, own_columns, row
-from tests.support import bag, frame, tuples
+from tests.support import HOT_ROUTES, bag, frame, tuples
 
 ROWS = numbered(["the same text"] * 200) + [row(7, "a repeated row")] * 40 + ODD_ROWS
 
@@ -33,9 +36,31 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert found == places(ROWS[::-1], 5, seed=0) != places(ROWS, 1, seed=1)
 
 
+def test_a_flood_of_one_row_gets_the_same_places_from_many_tasks(spark):
+    docs = documents(spark, ROWS + [row(900, "a flood")] * 1010)
+    in_one_task = Counter(own_columns(assign_shards(docs, 16), "slot", "shard", "doc_id"))
+    with session_settings(spark, HOT_ROUTES):
+        assigned = assign_shards(docs, 16).withColumn("task", F.spark_partition_id())
+        found = own_columns(assigned, "slot", "shard", "doc_id", "task")
+    assert Counter(place[:3] for place in found) == in_one_task
+    assert max(Counter(task for *_, doc_id, task in found if doc_id == 900).values()) < 400
+
+
+def test_running_totals_of_groups_step_over_every_copy(spark, hot_routes):
+    rows = [(1, 7)] * 90 + [(2, 7)] * 45 + [(2, 0)] * 30 + [(size % 2 + 1, size) for size in range(3000)]
+    table = frame(spark, rows, "source long, size long")
+    amounts = {"number": F.lit(1), "before": F.col("size")}
+    found = tuples(with_totals_before(table, row_fingerprint(table), amounts, ["source"]))
+    assert Counter(one[:2] for one in found) == Counter(rows)
+    rows_so_far, size_so_far = Counter(), Counter()
+    for source, size, number, before in sorted(found, key=lambda one: one[2]):
+        assert (number, before) == (rows_so_far[source], size_so_far[source])
+        rows_so_far[source] += 1
+        size_so_far[source] += size
+
+
 def test_shards_are_written_in_runs_of_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(50), 2), str(tmp_path / "shards"), rows_per_file=10)
-    assert tuples(
-        spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2").select("slot")
-    ) == [(at,) for at in range(20, 25)]
+    last_part = spark.read.parquet(f"{tmp_path}/shards/shard=1/part=2")
+    assert tuples(last_part.select("slot")) == [(at,) for at in range(20, 25)]
     assert bag(spark.read.parquet(f"{tmp_path}/shards").select("id")) == bag(spark.range(50))
