@@ -37,7 +37,7 @@ def label_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _label_in_order(acks, window_ms)
-    return _label_in_order(hot.others(acks), window_ms).unionByName(_label_hot(hot.apart(acks), hot, window_ms))
+    return _label_in_order(hot.others(acks), window_ms).unionByName(_label_hot(_stored_apart(hot), hot, window_ms))
 
 
 def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -45,7 +45,7 @@ def accepted_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     acks, hot = _prepare(acks, window_ms)
     if hot is None:
         return _accept_in_order(acks, window_ms)
-    return _accept_in_order(hot.others(acks), window_ms).unionByName(_accept_hot(hot.apart(acks), hot, window_ms))
+    return _accept_in_order(hot.others(acks), window_ms).unionByName(_accept_hot(_stored_apart(hot), hot, window_ms))
 
 
 def duplicate_acks(acks: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -90,7 +90,7 @@ def count_windows(acks: DataFrame, lengths_ms: Sequence[int]) -> DataFrame:
     acks, hot = _prepare(acks, *lengths_ms)
     if hot is None:
         return _count_in_order(acks, lengths_ms)
-    return _count_in_order(hot.others(acks), lengths_ms).unionByName(_count_hot(hot.apart(acks), hot, lengths_ms))
+    return _count_in_order(hot.others(acks), lengths_ms).unionByName(_count_hot(_stored_apart(hot), hot, lengths_ms))
 
 
 def _prepare(records: DataFrame, *lengths_ms: int) -> tuple[DataFrame, HotKeys | None]:
@@ -100,6 +100,11 @@ def _prepare(records: DataFrame, *lengths_ms: int) -> tuple[DataFrame, HotKeys |
     return records.where(F.col("req_id").isNotNull()), hot
 
 
+def _stored_apart(hot: HotKeys) -> DataFrame:
+    """The acks of hot ids as a table of their own, so that several passes over them read no others."""
+    return stage(hot.rows.where(F.col("req_id").isNotNull()))
+
+
 def _label_in_order(acks: DataFrame, window_ms: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = WindowScanner(window_ms)

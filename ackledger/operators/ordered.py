@@ -187,7 +187,7 @@ def _cut_into_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Dat
     position = F.struct(*order)
     probes = F.sort_array(F.collect_list(position))
     cuts = stage(
-        hot.only(rows.sample(probes_per_piece / piece_rows, seed=0))
+        hot.only(hot.lanes.sample(probes_per_piece / piece_rows, seed=0))
         .groupBy("hot_no")
         .agg(F.filter(probes, lambda _, index: (index + 1) % probes_per_piece == 0).alias("cuts"))
         .withColumn("leading", F.col("cuts")[order[0]])

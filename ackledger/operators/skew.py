@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ackledger.storage.scratch import input_bytes, is_stored, stage
+from ackledger.storage.scratch import already_stored, input_bytes, is_stored, stage
 
 HOT_KEY_ROWS_SETTING = "spark.ackledger.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
@@ -26,6 +26,10 @@ _DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 32
 
+# Staged rows lie in this many lanes, by the hash of their key. As many further lanes hold the sample.
+_LANES = 64
+_LANE = "key_lane"
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key counts as hot."""
@@ -45,12 +49,21 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """At most `MAX_HOT_KEYS` values of the key columns, each numbered by ``hot_no``."""
+    """At most `MAX_HOT_KEYS` values of the key columns, each numbered by ``hot_no``.
+
+    ``lanes`` is the part of the searched table that holds all their rows, and few others.
+    """
 
     keys: Sequence[str]
     table: DataFrame
     estimated_rows: Sequence[int]
     has_nulls: bool
+    lanes: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of hot keys in the searched table."""
+        return self.only(self.lanes).drop("hot_no")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``hot_no``, which is null for the rows of all other keys. Null is a key like any other."""
@@ -63,10 +76,6 @@ class HotKeys:
         """The rows of hot keys, with ``hot_no``."""
         return self.tag(rows).where(F.col("hot_no").isNotNull())
 
-    def apart(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot keys as a table of their own, so that several passes over them read no others."""
-        return stage(self.only(rows).drop("hot_no"))
-
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
         return self.tag(rows).where(F.col("hot_no").isNull()).drop("hot_no")
@@ -75,30 +84,37 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys | None]:
     """Estimate which keys are hot; None if there are none.
 
-    Looking takes a pass over the rows, so they are staged first and returned in that form.
+    Looking takes a pass over the rows, so they are staged first and returned in that form. Each file is ordered
+    by lane, which lets both the sample and the rows of hot keys be read without the rest.
     """
     spark = rows.sparkSession
     if is_small(rows):
         return rows, None
-    stored = stage(rows)
     threshold = hot_key_rows(spark)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
+    sample_shift = F.when(F.rand(seed=0) < fraction, _LANES).otherwise(0)
+    in_lanes = rows.withColumn(_LANE, F.pmod(F.xxhash64(*keys), F.lit(_LANES)) + sample_shift)
+    if not is_stored(rows):
+        in_lanes = stage(in_lanes, sorted_by=_LANE)
+        rows = already_stored(in_lanes.drop(_LANE))
     hottest = (
-        stored.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
+        in_lanes.where(F.col(_LANE) >= _LANES)
+        .groupBy(*keys, _LANE)
         .agg((F.count("*") / fraction).alias("estimate"))
         .where(F.col("estimate") >= threshold)
         .orderBy(F.desc("estimate"))
         .limit(MAX_HOT_KEYS)
-        .collect()
+        .toArrow()
     )
-    if not hottest:
-        return stored, None
-    numbered = pa.table({key: [row[key] for row in hottest] for key in keys} | {"hot_no": range(len(hottest))})
-    schema = stored.select(*keys).schema.toNullable().add("hot_no", "long")
-    sizes, has_nulls = [int(row.estimate) for row in hottest], any(numbered[key].null_count for key in keys)
-    return stored, HotKeys(keys, spark.createDataFrame(numbered, schema), sizes, has_nulls)
+    if hottest.num_rows == 0:
+        return rows, None
+    numbered = hottest.select(list(keys)).append_column("hot_no", pa.array(range(hottest.num_rows)))
+    schema = rows.select(*keys).schema.toNullable().add("hot_no", "long")
+    sizes = [int(estimate) for estimate in hottest["estimate"].to_pylist()]
+    has_nulls = any(numbered[key].null_count for key in keys)
+    hot_lanes = sorted({lane - shift for lane in hottest[_LANE].to_pylist() for shift in (0, _LANES)})
+    lanes = in_lanes.where(F.col(_LANE).isin(hot_lanes)).drop(_LANE)
+    return rows, HotKeys(keys, spark.createDataFrame(numbered, schema), sizes, has_nulls, lanes)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -114,5 +130,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if hot is None:
         return rows.join(table, keys, how)
     table = stage(table)
-    in_place = hot.only(rows).drop("hot_no").join(F.broadcast(hot.only(table).drop("hot_no")), keys, how)
+    in_place = hot.rows.join(F.broadcast(hot.only(table).drop("hot_no")), keys, how)
     return hot.others(rows).join(table, keys, how).unionByName(in_place)

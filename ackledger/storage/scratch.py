@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ackledger.session import is_single_process
 from ackledger.storage.folders import Folder
 
+# A filtered read of a sorted table takes whole pages, so these are kept short.
+_PAGE_ROWS = 1024
+
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 _stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
@@ -57,16 +60,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, sorted_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them as a stored table. Stored tables are returned as they are.
 
     Pass ``spark`` to move a micro-batch out of its stream's session, in which adaptive execution is off.
+    With ``sorted_by`` each file is ordered by that column, so that a filter on it reads only the pages that match.
     """
     if is_stored(rows):
         return rows
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    if sorted_by is None:
+        rows.write.parquet(path)
+    else:
+        rows.sortWithinPartitions(sorted_by).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
     return already_stored(spark.read.schema(rows.schema).parquet(path))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ackledger.operators import components, ordered
 from ackledger.operators.skew import find_hot_keys, lookup
 from ackledger.session import session_settings
-from tests.support import bag, frame, tuples
+from tests.support import at, bag, frame, tuples
 
 ROWS = "key string, time long, tie long, value long"
 
@@ -80,6 +80,22 @@ def test_only_large_keys_are_hot(spark, hot_routes):
     assert find_hot_keys(keys.where("key = 'cold'"), ["key"])[1] is None
 
 
+def test_the_rows_of_hot_keys_are_read_without_most_others(spark, hot_routes):
+    keys = frame(spark, [("hot",)] * 50 + [(f"k{number}",) for number in range(2000)], "key string")
+    stored, hot = find_hot_keys(keys, ["key"])
+    assert bag(stored) == bag(keys)
+    assert bag(hot.rows) == {("hot",): 50}
+    assert hot.lanes.count() < 150
+
+
+def test_a_hot_key_may_be_a_struct_with_an_instant_and_a_null(spark, hot_routes):
+    key = "key struct<id: string, created: timestamp, machine: long>"
+    flood, single = ("a", at(1), None), ("a", at(2), 7)
+    rows, table = frame(spark, [(flood,)] * 30 + [(single,)], key), frame(spark, [(flood, 1)], f"{key}, found long")
+    assert find_hot_keys(rows, ["key"])[1].rows.count() == 30
+    assert bag(lookup(rows, table, ["key"]).select("found")) == {(1,): 30, (None,): 1}
+
+
 def test_components_in_one_merge_and_when_no_task_sees_them_whole(spark, monkeypatch, either_route):
     monkeypatch.setattr(components, "BATCHES_PER_MERGE", 1)
     chain = [(f"a{number}", f"a{number + 1}") for number in range(300)]
