@@ -40,9 +40,8 @@ class LogRetention:
         cutoff_ms = BEFORE_ALL_TIME if now_ms is None else (now_ms // DAY_MS - keep_days) * DAY_MS
         runs = self._history.numbers("run")
         with scratch_scope():
-            acks = stage(
-                valid_acks(spread_over_cores(raw)).groupBy("req_id").agg(F.max("arrival_ms").alias("arrival_ms"))
-            )
+            by_request = valid_acks(spread_over_cores(raw)).groupBy("req_id")
+            acks = stage(by_request.agg(F.max("arrival_ms").alias("arrival_ms")))
             log = stage(apply_log_changes(log, log_changes_from_acks(acks, log)))
             dated = stage(with_history_date(self._not_yet_moved(log) if runs else log, acks, cutoff_ms))
             moved = dated.where(F.col("history_date").isNotNull())

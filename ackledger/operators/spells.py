@@ -12,9 +12,8 @@ from ackledger.functions.instants import floor_div
 def spans(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:
     """One span per key and slot of the gap's length, inside which no gap fits. A flood shrinks before the shuffle."""
     slots = rows.groupBy(key, floor_div(F.col(time), gap).alias("slot"))
-    return slots.agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("sightings")
-    ).drop("slot")
+    extent = [F.min(time).alias("first"), F.max(time).alias("last")]
+    return slots.agg(*extent, F.count("*").alias("sightings")).drop("slot")
 
 
 def merge_spans(rows: DataFrame, key: str, gap: int) -> DataFrame:

@@ -66,9 +66,8 @@ def _advances(commits: DataFrame, records: DataFrame) -> DataFrame:
 def _committed(records: DataFrame, advances: DataFrame) -> DataFrame:
     """Place each reader's advances among its partition's records, so that one scan finds every record's commit."""
     readers = stage(advances.groupBy("partition_id").agg(F.collect_set("group_id").alias("groups")))
-    read = lookup(
-        records, readers, ["partition_id"], "inner"
-    ).withColumn("group_id", F.explode("groups")).drop("groups")
+    with_readers = lookup(records, readers, ["partition_id"], "inner")
+    read = with_readers.withColumn("group_id", F.explode("groups")).drop("groups")
     placed = read.unionByName(advances, allowMissingColumns=True).withColumn("is_record", F.isnull("commit"))
     scanned = order_within(placed, _READER, ["msg_offset", "is_record"]).scan(next=first_after(F.col("commit")))
     return scanned.rows.where(F.col("is_record") & F.isnotnull("next")).withColumns(

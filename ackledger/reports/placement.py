@@ -31,8 +31,7 @@ def device_machines(answers: DataFrame, requests: DataFrame) -> DataFrame:
 def recover_machines(requests: DataFrame, answers: DataFrame, devices: DataFrame) -> DataFrame:
     """Each request without a machine, with the device that answered first and its row of `device_machines`."""
     first_device = answers.groupBy("sync_id").agg(F.min_by("source_id", "first").alias("source_id"))
-    unplaced = requests.where(F.isnull("machine_id")).select("sync_id", "trigger_type").join(
-        first_device, "sync_id", "left"
-    )
+    without_machine = requests.where(F.isnull("machine_id")).select("sync_id", "trigger_type")
+    unplaced = without_machine.join(first_device, "sync_id", "left")
     placed = lookup(unplaced, devices, ["source_id"]).fillna(0, ["trigger_type", "votes", "device_votes"])
     return placed.select("sync_id", "trigger_type", *devices.columns)

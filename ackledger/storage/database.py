@@ -204,9 +204,8 @@ class DatabaseTable:
         def own_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence]]:
             return (lanes[lane] for batch in batches for lane in batch["id"].to_pylist())
 
-        return self._select(
-            self._spark.range(len(lanes), numPartitions=self._connections), own_lanes, self._schema.names
-        )
+        lane_numbers = self._spark.range(len(lanes), numPartitions=self._connections)
+        return self._select(lane_numbers, own_lanes, self._schema.names)
 
     def rows_for(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least the current rows of some keys. The database does the search, so the table is not transferred."""

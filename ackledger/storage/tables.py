@@ -177,9 +177,8 @@ class KeyedTable(SnapshotTable):
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Self:
         """Large snapshots are sorted by key. A hash of the other plain columns spreads a hot key over several files."""
         if not is_small(rows):
-            spread = F.xxhash64(
-                *[f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "string", "timestamp")]
-            )
+            hashable = [f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "string", "timestamp")]
+            spread = F.xxhash64(*hashable)
             rows = rows.repartitionByRange(*self._keys, spread).sortWithinPartitions(*self._keys)
         return super().replace(rows, partition_by)
 

@@ -55,9 +55,8 @@ class RequestLookup:
         log_rows = self._log.rows_for(wanted.select("sync_id"), REQUEST_COLUMNS)
         if NEW_LOG_ROW in rows.columns:
             log_rows = log_rows.unionByName(_new_log_rows(rows).select(*log_rows.columns))
-        return Slices.store(
-            wanted.join(one_request_per_id(log_rows), "sync_id"), step.scratch, f"requests-{step.number}"
-        )
+        requests = wanted.join(one_request_per_id(log_rows), "sync_id")
+        return Slices.store(requests, step.scratch, f"requests-{step.number}")
 
 
 def _new_log_rows(rows: DataFrame) -> DataFrame:

@@ -38,9 +38,8 @@ class Slices:
 
     @classmethod
     def store(cls, rows: DataFrame, parent: Folder, name: str) -> "Slices":
-        return cls(
-            publish(rows.hint("rebalance", "until_ms"), parent, name, ["until_ms"]), rows.drop("until_ms").schema
-        )
+        published = publish(rows.hint("rebalance", "until_ms"), parent, name, ["until_ms"])
+        return cls(published, rows.drop("until_ms").schema)
 
     @cached_property
     def ends_ms(self) -> list[int]:

@@ -102,12 +102,9 @@ class StreamWindows:
         rows = reduce(lambda one, other: one.unionByName(other, True), parts, self._deduplicated(acks, now_ms))
         fate = F.when(end_ms <= until_ms, EXPIRED).otherwise(OPEN)
         kinds = F.when(_is(ACK), F.array("kind", fate)).when(_is(OPEN), F.array(fate)).otherwise(F.array("kind"))
-        event_ms = F.when(_is(EXPIRED), end_ms).when(
-            _is(DUPLICATE), F.col("arrival_ms")
-        ).otherwise(F.col("accepted_ms"))
-        return rows.select(
-            *_ACK_COLUMNS, "accepted_ms", F.explode(kinds).alias("kind")
-        ).withColumn("event_ms", event_ms)
+        seen_ms = F.when(_is(DUPLICATE), F.col("arrival_ms")).otherwise(F.col("accepted_ms"))
+        events = rows.select(*_ACK_COLUMNS, "accepted_ms", F.explode(kinds).alias("kind"))
+        return events.withColumn("event_ms", F.when(_is(EXPIRED), end_ms).otherwise(seen_ms))
 
     def _deduplicated(self, acks: DataFrame, now_ms: int) -> DataFrame:
         """Acks outside any earlier window, with ``kind`` and ``accepted_ms``."""
