@@ -44,7 +44,8 @@ def fit_trees(
         names = random.choice(list(features), (len(features) + 1) // 2, replace=False).tolist()
         leaf, questions = np.zeros(len(labels), np.intp), []
         for level in range(depth):
-            gains = np.array([_gains(leaf * _BINS + features[name], 2**level, slope, curvature) for name in names])
+            first_cell = leaf * _BINS
+            gains = np.array([_gains(first_cell + features[name], 2**level, slope, curvature) for name in names])
             best, threshold = divmod(int(gains.argmax()), _BINS)
             questions.append((names[best], threshold))
             leaf = 2 * leaf + (features[names[best]] > threshold)
@@ -58,9 +59,8 @@ def fit_trees(
 def _gains(cells: np.ndarray, leaves: int, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """The loss that each threshold of one feature saves, up to a constant, if it splits all leaves."""
     slopes, curvatures = (
-        np.bincount(
-            cells, values, leaves * _BINS
-        ).reshape(leaves, _BINS).cumsum(axis=1) for values in (slope, curvature)
+        np.bincount(cells, values, leaves * _BINS).reshape(leaves, _BINS).cumsum(axis=1)
+        for values in (slope, curvature)
     )
     above = (slopes[:, -1:] - slopes) ** 2 / (curvatures[:, -1:] - curvatures + _LEAF_PENALTY)
     return (slopes**2 / (curvatures + _LEAF_PENALTY) + above).sum(axis=0)

@@ -29,13 +29,14 @@ TAG_GROUPS = {
 ATTRIBUTE_WORDS = {
     "content word": "article articlebody blog body content entry hentry main post prose story text",
     "furniture word": """
-        ad ads adsbygoogle advert advertisement advertising alert aside breadcrumb breadcrumbs complementary consent
-        contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr legal login menu modal nav navbar
-        navigation newsletter notice outbrain pager pagination popular popup promo rail recommended related search
-        share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar trending widget
+        ad ads adsbygoogle advert advertisement advertising alert aside banner breadcrumb breadcrumbs complementary
+        consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr legal login menu modal nav
+        navbar navigation newsletter notice outbrain pager pagination popular popup promo rail recommended related
+        search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar trending
+        widget
     """,
     "comment word": "comment commentlist comments discussion disqus feedback replies reply respond responses",
-    "header word": "banner brand head header logo masthead top topbar",
+    "header word": "brand head header logo masthead top topbar",
 }
 
 # ``hidden`` is for elements that browsers do not show. Training pages state their answer in ``data-main`` attributes.
@@ -196,10 +197,14 @@ def _attribute_traits(attributes: str) -> int:
         if name in ("class", "id", "role", "itemprop"):
             for word in _ATTRIBUTE_WORD.findall(value):
                 traits |= _WORD_BITS.get(word.lower(), 0)
-        elif name == "hidden" or (name, value) == (
-            "aria-hidden", "true"
-        ) or name == "style" and _INVISIBLE.search(value):
+        elif _hides(name, value):
             traits |= BIT["hidden"]
         elif name == "data-main":
             traits |= BIT["marked main" if value == "yes" else "marked other"]
     return traits
+
+
+def _hides(name: str, value: str) -> bool:
+    if name == "style":
+        return bool(_INVISIBLE.search(value))
+    return name == "hidden" or (name, value) == ("aria-hidden", "true")

@@ -35,8 +35,8 @@ class _Site(random.Random):
         body = self.article() + self.maybe(0.4, self.comments()) + self.maybe(0.3, self.teasers())
         if self.random() < 0.4:
             body = self.part("main", "content word", self.maybe(0.3, self.notice()) + body)
-        sidebar = self.maybe(0.5, self.sidebar())
-        body = "".join(self.sample([body, sidebar], 2))
+        columns = self.sample([body, self.maybe(0.5, self.sidebar())], 2)
+        body = self.layout_table(columns) if self.random() < 0.12 else "".join(columns)
         for _ in range(self.choice([0, 0, 1, 2])):
             body = f'<div class="{self.choice(["row", "wrap", "page", "content", "has-sidebar"])}">{body}</div>'
         top = [self.maybe(0.5, self.header()), self.maybe(0.7, self.menu()), self.maybe(0.5, self.notice())]
@@ -44,6 +44,11 @@ class _Site(random.Random):
         wrapper = self.choices(["body", "div", "form"], [12, 5, 1])[0]
         return f"<html><head><title>{self.words(6)}</title></head><{wrapper}>{body}</{wrapper}></html>"
 
+    def layout_table(self, columns: list[str]) -> str:
+        """Columns as the cells of a table, with a further cell of bare links."""
+        columns.insert(self.choice([0, 0, len(columns)]), self.links())
+        return f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+
     def maybe(self, chance: float, markup: str) -> str:
         return markup if self.random() < chance else ""
 
@@ -76,8 +81,8 @@ class _Site(random.Random):
         return self.several(most, lambda: f"<p>{self.prose(self.other_words)}</p>")
 
     def links(self, words: int = 1) -> str:
-        if self.random() < 0.3:
-            return " | ".join(self.link(words) for _ in range(self.randint(2, 7)))
+        if self.random() < 0.4:
+            return self.choice([" | ", "<br>"]).join(self.link(words) for _ in range(self.randint(2, 7)))
         return f"<ul>{self.several(9, lambda: f'<li>{self.link(words)}</li>')}</ul>"
 
     def block(self, paragraph_tag: str) -> str:
@@ -113,6 +118,8 @@ class _Site(random.Random):
         body, title = "".join(blocks), self.maybe(0.85, f"<h1>{self.words(6)}</h1>")
         body = self.maybe(0.25, self.part("div", "content word", body)) or body
         title = self.maybe(0.15, self.part("header", "header word", title)) or title
+        if self.random() < 0.06:
+            return f"<table><tr><td>{self.links()}</td><td{_MAIN}>{title}{body}</td></tr></table>"
         return self.part("article", "content word", title + body, _MAIN)
 
     def menu(self, mark: str = "") -> str:
@@ -124,6 +131,9 @@ class _Site(random.Random):
         return self.part("header", "header word", name + self.maybe(0.5, self.menu()) + self.maybe(0.2, self.form()))
 
     def notice(self, mark: str = "") -> str:
+        if self.telling and self.random() < 0.2:
+            tag, name = self.choice(["p", "span", "ins"]), self.choice(ATTRIBUTE_WORDS["furniture word"].split())
+            return f'<{tag} class="{name}"{mark}>{self.words(self.other_words)}</{tag}>'
         inner = self.choice([self.words(self.other_words), self.paragraphs(2), self.link(8)])
         inner += self.maybe(0.2, f"<button>{self.words(1)}</button>")
         return self.part(self.choice(["div", "div", "aside"]), "furniture word", inner, mark)
@@ -153,9 +163,9 @@ class _Site(random.Random):
             author = self.maybe(0.7, self.choice([f"<b>{self.words(1)}</b>", f"<div>{self.link(1)}</div>"]))
             text = self.paragraphs(2)
             inner = author + (self.part("div", "content word", text) if style == "nested" else text)
-            return self.part(tag, "comment word", inner) if style != "plain" else self.choice(
-                [inner, f"<{tag}>{inner}</{tag}>"]
-            )
+            if style == "plain":
+                return self.choice([inner, f"<{tag}>{inner}</{tag}>"])
+            return self.part(tag, "comment word", inner)
 
         inner = self.maybe(0.6, f"<h3>{self.words(2)}</h3>") + self.several(7, comment) + self.maybe(0.3, self.form())
         return self.part("section", "comment word", inner, mark)

@@ -27,6 +27,8 @@ PAGES = {
     f"<div id=menu>{MENU}</div><div class='post'>{ARTICLE}</div><div id=comments><p>{OTHER * 9}</p></div>": TEXT,
     f"<div class=cookie-notice>{OTHER}</div><main>{ARTICLE}<div class=ad>{OTHER}</div></main><aside>{OTHER}": TEXT,
     f"<div>{MENU}</div><div>{ARTICLE}</div><form><label>Name</label><input></form><!-- <p>cut": TEXT,
+    f"<table><tr><td><a href=/>Home</a><br><a href=/news>News</a></td><td>{ARTICLE}</td></tr></table>": TEXT,
+    f"<article>{ARTICLE}<div class=banner>{OTHER}</div></article><ins class=adsbygoogle>{OTHER}</ins>": TEXT,
     "<article>" + f"<p>{FIRST}" * 3000: "\n".join([FIRST] * 3000),
     "<div>" * 5000 + f"<article>{ARTICLE}": TEXT,
     "<style>p {}</style>": "",
