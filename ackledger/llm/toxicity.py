@@ -31,7 +31,6 @@ _SEED_BIAS = -4.5
 
 # Training considers terms of this many toxic documents, which are this many times likelier there than elsewhere.
 _MIN_TOXIC_DOCUMENTS, _MIN_LIKELIHOOD_RATIO = 3, 8.0
-_FEATURES_PER_EXAMPLE = 100
 
 _SLICE_BYTES = 4 * 1024 * 1024
 
@@ -68,13 +67,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), toxic_fr
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 5_000, max_matches: int = 100
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` ids, picked by hash, and ``max_terms`` new terms take part. With a hundred matches per
-    example that bounds what is collected. Copies of a text count once, a 1 beats a 0 where labels conflict, and
-    without examples of both classes the untrained model is returned.
+    At most ``max_examples`` ids, picked by hash, ``max_terms`` new terms and ``max_matches`` different matches per
+    example take part. That bounds what is collected, and scoring has no such bounds. Copies of a text count once, a 1
+    beats a 0 where labels conflict, and without examples of both classes the untrained model is returned.
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -90,7 +89,7 @@ def fit_toxicity(
         @F.arrow_udf("array<array<int>>")
         def matched(texts: pa.Array) -> pa.Array:
             rows = [sorted((*key, count) for key, count in found.items()) for found in _features(texts, terms)]
-            return pa.array([row[:_FEATURES_PER_EXAMPLE] for row in rows], pa.list_(pa.list_(pa.int32())))
+            return pa.array([row[:max_matches] for row in rows], pa.list_(pa.list_(pa.int32())))
 
         found = examples.select(F.xxhash64("text").alias("order"), "toxic", matched("text").alias("matches"))
         return _fit_weights(terms, found.toArrow().sort_by("order"))
