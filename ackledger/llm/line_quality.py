@@ -142,11 +142,8 @@ def _removals(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     removed = lines.join(stage(boilerplate.select("host", "line")), ["host", "line"], "left_semi")
     found = removed.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("line_no", "chars"))).alias("lines"))
     chars = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda total, more: total + more)
-    return stage(
-        found.select(
-            "document", F.struct(F.col("lines.line_no").alias("line_numbers"), chars.alias("chars")).alias("removal")
-        )
-    )
+    removal = F.struct(F.col("lines.line_no").alias("line_numbers"), chars.alias("chars"))
+    return stage(found.select("document", removal.alias("removal")))
 
 
 def _without_lines(text: str, line_numbers: Column) -> Column:

@@ -70,18 +70,16 @@ def _email(value: Column, scramble: RoundFunction) -> Column:
     """Addresses are read in lower case. Only the top-level domain stays."""
     ending = r"\.[^.]+$"
     name = F.lower(F.regexp_replace(value, ending, ""))
-    return F.concat(
-        _punctuated_like(name, permute_symbols(_symbols(name), scramble)), F.regexp_extract(value, ending, 0)
-    )
+    permuted = _punctuated_like(name, permute_symbols(_symbols(name), scramble))
+    return F.concat(permuted, F.regexp_extract(value, ending, 0))
 
 
 def _with_luhn_digit(payload: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(
-        F.transform(F.split(F.reverse(payload), ""), worth), F.lit(0), lambda so_far, more: so_far + more
-    )
+    worths = F.transform(F.split(F.reverse(payload), ""), worth)
+    total = F.aggregate(worths, F.lit(0), lambda so_far, more: so_far + more)
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -89,9 +87,8 @@ def _card(value: Column, scramble: RoundFunction) -> Column:
     """The first digit, which names the network, stays, and the check digit is computed anew."""
     payload = F.regexp_replace(_symbols(value), ".$", "")
     permuted = F.concat(F.substring(payload, 1, 1), permute_symbols(F.substr(payload, F.lit(2)), scramble))
-    return F.when(
-        _with_luhn_digit(payload) == _symbols(value), _punctuated_like(value, let(permuted, _with_luhn_digit))
-    )
+    is_valid = _with_luhn_digit(payload) == _symbols(value)
+    return F.when(is_valid, _punctuated_like(value, let(permuted, _with_luhn_digit)))
 
 
 def _iban(value: Column, scramble: RoundFunction) -> Column:

@@ -48,9 +48,8 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    return fit_toxicity(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out())
-    )
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

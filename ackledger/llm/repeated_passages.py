@@ -57,9 +57,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, shard_bytes:
         return found.groupBy("piece").agg(F.sort_array(F.collect_set(F.array("start", "end")))).toDF(piece, ranges)
 
     found = stage_outcome(docs.sparkSession, ranges_by_document)
-    joined = docs.withColumn(piece, identity).join(
-        F.broadcast(found) if fits_broadcast(found) else found, piece, "left"
-    )
+    if fits_broadcast(found):
+        found = F.broadcast(found)
+    joined = docs.withColumn(piece, identity).join(found, piece, "left")
     cut_out = F.arrow_udf(_cut_out, "struct<spans: array<struct<start: long, end: long>>, kept: binary>")
     cut = joined.withColumn(outcome, cut_out(F.when(F.col(ranges).isNotNull(), data), ranges))
     results = {"removed_spans": F.col(outcome)["spans"], "kept_bytes": F.coalesce(F.col(outcome)["kept"], data)}
