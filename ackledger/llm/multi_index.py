@@ -36,12 +36,7 @@ class Codebooks:
         Each half's centroids are sorted by distance. The heap holds the next pair of every first-half centroid
         reached so far.
         """
-        halves = np.split(query, [self.first.shape[1]])
-        rows, columns = (
-            sorted(
-                zip((-(book @ half)).tolist(), range(len(book)))
-            ) for book, half in zip((self.first, self.second), halves)
-        )
+        rows, columns = (sorted(zip(half.tolist(), range(len(half)))) for half in self._distances(query))
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:
             _, row, column = heapq.heappop(heap)
@@ -62,6 +57,17 @@ class Codebooks:
                     break
         return cells
 
+    def budgets_to_reach(self, query: np.ndarray, cell_sizes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each of some filled cells, the least budget with which `probe` takes it even if it loses all ties."""
+        distances = np.add.outer(*self._distances(query)).ravel()
+        limits, limit_no = np.unique(distances[cells], return_inverse=True)
+        within = np.cumsum(np.bincount(np.searchsorted(limits, distances), cell_sizes)).astype(np.int64)
+        return within[limit_no] - cell_sizes[cells] + 1
+
+    def _distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first, second = np.split(query, [self.first.shape[1]])
+        return -(self.first @ first), -(self.second @ second)
+
 
 def rerank(
     rough: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, over a distributed inverted multi-index.
 
-Entries are laid out by cell and cut into tiles of even size, so a crowded cell spreads over several. A block of queries
-meets a tile only if it probes a cell there, and each query reranks only the entries of its own cells.
+Entries are laid out by cell and cut into tiles of even size, so a crowded cell spreads over several. The queries that
+probe a tile are cut into blocks of even size too, and the tile is sent once for each of its own blocks.
+Each query reranks only the entries of its own cells.
 """
 
 import math
@@ -21,7 +22,6 @@ from ackledger.storage.scratch import stage
 _MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 24
 
-_QUERIES_PER_BLOCK = 2048
 _QUERIES_AT_ONCE = 256
 
 _FOUND = "query_id long, query_hash long, vec_id long, cell long, score double"
@@ -71,16 +71,19 @@ def build_index(vectors: DataFrame, training_rows: int = 20_000, tile_rows: int
     return MultiIndex(codebooks, cell_sizes, tile_rows, quantised.withColumn("tile", tile_of("cell", "row_hash")))
 
 
-def search(index: MultiIndex, queries: DataFrame, k: int, budget: int) -> DataFrame:
+def search(index: MultiIndex, queries: DataFrame, k: int, budget: int, block_queries: int = 2048) -> DataFrame:
     """Each query's ``k`` nearest among about ``budget`` entries: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are rows like those of the index and follow its rules. None finds an entry of its own id, and queries that
     share an id each get a list. The score is the exact inner product in double precision, and ties go to the lower id.
+    A task holds one tile and about ``block_queries`` queries, which never changes the result.
     """
-    queries = stage(_usable(queries).where(F.size("embedding") == index.dimensions))
-    block = F.pmod("row_hash", F.lit(1 + queries.count() // _QUERIES_PER_BLOCK))
-    probes = stage(_probes(index, queries, max(budget, k + 1)).withColumn("block", block))
-    entries = index.entries.join(stage(probes.select("tile", "block").distinct()), "tile")
+    queries = _usable(queries).where(F.size("embedding") == index.dimensions)
+    probes = stage(_probes(index, queries, max(budget, k + 1)))
+    demand = stage(probes.groupBy("tile").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    probes = probes.join(demand, "tile").withColumn("block", F.pmod("row_hash", "blocks")).drop("blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    entries = index.entries.join(demand, "tile").withColumn("block", every_block).drop("blocks")
 
     def scan_tile(asked: pa.Table, tile: pa.Table) -> pa.Table:
         return pa.Table.from_batches(list(_best_in_tile(asked, tile, k)))
@@ -105,9 +108,8 @@ def budget_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: flo
     cells_of = dict(true_neighbours.groupBy("query_hash").agg(F.collect_list("cell")).collect())
     needed = []
     for row_hash, query in zip(asked["row_hash"].to_pylist(), _matrix(asked["embedding"])):
-        order, entries_before = list(index.codebooks.traverse(query)), np.empty_like(index.cell_sizes)
-        entries_before[order] = offsets_of(index.cell_sizes[order])[:-1]
-        needed.extend(entries_before[cells_of.get(row_hash, [])] + 1)
+        cells = np.array(cells_of.get(row_hash, []), np.int64)
+        needed.extend(index.codebooks.budgets_to_reach(query, index.cell_sizes, cells))
     return int(np.quantile(needed or [1], recall, method="higher"))
 
 

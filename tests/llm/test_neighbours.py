@@ -31,6 +31,23 @@ def test_a_full_budget_is_exact_with_ties_copies_and_unusable_vectors(spark, cou
     assert sorted(tuples(found)) == by_brute_force(usable, 7)
 
 
+def test_blocks_of_queries_do_not_change_the_result(spark):
+    points = np.random.default_rng(3).normal(size=(600, 6))
+    vectors = frame(spark, enumerate(points.tolist()), "vec_id long, embedding array<double>")
+    index = build_index(vectors, tile_rows=40)
+    in_one, in_many = (sorted(tuples(search(index, vectors, 3, 50, block_queries))) for block_queries in (600, 16))
+    assert len(in_one) == 3 * len(points) and in_one == in_many
+
+
+def test_the_budget_for_a_cell_is_the_least_that_probes_it():
+    chance = np.random.default_rng(4)
+    books, query, sizes = Codebooks.fit(chance.normal(size=(200, 6)), 9), chance.normal(size=6), chance.poisson(2, 81)
+    cells = chance.choice(np.flatnonzero(sizes), 30)
+    for cell, budget in zip(cells, books.budgets_to_reach(query, sizes, cells)):
+        assert books.probe(query, sizes, budget)[-1] == cell
+        assert budget == 1 or cell not in books.probe(query, sizes, budget - 1)
+
+
 def test_recall_against_brute_force(spark, data_root):
     folder = data_root / "sf0.1"
     vectors = dict(tuples(pq.read_table(folder / "embeddings.parquet", columns=["vec_id", "embedding"])))
