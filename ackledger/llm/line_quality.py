@@ -19,15 +19,14 @@ class QualityLimits:
     """The limits of `judge_quality`.
 
     A text fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in repeated
-    windows. A line is boilerplate if it is in more than ``max_line_documents`` distinct texts of a host and also in
-    more than ``max_line_share`` of them. A document is depleted if removal leaves under ``min_kept_percent`` of its
-    characters, or under ``min_kept_chars``.
+    windows. A line is boilerplate if it is in more than ``max_line_documents`` distinct texts of a host, however many
+    texts the host has. A document is depleted if removal leaves under ``min_kept_percent`` of its characters, or under
+    ``min_kept_chars``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 4
-    max_line_share: float = 0.005
     min_kept_percent: int = 30
     min_kept_chars: int = 100
 
@@ -130,13 +129,10 @@ def _removals(docs: DataFrame, limits: QualityLimits) -> DataFrame:
         .where(line.rlike(WORD))
         .withColumns({"chars": F.length(line), "line": F.xxhash64(normalised_line(line))})
     )
-    host_sizes = lines.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
     boilerplate = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("content").alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
-        .join(host_sizes, "host")
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
     )
     # Between two stored tables, adaptive execution can split the partition of a line that is everywhere.
     removed = lines.join(stage(boilerplate.select("host", "line")), ["host", "line"], "left_semi")

@@ -36,3 +36,15 @@ def test_lines_common_on_a_host_go_and_depleted_documents_with_them(spark):
         (10, "little else", 1, False),
         *[(doc_id, text, 0, True) for doc_id, text, *_ in rows[7:]],
     ]
+
+
+def test_a_line_in_five_texts_goes_however_large_their_host_is(spark):
+    banner, quote, bodies = prose(500, 60), prose(501, 20), [prose(seed, 80) for seed in range(4)]
+    rows = numbered(f"{banner}\n{quote}\n{body}" for body in bodies) + [row(10, f"{banner}\nlittle else")]
+    unrelated = numbered((prose(seed, 50) for seed in range(1000, 4000)), first=1000)
+    judged = judge_quality(documents(spark, rows + unrelated))
+    assert sorted(own_columns(judged, "doc_id", "clean_text", "n_removed_lines", "kept")) == [
+        *[(at, f"{quote}\n{body}", 1, True) for at, body in enumerate(bodies)],
+        (10, "little else", 1, False),
+        *[(doc_id, text, 0, True) for doc_id, text, *_ in unrelated],
+    ]
