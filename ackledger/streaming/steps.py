@@ -2,7 +2,8 @@
 
 Stored files and the partitions of a topic lie in no common order, so a micro-batch that ended at some size would make
 results depend on that size. Here a micro-batch takes all that is waiting. If that is more than a step should hold, it
-is stored in slices of time, which the job gets one after another. A restart goes on with the slice that it had reached.
+is stored in slices of time, and a second stream hands the job one slice per trigger. That stream's checkpoint lets a
+restart go on with the slice that it had reached.
 """
 
 import math
@@ -25,7 +26,7 @@ from ackledger.streaming.runtime import StreamRun
 
 STEP_ROWS_SETTING = "spark.ackledger.stepRows"
 
-# Each micro-batch owns this many step numbers: the first for itself undivided, and the last to say that it is done.
+# Each micro-batch owns this many step numbers: the first for itself undivided, and the others for its slices.
 _NUMBERS_PER_BATCH = 1_000_000
 
 
@@ -79,8 +80,32 @@ def start_in_steps(
     run: StreamRun, stream: DataFrame, write: Callable[[Step], None], replay: bool = False, min_steps: int = 1
 ) -> StreamingQuery:
     """Call ``write`` with each step of a stream that has ``arrival_ms``. A ``replay`` ends once it has caught up."""
-    stepper = _Stepper(Folder(stream.sparkSession, run.path("steps")), write, replay, min_steps)
-    return replace(run, until_caught_up=run.until_caught_up or replay).start(stream, stepper.work_off)
+    spark = stream.sparkSession
+    folder = Folder(spark, run.path("steps"))
+    own_marks: list[Folder] = []
+
+    def work_off(batch: DataFrame, batch_id: int) -> None:
+        first, name = batch_id * _NUMBERS_PER_BATCH, f"backlog={batch_id}"
+        progress, undivided = folder.child(f"progress={batch_id}"), folder.child(f"undivided={batch_id}")
+        if folder.child(name).exists() or progress.exists():
+            _stream_slices(Slices(folder.child(name), batch.schema), progress, first + 1, write, replay)
+            return
+        rows = stage(batch, spark)
+        count, last_ms = rows.select(F.count("arrival_ms"), F.max("arrival_ms")).first()
+        steps = max(min_steps, math.ceil(count / step_rows(spark)))
+        if steps > 1 and count and not undivided.exists():
+            backlog = Slices.store(_sliced(rows, steps, last_ms), folder, name)
+            _stream_slices(backlog, progress, first + 1, write, replay)
+            backlog.folder.remove()
+            return
+        # A batch that was begun as one step must come again as one, even under another step size.
+        if not undivided.exists():
+            own_marks.append(undivided.create())
+        if len(own_marks) > 1:
+            own_marks.pop(0).remove()
+        write(Step(first, rows, last_ms if count else BEFORE_ALL_TIME, replay))
+
+    return replace(run, until_caught_up=run.until_caught_up or replay).start(stream, work_off)
 
 
 def step_rows(spark: SparkSession) -> int:
@@ -96,54 +121,27 @@ def slice_end(millis: Column, ends_ms: Sequence[int]) -> Column:
     return F.when(millis > earlier[-1], slice_end(millis, later)).otherwise(slice_end(millis, earlier))
 
 
-class _Stepper:
-    def __init__(self, folder: Folder, write: Callable[[Step], None], replay: bool, min_steps: int):
-        self._folder = folder
-        self._write = write
-        self._replay = replay
-        self._min_steps = min_steps
-        self._own_mark: Folder | None = None
+def _stream_slices(backlog: Slices, progress: Folder, first: int, write: Callable[[Step], None], replay: bool) -> None:
+    """Call ``write`` with each slice that the checkpoint in ``progress`` has not committed.
 
-    def work_off(self, batch: DataFrame, batch_id: int) -> None:
-        spark, name = self._folder.spark, f"backlog={batch_id}"
-        first, done = batch_id * _NUMBERS_PER_BATCH, (batch_id + 1) * _NUMBERS_PER_BATCH - 1
-        reached = max(self._folder.numbers("reached"), default=-1)
-        if reached >= done:
-            return
-        own_slices = None
-        if self._folder.child(name).exists():
-            self._take_slices(Slices(self._folder.child(name), batch.schema), first + 1, reached)
-        else:
-            rows = stage(batch, spark)
-            count, last_ms = rows.select(F.count("arrival_ms"), F.max("arrival_ms")).first()
-            steps = max(self._min_steps, math.ceil(count / step_rows(spark)))
-            if steps == 1 or count == 0 or reached == first:
-                self._take(Step(first, rows, last_ms if count else BEFORE_ALL_TIME, self._replay))
-            else:
-                own_slices = Slices.store(_sliced(rows, steps, last_ms), self._folder, name)
-                self._take_slices(own_slices, first + 1, reached)
-        self._mark(done)
-        if own_slices:
-            own_slices.folder.remove()
-
-    def _take_slices(self, backlog: Slices, first: int, reached: int) -> None:
-        scratch = Folder(self._folder.spark, scratch_folder(self._folder.spark, "backlog"))
-        for number, end_ms in enumerate(backlog.ends_ms, first):
-            if number >= reached:
-                self._take(Step(number, backlog.read([end_ms]), end_ms, self._replay, backlog, scratch))
-
-    def _take(self, step: Step) -> None:
-        self._mark(step.number)
-        with scratch_scope():
-            self._write(step)
-
-    def _mark(self, number: int) -> None:
-        """Record that all steps before this number are finished."""
-        mark = self._folder.child(f"reached={number}")
-        if not mark.exists():
-            earlier, self._own_mark = self._own_mark, mark.create()
-            if earlier:
-                earlier.remove()
+    A slice may have many files, so the stream reads one ticket file per slice. The trigger's number picks the slice,
+    which makes the order independent of the files' times.
+    """
+    spark, tickets = progress.spark, progress.child("tickets")
+    if not tickets.exists():
+        publish(spark.range(len(backlog.ends_ms), numPartitions=len(backlog.ends_ms)), progress, "tickets")
+    scratch = Folder(spark, scratch_folder(spark, "backlog"))
+
+    def write_slice(_: DataFrame, trigger: int) -> None:
+        end_ms = backlog.ends_ms[trigger]
+        write(Step(first + trigger, backlog.read([end_ms]), end_ms, replay, backlog, scratch))
+
+    one_by_one = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(tickets.path)
+    query = StreamRun(progress.path, until_caught_up=True).start(one_by_one, write_slice)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _sliced(rows: DataFrame, slices: int, last_ms: int) -> DataFrame:

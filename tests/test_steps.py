@@ -1,8 +1,12 @@
 """Streams that are worked off in steps of time: any step size, any stop and any range of time give the same result."""
 
 import math
+import threading
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from time import sleep
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +23,7 @@ from ackledger.storage.tables import KeyedTable
 from ackledger.storage.targets import Location
 from ackledger.streaming.classify import AckClassifier
 from ackledger.streaming.reconcile import Reconciler
-from ackledger.streaming.steps import STEP_ROWS_SETTING
+from ackledger.streaming.steps import STEP_ROWS_SETTING, start_in_steps
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import BurstMonitor
 from tests import brute_force
@@ -76,6 +80,58 @@ def test_unordered_files_in_several_steps_give_the_batch_result_from_one_read_of
     assert len(searches) == 1
 
 
+def offsets_in_steps(feed, write, min_steps: int):
+    stream = feed.stream().selectExpr("unix_millis(arrival_ts) AS arrival_ms", "msg_offset")
+
+    def write_offsets(step):
+        write((step.number, *sorted(row.msg_offset for row in step.rows.collect())))
+
+    return start_in_steps(feed.run, stream, write_offsets, min_steps=min_steps)
+
+
+def test_spark_commits_each_slice_and_a_stopped_backlog_goes_on_from_there(spark, feed):
+    taken, under_way = [], threading.Event()
+
+    def write(step):
+        taken.append(step)
+        if len(taken) == 2:
+            under_way.set()
+            sleep(2)
+
+    feed.add(*[record(offset, -offset, "a") for offset in range(6)])
+    query = offsets_in_steps(feed, write, 3)
+    assert under_way.wait(120)
+    query.stop()
+    assert (len(taken), spark.streams.active, query.exception()) == (2, [], None)
+
+    offsets_in_steps(feed, write, 3).awaitTermination()
+    assert [taken[0], *set(taken[1:-1]), taken[-1]] == [(1, 4, 5), (2, 2, 3), (3, 0, 1)]
+    commits = Path(feed.run.path("steps")).glob("*/checkpoint/commits/[0-9]*")
+    assert sorted(commit.name for commit in commits) == ["0", "1", "2"]
+
+
+def test_a_finished_backlog_is_not_taken_again_when_its_batch_comes_again(feed):
+    taken = []
+    job = SimpleNamespace(start=lambda: offsets_in_steps(feed, taken.append, 2))
+    feed.send(job, record(0, 0, "a"), record(1, 1, "a"), then_crash=True)
+    job.start().awaitTermination()
+    assert taken == [(1, 0), (2, 1)]
+
+
+def test_a_batch_begun_as_one_step_is_not_sliced_after_a_restart(feed):
+    taken = []
+
+    def write_and_stop(step):
+        taken.append(step)
+        raise RuntimeError("stop on purpose")
+
+    feed.add(record(0, 0, "a"), record(1, 1, "a"))
+    with pytest.raises(StreamingQueryException, match="stop on purpose"):
+        offsets_in_steps(feed, write_and_stop, 1).awaitTermination()
+    offsets_in_steps(feed, taken.append, 2).awaitTermination()
+    assert taken == [(0, 0, 1)] * 2
+
+
 def test_no_time_is_too_early_or_too_late(spark, tmp_path):
     times = [datetime(year, 6, 1, tzinfo=UTC) for year in (1969, 2300, 9999)]
     seconds = [(time - START).total_seconds() for time in times]
