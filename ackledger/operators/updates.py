@@ -10,14 +10,14 @@ from ackledger.schemas import ACKNOWLEDGED
 from ackledger.storage.scratch import already_stored, is_stored
 
 
-def log_changes(outcomes: DataFrame, as_of_event: bool = False) -> DataFrame:
+def log_changes(outcomes: DataFrame, as_of_event: bool = False, with_creation: bool = False) -> DataFrame:
     """One change per acknowledged ``sync_id``: its new ``status`` and ``duration``.
 
     With ``as_of_event`` a change also has ``created_before``, and spares the rows that were created
-    after the millisecond of the id's last event.
+    after the millisecond of the id's last event. ``with_creation`` adds the request's ``cdt``.
     """
     applied = outcomes.where(F.col("outcome").isin(ACKED, ACKED_LOCK))
-    change = [F.col("req_id").alias("sync_id"), _status(), "duration"]
+    change = [F.col("req_id").alias("sync_id"), _status(), "duration", *(["cdt"] if with_creation else [])]
     if as_of_event:
         return applied.groupBy(*change).agg(F.timestamp_millis(F.max("event_ms") + 1).alias("created_before"))
     return applied.select(*change).distinct()

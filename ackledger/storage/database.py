@@ -11,10 +11,11 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from importlib import import_module
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from typing import Any
 from urllib.parse import quote, urlparse
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from ackledger.storage.scratch import stage
 
 _ROWS_AT_A_TIME = 10_000
 _KEYS_PER_LOOKUP = 1_000
+_VALUES_PER_INSERT = 900
 
 # Column types for a load. Other Spark types are stored as text.
 _COLUMN_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
@@ -55,6 +57,8 @@ def _sqlite(url: str, _: Mapping[str, Any], for_setup: bool) -> Any:
     """SQLite has no accounts, so a connection for the job gives up all other rights itself."""
     address = f"file:{urlparse(url).path}?mode={'rwc' if for_setup else 'rw'}"
     connection = sqlite3.connect(address, uri=True, timeout=600, isolation_level="IMMEDIATE")
+    # Room for the pages that one transaction changes, and helpers for the sort that builds an index.
+    connection.executescript("PRAGMA cache_size = -24576; PRAGMA threads = 3")
     if not for_setup:
         connection.set_authorizer(
             lambda action, *_: sqlite3.SQLITE_OK if action in _SELECT_AND_UPDATE else sqlite3.SQLITE_DENY
@@ -64,7 +68,10 @@ def _sqlite(url: str, _: Mapping[str, Any], for_setup: bool) -> Any:
 
 @dataclass(frozen=True)
 class Dialect:
-    """What differs between databases. Cast to ``exact``, texts compare with their case and trailing blanks."""
+    """What differs between databases. Cast to ``exact``, texts compare with their case and trailing blanks.
+
+    Where writers must take turns, each turn costs a wait, so more ``rows_per_commit`` pay off.
+    """
 
     connect: Callable[[str, Mapping[str, Any], bool], Any]
     exact: str
@@ -75,6 +82,7 @@ class Dialect:
     indexed_text: str = ""
     stores_nul: bool = True
     streams_by_name: bool = False
+    rows_per_commit: int = _ROWS_AT_A_TIME
 
     def quoted(self, name: str) -> str:
         return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
@@ -83,18 +91,21 @@ class Dialect:
         """A cursor that does not fetch its whole result at once."""
         return connection.cursor("reader") if self.streams_by_name else connection.cursor()
 
-    def chunks(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
+    def chunks(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Sequence[tuple]]:
         """Rows as parameters, at most ``size`` at a time. Instants are in UTC, or else epoch microseconds."""
         instant = pa.int64() if self.instant == "BIGINT" else pa.timestamp("us")
-        for chunk in (part for batch in batches for part in pa.table(batch).to_batches(size)):
-            columns = [one.cast(instant) if pa.types.is_timestamp(one.type) else one for one in chunk.columns]
-            yield list(zip(*[column.to_pylist() for column in columns]))
+
+        def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+            columns = [one.cast(instant) if pa.types.is_timestamp(one.type) else one for one in batch.columns]
+            return zip(*map(_python_values, columns))
+
+        return batched(chain.from_iterable(map(rows, batches)), size)
 
 
 DIALECTS = {
     "postgresql": Dialect(_postgresql, exact="TEXT", instant="TIMESTAMP", stores_nul=False, streams_by_name=True),
     "mysql": Dialect(_mysql, exact="BINARY", instant="DATETIME(6)", text="CHAR", quote="`", indexed_text="(191)"),
-    "sqlite": Dialect(_sqlite, exact="BLOB", instant="BIGINT", parameter="?"),
+    "sqlite": Dialect(_sqlite, exact="BLOB", instant="BIGINT", parameter="?", rows_per_commit=100_000),
 }
 
 
@@ -133,7 +144,11 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
 
 
 class DatabaseTable:
-    """A table with a declared schema, updated by one ``key`` column and read in parallel ranges of ``split_by``."""
+    """A table with a declared schema, updated by one ``key`` column and read in parallel ranges of ``split_by``.
+
+    Rows are loaded and updated in the order of ``split_by``, so that a transaction rewrites a few neighbouring pages.
+    In the order of a random key it would rewrite a page for every row.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: StructType, key: str, split_by: str):
         self._spark = spark
@@ -154,30 +169,42 @@ class DatabaseTable:
         return True
 
     def create(self, rows: DataFrame) -> None:
-        """Create the table from rows, with an index on its key. It gets its name only when complete."""
+        """Create the table from rows, with an index on its key. It gets its name only when complete.
+
+        Each run of rows is committed together with its number, so a task that comes again skips what it has loaded.
+        """
         database, quoted, work = self._database, self._dialect.quoted, f"{self._name}_{uuid.uuid4().hex[:8]}"
         known = _COLUMN_TYPES | {"timestamp": self._dialect.instant}
         columns = ", ".join(f"{quoted(name)} {known.get(kind, 'TEXT')}" for name, kind in rows.dtypes)
-        values = ", ".join([self._dialect.parameter] * len(rows.columns))
+        values = f"({', '.join([self._dialect.parameter] * len(rows.columns))})"
+        rows_per_insert = max(1, _VALUES_PER_INSERT // len(rows.columns))
 
         def load(batches: Iterator[pa.RecordBatch]) -> None:
             task = TaskContext.get().partitionId()
             with database.connection(for_setup=True) as connection:
                 cursor = connection.cursor()
-                cursor.execute(f"DELETE FROM {work} WHERE loading_task = {task}")
-                for chunk in database.dialect.chunks(batches, _ROWS_AT_A_TIME):
-                    cursor.executemany(f"INSERT INTO {work} VALUES ({values}, {task})", chunk)
+                for number, chunk in enumerate(database.dialect.chunks(batches, database.dialect.rows_per_commit)):
+                    inserts = [(len(part), list(chain(*part))) for part in batched(chunk, rows_per_insert)]
+                    try:
+                        cursor.execute(f"INSERT INTO {work}_runs VALUES ({task}, {number})")
+                    except connection.IntegrityError:
+                        connection.rollback()
+                        continue
+                    for count, parameters in inserts:
+                        cursor.execute(f"INSERT INTO {work} VALUES {', '.join([values] * count)}", parameters)
+                    connection.commit()
 
-        self.execute(f"CREATE TABLE {work} ({columns}, loading_task INTEGER)")
+        self.execute(f"CREATE TABLE {work} ({columns})")
         try:
+            self.execute(f"CREATE TABLE {work}_runs (task INTEGER, run INTEGER, PRIMARY KEY (task, run))")
             as_text = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind not in known}
-            _for_each_task(rows.withColumns(as_text).coalesce(self._connections), load)
+            _for_each_task(self._in_table_order(rows.withColumns(as_text)), load)
             key = quoted(self._key) + (self._dialect.indexed_text if self._is_text(self._key) else "")
-            self.execute(f"ALTER TABLE {work} DROP COLUMN loading_task")
             self.execute(f"CREATE INDEX {work.rpartition('.')[2]}_by_key ON {work} ({key})")
             self.execute(f"ALTER TABLE {work} RENAME TO {self._name.rpartition('.')[2]}")
         finally:
             self.execute(f"DROP TABLE IF EXISTS {work}")
+            self.execute(f"DROP TABLE IF EXISTS {work}_runs")
 
     def execute(self, statement: str) -> None:
         """Run one statement of the setup in a transaction of its own."""
@@ -223,19 +250,20 @@ class DatabaseTable:
         """Set the other columns of ``changes`` on the rows with their key.
 
         Each task commits a bounded run of keys at a time. A run that fails is rolled back and fails the update,
-        which can then simply be repeated.
+        which can then simply be repeated. A ``split_by`` column is not set: it only tells where the rows lie.
         """
-        columns = [name for name in changes.columns if name != self._key]
+        columns = [name for name in changes.columns if name not in (self._key, self._split_by)]
         database, statement = self._database, self.update_statement(columns)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> None:
             with database.connection() as connection:
-                for chunk in database.dialect.chunks(batches, _ROWS_AT_A_TIME):
+                for chunk in database.dialect.chunks(batches, database.dialect.rows_per_commit):
                     connection.cursor().executemany(statement, chunk)
                     connection.commit()
 
         exact_key = [F.col(self._key).alias("exact_key")] if self._is_text(self._key) else []
-        _for_each_task(self._by_key(changes).select(*columns, self._key, *exact_key), apply)
+        ordered = self._in_table_order(changes) if self._split_by in changes.columns else self._by_key(changes)
+        _for_each_task(ordered.select(*columns, self._key, *exact_key), apply)
 
     def update_statement(self, columns: Sequence[str]) -> str:
         """A text key is compared twice: plainly, so that an index can be used, and exactly."""
@@ -261,6 +289,11 @@ class DatabaseTable:
     def _by_key(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._connections, self._key).sortWithinPartitions(self._key)
 
+    def _in_table_order(self, rows: DataFrame) -> DataFrame:
+        """All columns break ties, so a task that comes again gets its rows in the same order."""
+        ranges = rows.repartitionByRange(self._connections, self._split_by, self._key)
+        return ranges.sortWithinPartitions(self._split_by, *[rows[place] for place in range(len(rows.columns))])
+
     def _select(self, tasks: DataFrame, conditions: Callable, names: Sequence[str]) -> DataFrame:
         """Store the rows that meet any condition which ``conditions`` makes, with parameters, from a task's batches."""
         database, schema = self._database, StructType([self._schema[name] for name in names])
@@ -281,6 +314,15 @@ class DatabaseTable:
         return stage(tasks.mapInArrow(fetch, schema))
 
 
+def _python_values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but texts and integers are converted without an Arrow object for each value."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        return np.where(column.is_null(), None, column.fill_null(0)).tolist()
+    return column.to_pylist()
+
+
 def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     def without_result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         consume(batches)

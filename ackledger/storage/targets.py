@@ -39,6 +39,7 @@ class Targets:
 
     def __init__(self, spark: SparkSession, log: Location, machines: Location):
         self._spark = spark
+        self.log_in_database = log.database is not None
         self.log = (
             stored_log(spark, log.path)
             if log.path

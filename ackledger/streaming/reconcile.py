@@ -111,7 +111,8 @@ class Reconciler:
         if first_ms <= applied_until_ms and self.last_locks.exists():
             locks = stage(locks)
             locks = stage(not_overtaken(locks, self.last_locks.read(only=locks.select("machine_id"))))
-        self.targets.apply(log_changes(outcomes, rules.as_of_event), locks.drop("order"))
+        changes = log_changes(outcomes, rules.as_of_event, with_creation=self.targets.log_in_database)
+        self.targets.apply(changes, locks.drop("order"))
         self.last_locks.upsert(locks)
 
     def _save_positions(self, rows: DataFrame) -> None:

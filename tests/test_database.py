@@ -1,6 +1,7 @@
 """Updates in place, against embedded databases."""
 
 import sqlite3
+from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
@@ -11,11 +12,11 @@ from ackledger.schemas import MACHINES, RAW_ACKS, SYNC_LOG
 from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.topic import Topic
-from ackledger.storage.database import Database, DatabaseTable
+from ackledger.storage.database import Database, DatabaseTable, _for_each_task
 from ackledger.storage.targets import Location, Targets
 from ackledger.streaming.reconcile import Reconciler
 from ackledger.streaming.runtime import StreamRun
-from tests.support import assert_same_rows, frame, log_row, record, stated, tuples, write_table
+from tests.support import assert_same_rows, bag, frame, log_row, record, stated, tuples, write_table
 
 LOG = [log_row("a", kind=4, value=1), log_row("a "), log_row("A"), log_row("b"), log_row(None)]
 ACKS = [record(0, 0, "a"), record(1, 1, "b"), record(2, 2, "x" * 40_000)]
@@ -67,6 +68,50 @@ def test_the_stream_looks_requests_up_inside_the_database(spark, targets, locati
     assert state(targets) == ({"a", "b"}, 1)
 
 
+SCATTERED_IDS = [f"id{number * 7 % 30:02}" for number in range(30)]
+SCATTERED_ACKS = [record(offset, 60, sync_id) for offset, sync_id in enumerate(sorted(SCATTERED_IDS))]
+
+
+@pytest.fixture
+def watched(spark, locations):
+    """Targets whose log has ids in no order of time, and notes the place of each row that is updated."""
+    log = sorted(log_row(sync_id, created) for created, sync_id in enumerate(SCATTERED_IDS))
+    targets = Targets(spark, *locations).load(frame(spark, log, SYNC_LOG), frame(spark, [], MACHINES))
+    targets.log.execute("CREATE TABLE touched (place, sync_id)")
+    targets.log.execute(
+        "CREATE TRIGGER note AFTER UPDATE ON target BEGIN UPDATE touched SET place = new.rowid, sync_id = new.sync_id "
+        "WHERE rowid = (SELECT MIN(rowid) FROM touched WHERE place IS NULL); END"
+    )
+    targets.log.execute("INSERT INTO touched SELECT NULL, NULL FROM target")
+    return targets
+
+
+def touched(log: Location) -> list[tuple]:
+    with log.database.connection() as connection:
+        return connection.execute("SELECT * FROM touched ORDER BY rowid").fetchall()
+
+
+def test_the_stream_updates_requests_of_one_time_in_one_sweep(spark, watched, locations, feed):
+    feed.send(Reconciler(spark, JobSettings(feed.topic, *locations, feed.run)), *SCATTERED_ACKS)
+    assert touched(locations[0]) == list(enumerate(SCATTERED_IDS, 1))
+
+
+def test_a_loading_task_that_comes_again_doubles_no_row(spark, locations, monkeypatch):
+    def each_task_twice(rows, consume):
+        def twice(batches):
+            kept = list(batches)
+            consume(iter(kept))
+            consume(iter(kept))
+
+        _for_each_task(rows, twice)
+
+    monkeypatch.setattr("ackledger.storage.database._for_each_task", each_task_twice)
+    rows = [*LOG, *LOG, log_row("c", None, machine=None), *[log_row("d", machine=2**63 - n) for n in range(1, 300)]]
+    log = Targets(spark, *locations).log
+    log.create(frame(spark, rows, SYNC_LOG))
+    assert bag(log.read()) == Counter(rows)
+
+
 def test_ids_match_exactly_and_the_job_can_only_select_and_update(spark, locations):
     log = Targets(spark, *locations).log
     log.execute("CREATE TABLE target (Sync_Id TEXT COLLATE NOCASE, Status INTEGER)")
