@@ -47,7 +47,7 @@ class Backfill:
         targets.check_columns()
         with scratch_scope():
             outcomes = self._decide(raw, targets.log.read())
-            targets.apply(log_changes(outcomes), lock_changes(outcomes))
+            targets.apply(log_changes(outcomes, with_creation=targets.log_in_database), lock_changes(outcomes))
 
     def _decide(self, raw: DataFrame, log: DataFrame) -> DataFrame:
         records = quarantine_rejects(raw, self.table("quarantine"))

@@ -96,6 +96,11 @@ def test_the_stream_updates_requests_of_one_time_in_one_sweep(spark, watched, lo
     assert touched(locations[0]) == list(enumerate(SCATTERED_IDS, 1))
 
 
+def test_a_backfill_updates_the_log_in_one_sweep(spark, watched, locations, tmp_path):
+    Backfill(spark, str(tmp_path)).apply_in_place(frame(spark, SCATTERED_ACKS, RAW_ACKS), watched)
+    assert touched(locations[0]) == list(enumerate(SCATTERED_IDS, 1))
+
+
 def test_a_loading_task_that_comes_again_doubles_no_row(spark, locations, monkeypatch):
     def each_task_twice(rows, consume):
         def twice(batches):
