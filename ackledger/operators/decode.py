@@ -59,9 +59,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def without_sound_bytes(records: DataFrame) -> DataFrame:
-    """Blank the key and payload of valid rows. Once decoded, only rejected rows still need them."""
+    """Blank the key, payload and ``arrival_ts`` of valid rows. Once decoded, only rejected rows still need them."""
     rejected = F.col("reject_reason").isNotNull()
-    return records.withColumns({name: F.when(rejected, F.col(name)) for name in ("msg_key", "payload")})
+    return records.withColumns({name: F.when(rejected, F.col(name)) for name in ("msg_key", "payload", "arrival_ts")})
 
 
 def device_key() -> Column:

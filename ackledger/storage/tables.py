@@ -27,11 +27,18 @@ _PUSHED_KEYS = 256
 # A snapshot is rewritten only for later writes of this share of its size, so rewriting grows linearly with them.
 _COMPACTED_SHARE = 0.1
 
+# A row group is read by one task, so these are short. Zstandard's fastest level does as well on ids as its default.
+_PARQUET_OPTIONS = {"parquet.block.size": 8 * 1024 * 1024, "parquet.compression.codec.zstd.level": 1}
+
 
 def publish(rows: DataFrame, parent: Folder, name: str, partition_by: Sequence[str] = (), label: str = "") -> Folder:
-    """Write rows so that they appear as ``parent/name`` all at once, with a hidden entry for any ``label``."""
+    """Write rows so that they appear as ``parent/name`` all at once, with a hidden entry for any ``label``.
+
+    Unless the session names a codec, it is Zstandard: most bytes are request ids, which Snappy hardly shortens.
+    """
     draft = parent.child(f"_draft-{uuid.uuid4().hex}")
-    rows.write.partitionBy(*partition_by).parquet(draft.path)
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(draft.path, compression=codec)
     if partition_by and not any("=" in entry for entry in draft.names()):
         # Without rows there are no partitions, and so no file that records the columns.
         rows.limit(0).write.mode("append").parquet(draft.path)

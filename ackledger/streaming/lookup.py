@@ -56,7 +56,7 @@ class RequestLookup:
         if NEW_LOG_ROW in rows.columns:
             log_rows = log_rows.unionByName(_new_log_rows(rows).select(*log_rows.columns))
         requests = wanted.join(one_request_per_id(log_rows), "sync_id")
-        return Slices.store(requests, step.scratch, f"requests-{step.number}")
+        return Slices.store(requests, step.scratch, f"requests-{step.number}", len(step.backlog.ends_ms))
 
 
 def _new_log_rows(rows: DataFrame) -> DataFrame:

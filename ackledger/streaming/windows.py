@@ -90,14 +90,17 @@ class StreamWindows:
         if lateness_ms:
             parts.append(_as(HELD, acks.where(F.col("arrival_ms") >= until_ms)))
             acks = acks.where(F.col("arrival_ms") < until_ms)
-        acks = already_stored(acks)
+        acks = _first_of_each_id(acks) if self._on_wall_clock else already_stored(acks)
         if waiting is not None:
             still_open = waiting.where(_is(OPEN))
-            found = lookup(acks, already_stored(still_open.select("req_id", "accepted_ms")), ["req_id"])
-            seen_ms = F.lit(now_ms) if self._on_wall_clock else F.col("arrival_ms")
-            suppressed = F.coalesce(seen_ms < end_ms, F.lit(False))
-            parts += [still_open, _as(DUPLICATE, found.where(suppressed))] if self._with_duplicates else [still_open]
-            acks = found.where(~suppressed).drop("accepted_ms")
+            parts.append(still_open)
+            if self._on_wall_clock:
+                acks = acks.join(still_open.where(end_ms > now_ms).select("req_id"), "req_id", "left_anti")
+            else:
+                found = lookup(acks, already_stored(still_open.select("req_id", "accepted_ms")), ["req_id"])
+                suppressed = F.coalesce(F.col("arrival_ms") < end_ms, F.lit(False))
+                parts += [_as(DUPLICATE, found.where(suppressed))] if self._with_duplicates else []
+                acks = found.where(~suppressed).drop("accepted_ms")
 
         rows = reduce(lambda one, other: one.unionByName(other, True), parts, self._deduplicated(acks, now_ms))
         fate = F.when(end_ms <= until_ms, EXPIRED).otherwise(OPEN)
@@ -109,8 +112,7 @@ class StreamWindows:
     def _deduplicated(self, acks: DataFrame, now_ms: int) -> DataFrame:
         """Acks outside any earlier window, with ``kind`` and ``accepted_ms``."""
         if self._on_wall_clock:
-            firsts = acks.groupBy("req_id").agg(F.min(F.struct("arrival_ms", *POSITION)).alias("first"))
-            return _as(ACK, firsts.select("req_id", "first.*", F.lit(now_ms).alias("accepted_ms")))
+            return _as(ACK, acks.withColumn("accepted_ms", F.lit(now_ms)))
         if self._with_duplicates:
             kind = F.when(F.col("is_accepted"), ACK).otherwise(DUPLICATE)
             return label_acks(acks, self._windowing.window_ms).withColumn("kind", kind)
@@ -123,6 +125,12 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
     return stream.unionByName(beats.where("value < 0").select(F.col("value").alias("arrival_ms")), True)
 
 
+def _first_of_each_id(acks: DataFrame) -> DataFrame:
+    """The wall clock gives all acks of a step one time, so no others can open a window."""
+    firsts = acks.groupBy("req_id").agg(F.min(F.struct("arrival_ms", *POSITION)).alias("first"))
+    return firsts.select("req_id", "first.*")
+
+
 def _is(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 

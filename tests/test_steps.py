@@ -19,11 +19,12 @@ from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import Dataset
 from ackledger.sources.topic import Topic
+from ackledger.storage.folders import Folder
 from ackledger.storage.tables import KeyedTable
 from ackledger.storage.targets import Location
 from ackledger.streaming.classify import AckClassifier
 from ackledger.streaming.reconcile import Reconciler
-from ackledger.streaming.steps import STEP_ROWS_SETTING, start_in_steps
+from ackledger.streaming.steps import STEP_ROWS_SETTING, Slices, start_in_steps
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import BurstMonitor
 from tests import brute_force
@@ -168,3 +169,24 @@ def test_the_wall_clock_query_expires_windows_on_its_way_and_at_its_end(spark, a
     acks, expiries = (bag(outcomes.where(outcomes.kind == kind).select("req_id")) for kind in ("ack", "expired"))
     assert acks == expiries
     assert acks["gateway",] == 2
+
+
+def test_a_backlog_is_stored_compactly_by_the_tasks_that_read_it(feed):
+    codecs = []
+
+    def note_files(step):
+        files = Path(step.backlog.folder.path).glob(f"until_ms={step.last_ms}/*.parquet")
+        codecs.append([pq.read_metadata(path).row_group(0).column(0).compression for path in files])
+
+    for partition in range(2):
+        feed.add(*[record(offset, offset, "a", partition) for offset in range(4)])
+    stream = feed.stream().selectExpr("unix_millis(arrival_ts) AS arrival_ms")
+    start_in_steps(feed.run, stream, note_files, min_steps=2).awaitTermination()
+    assert codecs == [["ZSTD", "ZSTD"]] * 2
+
+
+def test_many_slices_are_gathered_into_few_files(spark, tmp_path):
+    rows = spark.range(280, numPartitions=4).selectExpr("id", "id % 70 AS until_ms")
+    slices = Slices.store(rows, Folder(spark, str(tmp_path)), "slices", 70)
+    assert len(list(tmp_path.glob("slices/*/*.parquet"))) == 70
+    assert sorted(tuples(slices.read([3]))) == [(3,), (73,), (143,), (213,)]
