@@ -200,10 +200,14 @@ class KeyedTable(SnapshotTable):
         changes = self._scan(_CHANGES, *changed)
         if only is not None:
             changes = self._with_keys(changes, only)
+        reaches_all = max(inserts, default=0) < min(changed)
+        if reaches_all and len(changed) > 1 and only is None and not is_small(changes):
+            # Changes that are too many to broadcast go from the shuffle that picks the newest straight into the join.
+            return self._apply(already_stored(rows.drop("version")), self._newest(changes).drop("version"))
         if len(changed) > 1 or only is not None:
             changes = stage(self._newest(changes))
         values = already_stored(changes.drop("version"))
-        if max(inserts, default=0) < min(changed):
+        if reaches_all:
             return self._apply(already_stored(rows.drop("version")), values)
         versions = already_stored(changes.select(*self._keys, F.col("version").alias("changed_in")))
         found, came_later = stage(lookup(rows, versions, self._keys)), F.col("version") > F.col("changed_in")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ackledger.operators.requests import REQUEST_COLUMNS, one_request_per_id
+from ackledger.operators.skew import fits_broadcast
 from ackledger.storage.database import DatabaseTable
-from ackledger.storage.scratch import stage
 from ackledger.storage.stream_logs import Handover
 from ackledger.storage.tables import KeyedTable
 from ackledger.streaming.steps import Slices, Step, slice_end
@@ -18,7 +18,8 @@ class RequestLookup:
     """A database, or a step that stands alone, is searched by key.
 
     For a backlog, a Parquet log is joined once to the ids of all slices and of the ``waiting`` windows, and the result
-    is stored by slice. That is repeated only if someone else adds to the log meanwhile.
+    is stored by slice. That is repeated only if someone else adds to the log meanwhile. Of other slices than its own,
+    a step needs only the requests of the windows that were handed to it.
     """
 
     def __init__(self, log: KeyedTable | DatabaseTable, waiting: Handover):
@@ -39,23 +40,31 @@ class RequestLookup:
         if step.backlog is None or isinstance(self._log, DatabaseTable):
             ids = events.select(F.col("req_id").alias("sync_id"))
             return one_request_per_id(self._log.rows_for(ids, REQUEST_COLUMNS))
+        waiting = self._waiting.latest(step.number)
         if self._valid_for != (occasion := self._occasion(step)):
-            self._by_slice, self._valid_for = self._for_all_slices(step), occasion
-        ends_ms = step.backlog.covering(*events.select(F.min("arrival_ms"), F.max("arrival_ms")).first())
-        return self._by_slice.read(ends_ms).dropDuplicates(["sync_id"])
+            self._by_slice, self._valid_for = self._for_all_slices(step, waiting), occasion
+        own = self._by_slice.read([step.last_ms])
+        if waiting is None:
+            return own
+        others = self._by_slice.read(step.backlog.covering(events) - {step.last_ms})
+        if fits_broadcast(waiting):
+            others = others.join(F.broadcast(waiting.select(F.col("req_id").alias("sync_id"))), "sync_id", "left_semi")
+        return own.unionByName(others).dropDuplicates(["sync_id"])
 
     def _occasion(self, step: Step) -> tuple[Slices, int]:
         return step.backlog, self._log.last_insert()
 
-    def _for_all_slices(self, step: Step) -> Slices:
+    def _for_all_slices(self, step: Step, waiting: DataFrame | None) -> Slices:
         rows = step.backlog.read(step.backlog.ends_ms)
-        acks = rows.select("req_id", "arrival_ms").unionByName(self._waiting.latest().select("req_id", "arrival_ms"))
-        until_ms = slice_end(F.col("arrival_ms"), step.backlog.ends_ms).alias("until_ms")
-        wanted = stage(acks.dropna().select(F.col("req_id").alias("sync_id"), until_ms).distinct())
+        acks = rows.select("req_id", "arrival_ms")
+        if waiting is not None:
+            acks = acks.unionByName(waiting.select(*acks.columns))
+        ends_ms = F.collect_set(slice_end(F.col("arrival_ms"), step.backlog.ends_ms)).alias("until_ms")
+        wanted = acks.dropna().groupBy(F.col("req_id").alias("sync_id")).agg(ends_ms)
         log_rows = self._log.rows_for(wanted.select("sync_id"), REQUEST_COLUMNS)
         if NEW_LOG_ROW in rows.columns:
             log_rows = log_rows.unionByName(_new_log_rows(rows).select(*log_rows.columns))
-        requests = wanted.join(one_request_per_id(log_rows), "sync_id")
+        requests = wanted.join(one_request_per_id(log_rows), "sync_id").withColumn("until_ms", F.explode("until_ms"))
         return Slices.store(requests, step.scratch, f"requests-{step.number}", len(step.backlog.ends_ms))
 
 

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from ackledger.operators import dedup
 from ackledger.plans import catalog
-from ackledger.schemas import RAW_ACKS, SYNC_LOG
+from ackledger.schemas import MACHINES, RAW_ACKS, SYNC_LOG
 from ackledger.session import session_settings
 from ackledger.settings import JobSettings
 from ackledger.sources.datasets import Dataset
@@ -23,12 +23,13 @@ from ackledger.storage.folders import Folder
 from ackledger.storage.tables import KeyedTable
 from ackledger.storage.targets import Location
 from ackledger.streaming.classify import AckClassifier
+from ackledger.streaming.lookup import RequestLookup
 from ackledger.streaming.reconcile import Reconciler
 from ackledger.streaming.steps import STEP_ROWS_SETTING, Slices, start_in_steps
 from ackledger.streaming.timeouts import TimeoutMonitor
 from ackledger.streaming.traffic import BurstMonitor
 from tests import brute_force
-from tests.support import START, assert_same_rows, at, bag, log_row, record, stated, tuples, write_table
+from tests.support import START, assert_same_rows, at, bag, frame, log_row, record, stated, tuples, write_table
 
 
 @pytest.mark.parametrize(
@@ -190,3 +191,23 @@ def test_many_slices_are_gathered_into_few_files(spark, tmp_path):
     slices = Slices.store(rows, Folder(spark, str(tmp_path)), "slices", 70)
     assert len(list(tmp_path.glob("slices/*/*.parquet"))) == 70
     assert sorted(tuples(slices.read([3]))) == [(3,), (73,), (143,), (213,)]
+
+
+def test_a_step_gets_only_the_requests_of_its_acks_and_of_the_windows_handed_to_it(spark, feed, monkeypatch):
+    requests_for, taken = RequestLookup.requests_for, []
+
+    def note_requests(*arguments):
+        requests = requests_for(*arguments)
+        taken.append("".join(sorted(row.sync_id for row in requests.collect())))
+        return requests
+
+    job = Reconciler(
+        spark, JobSettings(feed.topic, Location(feed.run.path("log")), Location(feed.run.path("flags")), feed.run)
+    )
+    job.targets.load(frame(spark, map(log_row, "abcde"), SYNC_LOG), frame(spark, [(7, 0, None)], MACHINES))
+    feed.send(job, record(0, 0, "a"))
+    monkeypatch.setattr(RequestLookup, "requests_for", note_requests)
+    with session_settings(spark, {STEP_ROWS_SETTING: "2"}):
+        feed.send(job, *[record(offset, 1000 * offset, req_id) for offset, req_id in enumerate("bcde", 1)])
+    assert taken == ["abc", "cde"]
+    assert bag(job.outcomes.read().select("outcome")) == {("acked",): 9}
