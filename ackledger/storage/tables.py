@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ackledger.functions.conditions import any_of
-from ackledger.operators.skew import is_small, lookup
+from ackledger.operators.skew import fits_broadcast, is_small, lookup
 from ackledger.storage.folders import Folder
 from ackledger.storage.scratch import already_stored, input_bytes, stage
 
@@ -209,13 +209,15 @@ class KeyedTable(SnapshotTable):
         values = already_stored(changes.drop("version"))
         if reaches_all:
             return self._apply(already_stored(rows.drop("version")), values)
-        versions = already_stored(changes.select(*self._keys, F.col("version").alias("changed_in")))
-        found, came_later = stage(lookup(rows, versions, self._keys)), F.col("version") > F.col("changed_in")
+        # Few rows come after the last change of their key, so those are found by key alone and set aside.
+        versions = changes.select(*self._keys, F.col("version").alias("changed_in"))
+        inserted = rows.where(F.col("version") > min(changed)).select(*self._keys, "version").distinct()
+        later = stage(inserted.join(versions, self._keys).where("version > changed_in").drop("changed_in"))
         reached, spared = (
-            already_stored(found.where(came_later.eqNullSafe(True) == side).select(*rows.drop("version").columns))
-            for side in (False, True)
+            lookup(already_stored(rows), later, later.columns, how).select(*rows.drop("version").columns)
+            for how in ("left_anti", "left_semi")
         )
-        return self._apply(reached, values).unionByName(spared)
+        return self._apply(already_stored(reached) if fits_broadcast(later) else reached, values).unionByName(spared)
 
     def rows_for(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """At least the current rows of some keys, in columns that no change touches.

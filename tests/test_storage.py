@@ -1,7 +1,9 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from ackledger.session import session_settings
 from ackledger.storage.scratch import scratch_folder, scratch_root, scratch_scope
 from ackledger.storage.tables import BatchLog, KeyedTable, SnapshotTable
 from ackledger.storage.targets import stored_log
-from tests.support import frame, log_row, tuples
+from tests.support import bag, frame, log_row, tuples
 
 PAIRS = "key string, value long"
 
@@ -47,6 +49,16 @@ def test_changes_spare_later_inserts_and_a_labelled_insert_happens_once(spark, t
     assert sorted(tuples(log.read().select("sync_id", "status"))) == [("a", 0), ("a", 1), ("b", 1)]
 
 
+def test_reading_a_log_that_grew_between_changes_makes_no_copy_of_it(spark, tmp_path):
+    log = stored_log(spark, str(tmp_path / "log")).replace(frame(spark, [log_row("a"), log_row(None)], SYNC_LOG))
+    log.update(frame(spark, [("a", 1, "00:00:05")], "sync_id string, status int, duration string"))
+    log.insert(frame(spark, [log_row("a"), log_row("a"), *[log_row("b")] * 50], SYNC_LOG))
+    with patch("ackledger.storage.scratch.scratch_root", return_value=str(tmp_path / "scratch")):
+        rows = bag(log.read().select("sync_id", "status"))
+    assert rows == {("a", 1): 1, ("a", 0): 2, ("b", 0): 50, (None, 0): 1}
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("scratch/**/*.parquet")) == 1
+
+
 def test_a_few_keys_are_pushed_down_to_a_large_snapshot(spark, tmp_path, capsys):
     with session_settings(spark, {SMALL_INPUT_BYTES_SETTING: "5000"}):
         table = KeyedTable(spark, str(tmp_path), ["id"]).replace(spark.range(50_000))
